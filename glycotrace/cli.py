@@ -11,20 +11,26 @@ from pyspark.sql import DataFrame
 
 from glycotrace import plans, streaming
 from glycotrace.session import create_session
+from glycotrace.storage.scratch import scratch_scope
 from glycotrace.storage.table import Table
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a session and a data folder in the job packages, by name."""
-    found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(module.name)).items():
-                if inspect.isfunction(member) and member.__module__ == module.name:
-                    takes_study = list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-                    if takes_study and not name.startswith("_"):
-                        found[name] = member
-    return found
+    modules = [
+        import_module(module.name)
+        for package in (plans, streaming)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
 def _option_value(text: str) -> object:
@@ -58,13 +64,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a job and show its first rows. A job that stores nothing itself is stored by its name."""
     options = vars(_parser().parse_args(arguments))
     name, data_dir, output_dir = (options.pop(key) for key in ("job", "data_dir", "output_dir"))
     job, spark = jobs()[name], create_session(f"glycotrace {name}")
-    result = job(spark, data_dir, **options, **_output_argument(job, output_dir))
-    table = Table(spark, f"{output_dir}/{name}")
-    table.replace(result).show()
-
-
-def _output_argument(job: Callable[..., DataFrame], output_dir: str) -> dict[str, str]:
-    return {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+    with scratch_scope(spark):
+        if "output_dir" in inspect.signature(job).parameters:
+            result = job(spark, data_dir, output_dir, **options)
+        else:
+            result = Table(spark, f"{output_dir}/{name}").replace(job(spark, data_dir, **options))
+        result.show()

@@ -38,3 +38,8 @@ def field_text(field: ColumnOrName) -> Column:
     unwrapped = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"', "$1")
     unquoted = F.replace(unwrapped, F.lit('""'), F.lit('"'))
     return F.when(F.startswith(field, F.lit('"')), unquoted).otherwise(field)
+
+
+def header_names(line: ColumnOrName) -> Column:
+    """The column names in a CSV header line, unquoted and trimmed."""
+    return F.transform(csv_fields(line), lambda field: F.trim(field_text(field)))

@@ -53,6 +53,14 @@ def add_micros(time: ColumnOrName, micros: Column) -> Column:
     return as_column(time) + F.lit(MICROSECOND) * micros
 
 
+def epoch_micros(time: ColumnOrName) -> Column:
+    return micros_between(F.expr(_EPOCH), time)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    return add_micros(F.expr(_EPOCH), micros)
+
+
 def steps_between(start: ColumnOrName, end: ColumnOrName, step: timedelta) -> Column:
     """Elapsed time as the nearest whole number of steps; ties go to the even number."""
     step_micros = step // MICROSECOND
@@ -61,8 +69,7 @@ def steps_between(start: ColumnOrName, end: ColumnOrName, step: timedelta) -> Co
 
 def round_time(time: ColumnOrName, step: timedelta) -> Column:
     """The nearest multiple of ``step``; ties go to the even multiple."""
-    epoch = F.expr(_EPOCH)
-    return add_micros(epoch, nearest_multiple(micros_between(epoch, time), step // MICROSECOND))
+    return from_epoch_micros(nearest_multiple(epoch_micros(time), step // MICROSECOND))
 
 
 def floor_time(time: ColumnOrName, width: timedelta) -> Column:

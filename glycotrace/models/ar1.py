@@ -38,7 +38,7 @@ def _maximize(statistics: pd.DataFrame) -> pd.DataFrame:
 
 
 def fit_ar1(series: DataFrame, value: str = "glucose", min_rows: int = 30) -> DataFrame:
-    """Per participant: ``mu``, ``phi`` and the ``last`` value. Short or constant series give none."""
+    """``mu``, ``phi`` and the ``last`` value of each series that is neither short nor constant."""
     statistics = F.expr(
         f"""struct(count(*) AS n, avg({value}) AS mean, count(*) * var_pop({value}) AS spread,
             sum(pow({value} - previous, 2)) AS jumps,

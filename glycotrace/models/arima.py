@@ -13,11 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glycotrace.models.lagged import count_chunks, lag_matrix, lagged_factors
-from glycotrace.models.least_squares import RANK_TOLERANCE, triangular, unpack
+from glycotrace.models.least_squares import RANK_TOLERANCE, triangular
 from glycotrace.operators.diagnostics import KPSS_CRITICAL, kpss
 from glycotrace.operators.filters import convolve
-from glycotrace.operators.kernels import Arrays, Pieces, map_cogroups, map_groups, records
-from glycotrace.operators.series import CHUNK, CHUNK_ROWS, overlapping_chunks, with_lags
+from glycotrace.operators.kernels import (
+    Arrays,
+    Pieces,
+    map_cogroups,
+    map_groups,
+    pack,
+    records,
+    spread,
+    unpack,
+)
+from glycotrace.operators.lookups import lookup_join
+from glycotrace.operators.series import CHUNK, CHUNK_KEY, CHUNK_ROWS, overlapping_chunks, with_lags
 from glycotrace.storage.scratch import materialize
 
 # Lags of the long autoregression, and the steps within which a moving average must die out.
@@ -26,8 +36,10 @@ MEMORY = 512
 MAX_DIFFERENCES = 2
 
 _MAX_STEPS = 30
+_LEAST_GAIN = 1e-5
 _DAMPINGS = np.array([1e-9, 1e-4, 1e-3, 1e-2, 1e-1, 1, 10])
 _MAX_GROWTH = 1e100
+_PERFECT_MSE = 1e-18
 
 
 def _error_response(ma: np.ndarray) -> np.ndarray:
@@ -101,7 +113,8 @@ class _Objective:
 
     def minimize(self, start: np.ndarray, p: int) -> tuple[np.ndarray, float]:
         """Levenberg-Marquardt steps from ``start``. The result is never worse than the start."""
-        best, nudges = start, 1e-6 * np.eye(len(start))[int(self.d > 0) :]
+        best = start
+        nudges = 1e-6 * np.eye(len(start))[int(self.d > 0) :]
         for _ in range(_MAX_STEPS):
             errors, (lowest, *_) = self._evaluate(np.vstack([best, best + nudges]), p)
             slopes = errors[1:] - errors[0]
@@ -112,32 +125,41 @@ class _Objective:
             damped = slopes @ slopes.T + _DAMPINGS[:, None, None] * np.eye(len(slopes))
             trials = best - np.linalg.solve(damped, slopes @ errors[0]) @ (nudges / sizes)
             _, squares = self._evaluate(trials, p)
-            if squares.min() < lowest:
-                best = trials[squares.argmin()]
-            settled, lowest = squares.min() > lowest * (1 - 1e-5), min(lowest, squares.min())
-            if settled:
+            gain = lowest - squares.min()
+            if gain > 0:
+                best, lowest = trials[squares.argmin()], squares.min()
+            if not gain > _LEAST_GAIN * lowest:
                 break
         return best, lowest
 
     def model(self, parameters: np.ndarray, p: int) -> Arima:
-        return Arima(self.d, parameters[0] * (self.d == 0), parameters[1 : p + 1], parameters[p + 1 :])
+        (constant,), ar, ma = np.split(parameters, [1, p + 1])
+        return Arima(self.d, 0.0 if self.d else constant, ar, ma)
 
     def _evaluate(self, parameters: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
         """Per row of parameters: a vector as long as the errors, and a bound on their squares."""
         weights = np.insert(-parameters[:, : p + 1], 1, 1.0, axis=1)
+        early = weights @ self.head[:, : p + 2].T
+        late = weights @ self.factor[:, : p + 2].T
+
         response = _error_response(parameters[:, p + 1 :])
-        kept = np.pad(response[:, : self.reach], [(0, 0), (0, LONG_LAGS + 1 - self.reach)])
-        long_weights = np.column_stack([weights[:, 0] * kept.sum(1), convolve(kept, weights[:, 1:])])
-        early, late = weights @ self.head[:, : p + 2].T, weights @ self.factor[:, : p + 2].T
-        errors = np.hstack([convolve(early, response), long_weights @ self.factor.T])
+        kept = response[:, : LONG_LAGS + 1].copy()
+        kept[:, self.reach :] = 0
+        constant, lags = weights[:, 0] * kept.sum(axis=1), convolve(kept, weights[:, 1:])
+        later_errors = np.column_stack([constant, lags]) @ self.factor.T
+        errors = np.hstack([convolve(early, response), later_errors])
+
         # What the long autoregression cuts off can add at most this much, so the bound is safe.
-        cut_off = np.abs(response[:, self.reach :]).sum(1) * np.linalg.norm(np.hstack([early, late]), axis=1)
+        lost_weight = np.abs(response[:, self.reach :]).sum(axis=1)
+        cut_off = lost_weight * np.linalg.norm(np.hstack([early, late]), axis=1)
         bound = np.square(np.linalg.norm(errors, axis=1) + cut_off)
         dies_out = np.abs(response[:, MEMORY:]).max(axis=1) < 1e-13
         return errors, np.where(dies_out, bound, np.inf)
 
 
-def _long_autoregression(series: DataFrame, keys: list[str], target: str, chunk_rows: int):
+def _long_autoregression(
+    series: DataFrame, keys: list[str], target: str, chunk_rows: int
+) -> DataFrame:
     def design(rows: Arrays) -> np.ndarray:
         d = rows["d"][0]
         differences = np.concatenate([np.zeros(d), np.diff(rows[target], d)])
@@ -181,7 +203,7 @@ def arima_predictions(
         objective = _Objective(parts, p)
         parameters, _ = objective.minimize(np.pad(objective.autoregression(p), (0, q)), p)
         model = objective.model(parameters, p).finite_for(parts["n_test"][0])
-        yield {**vars(model), "history": np.concatenate(parts["tail"])}
+        yield {**vars(model), "history": unpack(parts["tail"], 1)}
 
     def predict(rows: Arrays, fits: Arrays) -> Pieces:
         (fitted,) = records(fits)
@@ -190,7 +212,7 @@ def arima_predictions(
         skip = max(int(rows["pos"][0] - fitted["n_train"]), 0)
         forecasts = model.forecast(fitted["history"], skip, len(rows["pos"]) - len(known))
         predicted = np.concatenate([known - model.errors(known), forecasts])
-        columns = {"is_train": rows["pos"] < fitted["n_train"], "predicted": predicted, **rows}
+        columns = {"known": rows["pos"] < fitted["n_train"], "predicted": predicted, **rows}
         owned = rows["pos"] // chunk_rows == rows[CHUNK]
         yield {**{name: values[owned] for name, values in columns.items()}, **vars(model)}
 
@@ -202,10 +224,10 @@ def arima_predictions(
         factors, keys, fit, f"constant double, {coefficients}, history array<double>"
     ).withColumn(CHUNK, F.expr(f"explode(sequence(0L, (n_train + n_test - 1) div {chunk_rows}))"))
     chunks = overlapping_chunks(series, MEMORY + LONG_LAGS, chunk_rows=chunk_rows)
-    chunks = chunks.select("subject_id", CHUNK, "pos", "ts", target)
-    schema = f"ts timestamp_ntz, is_train boolean, {target} double, predicted double, {coefficients}"
-    return map_cogroups(chunks, fits, ["subject_id", CHUNK], predict, schema, ["pos"]).selectExpr(
-        "subject_id", "ts", "if(is_train, 'train', 'test') AS split", target, "predicted", "ar", "ma"
+    chunks = pack(chunks.select(*CHUNK_KEY, "pos", "ts", target), CHUNK_KEY)
+    schema = f"ts timestamp_ntz, known boolean, {target} double, predicted double, {coefficients}"
+    return map_cogroups(chunks, fits, CHUNK_KEY, predict, schema, ["pos"]).selectExpr(
+        "subject_id", "ts", "if(known, 'train', 'test') AS split", target, "predicted", "ar", "ma"
     )
 
 
@@ -246,22 +268,29 @@ def select_orders(
             else:
                 start = np.append(fits[p, q - 1][0], 0.0)
             fits[p, q] = objective.minimize(start, p)
-        count, perfect = parts["n_train"][0] - max_p - objective.d, 1e-18
+        count = parts["n_train"][0] - max_p - objective.d
 
         def aic(order: tuple[int, int]) -> float:
-            variance = max(fits[order][1] / count, perfect)
+            variance = max(fits[order][1] / count, _PERFECT_MSE)
             n_parameters = sum(order) + (objective.d == 0) + 1
             return count * (math.log(2 * math.pi * variance) + 1) + 2 * n_parameters
 
         p, q = min(fits, key=aic)
         parameters, squares = fits[p, q]
-        quality = {"aic": aic((p, q)) if squares > perfect * count else None, "mse": squares / count}
-        yield {"p": p, "q": q, **quality, **vars(objective.model(parameters, p))}
+        yield {
+            "p": p,
+            "q": q,
+            "aic": aic((p, q)) if squares / count > _PERFECT_MSE else None,
+            "mse": squares / count,
+            **vars(objective.model(parameters, p)),
+        }
 
     tests = materialize(differences_needed(series, target, chunk_rows))
-    described = series.join(tests.select("subject_id", "d"), "subject_id", "left")
+    described = lookup_join(series, tests.select("subject_id", "d"))
+    described = described.withColumn("n_train", F.col("n"))
     keys = ["subject_id", "n_train", "d"]
-    factors = _long_autoregression(described.withColumn("n_train", F.col("n")), keys, target, chunk_rows)
+    factors = _long_autoregression(described, keys, target, chunk_rows)
     schema = """p int, q int, aic double, mse double, constant double,
         ar array<double>, ma array<double>"""
-    return map_groups(factors, keys, search, schema).join(tests.drop("d"), "subject_id", "left")
+    chosen = map_groups(spread(factors, *keys), keys, search, schema)
+    return chosen.join(tests.drop("d"), "subject_id", "left")

@@ -40,7 +40,8 @@ def guess_classes(names: DataFrame, guesses: DataFrame) -> DataFrame:
         own, labelled = f"int(label_class <=> '{name}')", "int(label_class IS NOT NULL)"
         others = f"({sum(sizes.values())} - {labelled} + {len(classes)})"
         share = f"(({sizes.get(name, 0)} - {own} + 1) / {others})"
-        lift = f"((seen_{name} - {own}) / {share} + {SMOOTHING}) / (seen - {labelled} + {SMOOTHING})"
+        votes = f"(seen_{name} - {own}) / {share}"
+        lift = f"({votes} + {SMOOTHING}) / (seen - {labelled} + {SMOOTHING})"
         # Decimals add up the same in any order.
         return f"ln({share}) + coalesce(sum(cast(ln({lift}) AS decimal(8, 6))), 0)"
 

@@ -15,9 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glycotrace.operators.kernels import Arrays, Pieces, map_groups, schema_with_keys
+from glycotrace.operators.kernels import Arrays, Pieces, map_groups, schema_with_keys, unpack
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.selection import drop_incomplete, union_all
 from glycotrace.operators.series import SUBJECT
+from glycotrace.storage.scratch import materialize
 
 # Singular values below this share of the largest count as zero.
 RANK_TOLERANCE = 1e-10
@@ -32,37 +34,38 @@ def triangular(*matrices: np.ndarray) -> np.ndarray:
     return np.linalg.qr(np.concatenate(matrices), mode="r")
 
 
-def unpack(cells: Iterable[np.ndarray], width: int) -> np.ndarray:
-    """The rows of all the flattened matrices in an array column."""
-    return np.concatenate(list(cells)).reshape(-1, width)
+def nested_solutions(
+    system: np.ndarray, sizes: Iterable[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Regress the last column on the first ``size`` columns, for each size below the row count.
 
-
-def minimum_norm_solution(system: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Regress the last column on the others, which must be fewer than the rows.
-
-    Returns the shortest solution and, per term, the square root of the residual sum of squares
-    times the term's diagonal entry in the inverse of X'X. The latter is NaN without full rank.
+    Yields the shortest solution and, per term, the square root of the residual sum of squares times
+    the term's diagonal entry in the inverse of X'X. The latter is NaN without full rank. One factor
+    and one inverse serve all sizes, because their leading blocks are those of the smaller systems.
     """
     factor = triangular(system)
-    terms, target = factor[:-1, :-1], factor[:-1, -1]
+    terms, target = factor[:, :-1], factor[:, -1]
     pivots = np.abs(np.diagonal(terms))
-    full_rank = pivots.min() > RANK_TOLERANCE * pivots.max()
-    if full_rank:
-        # The product of the norms bounds the condition number and usually spares the SVD.
-        inverse = np.linalg.inv(terms)
-        full_rank = np.linalg.norm(terms) * np.linalg.norm(inverse) < 1 / RANK_TOLERANCE
-    if full_rank:
-        solution = inverse @ target
-    else:
-        solution, _, rank, _ = np.linalg.lstsq(terms, target, rcond=RANK_TOLERANCE)
-        if rank < len(terms):
-            return solution, np.full(len(terms), np.nan)
-        inverse = np.linalg.inv(terms)
-    return solution, abs(factor[-1, -1]) * np.linalg.norm(inverse, axis=1)
+    regular = np.cumprod(pivots > RANK_TOLERANCE * np.maximum.accumulate(pivots)).sum()
+    leading = terms[:regular, :regular]
+    inverse = np.linalg.inv(leading)
+    variances = np.cumsum(np.square(inverse), axis=1)
+    # The product of the two norms bounds the condition number, which usually spares the SVD.
+    sound = np.square(leading).sum(axis=0).cumsum() * variances.sum(axis=0) < RANK_TOLERANCE**-2
+    for size in sizes:
+        if size <= regular and sound[size - 1]:
+            solution, rank = inverse[:size, :size] @ target[:size], size
+        else:
+            square = terms[:size, :size]
+            solution, _, rank, _ = np.linalg.lstsq(square, target[:size], rcond=RANK_TOLERANCE)
+        if size <= min(rank, regular):
+            yield solution, np.sqrt(target[size:] @ target[size:] * variances[:size, size - 1])
+        else:
+            yield solution, np.full(size, np.nan)
 
 
 def _solve_with_intercept(system: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Intercept and shortest slopes for the columns (1, features, target), and if they are unique."""
+    """From the columns (1, features, target): intercept and shortest slopes, and if unique."""
     factor = triangular(system)
     # Below its first row, the factor describes the columns' deviations from their means.
     features, target = factor[1:, 1:-1], factor[1:, -1]
@@ -77,11 +80,11 @@ def _solve_with_intercept(system: np.ndarray) -> tuple[np.ndarray, bool]:
 
 
 def _partial_factors(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per partition and group: ``n_rows`` and the ``factor`` of a column of ones and ``columns``."""
+    """Per partition and group: ``n_rows`` and the ``factor`` of a constant and ``columns``."""
     keys, columns = list(keys), list(columns)
 
     def as_frame(groups: dict) -> pd.DataFrame:
-        found = [(*key, count, factor.ravel()) for key, (count, factor) in groups.items()]
+        found = [(*key, count, factor.tobytes()) for key, (count, factor) in groups.items()]
         return pd.DataFrame(found, columns=[*keys, "n_rows", "factor"])
 
     def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,14 +102,14 @@ def _partial_factors(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
             yield as_frame(groups)
 
     rows = drop_incomplete(rows.select(*keys, *columns))
-    schema = schema_with_keys(rows, keys, "n_rows bigint, factor array<double>")
+    schema = schema_with_keys(rows, keys, "n_rows bigint, factor binary")
     return rows.mapInPandas(reduce_partition, schema)
 
 
 def fit_linear(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str
 ) -> DataFrame:
-    """Per group: ``n_rows``, ``coefficients`` (the intercept first) and whether they are ``unique``.
+    """Per group: ``n_rows``, ``coefficients`` (intercept first) and whether they are ``unique``.
 
     Incomplete rows are skipped. Of several solutions, the one with the shortest slopes is given.
     """
@@ -117,7 +120,8 @@ def fit_linear(
         yield {"n_rows": parts["n_rows"].sum(), "coefficients": coefficients, "unique": unique}
 
     factors = _partial_factors(rows, keys, [*features, target])
-    return map_groups(factors, keys, solve, "n_rows bigint, coefficients array<double>, unique boolean")
+    schema = "n_rows bigint, coefficients array<double>, `unique` boolean"
+    return map_groups(factors, keys, solve, schema)
 
 
 def coefficient_rows(fits: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -135,7 +139,7 @@ def with_predictions(
     """Add each row's ``predicted`` value under its group's fit, and its ``residual``."""
     terms = (F.expr(f"coefficients[{i}] * {name}") for i, name in enumerate(["1", *features]))
     return (
-        rows.join(fits.select(*keys, "coefficients"), list(keys), "left")
+        lookup_join(rows, materialize(fits.select(*keys, "coefficients")), keys)
         .select(*rows.columns, reduce(operator.add, terms).alias("predicted"))
         .withColumn("residual", F.expr(f"{target} - predicted"))
     )
@@ -171,7 +175,10 @@ def cross_validate(
         scores.append(
             models[name](folded.withColumn("fold", other_folds), folded)
             .groupBy("subject_id", F.lit(name).alias("model"), "fold")
-            .agg(F.expr("count(*) AS n_validation"), F.expr(f"avg(pow({target} - predicted, 2)) mse"))
+            .agg(
+                F.expr("count(*) AS n_validation"),
+                F.expr(f"avg(pow({target} - predicted, 2)) AS mse"),
+            )
         )
     per_model = Window.partitionBy("subject_id", "model")
     return union_all(scores).withColumn("mean_rmse", F.avg(F.sqrt("mse")).over(per_model))

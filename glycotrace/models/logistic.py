@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glycotrace.operators.kernels import Arrays, Pieces, map_groups
-from glycotrace.operators.selection import in_batches, union_all
+from glycotrace.operators.selection import in_batches, select_cohort, union_all
 from glycotrace.operators.series import CHUNK_ROWS, SUBJECT
 from glycotrace.storage.scratch import materialize
 
@@ -173,7 +173,7 @@ def fit_logistic_per_subject(
         )
     )
     solvable = subjects.where("status = 'ok'")
-    small = examples.join(solvable.where("NOT large"), "subject_id", "left_semi")
+    small = select_cohort(examples, solvable.where("NOT large"))
     lines = [map_groups(small, SUBJECT, _fit_in_task, "intercept double, slope double")]
     for batch in in_batches(solvable.where("large"), "subject_id", _FITS_PER_PASS):
         if ids := [row.subject_id for row in batch.collect()]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from glycotrace.functions.times import MICROSECOND, MINUTE, SECOND, floor_time, round_time
 from glycotrace.functions.units import READING_INTERVAL
 from glycotrace.functions.values import finite
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.percentiles import exact_percentiles
 from glycotrace.operators.selection import union_all
 from glycotrace.operators.temporal_joins import asof_join
@@ -48,8 +49,7 @@ def condense(samples: DataFrame, columns: Sequence[str], tick: timedelta, *keys:
         samples.withColumn("_tick", floor_time("ts", tick))
         .withColumn("_inside", F.expr("ts > _tick"))
         .groupBy("subject_id", *keys, "_tick", "_inside")
-        .agg(*map(F.expr, ["count(*) AS rows", *sums, *counts]))
-        .withColumn("ts", F.expr("if(_inside, _tick + INTERVAL 1 MICROSECOND, _tick)"))
+        .agg(*map(F.expr, ["min(ts) AS ts", "count(*) AS rows", *sums, *counts]))
         .drop("_tick", "_inside")
     )
 
@@ -88,12 +88,15 @@ def align_series(readings: DataFrame, sensors: DataFrame, items: DataFrame) -> D
     a null mean, and one without food has zeros.
     """
     tick = clock_tick(readings, "ts")
-    condensed = materialize(
-        union_all([condense(sensors, SENSORS, tick), condense(items, FOOD_MEASURES, tick)])
-    )
+    eaten = condense(items.withColumnRenamed("time_begin", "ts"), FOOD_MEASURES, tick)
+    # Nested in one column, the food measures barely widen the far more frequent sensor rows.
+    nested = F.struct(*(f"{name}_sum" for name in FOOD_MEASURES), "gi_count")
+    food = eaten.select("subject_id", "ts", nested.alias("food"))
+    condensed = materialize(union_all([condense(sensors, SENSORS, tick).drop("rows"), food]))
     measures = [
-        f"{condensed_mean(name) if name in (*SENSORS, 'gi') else f'sum({name}_sum)'} AS {name}"
-        for name in (*SENSORS, *FOOD_MEASURES)
+        *(f"{condensed_mean(name)} AS {name}" for name in SENSORS),
+        *(f"sum(food.{name}_sum) AS {name}" for name in FOOD_MEASURES if name != "gi"),
+        f"{condensed_mean('food.gi')} AS gi",
     ]
     buckets = (
         assign_to_readings(condensed, readings)
@@ -138,12 +141,14 @@ def bucket_statistics(
         )
 
     # Spark's own median holds a group's distinct values in memory, which a long gap could exceed.
-    crowded = assigned.groupBy(*key).count().where(f"count > {bucket_rows}")
+    bucket = ["subject_id", "ts"]
+    crowded = materialize(assigned.groupBy(*bucket).count().where(f"count > {bucket_rows}"))
     if crowded.isEmpty():
         return summarize(assigned, "median(sample_value)")
-    ranked = exact_percentiles(assigned.join(crowded, key, "left_semi"), key, "sample_value", [50])
+    in_crowded = lookup_join(assigned, crowded, bucket, "left_semi")
+    medians = exact_percentiles(in_crowded, key, "sample_value", [50]).select(*key, "p50")
     return summarize(
-        assigned.join(ranked.select(*key, "p50"), key, "left"),
+        lookup_join(assigned, materialize(medians), key),
         "coalesce(max(p50), median(if(p50 IS NULL, sample_value, NULL)))",
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glycotrace.functions.times import HOUR, MINUTE, minutes_between, steps_between
 from glycotrace.functions.units import READING_INTERVAL
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.meals import MEAL
 from glycotrace.operators.selection import union_tagged
 from glycotrace.operators.series import Ordering, with_previous
@@ -44,13 +45,13 @@ def meal_curves(meals: DataFrame, readings: DataFrame, span: timedelta = CURVE_S
 
 def curve_matrix(curves: DataFrame, span: timedelta = CURVE_SPAN) -> DataFrame:
     """Per participant and offset, the change of every meal's curve side by side, and their mean."""
-    last_offset = span // MINUTE + _STEP_MINUTES
+    offsets = f"sequence(0, {span // MINUTE + _STEP_MINUTES}, {_STEP_MINUTES})"
     cells = (
         curves.groupBy(*MEAL, F.expr("coalesce(offset_minutes, 0) AS offset_minutes"))
         .agg(F.expr("min_by(glucose_change, point_no) AS change"))
         .groupBy(*MEAL)
         .agg(F.expr("map_from_entries(collect_list((offset_minutes, change))) AS changes"))
-        .withColumn("offset_minutes", F.expr(f"explode(sequence(0, {last_offset}, {_STEP_MINUTES}))"))
+        .withColumn("offset_minutes", F.expr(f"explode({offsets})"))
         .withColumn("change", F.try_element_at("changes", "offset_minutes"))
     )
     return (
@@ -113,14 +114,14 @@ def timeline(
             midnight(first_day, 0).alias("opens"), midnight(last_day, 1).alias("closes")
         )
     )
-    inside = readings.join(slices, "subject_id").where("ts >= opens AND ts < closes")
+    inside = lookup_join(readings, slices).where("ts >= opens AND ts < closes")
     points = materialize(
         with_previous(inside, Ordering.by_time(), previous="glucose").selectExpr(
             "subject_id", "ts", "glucose", "glucose - previous AS glucose_diff"
         )
     )
     markers = (
-        meals.join(slices, "subject_id")
+        lookup_join(meals, slices)
         .where("time_begin BETWEEN opens AND closes")
         .selectExpr("subject_id", "time_begin AS ts")
     )
@@ -128,4 +129,4 @@ def timeline(
         *band("glucose", "band"), *band("glucose_diff", "diff_band")
     )
     rows = union_tagged({"reading": points, "meal": markers}, "kind")
-    return rows.join(bands, "subject_id", "left")
+    return lookup_join(rows, materialize(bands))

@@ -8,9 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glycotrace.operators.kernels import Arrays, Pieces, map_groups
+from glycotrace.operators.kernels import Arrays, Pieces, map_groups, pack
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import (
     CHUNK,
+    CHUNK_KEY,
     CHUNK_ROWS,
     SUBJECT,
     chunk_window,
@@ -41,7 +43,7 @@ def _centered(series: DataFrame, value: str) -> DataFrame:
     means = series.groupBy("subject_id").agg(
         F.expr(f"if(min({value}) = max({value}), min({value}), avg({value})) AS _mean")
     )
-    return series.join(means, "subject_id", "left").selectExpr(
+    return lookup_join(series, materialize(means)).selectExpr(
         "subject_id", "pos", "n", f"{value} - _mean AS deviation"
     )
 
@@ -61,7 +63,7 @@ def autocorrelation(
     schema = "n bigint, lag_no int, product double"
     by_lag = Window.partitionBy("subject_id").orderBy("lag_no")
     return (
-        map_groups(chunks, [*SUBJECT, CHUNK], products, schema, ["pos"])
+        map_groups(pack(chunks, CHUNK_KEY), CHUNK_KEY, products, schema, ["pos"])
         .groupBy("subject_id", "n", "lag_no")
         .agg(F.expr("sum(product) AS product"))
         .withColumn("acf", F.try_divide("product", F.first("product").over(by_lag)))
@@ -107,7 +109,7 @@ def kpss(series: DataFrame, value: str, chunk_rows: int = CHUNK_ROWS) -> DataFra
     before = earlier(Window.partitionBy("subject_id").orderBy(CHUNK))
     squares = "sum(path_squares + 2 * carried * path_sum + rows * carried * carried)"
     return (
-        map_groups(chunks, [*SUBJECT, CHUNK], partial_sums, schema, ["pos"])
+        map_groups(pack(chunks, CHUNK_KEY), CHUNK_KEY, partial_sums, schema, ["pos"])
         .withColumn("carried", F.zeroifnull(F.sum("path_end").over(before)))
         .groupBy("subject_id")
         .agg(F.expr(f"try_divide({squares}, sum(rows) * sum(long_run)) AS kpss"))

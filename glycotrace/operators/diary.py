@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from glycotrace.functions.times import DIARY_END_TIME, parse_time
 from glycotrace.functions.units import DEFAULT_GI_CLASS, GI_BY_CLASS, class_gi, glycemic_load
 from glycotrace.functions.values import finite
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.selection import attach_subject
 from glycotrace.sources.tables import FOOD_MEASURES, NUTRIENTS
 
@@ -97,19 +98,16 @@ def rating_alignment(food_log: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def resolve_gi(items: DataFrame, matches: DataFrame, guesses: DataFrame) -> DataFrame:
-    """Add ``gi_food``, ``gi`` and ``gi_source``: a stored match, else a guessed class, else High."""
+    """Add ``gi_food``, ``gi`` and ``gi_source``: by stored match, else by guess, else High."""
     matches = matches.where("searched_food != ''").select(
         "searched_food", "food_name", finite("gi").alias("matched_gi"), F.expr("true AS matched")
     )
     guesses = guesses.where("searched_food != ''").where(F.col("gi_class").isin(*GI_BY_CLASS))
     matched, gi_class = F.col("matched"), F.coalesce("gi_class", F.lit(DEFAULT_GI_CLASS))
-    return (
-        items.join(matches, "searched_food", "left")
-        .join(guesses.select("searched_food", "gi_class"), "searched_food", "left")
-        .select(
-            *items.columns,
-            F.when(matched, F.col("food_name")).otherwise(gi_class).alias("gi_food"),
-            F.when(matched, F.col("matched_gi")).otherwise(class_gi(gi_class)).alias("gi"),
-            F.expr("if(matched, 'match', nvl2(gi_class, 'guess', 'default')) AS gi_source"),
-        )
+    found = lookup_join(items, matches, ["searched_food"])
+    return lookup_join(found, guesses, ["searched_food"]).select(
+        *items.columns,
+        F.when(matched, F.col("food_name")).otherwise(gi_class).alias("gi_food"),
+        F.when(matched, F.col("matched_gi")).otherwise(class_gi(gi_class)).alias("gi"),
+        F.expr("if(matched, 'match', nvl2(gi_class, 'guess', 'default')) AS gi_source"),
     )

@@ -14,21 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glycotrace.functions.times import MINUTE, floor_time
-from glycotrace.operators.kernels import Arrays, Pieces, map_groups
+from glycotrace.operators.kernels import Arrays, Pieces, map_groups, pack
 from glycotrace.operators.series import (
     BLOCK,
     CHUNK,
+    CHUNK_KEY,
     SUBJECT,
     Ordering,
     running_sums,
     sort_into_blocks,
 )
-from glycotrace.storage.scratch import lookup_side, materialize
+from glycotrace.storage.scratch import materialize
 
 SAMPLES_PER_CHUNK = 65_536
 TIME_ORDER = ("ts", "row_no")
 FILE_ORDER = ("row_no",)
 
+_CELL_KEY = [*SUBJECT, "_cell"]
 _NEGLIGIBLE = 1e-16
 
 
@@ -126,7 +128,7 @@ def apply_filters(
     before, after = (max(side) for side in zip(*reaches))
 
     def filter_chunk(rows: Arrays) -> Pieces:
-        offset = rows[CHUNK][0] * chunk_rows - rows["_start"][0]
+        offset = rows[CHUNK][0] * chunk_rows - rows["_start"].min()
         owned = slice(offset, offset + chunk_rows)
         values = np.stack([rows[name] for name in columns])
         result = {"row_no": rows["row_no"][owned], "ts": rows["ts"][owned]}
@@ -139,7 +141,7 @@ def apply_filters(
     chunks = _route_to_chunks(samples, order, before, after, chunk_rows)
     outputs = ", ".join(f"{prefix}{name} double" for prefix in filters for name in columns)
     schema = f"row_no bigint, ts timestamp_ntz, {outputs}"
-    return map_groups(chunks, [*SUBJECT, CHUNK], filter_chunk, schema, order).drop(CHUNK)
+    return map_groups(chunks, CHUNK_KEY, filter_chunk, schema, order).drop(CHUNK)
 
 
 def _route_to_chunks(
@@ -150,47 +152,33 @@ def _route_to_chunks(
     Counts per cell (a short stretch of a series) tell which positions each cell covers. Whole cells
     are sent to the chunks they touch, with ``_start`` giving the position at which they begin.
     """
-    cells, sizes = _count_cells(samples, order, chunk_rows)
-    first = f"greatest(_rows_so_far - _rows - {after}, 0) div {chunk_rows}"
+    cells, sizes, by_cell = _count_cells(samples, order, chunk_rows)
+    first = f"greatest(_start - {after}, 0) div {chunk_rows}"
     last = f"least(_rows_so_far - 1 + {before}, _rows_total - 1) div {chunk_rows}"
     routes = (
-        running_sums(sizes, Ordering(SUBJECT, ["_cell"], F.col("_zone")), "_rows")
-        .withColumn(CHUNK, F.expr(f"explode(sequence({first}, {last}))"))
-        .groupBy("subject_id", "_zone", CHUNK)
-        .agg(
-            F.expr("min(_cell) AS _from"),
-            F.expr("max(_cell) AS _to"),
-            F.expr("min(_rows_so_far - _rows) AS _start"),
-        )
-    )
-    return (
-        cells.join(lookup_side(routes), ["subject_id", "_zone"])
-        .where("_cell BETWEEN _from AND _to")
-        .select(*samples.columns, CHUNK, "_start")
+        running_sums(sizes, by_cell, "_rows")
+        .withColumn("_start", F.expr("_rows_so_far - _rows"))
+        .selectExpr(*_CELL_KEY, "_start", f"explode(sequence({first}, {last})) AS {CHUNK}")
     )
+    # Both sides grow with the data, however small the compressed samples look on disk.
+    return pack(cells, _CELL_KEY).join(routes.hint("merge"), _CELL_KEY).drop("_cell")
 
 
 def _count_cells(
     samples: DataFrame, order: Sequence[str], chunk_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The samples with their ``_cell`` and ``_zone``, and the number of ``_rows`` per cell.
-
-    A zone is a run of cells that holds no more samples than a chunk. Routes are looked up by zone,
-    which keeps the routing table small and gives each sample only a few routes to check.
-    """
+) -> tuple[DataFrame, DataFrame, Ordering]:
+    """The samples with their ``_cell``, the number of ``_rows`` per cell, and the cells' order."""
     count = F.expr("count(*) AS _rows")
     cell_rows = max(chunk_rows // 32, 1)
     if tuple(order) == FILE_ORDER:
         cells = samples.withColumn("_cell", F.expr(f"row_no div {cell_rows}"))
     else:
         cells = samples.withColumn("_cell", floor_time("ts", MINUTE))
-        sizes = materialize(cells.groupBy("subject_id", "_cell").agg(count))
-        fullest = sizes.agg(F.max("_rows")).first()[0] or 1
-        if fullest <= chunk_rows:
-            zone = floor_time("_cell", MINUTE * (chunk_rows // fullest))
-            return cells.withColumn("_zone", zone), sizes.withColumn("_zone", zone)
+        sizes = materialize(cells.groupBy(*_CELL_KEY).agg(count))
+        if not sizes.selectExpr(f"max(_rows) > {chunk_rows}").first()[0]:
+            return cells, sizes, Ordering.by_time("_cell")
         # A stuck clock crowds samples into one minute, and only a sort can spread them out.
         ranges, _ = sort_into_blocks(samples, SUBJECT, order, cell_rows)
         cells = ranges.withColumnRenamed(BLOCK, "_cell")
-    cells = cells.withColumn("_zone", F.expr(f"_cell div {chunk_rows // cell_rows}"))
-    return cells, cells.groupBy("subject_id", "_zone", "_cell").agg(count)
+    sizes = cells.groupBy(*_CELL_KEY).agg(count)
+    return cells, sizes, Ordering(SUBJECT, ["_cell"], F.expr("_cell div 1024"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glycotrace.functions.times import micros_between, steps_between
 from glycotrace.functions.units import READING_INTERVAL
 from glycotrace.functions.values import UNSIGNED_DECIMAL, has_form
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import (
     Ordering,
     number_rows,
@@ -77,7 +78,7 @@ def episodes(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
 
     The readings of a run have the same number of lower readings before them, which names the run.
     """
-    marked = readings.join(thresholds, "subject_id", "left").selectExpr(
+    marked = lookup_join(readings, thresholds).selectExpr(
         "subject_id", "ts", "glucose", "int(glucose < threshold) AS below"
     )
     return (

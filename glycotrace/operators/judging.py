@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from glycotrace.functions.text import name_tokens
 from glycotrace.functions.units import DEFAULT_GI_CLASS, GI_BY_CLASS, class_gi
+from glycotrace.operators.kernels import spread
 from glycotrace.operators.matching import candidates, rated_foods, token_index
 from glycotrace.operators.series import earlier
 from glycotrace.storage.scratch import materialize
@@ -125,18 +126,15 @@ def judge_names(names: DataFrame, catalog: DataFrame, judge: Judge) -> DataFrame
         return pd.DataFrame(decisions, columns=["status", "catalog_row", "gi_class"], dtype=object)
 
     # Answers are slow and may differ between calls, so each is asked for once, on every core.
-    spread = names.sparkSession.sparkContext.defaultParallelism
     ordered = materialize(
-        names.select("searched_food")
-        .repartition(spread, "searched_food")
+        spread(names.select("searched_food"), "searched_food")
         .withColumn("tokens", name_tokens(simplified.asNondeterministic()("searched_food")))
         .withColumn("drop_order", ranked.asNondeterministic()("tokens"))
     )
     offers = _offers(candidates(ordered, token_index(ordered, catalog)), catalog)
     return (
-        ordered.join(offers, "searched_food", "left")
+        spread(ordered.join(offers, "searched_food", "left"), "searched_food")
         .selectExpr("searched_food", "coalesce(foods, array()) AS foods")
-        .repartition(spread, "searched_food")
         .withColumn("decision", decided.asNondeterministic()("searched_food", "foods"))
         .select("searched_food", "decision.*")
         .join(rated_foods(catalog), "catalog_row", "left")
@@ -149,9 +147,7 @@ def _offers(reachable: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per name, the first food that contains what is left after each drop, without repeats."""
     sooner = earlier(Window.partitionBy("searched_food").orderBy("n_dropped"))
     return (
-        reachable.groupBy("searched_food", "n_dropped")
-        .agg(F.expr("min(catalog_row) AS catalog_row"))
-        .withColumn("offered", F.min("catalog_row").over(sooner))
+        reachable.withColumn("offered", F.min("catalog_row").over(sooner))
         .where("offered IS NULL OR catalog_row < offered")
         .join(catalog, "catalog_row")
         .groupBy("searched_food")

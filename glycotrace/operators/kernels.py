@@ -1,6 +1,6 @@
 """Running NumPy on groups of bounded size, for recurrences and small linear systems."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 Arrays = dict[str, np.ndarray]
 Pieces = Iterable[Mapping[str, object]]
 
+_PACKED = "_packed"
+_NUMPY_TYPES = {"int": "<i4", "bigint": "<i8", "double": "<f8", "timestamp_ntz": "<M8[us]"}
+
 
 def map_groups(
     rows: DataFrame,
@@ -21,15 +24,15 @@ def map_groups(
 ) -> DataFrame:
     """Apply ``kernel`` to the columns of each group, sorted by ``order``.
 
-    The kernel yields mappings with the columns of ``schema``. Single values are repeated, a matrix
-    given for an array column is one flattened cell, and a NaN outside an array becomes null. The
-    keys are put in front.
+    The kernel yields mappings with the columns of ``schema``, and the keys are put in front. Single
+    values are repeated and NaN becomes null. A vector for an array column is a single value, and so
+    is a matrix for a binary column, which ``unpack`` reads. Rows from ``pack`` arrive unpacked.
     """
     result = schema_with_keys(rows, keys, schema)
-    layout = to_arrow_schema(result)
+    layout, record = to_arrow_schema(result), _packed_record(rows)
 
     def run(key, table):
-        return _to_table(kernel(_to_arrays(table, order)), key, layout)
+        return _to_table(kernel(_to_arrays(table, record, order)), key, layout)
 
     return rows.groupBy(*keys).applyInArrow(run, result)
 
@@ -44,18 +47,54 @@ def map_cogroups(
 ) -> DataFrame:
     """Like ``map_groups``, for the groups that also have rows in ``settings``."""
     result = schema_with_keys(rows, keys, schema)
-    layout = to_arrow_schema(result)
+    layout, record = to_arrow_schema(result), _packed_record(rows)
 
     def run(key, table, extra):
         if not table.num_rows or not extra.num_rows:
             return layout.empty_table()
-        return _to_table(kernel(_to_arrays(table, order), _to_arrays(extra, ())), key, layout)
+        return _to_table(kernel(_to_arrays(table, record, order), _to_arrays(extra)), key, layout)
 
     # Renaming gives the second side columns of its own even if it was derived from the first.
     settings = settings.toDF(*settings.columns)
     return rows.groupBy(*keys).cogroup(settings.groupBy(*keys)).applyInArrow(run, result)
 
 
+def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bundle nearby rows with equal ``keys`` into single rows, on their way to a kernel.
+
+    Joins, shuffles and sorts cost per row, so they then handle thousands of samples at the price of
+    one. Only numbers and times can be packed, and integers and keys must not be null.
+    """
+    fields = [f"{name} {_NUMPY_TYPES[kind]}" for name, kind in rows.dtypes if name not in keys]
+    record = _record(fields)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            arrays = _to_arrays(pa.table(batch), order=keys)
+            changes = np.any([arrays[key][1:] != arrays[key][:-1] for key in keys], axis=0)
+            starts = np.flatnonzero(np.append(True, changes))
+            values = np.rec.fromarrays([arrays[name] for name in record.names], record)
+            offsets = np.append(starts, len(values)).astype(np.int32) * values.itemsize
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+            cells = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+            yield pa.record_batch({**{key: arrays[key][starts] for key in keys}, _PACKED: cells})
+
+    packed = rows.mapInArrow(bundle, schema_with_keys(rows, keys, f"{_PACKED} binary"))
+    return packed.withMetadata(_PACKED, {"fields": fields})
+
+
+def unpack(cells: Iterable[bytes], width: int) -> np.ndarray:
+    """The rows of all the matrices that a kernel wrote to a binary column."""
+    return np.frombuffer(b"".join(cells)).reshape(-1, width)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle onto every core, for costly work on rows that Spark would merge into one task."""
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, spark.sparkContext.defaultParallelism), *keys)
+
+
 def records(arrays: Arrays) -> list[dict]:
     """The rows of a small group, one mapping each."""
     return [dict(zip(arrays, values)) for values in zip(*arrays.values())]
@@ -67,8 +106,24 @@ def schema_with_keys(rows: DataFrame, keys: Sequence[str], schema: str) -> Struc
     return StructType(fields).toNullable()
 
 
-def _to_arrays(table: pa.Table, order: Sequence[str]) -> Arrays:
+def _record(fields: Sequence[str]) -> np.dtype:
+    return np.dtype([tuple(field.split()) for field in fields])
+
+
+def _packed_record(rows: DataFrame) -> np.dtype | None:
+    return _record(rows.schema[_PACKED].metadata["fields"]) if _PACKED in rows.columns else None
+
+
+def _to_arrays(
+    table: pa.Table, record: np.dtype | None = None, order: Sequence[str] = ()
+) -> Arrays:
     arrays = {name: table[name].to_numpy() for name in table.column_names}
+    if record is not None:
+        cells = arrays.pop(_PACKED)
+        sizes = np.fromiter(map(len, cells), int) // record.itemsize
+        values = np.frombuffer(b"".join(cells), record)
+        arrays = {name: np.repeat(column, sizes) for name, column in arrays.items()}
+        arrays.update({name: values[name] for name in record.names})
     if not order:
         return arrays
     ranking = np.lexsort([arrays[name] for name in reversed(order)])
@@ -77,7 +132,7 @@ def _to_arrays(table: pa.Table, order: Sequence[str]) -> Arrays:
 
 def _to_table(pieces: Pieces, key: Sequence[pa.Scalar], layout: pa.Schema) -> pa.Table:
     fields = list(layout)[len(key) :]
-    plain = [field.name for field in fields if not pa.types.is_list(field.type)]
+    plain = [field.name for field in fields if not _holds_many(field.type)]
     # A diverging model is a result to report, so overflow is not worth a warning.
     with np.errstate(all="ignore"):
         pieces = list(pieces)
@@ -90,9 +145,16 @@ def _to_table(pieces: Pieces, key: Sequence[pa.Scalar], layout: pa.Schema) -> pa
     return pa.Table.from_batches(batches, layout).combine_chunks()
 
 
+def _holds_many(kind: pa.DataType) -> bool:
+    return pa.types.is_list(kind) or pa.types.is_binary(kind)
+
+
 def _to_column(values, kind: pa.DataType, length: int) -> pa.Array:
     if values is None:
         return pa.nulls(length, kind)
-    if pa.types.is_list(kind):
-        return pa.array([np.ravel(values)] * length, kind)
-    return pa.array(values if np.ndim(values) else np.full(length, values), kind, from_pandas=True)
+    if _holds_many(kind):
+        cell = np.ravel(values) if pa.types.is_list(kind) else np.asarray(values, float).tobytes()
+        return pa.repeat(pa.array([cell], kind)[0], length)
+    if np.ndim(values):
+        return pa.array(values, kind, from_pandas=True)
+    return pa.repeat(pa.scalar(values, kind, from_pandas=True), length)

@@ -98,7 +98,7 @@ def with_glucose_until_next(meals: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the first, last and highest reading from each meal to the next, both ends included."""
     times, readings = meals.select(*MEAL), readings.select("subject_id", "ts", "glucose")
     inside = asof_join(readings, times, "time_begin", forward=False)
-    # The as-of join gives a reading at a meal's very time to that meal; it also ends the one before.
+    # A reading at a meal's very time went to that meal, but it also ends the interval before.
     ends = with_next(times, Ordering.by_time("time_begin", width=7 * DAY), ts="time_begin")
     responses = (
         inside.unionByName(ends.join(readings, ["subject_id", "ts"]))
@@ -113,24 +113,25 @@ def with_glucose_until_next(meals: DataFrame, readings: DataFrame) -> DataFrame:
     return meals.join(responses, MEAL, "left")
 
 
-def sensor_means(
+def with_sensor_means(
     meals: DataFrame, samples: DataFrame, span: timedelta = RESPONSE_SPAN
 ) -> DataFrame:
-    """The mean of each sensor within ``span`` of a meal, for the meals that have samples.
+    """Add the mean of each sensor within ``span`` of a meal.
 
     ``samples`` has a ``metric`` and a ``sample_value``. One missing value makes its mean null.
     """
     condensed = condense(samples, ["sample_value"], clock_tick(meals, "time_begin", span), "metric")
 
-    def strict_mean(name: str, metric: str):
-        def summed(column: str) -> str:
-            return f"sum({column}) FILTER (WHERE metric = '{metric}')"
-
-        complete = f"{summed('sample_value_count')} = {summed('rows')}"
-        return F.expr(f"if({complete}, {summed('sample_value_sum')} / {summed('rows')}, NULL) {name}")
+    def strict_mean(metric: str) -> str:
+        rows, values, total = (
+            f"sum({column}) FILTER (WHERE metric = '{metric}')"
+            for column in ("rows", "sample_value_count", "sample_value_sum")
+        )
+        return f"if({values} = {rows}, {total} / {rows}, NULL)"
 
-    return (
+    means = (
         window_join(meals.select(*MEAL), condensed, span)
         .groupBy(*MEAL)
-        .agg(*(strict_mean(name, metric) for name, metric in SENSOR_MEANS.items()))
+        .agg(*(F.expr(f"{strict_mean(metric)} AS {name}") for name, metric in SENSOR_MEANS.items()))
     )
+    return meals.join(means, MEAL, "left")

@@ -38,12 +38,12 @@ def exact_percentiles(
 
     picks, results = [], []
     for percent in percents:
-        name, scaled_position = f"p{percent:02d}", f"(n - 1) * {percent}"
+        name, hundredths = f"p{percent:02d}", f"(n - 1) * {percent}"
         picks += [
-            f"min(if(copies_so_far > {scaled_position} div 100, {value}, NULL)) AS below_{name}",
-            f"min(if((copies_so_far - 1) * 100 >= {scaled_position}, {value}, NULL)) AS from_{name}",
+            f"min(if(copies_so_far > {hundredths} div 100, {value}, NULL)) AS below_{name}",
+            f"min(if((copies_so_far - 1) * 100 >= {hundredths}, {value}, NULL)) AS from_{name}",
         ]
-        fraction = f"({scaled_position} % 100) / 100"
+        fraction = f"({hundredths} % 100) / 100"
         results += [
             f"below_{name} + (from_{name} - below_{name}) * {fraction} AS {name}",
             f"from_{name}",

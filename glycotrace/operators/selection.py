@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from glycotrace.functions.times import wall_clock
 from glycotrace.functions.values import ColumnOrName
+from glycotrace.operators.lookups import lookup_join
 
 Moment = datetime | date | str
 
@@ -47,7 +48,7 @@ def _instants(moment: Moment) -> tuple[Column, Column]:
 
 
 def position_slice(numbered: DataFrame, start: int = 0, stop: int | None = None) -> DataFrame:
-    """The rows from position ``start`` up to but excluding ``stop``; negatives count from the end."""
+    """Each series' rows from ``start`` to before ``stop``; negatives count from the end."""
 
     def position(index: int) -> str:
         return f"n + {index}" if index < 0 else str(index)
@@ -80,13 +81,13 @@ def within_limits(rows: DataFrame, limits: Mapping[str, float]) -> DataFrame:
 def select_cohort(rows: DataFrame, cohort: DataFrame | Iterable[int]) -> DataFrame:
     """Keep the rows of the participants in a table or in a list of ids."""
     if isinstance(cohort, DataFrame):
-        return rows.join(cohort.select("subject_id"), "subject_id", "left_semi")
+        return lookup_join(rows, cohort.select("subject_id"), how="left_semi")
     return rows.where(F.col("subject_id").isin(list(cohort)))
 
 
 def attach_subject(rows: DataFrame, participants: DataFrame, *attributes: str) -> DataFrame:
     """Add participant attributes. People who are not enrolled keep their rows and get nulls."""
-    return rows.join(participants.select("subject_id", *attributes), "subject_id", "left")
+    return lookup_join(rows, participants.select("subject_id", *attributes))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -20,6 +20,7 @@ from glycotrace.storage.scratch import materialize
 SUBJECT = ("subject_id",)
 BLOCK = "_block"
 CHUNK = "_chunk"
+CHUNK_KEY = (*SUBJECT, CHUNK)
 CHUNK_ROWS = 16_384
 
 

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import (
     BLOCK,
     CHUNK_ROWS,
@@ -13,7 +14,7 @@ from glycotrace.operators.series import (
     block_positions,
     number_rows,
 )
-from glycotrace.storage.scratch import lookup_side
+from glycotrace.storage.scratch import materialize
 
 TEST_SHARE = 0.2
 
@@ -40,7 +41,7 @@ def split_by_time(readings: DataFrame, training_days: int) -> DataFrame:
     cutoffs = readings.groupBy("subject_id").agg(
         F.expr(f"cast(date(min(ts)) + {training_days} AS timestamp_ntz) AS cutoff")
     )
-    marked = readings.join(cutoffs, "subject_id", "left").withColumn("split", _side("ts < cutoff"))
+    marked = lookup_join(readings, materialize(cutoffs)).withColumn("split", _side("ts < cutoff"))
     return marked.drop("cutoff")
 
 
@@ -61,7 +62,7 @@ def with_training_mean(rows: DataFrame, value: str, name: str = "baseline") -> D
     means = (
         rows.where("split = 'train'").groupBy("subject_id").agg(F.expr(f"avg({value}) AS {name}"))
     )
-    return rows.join(means, "subject_id", "left")
+    return lookup_join(rows, materialize(means))
 
 
 def split_off_tail(numbered: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
@@ -90,7 +91,7 @@ def split_in_file_order(
         .where("n_train BETWEEN _start AND _start + _rows")
     )
     return (
-        blocked.join(lookup_side(at_cut), [*keys, BLOCK])
+        lookup_join(blocked, materialize(at_cut), [*keys, BLOCK], "inner")
         .withColumn("place", F.col("_start") + F.row_number().over(ordering.in_block()))
         .groupBy(*keys, "n_train", F.expr("n - n_train AS n_test"))
         .agg(
@@ -102,7 +103,7 @@ def split_in_file_order(
 
 def apply_cuts(rows: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``split`` from the result of ``split_in_file_order``."""
-    marked = rows.join(cuts.select(*keys, "last_train_row_no"), list(keys), "left")
+    marked = lookup_join(rows, cuts.select(*keys, "last_train_row_no"), keys)
     return marked.select(*rows.columns, _side("row_no <= last_train_row_no").alias("split"))
 
 
@@ -126,7 +127,8 @@ def stratified_split(
     )
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *key))
     ranked = number_rows(drawn, Ordering([label], ["_draw", *key], F.shiftright("_draw", 50)))
-    return ranked.join(quotas, label, "left").select(
+    # A boolean label has two classes at most.
+    return lookup_join(ranked, quotas, [label], count=2).select(
         *rows.columns, _side("pos >= quota").alias("split")
     )
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glycotrace.functions.times import DAY, MICROSECOND, floor_time
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import BLOCK, SUBJECT, earlier, so_far
+from glycotrace.storage.scratch import materialize
 
 SLICE_ROWS = 250_000
 
@@ -66,33 +68,29 @@ def asof_join(
     mixed = mixed.withColumn(BLOCK, floor_time(time, DAY))
 
     series = Window.partitionBy(*keys)
-    slice_size = f"greatest(count({event_time}), {slice_rows})"
-    days = (
+    other_days = earlier(series.orderBy(towards_row(BLOCK)))
+    days = materialize(
         mixed.groupBy(*block_key)
         .agg(
             nearest(event_time).alias("_carried"),
-            F.expr(f"min({event_time}) AS _first"),
-            F.expr(f"ceil(count(*) / {slice_size}) AS _slices"),
-        )
-        .withColumns(
-            {
-                "_carried": nearest("_carried").over(earlier(series.orderBy(towards_row(BLOCK)))),
-                "_first": F.min("_first").over(series),
-            }
+            F.expr(f"min({event_time}) AS _opens"),
+            F.expr(f"ceil(count(*) / greatest(count({event_time}), {slice_rows})) AS _slices"),
         )
+        .withColumn("_carried", nearest("_carried").over(other_days))
+        .withColumn("_opens", F.min("_opens").over(series) - F.lit(lead_in or timedelta(0)))
     )
+    n_days, is_crowded = days.selectExpr("count(*)", "max(_slices) > 1").first()
+    mixed = lookup_join(mixed, days, block_key, count=n_days)
 
     is_row = F.isnull(event_time)
-    own_slice = F.array(F.pmod(F.xxhash64(*rows.columns), "_slices"))
-    slices = F.when(is_row, own_slice).otherwise(F.expr("sequence(0L, _slices - 1)"))
-    scan = Window.partitionBy(*block_key, "_slice").orderBy(towards_row(time), is_row)
+    if is_crowded:
+        own_slice = F.array(F.pmod(F.xxhash64(*rows.columns), "_slices"))
+        slices = F.when(is_row, own_slice).otherwise(F.expr("sequence(0L, _slices - 1)"))
+        block_key.append("_slice")
+        mixed = mixed.withColumn("_slice", F.explode(slices)).repartition(*block_key)
+    scan = Window.partitionBy(*block_key).orderBy(towards_row(time), F.desc_nulls_last(event_time))
     found = F.coalesce(nearest(event_time).over(so_far(scan)), "_carried")
     if lead_in is not None:
-        found = F.when(F.col(time) > F.col("_first") - F.lit(lead_in), found)
-    return (
-        mixed.join(days, block_key, "left")
-        .withColumn("_slice", F.explode(slices))
-        .withColumn("_found", found)
-        .where(is_row)
-        .select(*rows.columns, F.col("_found").alias(event_time))
-    )
+        found = F.when(F.expr(f"{time} > _opens"), found)
+    matched = mixed.withColumn("_found", found).where(is_row)
+    return matched.select(*rows.columns, F.expr(f"_found AS {event_time}"))

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from glycotrace.functions.units import ACC_RATE_HZ, acceleration, magnitude
 from glycotrace.functions.values import finite
 from glycotrace.operators.filters import HighPass, apply_filters
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import Ordering, interpolate
 from glycotrace.sources.tables import AXES
+from glycotrace.storage.scratch import materialize
 
 # Movement slower than this is taken to be gravity.
 GRAVITY_CUTOFF_HZ = 0.5
@@ -20,12 +22,21 @@ def metric_samples(signals: DataFrame, metric: str) -> DataFrame:
     )
 
 
-def heart_rate(signals: DataFrame, participants: DataFrame) -> DataFrame:
-    """Heart-rate samples, repaired for the participants whose band recorded no seconds."""
-    samples = metric_samples(signals, "hr")
-    coarse = participants.where("hr_minute_stamps").select("subject_id")
-    repaired = spread_repeated_times(samples.join(coarse, "subject_id", "left_semi"), "hr")
-    return samples.join(coarse, "subject_id", "left_anti").unionByName(repaired)
+def repair_heart_rate(signals: DataFrame, participants: DataFrame) -> DataFrame:
+    """The wrist signals, with heart rate repaired where a participant's band recorded no seconds.
+
+    Non-finite values become null in all signals.
+    """
+    signal = ["subject_id", "metric"]
+    signals = signals.withColumn("sample_value", finite("sample_value"))
+    coarse = participants.where("hr_minute_stamps").selectExpr("subject_id", "'hr' AS metric")
+    count = coarse.count()
+    if not count:
+        return signals
+    affected = materialize(lookup_join(signals, coarse, signal, "left_semi", count).drop("metric"))
+    repaired = spread_repeated_times(affected, "sample_value")
+    untouched = lookup_join(signals, coarse, signal, "left_anti", count)
+    return untouched.unionByName(repaired.withColumn("metric", F.lit("hr")))
 
 
 def spread_repeated_times(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glycotrace.operators import alignment
 from glycotrace.operators.curves import elapsed_minutes
-from glycotrace.operators.glucose import valid_readings
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.selection import union_all
 from glycotrace.operators.wrist import acceleration_samples
 from glycotrace.plans.study import Study
@@ -34,7 +34,7 @@ def aligned_series_zero_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned series on elapsed time, so that recordings from different dates compare."""
     aligned = materialize(build_aligned_series(Study(spark, data_dir)).drop("ts_rounded"))
     starts = aligned.groupBy("subject_id").agg(F.expr("min(ts) AS first_ts"))
-    return aligned.join(starts, "subject_id", "left").select(
+    return lookup_join(aligned, materialize(starts)).select(
         "subject_id",
         "ts",
         elapsed_minutes("first_ts").alias("elapsed_minutes"),
@@ -52,13 +52,7 @@ def align_signal_statistics(
     ``extra`` adds columns, as in ``{"total": "sum"}`` or ``{"skew": F.skewness}``.
     """
     study = Study(spark, data_dir)
-    readings, heart_rate = study.together(study.readings, study.heart_rate)
-    samples = union_all(
-        [
-            study.raw("wrist_signals").where("metric != 'hr'"),
-            heart_rate.withColumnRenamed("hr", "sample_value").withColumn("metric", F.lit("hr")),
-        ]
-    )
+    readings, samples = study.together(study.stored_readings, study.repaired_signals)
     return alignment.bucket_statistics(readings, samples, extra)
 
 
@@ -67,16 +61,14 @@ def overnight_posture(
 ) -> DataFrame:
     """Set night-time glucose beside wrist orientation; lying on the sensor causes false lows."""
     study = Study(spark, data_dir)
-    readings = valid_readings(study.raw("glucose_export"))
     samples = acceleration_samples(study.raw("wrist_acc"))
-    return alignment.night_posture(readings, samples, after_hour, before_hour)
+    return alignment.night_posture(study.readings(), samples, after_hour, before_hour)
 
 
 def build_aligned_series(study: Study) -> DataFrame:
     """The rows of ``aligned_series``."""
-    readings, heart_rate, activity = study.together(
-        study.readings, study.heart_rate, study.activity
+    readings, signals, activity = study.together(
+        study.stored_readings, study.repaired_signals, study.activity
     )
-    skin = alignment.spread_metrics(study.raw("wrist_signals"), ["eda", "temp"])
-    items = study.items().withColumnRenamed("time_begin", "ts")
-    return alignment.align_series(readings, union_all([heart_rate, skin, activity]), items)
+    sensors = union_all([alignment.spread_metrics(signals, ["hr", "eda", "temp"]), activity])
+    return alignment.align_series(readings, sensors, study.items())

@@ -1,6 +1,9 @@
 """Jobs that predict which meals lead to glucose that is high for that participant."""
 
+import operator
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 import pyarrow as pa
@@ -16,7 +19,8 @@ from glycotrace.models.logistic import (
     probability,
 )
 from glycotrace.operators import splits
-from glycotrace.operators.meals import MEAL
+from glycotrace.operators.lookups import lookup_join
+from glycotrace.operators.meals import MEAL, meal_totals, with_glucose_response
 from glycotrace.operators.profiles import pair_profile
 from glycotrace.operators.selection import drop_incomplete, within_limits
 from glycotrace.plans.meals import PERSONAL_PERCENTILES, personally_labelled_meals
@@ -54,7 +58,7 @@ def high_response_dataset(
 def stratified_split(
     spark: SparkSession, data_dir: str, *, percentile: int = HIGH_PERCENTILE, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Split the labelled meals 80/20, keeping the share of high ones; held-out people stay apart."""
+    """Split the labelled meals 80/20 within each label; held-out participants stay apart."""
     meals = _split_meals(Study(spark, data_dir), percentile, seed)
     return meals.select(*MEAL, LABEL, "held_out", "split")
 
@@ -126,6 +130,33 @@ def pooled_logistic_fit(
     return study.publish("pooled_logistic_fit", _coefficient_table(spark, fits))
 
 
+def meal_risk_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each pooled model's chance of a high response for every logged meal, isolated or not.
+
+    The coefficients that ``pooled_logistic_fit`` stored in ``output_dir`` are used, and are fitted
+    first if there are none. The chance is null where a meal lacks one of a model's features.
+    """
+    study = Study(spark, data_dir, output_dir)
+    stored = study.output("pooled_logistic_fit")
+    if not stored.exists():
+        pooled_logistic_fit(spark, data_dir, study.output_dir)
+    terms = defaultdict(list)
+    for row in stored.read().orderBy("model_no", "term").collect():
+        value = "1" if row.term == "intercept" else row.term
+        terms[row.model_no].append(F.lit(row.coefficient).cast("double") * F.expr(value))
+    logits = [
+        F.struct(F.lit(number).alias("model_no"), reduce(operator.add, parts).alias("logit"))
+        for number, parts in terms.items()
+    ]
+    meals = with_glucose_response(materialize(meal_totals(study.items())), study.readings())
+    scores = meals.select(*MEAL, F.inline(F.array(*logits))).selectExpr(
+        *MEAL, "model_no", f"{probability('logit')} AS probability"
+    )
+    return study.publish("meal_risk_scores", scores)
+
+
 def carb_risk_curve(
     spark: SparkSession,
     data_dir: str,
@@ -163,7 +194,8 @@ def threshold_percentile_sweep(
         f"struct({percent} pct, {number} model_no, high_{percent} high, {fit.logit()} logit)"
         for (percent, number), fit in zip(grid, fit_logistic(meals.where("NOT held_out"), models))
     )
-    scored, key = meals.selectExpr("held_out", f"inline(array({variants}))"), ["pct", "model_no", "held_out"]
+    scored = meals.selectExpr("held_out", f"inline(array({variants}))")
+    key = ["pct", "model_no", "held_out"]
     losses = scored.groupBy(*key).agg(
         F.expr("count(*) AS n_meals"),
         F.expr("count_if(high) AS n_high"),
@@ -178,7 +210,7 @@ def _usable_meals(study: Study, percentiles: Sequence[int]) -> DataFrame:
     meals = personally_labelled_meals(study, percentiles, rated=True)
     enrolled = study.raw("participants").selectExpr("subject_id", "held_out IS TRUE AS held_out")
     complete = drop_incomplete(meals, ["max_glucose", "gi"])
-    return within_limits(complete, PLAUSIBLE_GRAMS).join(enrolled, "subject_id")
+    return lookup_join(within_limits(complete, PLAUSIBLE_GRAMS), enrolled, how="inner")
 
 
 def _labelled_meals(study: Study, percentile: int) -> DataFrame:

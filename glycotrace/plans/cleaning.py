@@ -15,7 +15,9 @@ from glycotrace.sources.tables import AXES
 from glycotrace.storage.scratch import materialize
 
 
-def glucose_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def glucose_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one validated glucose reading per participant and time.
 
     Sensor rows without a time or a number go to a quarantine table with the reason.
@@ -42,7 +44,7 @@ def clean_food_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def hr_timestamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart rate, with minute-only times spread evenly and the gaps in their values filled."""
-    return Study(spark, data_dir).heart_rate()
+    return wrist.metric_samples(Study(spark, data_dir).repaired_signals(), "hr")
 
 
 def activity_magnitude(

@@ -1,15 +1,16 @@
 """Jobs that relate meals to the glucose that follows them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycotrace.functions.units import HIGH_GLUCOSE
-from glycotrace.functions.values import finite, reaches
+from glycotrace.functions.values import reaches
 from glycotrace.operators import curves, meals
 from glycotrace.operators.glucose import episodes
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.meals import MEAL, SENSOR_MEANS
 from glycotrace.operators.selection import union_all
 from glycotrace.operators.temporal_joins import asof_join
@@ -58,11 +59,15 @@ def between_meal_response(
     Meals are isolated if ``hours`` lie between them. One without readings gets no wrist means.
     """
     study = Study(spark, data_dir, output_dir)
-    isolated, readings, means = _meals_readings_and_means(study, hours, sensor_hours)
+    radius = timedelta(hours=hours)
+
+    def glucose() -> DataFrame:
+        isolated = study.isolated_meals(rated=True, radius=radius)
+        return meals.with_glucose_until_next(isolated, study.stored_readings())
+
     has_readings = F.isnotnull("max_glu_post_meal")
     responses = (
-        meals.with_glucose_until_next(isolated, readings)
-        .join(means, MEAL, "left")
+        _with_sensor_means(study, glucose, sensor_hours)
         .withColumns({name: F.when(has_readings, F.col(name)) for name in SENSOR_MEANS})
         .withColumn("high_glucose", reaches("max_glu_post_meal", threshold))
     )
@@ -81,8 +86,7 @@ def personal_threshold_labels(
 def meal_curves(spark: SparkSession, data_dir: str, *, hours: float = 3) -> DataFrame:
     """The glucose curve after every logged meal, raw and relative to its first reading."""
     study = Study(spark, data_dir)
-    times, readings = study.together(study.meal_times, study.readings)
-    return curves.meal_curves(times, readings, timedelta(hours=hours))
+    return curves.meal_curves(study.meal_times(), study.readings(), timedelta(hours=hours))
 
 
 def standard_meal_curves(
@@ -95,8 +99,7 @@ def standard_meal_curves(
     """The glucose curve after every standard breakfast, which all participants have in common."""
     study = Study(spark, data_dir)
     breakfasts = meals.meal_times(meals.standard_meal_items(study.items(rated=False), foods))
-    times, readings = study.together(lambda: materialize(breakfasts), study.readings)
-    return curves.meal_curves(times, readings, timedelta(hours=hours))
+    return curves.meal_curves(materialize(breakfasts), study.readings(), timedelta(hours=hours))
 
 
 def meal_curve_matrix(spark: SparkSession, data_dir: str, *, hours: float = 3) -> DataFrame:
@@ -107,8 +110,7 @@ def meal_curve_matrix(spark: SparkSession, data_dir: str, *, hours: float = 3) -
 def meal_curve_shape(spark: SparkSession, data_dir: str, *, hours: float = 3) -> DataFrame:
     """Describe each meal's curve by its peak and the times at which it rises, peaks and returns."""
     study = Study(spark, data_dir)
-    times, readings = study.together(study.meal_times, study.readings)
-    return curves.curve_shapes(times, readings, timedelta(hours=hours))
+    return curves.curve_shapes(study.meal_times(), study.readings(), timedelta(hours=hours))
 
 
 def glucose_meal_timeline(
@@ -123,7 +125,7 @@ def glucose_meal_timeline(
     A day is a date, or a number of days after the participant's first reading.
     """
     study = Study(spark, data_dir)
-    times, readings = study.together(study.meal_times, study.readings)
+    times, readings = study.together(study.meal_times, study.stored_readings)
     return curves.timeline(readings, times, first_day, last_day)
 
 
@@ -132,57 +134,55 @@ def high_glucose_episodes(
 ) -> DataFrame:
     """Find each participant's stretches of unusually high glucose, and the meal before each."""
     study = Study(spark, data_dir)
-    times, readings = study.together(study.meal_times, study.readings)
+    times, readings = study.together(study.meal_times, study.stored_readings)
     thresholds = glucose_thresholds(readings, [percentile]).selectExpr(
         "subject_id", f"from_p{percentile:02d} AS threshold"
     )
     stretches = materialize(episodes(readings, materialize(thresholds)))
     earlier_meals = times.withColumnRenamed("time_begin", "last_meal")
-    return asof_join(stretches, earlier_meals, "last_meal", forward=False, time="start_ts").withColumn(
-        "after_meal", reaches("last_meal", F.col("start_ts") - F.lit(timedelta(hours=hours)))
-    )
+    explained = asof_join(stretches, earlier_meals, "last_meal", forward=False, time="start_ts")
+    earliest_cause = F.col("start_ts") - F.lit(timedelta(hours=hours))
+    return explained.withColumn("after_meal", reaches("last_meal", earliest_cause))
 
 
 def build_meal_response(
     study: Study, threshold: float = HIGH_GLUCOSE, hours: float = 2, sensor_hours: float = 2
 ) -> DataFrame:
     """The rows of ``meal_response``."""
-    isolated, readings, means = _meals_readings_and_means(study, hours, sensor_hours)
-    return (
-        meals.with_glucose_response(isolated, readings, timedelta(hours=hours))
-        .join(means, MEAL, "left")
-        .withColumn("high_glucose", reaches("max_glucose", threshold))
-    )
+    span = timedelta(hours=hours)
+
+    def glucose() -> DataFrame:
+        isolated = study.isolated_meals(rated=True, radius=span)
+        return meals.with_glucose_response(isolated, study.readings(), span)
+
+    responses = _with_sensor_means(study, glucose, sensor_hours)
+    return responses.withColumn("high_glucose", reaches("max_glucose", threshold))
 
 
 def personally_labelled_meals(
     study: Study, percentiles: Sequence[int], rated: bool = False
 ) -> DataFrame:
     """Isolated meals with their glucose response and, per percentile, ``p95`` and ``high_95``."""
-    isolated, readings = study.together(lambda: study.isolated_meals(rated), study.readings)
-    labels = {f"high_{p}": reaches("max_glucose", F.col(f"from_p{p:02d}")) for p in percentiles}
-    return (
-        meals.with_glucose_response(isolated, readings)
-        .join(glucose_thresholds(readings, percentiles), "subject_id", "left")
-        .withColumns(labels)
-    )
 
+    def readings_and_thresholds() -> tuple[DataFrame, DataFrame]:
+        readings = study.stored_readings()
+        return readings, materialize(glucose_thresholds(readings, percentiles))
 
-def _meals_readings_and_means(
-    study: Study, hours: float, sensor_hours: float
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    isolated, readings, heart_rate, activity = study.together(
-        lambda: study.isolated_meals(rated=True, radius=timedelta(hours=hours)),
-        study.readings,
-        study.heart_rate,
-        study.activity,
+    isolated, (readings, thresholds) = study.together(
+        lambda: study.isolated_meals(rated), readings_and_thresholds
     )
-    skin = study.raw("wrist_signals").where("metric IN ('eda', 'temp')")
-    samples = union_all(
-        [
-            skin.withColumn("sample_value", finite("sample_value")),
-            heart_rate.selectExpr("subject_id", "ts", "'hr' AS metric", "hr AS sample_value"),
-            activity.selectExpr("subject_id", "ts", "'acc' AS metric", "acc AS sample_value"),
-        ]
+    labels = {f"high_{p}": reaches("max_glucose", F.col(f"from_p{p:02d}")) for p in percentiles}
+    responses = meals.with_glucose_response(isolated, readings)
+    return lookup_join(responses, thresholds).withColumns(labels)
+
+
+def _with_sensor_means(
+    study: Study, build_meals: Callable[[], DataFrame], sensor_hours: float
+) -> DataFrame:
+    """Build the meals while the wrist signals are being prepared, then add their means."""
+    responses, signals, activity = study.together(
+        lambda: materialize(build_meals()), study.repaired_signals, study.activity
     )
-    return isolated, readings, meals.sensor_means(isolated, samples, timedelta(hours=sensor_hours))
+    movement = activity.selectExpr("subject_id", "ts", "'acc' AS metric", "acc AS sample_value")
+    samples = union_all([signals.where("metric IN ('hr', 'eda', 'temp')"), movement])
+    return meals.with_sensor_means(responses, samples, timedelta(hours=sensor_hours))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from glycotrace.functions.values import finite
 from glycotrace.operators import diagnostics, glucose, profiles
-from glycotrace.operators.glucose import valid_readings
 from glycotrace.operators.percentiles import approximate_percentiles
 from glycotrace.operators.selection import attach_subject, union_all, union_tagged
 from glycotrace.operators.series import Ordering, number_rows
@@ -29,7 +28,7 @@ def glucose_percentiles(
     spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = (5, 80, 90, 95)
 ) -> DataFrame:
     """Each participant's exact glucose percentiles, which serve as personal thresholds."""
-    readings = valid_readings(Study(spark, data_dir).raw("glucose_export"))
+    readings = Study(spark, data_dir).readings()
     return glucose_thresholds(readings, percentiles).selectExpr(
         "subject_id", "n AS n_readings", *(f"p{percent:02d}" for percent in percentiles)
     )
@@ -39,14 +38,14 @@ def glucose_range_histogram(
     spark: SparkSession, data_dir: str, *, edges: Sequence[int] = profiles.GLUCOSE_RANGE_EDGES
 ) -> DataFrame:
     """The share of each participant's readings in each glucose range."""
-    readings = valid_readings(Study(spark, data_dir).raw("glucose_export"))
+    readings = Study(spark, data_dir).readings()
     return profiles.range_histogram(readings, edges)
 
 
 def glucose_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each participant's glucose recording next to their gender and HbA1c."""
     study = Study(spark, data_dir)
-    summary = profiles.series_summary(valid_readings(study.raw("glucose_export")))
+    summary = profiles.series_summary(study.readings())
     return attach_subject(summary, study.raw("participants"), "gender", "hba1c").select(
         "subject_id", "gender", finite("hba1c").alias("hba1c"), *summary.columns[1:]
     )
@@ -54,13 +53,13 @@ def glucose_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glucose_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in glucose over one and two readings, which quantifies spikes."""
-    changes = glucose.differences(Study(spark, data_dir).readings(), 1, 2)
+    changes = glucose.differences(Study(spark, data_dir).stored_readings(), 1, 2)
     return changes.withColumn("rate_2", F.expr("diff_2 / 2"))
 
 
 def glucose_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which the monitor missed its five-minute rhythm."""
-    return glucose.gaps(Study(spark, data_dir).readings())
+    return glucose.gaps(Study(spark, data_dir).stored_readings())
 
 
 def glucose_autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = 150) -> DataFrame:
@@ -94,7 +93,7 @@ def signal_percentiles_approx(
 ) -> DataFrame:
     """Estimate percentiles of glucose and each wrist signal without sorting any series."""
     study = Study(spark, data_dir)
-    readings = valid_readings(study.raw("glucose_export"))
+    readings = study.readings()
     samples = study.raw("wrist_signals").where(F.col("metric").isin(*WRIST_METRICS))
     values = union_all(
         [
@@ -112,4 +111,4 @@ def distinct_foods_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return number_rows(Study(spark, data_dir).readings(), Ordering.by_time())
+    return number_rows(Study(spark, data_dir).stored_readings(), Ordering.by_time())

@@ -50,7 +50,8 @@ def meal_multiple_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every meal with its participant's peak model, and give the residuals for diagnosis."""
-    _, peaks = _responses(Study(spark, data_dir))
+    study = Study(spark, data_dir)
+    peaks = with_glucose_until_next(*study.together(study.isolated_meals, study.stored_readings))
     peaks = materialize(drop_incomplete(peaks.select(*MEAL, *PEAK_FEATURES, _PEAK)))
     fits = least_squares.fit_linear(peaks, SUBJECT, PEAK_FEATURES, _PEAK)
     scored = least_squares.with_predictions(peaks, fits, SUBJECT, PEAK_FEATURES, _PEAK)
@@ -61,7 +62,8 @@ def pooled_linear_probability(
     spark: SparkSession, data_dir: str, *, threshold: float = 130
 ) -> DataFrame:
     """One linear model over everyone's meals for the chance that glucose reaches ``threshold``."""
-    rises, _ = _responses(Study(spark, data_dir))
+    study = Study(spark, data_dir)
+    rises = with_glucose_response(study.isolated_meals(), study.readings())
     pooled = rises.withColumns({"pool": F.lit(0), "reached": reaches("max_glucose", threshold)})
     # The aggregate keeps one row, and with it all the terms, even if there is no meal.
     fit = least_squares.fit_linear(pooled, ["pool"], CHANCE_FEATURES, "reached").selectExpr(
@@ -75,5 +77,5 @@ def pooled_linear_probability(
 
 def _responses(study: Study) -> tuple[DataFrame, DataFrame]:
     """The isolated meals with their two-hour response, and with the glucose until the next one."""
-    meals, readings = study.together(study.isolated_meals, study.readings)
+    meals, readings = study.together(study.isolated_meals, study.stored_readings)
     return with_glucose_response(meals, readings), with_glucose_until_next(meals, readings)

@@ -1,6 +1,7 @@
 """The inputs and outputs of one job run, and the data sets that many jobs start from."""
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -14,7 +15,7 @@ from glycotrace.operators.selection import union_all
 from glycotrace.operators.series import SUBJECT
 from glycotrace.sources.tables import WRIST_METRICS, read_table, table_path
 from glycotrace.storage import files
-from glycotrace.storage.scratch import concurrently, materialize, new_shared_folder
+from glycotrace.storage.scratch import concurrently, materialize, shared_folder
 from glycotrace.storage.table import Table
 
 # Percentiles rank glucose values in blocks of this many mg/dL.
@@ -27,7 +28,7 @@ class Study:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir)
-        self.output_dir = str(output_dir or new_shared_folder(spark, "output/run"))
+        self.output_dir = str(output_dir or f"{shared_folder(spark)}/output/{uuid.uuid4().hex}")
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -48,7 +49,7 @@ class Study:
     def stage(
         self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str], *settings: object
     ) -> DataFrame:
-        """Like ``publish``, but reuse the table if it was built from the same inputs and settings."""
+        """Like ``publish``, but reuse a table that was built from the same inputs and settings."""
         markers = [files.change_marker(self.spark, table_path(self.data_dir, t)) for t in inputs]
         label = hashlib.sha256(repr((self.data_dir, markers, settings)).encode()).hexdigest()
         table = self.output(name)
@@ -59,8 +60,11 @@ class Study:
         return concurrently(self.spark, *steps)
 
     def readings(self) -> DataFrame:
-        """The validated glucose readings, computed once for jobs that read them repeatedly."""
-        return materialize(valid_readings(self.raw("glucose_export")).drop("row_no"))
+        return valid_readings(self.raw("glucose_export")).drop("row_no")
+
+    def stored_readings(self) -> DataFrame:
+        """The readings computed once, for jobs that read them repeatedly."""
+        return materialize(self.readings())
 
     def items(self, rated: bool = True) -> DataFrame:
         """The cleaned diary, or without ``rated`` just its shifted begin times and nutrients."""
@@ -79,8 +83,8 @@ class Study:
         totals = meals.meal_totals(self.items(rated)).drop("n_items")
         return materialize(meals.isolated_meals(totals, radius))
 
-    def heart_rate(self) -> DataFrame:
-        return wrist.heart_rate(self.raw("wrist_signals"), self.raw("participants"))
+    def repaired_signals(self) -> DataFrame:
+        return wrist.repair_heart_rate(self.raw("wrist_signals"), self.raw("participants"))
 
     def activity(self) -> DataFrame:
         return wrist.activity(self.raw("wrist_acc"))

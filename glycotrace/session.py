@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's batch has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
     # Sensor tables compress to a few bytes per row, so even small files are worth splitting.
@@ -14,11 +21,10 @@ SQL_DEFAULTS = {
 }
 
 
-def create_session(name: str = "glycotrace", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session or a new one; the master and resources come from ``spark-submit``."""
-    # Recording the Python call site of every column costs more than planning the query.
-    quiet = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
-    spark = SparkSession.builder.appName(name).config(map={**quiet, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycotrace.operators.series import SUBJECT, Ordering, number_rows
+from glycotrace.sources.tables import SCHEMAS
 
 # The header of each exported column.
 CATALOG_HEADERS = {
@@ -32,8 +33,7 @@ def write_catalog(catalog: DataFrame, folder: str) -> None:
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog file, or a folder of them, into the columns of ``gi_catalog``."""
-    types = (f"{name} {'bigint' if name == 'catalog_row' else 'string'}" for name in CATALOG_HEADERS)
-    return spark.read.csv(path, schema=", ".join(types), multiLine=True, **_FORMAT)
+    return spark.read.csv(path, schema=SCHEMAS["gi_catalog"], multiLine=True, **_FORMAT)
 
 
 def write_ratings(ratings: DataFrame, folder: str) -> None:

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from glycotrace.functions.text import csv_fields, field_text
 from glycotrace.functions.times import DIARY_TIME, MONITOR_TIME, parse_band_time, parse_time
-from glycotrace.functions.values import signed_number, unsigned_number, whole_number
+from glycotrace.functions.values import (
+    SIGNED_DECIMAL,
+    has_form,
+    signed_number,
+    unsigned_number,
+    whole_number,
+)
 from glycotrace.operators.glucose import SENSOR_EVENT
 from glycotrace.sources.tables import NUTRIENTS
 
@@ -23,8 +29,9 @@ HEADERLESS_DIARY = (
     "date,time,time_begin,logged_food,amount,unit,searched_food,calorie,total_carb,sugar,protein"
 )
 GI_HEADER = "time_begin,GI_Food,GI"
-MISSING = "NaN"
 
+_VALUE = f" *+(?:{SIGNED_DECIMAL}|NaN)?+ *+"
+_WRIST_LINE = f'[^,]*+(?:,(?: *+"{_VALUE}" *+|{_VALUE}))*+'
 _ORIGIN = ("file_id", "received_at", "metric", "row_no", "subject_id")
 
 
@@ -78,29 +85,21 @@ _DEMOGRAPHIC_FIELDS = (
 )
 
 
-def _present(text: Column) -> Column:
-    return F.when(~text.isin("", MISSING), text)
-
-
-def _split(records: DataFrame, header: Column, trim: bool) -> DataFrame:
-    """Add the header's ``names`` and the line's ``cells``."""
-
-    def contents(line: Column | str) -> Column:
-        return F.transform(csv_fields(line), lambda f: F.trim(field_text(f)) if trim else field_text(f))
+def _typed(lines: DataFrame, fields: Sequence[Field], trim: bool) -> DataFrame:
+    """Add the line's ``cells``, each field, and the ``<name>_text`` that it was parsed from."""
 
-    return records.withColumns({"names": contents(header), "cells": contents("line")})
-
-
-def _typed(split: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add each field, and the ``<name>_text`` that it was parsed from."""
-
-    def cell(field: Field) -> Column:
+    def content(field: Field) -> Column:
         places = (f"nullif(array_position(names, '{header}'), 0)" for header in field.headers)
-        return F.expr(f"try_element_at(cells, int(coalesce({', '.join(places)})))")
-
-    texts = {f"{field.name}_text": _present(cell(field)) for field in fields}
-    values = {field.name: (field.parse or F.col)(f"{field.name}_text") for field in fields}
-    return split.withColumns(texts).withColumns(values)
+        text = field_text(F.expr(f"try_element_at(cells, int(coalesce({', '.join(places)})))"))
+        return F.trim(text) if trim else text
+
+    texts = {f"{field.name}_text": field for field in fields}
+    return (
+        lines.withColumn("cells", csv_fields("line"))
+        .withColumns({text: content(field) for text, field in texts.items()})
+        .withColumns({text: F.expr(f"if({text} IN ('', 'NaN'), NULL, {text})") for text in texts})
+        .withColumns({field.name: (field.parse or F.col)(text) for text, field in texts.items()})
+    )
 
 
 def _unreadable(fields: Sequence[Field]) -> dict[str, str]:
@@ -112,11 +111,14 @@ def _unreadable(fields: Sequence[Field]) -> dict[str, str]:
 
 
 def _absent(fields: Sequence[Field]) -> dict[str, str]:
-    return {f"no column for {f.name}": f"NOT array_contains(names, '{f.headers[0]}')" for f in fields}
+    return {
+        f"no column for {field.name}": f"NOT array_contains(names, '{field.headers[0]}')"
+        for field in fields
+    }
 
 
 def _judged(typed: DataFrame, columns: Sequence[str], faults: dict[str, str]) -> DataFrame:
-    """Keep ``columns`` and name the first of ``faults``, reasons with SQL conditions, that holds."""
+    """Keep ``columns``; the ``reason`` is the first of ``faults`` whose SQL condition holds."""
     faults = {"wrong number of fields": "size(cells) != size(names)", **faults}
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
     return typed.withColumn("reason", F.expr(f"CASE {cases} END")).selectExpr(
@@ -129,38 +131,32 @@ def _judged(typed: DataFrame, columns: Sequence[str], faults: dict[str, str]) ->
 
 def _parse_wrist(lines: DataFrame) -> DataFrame:
     # The first column is the time and all others are channels, whatever their names.
-    texts = F.transform(F.expr("slice(cells, 2, size(cells))"), _present)
     typed = (
-        _split(lines.where("row_no >= 0"), F.col("first_line"), trim=True)
-        .withColumns({"texts": texts, "time_text": F.expr("get(cells, 0)")})
-        .withColumns(
-            {
-                "ts": parse_band_time("time_text"),
-                "channels": F.expr("slice(names, 2, size(names))"),
-                "numbers": F.transform("texts", signed_number),
-            }
-        )
+        lines.where("row_no >= 0")
+        .withColumn("cells", csv_fields("line"))
+        .withColumn("time_text", F.trim(field_text(F.get("cells", 0))))
+        .withColumns({"ts": parse_band_time("time_text"), "numeric": has_form("line", _WRIST_LINE)})
     )
-    faults = {
-        "unreadable ts": "ts IS NULL",
-        "unreadable value": "size(array_compact(numbers)) < size(array_compact(texts))",
-    }
-    return _judged(typed, ["ts", "channels", "numbers"], faults)
+    faults = {"unreadable ts": "ts IS NULL", "unreadable value": "NOT numeric"}
+    return _judged(typed, ["ts", "names", "cells"], faults)
 
 
 def _one_row_per_channel(samples: DataFrame) -> DataFrame:
-    channels = "inline(arrays_zip(channels, numbers)) AS (channel, sample_value)"
-    return samples.selectExpr(*_ORIGIN, "ts", channels)
+    value = F.nanvl(field_text("cell").try_cast("double"), F.lit(None))
+    return (
+        samples.selectExpr("*", "posexplode(cells) AS (place, cell)")
+        .where("place > 0")
+        .select(*_ORIGIN, "ts", F.expr("names[place] AS channel"), value.alias("sample_value"))
+    )
 
 
 def _parse_monitor(lines: DataFrame) -> DataFrame:
-    split = _split(lines.where("row_no >= 0"), F.col("first_line"), trim=True)
+    typed = _typed(lines.where("row_no >= 0"), _MONITOR_FIELDS, trim=True)
     faults = {
         **_absent(_MONITOR_FIELDS),
         "unreadable ts": f"event_type = '{SENSOR_EVENT}' AND ts IS NULL",
     }
-    columns = ["ts", "event_type", "glucose", "glucose_text"]
-    return _judged(_typed(split, _MONITOR_FIELDS), columns, faults)
+    return _judged(typed, ["ts", "event_type", "glucose", "glucose_text"], faults)
 
 
 def _sensor_rows(records: DataFrame) -> DataFrame:
@@ -168,28 +164,29 @@ def _sensor_rows(records: DataFrame) -> DataFrame:
 
 
 def _parse_diary(lines: DataFrame) -> DataFrame:
-    has_header = F.regexp_like("first_line", F.lit(r'\A *(date|"date")(,|\z)'))
-    header = F.when(has_header, F.col("first_line")).otherwise(HEADERLESS_DIARY)
-    split = _split(lines.where(F.expr("row_no >= 0") | ~has_header), header, trim=False)
-    columns = [field.name for field in _DIARY_FIELDS]
-    return _judged(_typed(split, _DIARY_FIELDS), columns, _unreadable(_DIARY_FIELDS))
+    has_header = F.expr("get(names, 0) <=> 'date'")
+    names = F.when(has_header, F.col("names")).otherwise(F.lit(HEADERLESS_DIARY.split(",")))
+    records = lines.where(F.expr("row_no >= 0") | ~has_header).withColumn("names", names)
+    typed = _typed(records, _DIARY_FIELDS, trim=False)
+    return _judged(typed, [field.name for field in _DIARY_FIELDS], _unreadable(_DIARY_FIELDS))
 
 
 def _parse_ratings(lines: DataFrame) -> DataFrame:
-    split = _split(lines.where("row_no >= 0"), F.lit(GI_HEADER), trim=False)
-    columns = [field.name for field in _GI_FIELDS]
-    return _judged(_typed(split, _GI_FIELDS), columns, _unreadable(_GI_FIELDS))
+    records = lines.where("row_no >= 0").withColumn("names", F.lit(GI_HEADER.split(",")))
+    typed = _typed(records, _GI_FIELDS, trim=False)
+    return _judged(typed, [field.name for field in _GI_FIELDS], _unreadable(_GI_FIELDS))
 
 
 def _parse_demographics(lines: DataFrame) -> DataFrame:
     fields = _DEMOGRAPHIC_FIELDS
-    split = _split(lines.where("row_no >= 0"), F.col("first_line"), trim=True)
+    typed = _typed(lines.where("row_no >= 0"), fields, trim=True)
     faults = {**_absent(fields), **_unreadable(fields), "missing subject_id": "subject_id IS NULL"}
-    return _judged(_typed(split, fields), [field.name for field in fields], faults)
+    return _judged(typed, [field.name for field in fields], faults)
 
 
 WRIST = Layout(("acc", "bvp", "eda", "hr", "ibi", "temp"), _parse_wrist, _one_row_per_channel)
 MONITOR = Layout(("glu",), _parse_monitor, _sensor_rows)
+MONITOR_EVENTS = Layout(("glu",), _parse_monitor)
 DIARY = Layout(("food",), _parse_diary)
 RATINGS = Layout(("gi",), _parse_ratings)
 DEMOGRAPHICS = Layout(("demographics",), _parse_demographics)

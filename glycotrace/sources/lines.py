@@ -1,18 +1,23 @@
 """Uploaded CSV files as numbered lines, whether they lie in a table or in a folder.
 
-Both sources describe a file by ``FILE_COLUMNS``. Their lines add ``first_line``, ``line`` and
-``row_no``, which counts the non-empty lines so that the first is -1 and the one after a header is 0.
+Both sources describe a file by ``FILE_COLUMNS``. Their lines add ``line``, the ``names`` in the
+file's first line, and ``row_no``, which counts the non-empty lines so that the first is -1 and the
+one after a header is 0.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from glycotrace.functions.text import header_names
+from glycotrace.functions.times import epoch_micros, from_epoch_micros
+from glycotrace.operators.kernels import spread
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import Ordering, number_rows
-from glycotrace.storage.scratch import lookup_side
+from glycotrace.storage.scratch import materialize
 
 FILE_COLUMNS = ("file_id", "file_path", "received_at", "subject_id", "metric")
 
@@ -32,6 +37,9 @@ DEMOGRAPHICS_FILE = "Demographics.csv"
 
 LINES_PER_SLICE = 2_000
 
+_MODIFIED = "unix_micros(_metadata.file_modification_time)"
+_FOLDER_FILE_ID = f"xxhash64(_metadata.file_path, _metadata.file_size, {_MODIFIED})"
+
 
 class FileSource(Protocol):
     def files(self, metrics: Sequence[str]) -> DataFrame:
@@ -72,18 +80,20 @@ class UploadTable:
             files = files.join(only.select("file_id"), "file_id", "left_semi")
         # Slices of a file are spread over the tasks, so a huge file is parsed in parallel too.
         size = LINES_PER_SLICE
-        return (
+        slices = (
             files.withColumn("lines", F.array_remove(F.split("file_text", r"\r?\n"), ""))
             .withColumn("offset", F.expr(f"explode(sequence(0, array_size(lines), {size}))"))
-            .selectExpr(
+            .select(
                 *FILE_COLUMNS,
                 "offset",
-                "get(lines, 0) AS first_line",
-                f"slice(lines, offset + 1, {size}) AS lines",
+                header_names(F.get("lines", 0)).alias("names"),
+                F.expr(f"slice(lines, offset + 1, {size}) AS lines"),
             )
-            .repartition("file_id", "offset")
+        )
+        return (
+            spread(slices, "file_id", "offset")
             .selectExpr("*", "posexplode(lines) AS (place, line)")
-            .selectExpr(*FILE_COLUMNS, "first_line", "line", "bigint(offset + place - 1) AS row_no")
+            .selectExpr(*FILE_COLUMNS, "names", "line", "bigint(offset + place - 1) AS row_no")
         )
 
 
@@ -100,42 +110,38 @@ class CsvFolder:
 
     def files(self, metrics: Sequence[str]) -> DataFrame:
         listed = self._reader(metrics).format("binaryFile").load(str(self.path))
-        modified = "unix_micros(_metadata.file_modification_time)"
-        files = listed.selectExpr(
-            f"{_FOLDER_FILE_ID} AS file_id",
-            "_metadata.file_path AS file_path",
-            f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * {modified} AS received_at",
+        files = listed.select(
+            F.expr(f"{_FOLDER_FILE_ID} AS file_id"),
+            F.expr("_metadata.file_path AS file_path"),
+            from_epoch_micros(F.expr(_MODIFIED)).alias("received_at"),
         )
         return _of_kinds(files, metrics).select(*FILE_COLUMNS)
 
     def lines(self, metrics: Sequence[str], only: DataFrame | None = None) -> DataFrame:
         files = self.files(metrics)
-        text = self._reader(metrics).schema("line string").text(str(self.path), lineSep="\n")
         if only is not None:
             files = files.join(only.select("file_id"), "file_id", "left_semi")
+        files = materialize(files)
+        n_files, oldest = files.agg(F.count("*"), epoch_micros(F.min("received_at"))).first()
+        text = self._reader(metrics).schema("line string").text(str(self.path), lineSep="\n")
+        # A filter on file metadata keeps older files from being opened at all.
+        text = text.where(f"{_MODIFIED} >= {oldest or 0}")
         lines = text.selectExpr(
             f"{_FOLDER_FILE_ID} AS file_id",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS scan_order",
             r"regexp_replace(line, r'\r\z', '') AS line",
         ).where("line != ''")
-        lines = lines.join(lookup_side(files.select("file_id")), "file_id", "left_semi")
-        first_lines = lines.groupBy("file_id").agg(
-            F.expr("min_by(line, (split_start, scan_order)) AS first_line")
-        )
-        return (
-            number_rows(lines, Ordering(["file_id"], ["scan_order"], F.col("split_start")))
-            .join(files.join(first_lines, "file_id"), "file_id")
-            .selectExpr(*FILE_COLUMNS, "first_line", "line", "pos - 1 AS row_no")
+        lines = lookup_join(lines, files, ["file_id"], "left_semi", n_files)
+        first_line = F.expr("min_by(line, (split_start, scan_order))")
+        headers = lines.groupBy("file_id").agg(header_names(first_line).alias("names"))
+        described = materialize(files.join(headers, "file_id"))
+        numbered = number_rows(lines, Ordering(["file_id"], ["scan_order"], F.col("split_start")))
+        return lookup_join(numbered, described, ["file_id"], count=n_files).selectExpr(
+            *FILE_COLUMNS, "names", "line", "pos - 1 AS row_no"
         )
 
-    def _reader(self, metrics: Sequence[str]):
-        names = [f"{FILE_PREFIXES[m]}_*.csv" if m in FILE_PREFIXES else DEMOGRAPHICS_FILE for m in metrics]
-        return self.spark.read.options(
-            recursiveFileLookup=True, pathGlobFilter="{" + ",".join(names) + "}"
-        )
-
-
-_FOLDER_FILE_ID = (
-    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-)
+    def _reader(self, metrics: Sequence[str]) -> DataFrameReader:
+        names = {metric: f"{prefix}_*.csv" for metric, prefix in FILE_PREFIXES.items()}
+        wanted = ",".join(names.get(metric, DEMOGRAPHICS_FILE) for metric in metrics)
+        return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{{{wanted}}}")

@@ -28,7 +28,7 @@ def _contents(markup: str, tag: str, ended_by: str) -> Column:
 
 
 def table_rows(pages: DataFrame) -> DataFrame:
-    """Each page's table rows after the header, with ``row_no`` and the markup of their ``cells``."""
+    """The table rows after each header, with ``row_no`` and the markup of their ``cells``."""
     rows = _contents("html", "tr", ended_by="/?tr|/table|/tbody")
     return (
         pages.withColumn("html", F.regexp_replace("html", _NOT_MARKUP, "<!>"))

@@ -5,6 +5,7 @@ it gives file order, not time order. Times are wall-clock times without a zone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 AXES = ("acc_x", "acc_y", "acc_z")
 WRIST_METRICS = ("hr", "eda", "temp", "bvp", "ibi")
@@ -50,6 +51,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Create a table from the declared columns of ``rows``; it must not exist yet."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(table_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

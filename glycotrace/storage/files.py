@@ -1,5 +1,9 @@
 """Small operations on whichever file system a path names: local, HDFS or an object store."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +45,15 @@ def change_marker(spark: SparkSession, path: str) -> tuple[int, int, int]:
     summary = file_system.getContentSummary(location)
     modified = file_system.getFileStatus(location).getModificationTime()
     return summary.getFileCount(), summary.getLength(), modified
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Create a folder with a random name after ``prefix``, and remove that folder on exit."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

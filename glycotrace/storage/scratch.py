@@ -2,19 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from glycotrace.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS = 500_000
+
+_scope_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
 
 
-def new_shared_folder(spark: SparkSession, prefix: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """This library's folder under ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting unset; it then gets a temporary folder.
     """
@@ -24,28 +28,35 @@ def new_shared_folder(spark: SparkSession, prefix: str) -> str:
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="glycotrace-"))
         root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/glycotrace/{prefix}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/glycotrace"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet scan with a known size and no lineage."""
     spark = rows.sparkSession
-    path = new_shared_folder(spark, f"scratch/{spark.sparkContext.applicationId}/rows")
+    folder = _scope_folder.get() or f"{shared_folder(spark)}/scratch"
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def lookup_side(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Prepare the smaller side of a join, which must have narrow rows.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of the enclosed code in a new folder, and remove it afterwards.
 
-    It is counted, then broadcast if it has at most ``max_rows`` rows and shuffled otherwise.
+    DataFrames built inside must be written or collected inside. Output tables are not affected.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+    with files.temporary_folder(spark, f"{shared_folder(spark)}/scratch/scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps together, so that a narrow one leaves no executors idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

@@ -94,9 +94,10 @@ class Table:
     def read_within(self, scope: DataFrame) -> DataFrame:
         """The current rows that agree with some row of ``scope`` in all of its columns."""
         rows, leading = self.read(), scope.columns[0]
-        values = [row[0] for row in scope.select(leading).distinct().take(PUSHED_KEYS + 1)]
-        if len(values) <= PUSHED_KEYS:
-            rows = rows.where(F.col(leading).isin(values))
+        if len(self.versions()) > 1:
+            values = [row[0] for row in scope.select(leading).distinct().take(PUSHED_KEYS + 1)]
+            if len(values) <= PUSHED_KEYS:
+                rows = rows.where(F.col(leading).isin(values))
         return rows.join(scope, scope.columns, "left_semi").select(*rows.columns)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:

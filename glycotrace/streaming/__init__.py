@@ -6,5 +6,6 @@ recomputes only the keys that it touches. Every table is written under the batch
 replayed batch harmless.
 
 A job processes what has arrived, stops and returns its table. Run again with the same
-``output_dir``, it continues with the new files. ``Pace`` limits batches or keeps a job running.
+``output_dir``, it continues with the new files. ``files_per_batch`` limits the size of a batch, and
+an ``interval`` such as "1 minute" keeps the job running.
 """

@@ -7,7 +7,7 @@ from glycotrace.functions.units import HIGH_GLUCOSE
 from glycotrace.operators.glucose import first_per_time, valid_readings
 from glycotrace.plans.study import Study
 from glycotrace.storage.scratch import materialize
-from glycotrace.streaming.runner import Pace, StreamJob
+from glycotrace.streaming.runner import StreamJob
 
 DAY_KEY = ["subject_id", "reading_date"]
 
@@ -38,10 +38,12 @@ def stream_glucose_daily(
     output_dir: str | None = None,
     *,
     threshold: float = HIGH_GLUCOSE,
-    pace: Pace = Pace(),
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each participant's daily glucose summary current, despite late and repeated rows."""
-    job = StreamJob(Study(spark, data_dir, output_dir), "stream_glucose_daily", pace)
+    study = Study(spark, data_dir, output_dir)
+    job = StreamJob(study, "stream_glucose_daily", files_per_batch, interval)
     readings, summaries = ReadingStore(job), job.output("days", key=DAY_KEY)
 
     def apply_batch(export: DataFrame, batch_id: int) -> None:
@@ -69,13 +71,15 @@ def stream_high_glucose_alerts(
     output_dir: str | None = None,
     *,
     threshold: float = HIGH_GLUCOSE,
-    pace: Pace = Pace(),
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Raise one alert each time glucose climbs to ``threshold``; withdraw it if late rows refute it.
+    """Raise an alert each time glucose climbs to ``threshold``; late rows may withdraw it.
 
     A new reading can change the alerts of its own day and of the next day that has readings.
     """
-    job = StreamJob(Study(spark, data_dir, output_dir), "stream_high_glucose_alerts", pace)
+    study = Study(spark, data_dir, output_dir)
+    job = StreamJob(study, "stream_high_glucose_alerts", files_per_batch, interval)
     readings, day_ends = ReadingStore(job), job.output("day_ends", key=DAY_KEY)
     alerts = job.output("alerts", key=[*DAY_KEY, "ts"])
     by_date = Window.partitionBy("subject_id").orderBy("reading_date")

@@ -16,7 +16,7 @@ from glycotrace.operators.selection import union_tagged
 from glycotrace.plans.study import Study
 from glycotrace.storage.scratch import materialize
 from glycotrace.streaming.glucose import DAY_KEY, ReadingStore
-from glycotrace.streaming.runner import Pace, StreamJob, accumulate
+from glycotrace.streaming.runner import StreamJob, accumulate
 
 
 def stream_meal_response(
@@ -26,16 +26,19 @@ def stream_meal_response(
     *,
     threshold: float = HIGH_GLUCOSE,
     hours: float = 2,
-    pace: Pace = Pace(),
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the glucose response of isolated meals current as diary and monitor rows arrive.
 
     Each batch recomputes the days within ``hours`` of its rows, and deletes the meals there that
     are no longer isolated. Either stream may run ahead of the other.
     """
-    job = StreamJob(Study(spark, data_dir, output_dir), "stream_meal_response", pace)
+    study = Study(spark, data_dir, output_dir)
+    job = StreamJob(study, "stream_meal_response", files_per_batch, interval)
     span, key = timedelta(hours=hours), [*DAY_KEY, "time_begin"]
-    readings, meals, responses = ReadingStore(job), job.output("meals", key), job.output("responses", key)
+    readings = ReadingStore(job)
+    meals, responses = job.output("meals", key), job.output("responses", key)
 
     def days_near(rows: DataFrame, time: str, before: timedelta, after: timedelta) -> DataFrame:
         first, last = F.to_date(F.col(time) - F.lit(before)), F.to_date(F.col(time) + F.lit(after))
@@ -76,13 +79,19 @@ def stream_meal_response(
 
 
 def stream_meal_glycemic_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Rate diary items as they arrive and keep each meal's glycemic load current.
 
     Names with neither a match nor a guess are queued, once each, in ``unknown_foods``.
     """
-    job = StreamJob(Study(spark, data_dir, output_dir), "stream_meal_glycemic_load", pace)
+    study = Study(spark, data_dir, output_dir)
+    job = StreamJob(study, "stream_meal_glycemic_load", files_per_batch, interval)
     meals, queue = job.output("meals", key=MEAL), job.output("unknown_foods")
 
     def apply_batch(items: DataFrame, batch_id: int) -> None:

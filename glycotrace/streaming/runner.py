@@ -1,40 +1,36 @@
 """Starting a stream, and the table updates that several streaming jobs share."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glycotrace.plans.study import Study
 from glycotrace.sources.tables import stream_table
+from glycotrace.storage.scratch import scratch_scope
 from glycotrace.storage.table import Table
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How much a batch takes and, with an ``interval`` such as "1 minute", that the job runs on."""
-
-    files_per_batch: int | None = None
-    interval: str | None = None
-
-
 class StreamJob(Study):
     """A study whose outputs and stream checkpoint lie together in a folder named after the job."""
 
-    def __init__(self, study: Study, name: str, pace: Pace):
+    def __init__(self, study: Study, name: str, files_per_batch: int | None, interval: str | None):
         super().__init__(study.spark, study.data_dir, f"{study.output_dir}/{name}")
-        self.pace = pace
+        self._files_per_batch = files_per_batch
+        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def arriving(self, table: str) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
+        return stream_table(self.spark, self.data_dir, table, self._files_per_batch)
 
     def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
-        interval = self.pace.interval
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                apply_batch(batch, batch_id)
+
         query = (
-            stream.writeStream.foreachBatch(apply_batch)
+            stream.writeStream.foreachBatch(apply_and_tidy)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+            .trigger(**self._trigger)
             .start()
         )
         try:
@@ -46,7 +42,7 @@ class StreamJob(Study):
 def accumulate(
     table: Table, rows: DataFrame, batch_id: int, merged_by: Mapping[str, str] | None = None
 ) -> None:
-    """Add a batch's partial aggregates to the stored ones: by sum, unless ``merged_by`` says else."""
+    """Merge a batch's partial aggregates into the stored ones, by sum or as ``merged_by`` says."""
     totals = [
         F.expr(f"{(merged_by or {}).get(name, 'sum')}({name}) AS {name}")
         for name in rows.columns

@@ -14,18 +14,24 @@ from glycotrace.sources.layouts import WRIST
 from glycotrace.sources.lines import UploadTable
 from glycotrace.sources.tables import AXES
 from glycotrace.storage.scratch import materialize
-from glycotrace.streaming.runner import Pace, StreamJob, accumulate
+from glycotrace.streaming.runner import StreamJob, accumulate
 
 
 def stream_upload_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Load wristband files as they arrive, and summarise each channel of the current files.
 
     The ``samples`` table holds each participant's newest file of each signal. A resent file
     replaces its earlier version whichever of the two arrives first.
     """
-    job = StreamJob(Study(spark, data_dir, output_dir), "stream_upload_ingest", pace)
+    study = Study(spark, data_dir, output_dir)
+    job = StreamJob(study, "stream_upload_ingest", files_per_batch, interval)
     signal = ["subject_id", "metric"]
     current_files, quarantine = job.output("current_files", key=signal), job.output("quarantine")
     samples = job.output("samples", key=[*signal, "row_no", "channel"], partition_by=["metric"])
@@ -61,12 +67,18 @@ def stream_upload_ingest(
 
 
 def stream_sensor_alignment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Fold arriving skin conductance and temperature samples onto the stored glucose clock."""
-    job = StreamJob(Study(spark, data_dir, output_dir), "stream_sensor_alignment", pace)
+    study = Study(spark, data_dir, output_dir)
+    job = StreamJob(study, "stream_sensor_alignment", files_per_batch, interval)
     buckets, metrics = job.output("buckets", key=["subject_id", "ts"]), ("eda", "temp")
-    readings = job.readings()
+    readings = job.stored_readings()
     tick = alignment.clock_tick(readings, "ts")
     sums = [f"{metric}_{part}" for metric in metrics for part in ("sum", "count")]
 
@@ -95,7 +107,8 @@ def stream_activity_minutes(
     output_dir: str | None = None,
     *,
     cutoff_hz: float = GRAVITY_CUTOFF_HZ,
-    pace: Pace = Pace(),
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Track movement intensity per minute with the causal gravity filter.
 
@@ -103,7 +116,8 @@ def stream_activity_minutes(
     memory fits in one stored sample: put before the next batch, it makes the filter continue
     exactly where it was.
     """
-    job = StreamJob(Study(spark, data_dir, output_dir), "stream_activity_minutes", pace)
+    study = Study(spark, data_dir, output_dir)
+    job = StreamJob(study, "stream_activity_minutes", files_per_batch, interval)
     minutes = job.output("minutes", key=["subject_id", "minute_ts"])
     memory = job.output("filter_memory", key=["subject_id"])
     filters = {"": HighPass.single_pole(cutoff_hz, ACC_RATE_HZ), "raw_": None}

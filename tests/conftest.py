@@ -1,15 +1,19 @@
 """A shared session, and the studies on which jobs are compared with their plain versions."""
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from glycotrace.session import STARTUP_SETTINGS
 from tests.made_up_study import write_study
 from tests.support import StudyData
 
 MADE_UP = "made-up"
+SAMPLE = "sf0.01"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def pytest_addoption(parser):
@@ -22,7 +26,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "study" in metafunc.fixturenames:
-        names = metafunc.config.getoption("study") or [MADE_UP, "sf0.01"]
+        names = metafunc.config.getoption("study") or [MADE_UP, SAMPLE]
         metafunc.parametrize("study", names, indirect=True, scope="session")
 
 
@@ -34,7 +38,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
+        # Tests run many short queries, which never repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         # A zone with daylight saving exposes any step that leaves wall-clock time.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -50,8 +56,24 @@ def made_up_study(tmp_path_factory) -> StudyData:
     return StudyData(write_study(tmp_path_factory.mktemp("study")))
 
 
+@cache
+def _given_study(name: str) -> StudyData:
+    return StudyData(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture(scope="session")
+def sample_study() -> StudyData:
+    return _given_study(SAMPLE)
+
+
 @pytest.fixture(scope="session")
 def study(request) -> StudyData:
     if request.param == MADE_UP:
         return request.getfixturevalue("made_up_study")
-    return StudyData(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return _given_study(request.param)
+
+
+@pytest.fixture(scope="session")
+def shared_output(study, tmp_path_factory) -> Path:
+    """One output folder per study, in which the forecasting jobs reuse each other's stages."""
+    return tmp_path_factory.mktemp("output")

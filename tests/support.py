@@ -1,20 +1,24 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache, cached_property
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from glycotrace.sources.tables import SCHEMAS
 from glycotrace.sql import statement
+from glycotrace.storage.table import Table
 from tests import brute_force
 
 _ARROW_TYPES = {
@@ -32,17 +36,21 @@ def at(clock: str, day: str = "2021-03-14") -> datetime:
     return datetime.fromisoformat(f"{day} {clock}")
 
 
-def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
-    columns = [column.split() for column in SCHEMAS[name].split(",")]
+def arrow_table(rows: Iterable[Sequence], definition: str) -> pa.Table:
+    columns = [column.split() for column in definition.split(",")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], definition: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, definition), definition)
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> Path:
     """Write a study with the given rows; short rows end in nulls and other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    for name, definition in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), definition), folder / f"{name}.parquet")
     return folder
 
 
@@ -121,3 +129,30 @@ def assert_same(
         if found != wanted:
             differing = [name for name in found if not close(found[name], wanted[name])]
             assert not differing, f"{differing} differ:\n{found}\n{wanted}"
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+        if before is not None:
+            spark.conf.set(key, before)
+
+
+@contextmanager
+def stop_before_write(table_name: str, after: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to stop when it writes to a table, ``after`` successful writes."""
+    write, attempts = Table._write, count()
+
+    def failing_write(table, *args, **kwargs):
+        if Path(table.path).name == table_name and next(attempts) == after:
+            raise RuntimeError("stopped by the test")
+        write(table, *args, **kwargs)
+
+    with patch.object(Table, "_write", failing_write):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from glycotrace import plans, streaming
 from glycotrace.session import create_session
 from glycotrace.storage.scratch import scratch_scope
-from glycotrace.storage.table import Table
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -64,13 +63,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job and show its first rows. A job that stores nothing itself is stored by its name."""
+    """Run a job and show its first rows."""
     options = vars(_parser().parse_args(arguments))
     name, data_dir, output_dir = (options.pop(key) for key in ("job", "data_dir", "output_dir"))
     job, spark = jobs()[name], create_session(f"glycotrace {name}")
     with scratch_scope(spark):
-        if "output_dir" in inspect.signature(job).parameters:
-            result = job(spark, data_dir, output_dir, **options)
-        else:
-            result = Table(spark, f"{output_dir}/{name}").replace(job(spark, data_dir, **options))
-        result.show()
+        job(spark, data_dir, output_dir, **options).show()

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glycotrace.operators.series import Ordering, with_previous
+from glycotrace.operators.series import in_time_order, with_previous
 
 # Starting values for phi, crowded towards -1 and 1, where the likelihood changes fastest.
 _GRID = np.tanh(np.linspace(-16, 16, 257))
@@ -45,7 +45,7 @@ def fit_ar1(series: DataFrame, value: str = "glucose", min_rows: int = 30) -> Da
             min_by({value}, ts) AS first, max_by({value}, ts) AS last) AS statistics"""
     )
     return (
-        with_previous(series, Ordering.by_time(), previous=value)
+        with_previous(*in_time_order(series), previous=value)
         .groupBy("subject_id")
         .agg(statistics)
         .where(f"statistics.n >= {min_rows} AND statistics.jumps > 0")

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import running_sums, sort_into_blocks
+from glycotrace.storage.scratch import materialize
 
 # Sensitivity plus specificity, scaled to a whole number so that equal points compare as equal.
 _YOUDEN = "cast(tp AS decimal(18)) * n_false - cast(fp AS decimal(18)) * n_true"
@@ -35,28 +37,28 @@ def roc_curve(scored: DataFrame, keys: Sequence[str], score: str, label: str) ->
 
     Groups with only one label have no curve.
     """
-    counts = _counts_by_cutoff(scored, keys, score, label)
+    counts = materialize(_counts_by_cutoff(scored, keys, score, label))
     # The last point ties with the origin, so the origin wins unless some point is truly better.
     best = counts.groupBy(*keys).agg(
         F.expr(f"if(max({_YOUDEN}) > 0, max_by(point_no, ({_YOUDEN}, -point_no)), 0) AS best")
     )
     point = "struct(point_no, cutoff, tp, fp)"
     origin = "struct(0L AS point_no, double(NULL) AS cutoff, 0L AS tp, 0L AS fp)"
-    return (
-        counts.selectExpr(
-            *keys,
-            "n_true",
-            "n_false",
-            f"inline(if(point_no = 1, array({origin}, {point}), array({point})))",
-        )
-        .join(best, list(keys), "left")
-        .selectExpr(
-            *keys,
-            *("point_no", "cutoff", "tp", "fp"),
-            "tp / n_true AS tpr",
-            "fp / n_false AS fpr",
-            "point_no = best AS is_best",
-        )
+    points = counts.selectExpr(
+        *keys,
+        "n_true",
+        "n_false",
+        f"inline(if(point_no = 1, array({origin}, {point}), array({point})))",
+    )
+    return lookup_join(points, materialize(best), keys).selectExpr(
+        *keys,
+        "point_no",
+        "cutoff",
+        "tp",
+        "fp",
+        "tp / n_true AS tpr",
+        "fp / n_false AS fpr",
+        "point_no = best AS is_best",
     )
 
 

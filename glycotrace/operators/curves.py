@@ -10,7 +10,7 @@ from glycotrace.functions.units import READING_INTERVAL
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.meals import MEAL
 from glycotrace.operators.selection import union_tagged
-from glycotrace.operators.series import Ordering, with_previous
+from glycotrace.operators.series import in_time_order, with_previous
 from glycotrace.operators.temporal_joins import window_join
 from glycotrace.storage.scratch import materialize
 
@@ -116,7 +116,7 @@ def timeline(
     )
     inside = lookup_join(readings, slices).where("ts >= opens AND ts < closes")
     points = materialize(
-        with_previous(inside, Ordering.by_time(), previous="glucose").selectExpr(
+        with_previous(*in_time_order(inside), previous="glucose").selectExpr(
             "subject_id", "ts", "glucose", "glucose - previous AS glucose_diff"
         )
     )

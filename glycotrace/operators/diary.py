@@ -35,7 +35,8 @@ def fill_meal_ends(food_log: DataFrame) -> DataFrame:
     written = F.expr("concat(log_date, ' ', time_end)")
     items = food_log.withColumn("time_end", parse_time(written, DIARY_END_TIME))
     meal = ["subject_id", "time_begin"]
-    earliest = items.groupBy(*meal).agg(F.expr("min(time_end) AS meal_end"))
+    ended = items.where("time_end IS NOT NULL")
+    earliest = ended.groupBy(*meal).agg(F.expr("min(time_end) AS meal_end"))
     return (
         items.join(earliest, meal, "left")
         .withColumn("time_end", F.coalesce("time_end", "meal_end"))

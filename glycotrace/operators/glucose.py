@@ -10,8 +10,8 @@ from glycotrace.functions.units import READING_INTERVAL
 from glycotrace.functions.values import UNSIGNED_DECIMAL, has_form
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import (
-    Ordering,
-    number_rows,
+    in_time_order,
+    number_by_time,
     running_sums,
     with_lags,
     with_previous,
@@ -53,7 +53,7 @@ def rejected_readings(export: DataFrame) -> DataFrame:
 
 def differences(readings: DataFrame, *steps: int) -> DataFrame:
     """Add ``diff_<k>``, the change over ``k`` readings, whatever the time between them."""
-    lagged = with_lags(number_rows(readings, Ordering.by_time()), {"glucose": steps})
+    lagged = with_lags(number_by_time(readings), {"glucose": steps})
     changes = [f"glucose - glucose_lag_{k} AS diff_{k}" for k in steps]
     return lagged.selectExpr(*readings.columns, *changes)
 
@@ -61,7 +61,7 @@ def differences(readings: DataFrame, *steps: int) -> DataFrame:
 def gaps(readings: DataFrame, interval: timedelta = READING_INTERVAL) -> DataFrame:
     """Pairs of consecutive readings between which at least one reading is missing."""
     return (
-        with_previous(readings, Ordering.by_time(), gap_start="ts")
+        with_previous(*in_time_order(readings), gap_start="ts")
         .select(
             "subject_id",
             "gap_start",
@@ -82,7 +82,7 @@ def episodes(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
         "subject_id", "ts", "glucose", "int(glucose < threshold) AS below"
     )
     return (
-        running_sums(marked, Ordering.by_time(), "below")
+        running_sums(*in_time_order(marked), "below")
         .where("below = 0")
         .groupBy("subject_id", "below_so_far")
         .agg(

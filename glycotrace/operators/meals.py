@@ -52,7 +52,7 @@ def count_nearby(meals: DataFrame, radius: timedelta = RESPONSE_SPAN) -> DataFra
     """
     if radius <= timedelta(0):
         raise ValueError("the radius must be positive")
-    width, reach = max(7 * DAY, radius) // MICROSECOND, radius // MICROSECOND
+    width, reach = max(DAY, radius) // MICROSECOND, radius // MICROSECOND
     steps = f"sequence(-int(_offset < {reach}), int(_offset > {width - reach}))"
     in_block = Window.partitionBy("subject_id", "_block").orderBy("_offset")
 

@@ -22,6 +22,8 @@ BLOCK = "_block"
 CHUNK = "_chunk"
 CHUNK_KEY = (*SUBJECT, CHUNK)
 CHUNK_ROWS = 16_384
+# A block of time with more rows than this is not left to a single task.
+CROWDED_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,15 @@ def sort_into_blocks(
     return blocked, Ordering(keys, order, F.col(BLOCK))
 
 
+def in_time_order(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> tuple[DataFrame, Ordering]:
+    """Blocks for series with one row per ``ts``: days, or sorted ranges if any day is crowded."""
+    by_day = Ordering.by_time()
+    sizes = rows.withColumn(BLOCK, by_day.block).groupBy(*by_day.keys, BLOCK).count()
+    if sizes.where(f"count > {crowded_rows}").isEmpty():
+        return rows, by_day
+    return sort_into_blocks(rows, by_day.keys, by_day.order)
+
+
 def block_positions(blocked: DataFrame, ordering: Ordering) -> DataFrame:
     """Per block: its size ``_rows``, the ``_start`` position and the series length ``n``."""
     sizes = blocked.groupBy(*ordering.keys, BLOCK).agg(F.expr("count(*) AS _rows"))
@@ -98,6 +109,11 @@ def number_rows(rows: DataFrame, ordering: Ordering) -> DataFrame:
     )
 
 
+def number_by_time(rows: DataFrame) -> DataFrame:
+    """``number_rows`` along each participant's ``ts``."""
+    return number_rows(*in_time_order(rows))
+
+
 def running_sums(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
     """Add ``<column>_so_far``, which includes the row, and ``<column>_total`` for each column."""
     block_key = [*ordering.keys, BLOCK]

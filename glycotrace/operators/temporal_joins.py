@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from glycotrace.functions.times import DAY, MICROSECOND, floor_time
 from glycotrace.operators.lookups import lookup_join
-from glycotrace.operators.series import BLOCK, SUBJECT, earlier, so_far
+from glycotrace.operators.series import BLOCK, CROWDED_ROWS, SUBJECT, earlier, so_far
 from glycotrace.storage.scratch import materialize
 
-SLICE_ROWS = 250_000
-
 
 def window_join(
     events: DataFrame,
@@ -50,7 +48,7 @@ def asof_join(
     time: str = "ts",
     keys: Sequence[str] = SUBJECT,
     lead_in: timedelta | None = None,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Add ``event_time``: the first event at or after each row, or the last one at or before it.
 

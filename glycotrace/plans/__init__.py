@@ -1,5 +1,6 @@
-"""The batch jobs. Each takes a session and the folder of the study's tables.
+"""The batch jobs. Each takes a session, the folder of the study's tables and an ``output_dir``.
 
-Jobs that store tables also take an ``output_dir``. Without one they write to a new folder under
-``spark.checkpoint.dir``.
+With an ``output_dir``, a job stores its result there, and builds on the tables that other jobs have
+stored there as long as their inputs are unchanged. Without one, reports are just returned, and jobs
+whose purpose is a table write to a new folder in ``spark.checkpoint.dir``.
 """

@@ -10,31 +10,27 @@ from glycotrace.operators.curves import elapsed_minutes
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.selection import union_all
 from glycotrace.operators.wrist import acceleration_samples
-from glycotrace.plans.study import Study
+from glycotrace.plans.study import ITEMS, READINGS, Stage, Study
 from glycotrace.sources.tables import FOOD_MEASURES, SENSORS
 from glycotrace.storage.scratch import materialize
 
-ALIGNMENT_INPUTS = (
-    "glucose_export",
-    "food_log",
-    "diary_gi",
-    "participants",
-    "wrist_signals",
-    "wrist_acc",
-)
+ALIGNED = Stage("aligned_series", (*READINGS.inputs, *ITEMS.inputs, "wrist_acc", "wrist_signals"))
 
 
 def aligned_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every glucose reading with the wrist means and the food since the reading before."""
     study = Study(spark, data_dir, output_dir)
-    return study.publish("aligned_series", build_aligned_series(study))
+    return study.ensure(ALIGNED, lambda: build_aligned_series(study))
 
 
-def aligned_series_zero_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_series_zero_start(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The aligned series on elapsed time, so that recordings from different dates compare."""
-    aligned = materialize(build_aligned_series(Study(spark, data_dir)).drop("ts_rounded"))
+    study = Study(spark, data_dir, output_dir)
+    aligned = aligned_series(spark, data_dir, study.output_dir)
     starts = aligned.groupBy("subject_id").agg(F.expr("min(ts) AS first_ts"))
-    return lookup_join(aligned, materialize(starts)).select(
+    rebased = lookup_join(aligned, materialize(starts)).select(
         "subject_id",
         "ts",
         elapsed_minutes("first_ts").alias("elapsed_minutes"),
@@ -42,27 +38,39 @@ def aligned_series_zero_start(spark: SparkSession, data_dir: str) -> DataFrame:
         *SENSORS,
         *FOOD_MEASURES,
     )
+    return study.report("aligned_series_zero_start", rebased)
 
 
 def align_signal_statistics(
-    spark: SparkSession, data_dir: str, *, extra: Mapping[str, alignment.Aggregate] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    extra: Mapping[str, alignment.Aggregate] | None = None,
 ) -> DataFrame:
     """Summarise every wrist signal per glucose reading by count, extremes, median and spread.
 
     ``extra`` adds columns, as in ``{"total": "sum"}`` or ``{"skew": F.skewness}``.
     """
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
     readings, samples = study.together(study.stored_readings, study.repaired_signals)
-    return alignment.bucket_statistics(readings, samples, extra)
+    statistics = alignment.bucket_statistics(readings, samples, extra)
+    return study.report("align_signal_statistics", statistics)
 
 
 def overnight_posture(
-    spark: SparkSession, data_dir: str, *, after_hour: int = 3, before_hour: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    after_hour: int = 3,
+    before_hour: int = 8,
 ) -> DataFrame:
     """Set night-time glucose beside wrist orientation; lying on the sensor causes false lows."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
     samples = acceleration_samples(study.raw("wrist_acc"))
-    return alignment.night_posture(study.readings(), samples, after_hour, before_hour)
+    postures = alignment.night_posture(study.readings(), samples, after_hour, before_hour)
+    return study.report("overnight_posture", postures)
 
 
 def build_aligned_series(study: Study) -> DataFrame:

@@ -24,7 +24,7 @@ from glycotrace.operators.meals import MEAL, meal_totals, with_glucose_response
 from glycotrace.operators.profiles import pair_profile
 from glycotrace.operators.selection import drop_incomplete, within_limits
 from glycotrace.plans.meals import PERSONAL_PERCENTILES, personally_labelled_meals
-from glycotrace.plans.study import Study
+from glycotrace.plans.study import ITEMS, READINGS, Stage, Study
 from glycotrace.storage.scratch import materialize
 
 FEATURES = ("total_carb", "sugar", "protein", "total_fat", "gi", "start_glucose")
@@ -42,6 +42,8 @@ PLAUSIBLE_GRAMS = {"total_carb": 400, "total_fat": 200}
 HIGH_PERCENTILE = 95
 SPLIT_SEED = 435
 
+LABELLED_MEALS = Stage("high_response_dataset", (*READINGS.inputs, *ITEMS.inputs))
+
 
 def high_response_dataset(
     spark: SparkSession,
@@ -52,32 +54,50 @@ def high_response_dataset(
 ) -> DataFrame:
     """Store the labelled, plausible meals on which the classifiers are trained and tested."""
     study = Study(spark, data_dir, output_dir)
-    return study.publish("high_response_dataset", _labelled_meals(study, percentile))
+    return _labelled_meals(study, percentile)
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, *, percentile: int = HIGH_PERCENTILE, seed: int = SPLIT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentile: int = HIGH_PERCENTILE,
+    seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Split the labelled meals 80/20 within each label; held-out participants stay apart."""
-    meals = _split_meals(Study(spark, data_dir), percentile, seed)
-    return meals.select(*MEAL, LABEL, "held_out", "split")
+    study = Study(spark, data_dir, output_dir)
+    meals = _split_meals(study, percentile, seed)
+    return study.report("stratified_split", meals.select(*MEAL, LABEL, "held_out", "split"))
 
 
 def feature_pair_profile(
-    spark: SparkSession, data_dir: str, *, percentile: int = HIGH_PERCENTILE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentile: int = HIGH_PERCENTILE,
 ) -> DataFrame:
     """Compare every pair of meal features between high and normal responses."""
-    meals = _labelled_meals(Study(spark, data_dir), percentile).where("NOT held_out")
-    return pair_profile(meals, FEATURES, LABEL).withColumnRenamed("n", "n_meals")
+    study = Study(spark, data_dir, output_dir)
+    meals = _labelled_meals(study, percentile).where("NOT held_out")
+    pairs = pair_profile(meals, FEATURES, LABEL).withColumnRenamed("n", "n_meals")
+    return study.report("feature_pair_profile", pairs)
 
 
 def feature_best_cutoffs(
-    spark: SparkSession, data_dir: str, *, percentile: int = HIGH_PERCENTILE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentile: int = HIGH_PERCENTILE,
 ) -> DataFrame:
     """The cutoff at which each single feature best separates high responses, as a baseline."""
-    meals = _labelled_meals(Study(spark, data_dir), percentile).where("NOT held_out")
+    study = Study(spark, data_dir, output_dir)
+    meals = _labelled_meals(study, percentile).where("NOT held_out")
     scored = meals.unpivot(LABEL, list(FEATURES), "feature", "value")
-    return metrics.roc_summary(scored, ["feature"], "round(value, 6)", LABEL)
+    cutoffs = metrics.roc_summary(scored, ["feature"], "round(value, 6)", LABEL)
+    return study.report("feature_best_cutoffs", cutoffs)
 
 
 def high_response_classifier(
@@ -101,19 +121,33 @@ def high_response_classifier(
 
 
 def high_response_scores(
-    spark: SparkSession, data_dir: str, *, percentile: int = HIGH_PERCENTILE, seed: int = SPLIT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentile: int = HIGH_PERCENTILE,
+    seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Score every labelled meal with each of the four trained classifiers."""
-    _, scores = _train_and_score(Study(spark, data_dir), percentile, seed)
-    return scores.select("model_no", *MEAL, "split", LABEL, "probability", "predicted_high")
+    study = Study(spark, data_dir, output_dir)
+    _, scores = _train_and_score(study, percentile, seed)
+    shown = scores.select("model_no", *MEAL, "split", LABEL, "probability", "predicted_high")
+    return study.report("high_response_scores", shown)
 
 
 def high_response_roc(
-    spark: SparkSession, data_dir: str, *, percentile: int = HIGH_PERCENTILE, seed: int = SPLIT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentile: int = HIGH_PERCENTILE,
+    seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Trace each classifier's ROC curve per split, and mark its best cutoff."""
-    _, scores = _train_and_score(Study(spark, data_dir), percentile, seed)
-    return metrics.roc_curve(scores, ["model_no", "split"], "probability", LABEL)
+    study = Study(spark, data_dir, output_dir)
+    _, scores = _train_and_score(study, percentile, seed)
+    points = metrics.roc_curve(scores, ["model_no", "split"], "probability", LABEL)
+    return study.report("high_response_roc", points)
 
 
 def pooled_logistic_fit(
@@ -125,7 +159,7 @@ def pooled_logistic_fit(
 ) -> DataFrame:
     """Fit the four models on all meals of the training participants and store the coefficients."""
     study = Study(spark, data_dir, output_dir)
-    meals = materialize(_labelled_meals(study, percentile).where("NOT held_out"))
+    meals = _labelled_meals(study, percentile).where("NOT held_out")
     fits = fit_logistic(meals, [(features, LABEL) for features, _ in CLASSIFIERS])
     return study.publish("pooled_logistic_fit", _coefficient_table(spark, fits))
 
@@ -160,34 +194,45 @@ def meal_risk_scores(
 def carb_risk_curve(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     percentile: int = HIGH_PERCENTILE,
     max_grams: float = 300,
     points: int = 1000,
 ) -> DataFrame:
     """Tabulate the fitted chance of a high response over evenly spaced amounts of carbohydrate."""
-    meals = materialize(_labelled_meals(Study(spark, data_dir), percentile).where("NOT held_out"))
+    study = Study(spark, data_dir, output_dir)
+    meals = _labelled_meals(study, percentile).where("NOT held_out")
     (fit,) = fit_logistic(meals, [(["total_carb"], LABEL)])
-    return (
+    curve = (
         spark.range(points, numPartitions=1)
         .selectExpr("int(id) AS point_no", f"{max_grams}D * id / {points - 1} AS total_carb")
         .selectExpr("*", f"if({fit.converged}, {probability(fit.logit())}, NULL) AS probability")
     )
+    return study.report("carb_risk_curve", curve)
 
 
-def personal_logistic_fit(spark: SparkSession, data_dir: str, *, percentile: int = 80) -> DataFrame:
+def personal_logistic_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, percentile: int = 80
+) -> DataFrame:
     """Fit one model per participant for reaching their own percentile, from carbohydrates alone."""
-    labelled = personally_labelled_meals(Study(spark, data_dir), [percentile])
+    study = Study(spark, data_dir, output_dir)
+    labelled = personally_labelled_meals(study, [percentile])
     meals = drop_incomplete(labelled, ["max_glucose"])
     fits = fit_logistic_per_subject(meals, "round(total_carb, 6)", f"high_{percentile}")
-    return fits.withColumnRenamed("n_rows", "n_meals")
+    return study.report("personal_logistic_fit", fits.withColumnRenamed("n_rows", "n_meals"))
 
 
 def threshold_percentile_sweep(
-    spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = PERSONAL_PERCENTILES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentiles: Sequence[int] = PERSONAL_PERCENTILES,
 ) -> DataFrame:
     """Refit the four models per personal threshold, and score them on seen and unseen people."""
-    meals = materialize(_usable_meals(Study(spark, data_dir), percentiles))
+    study = Study(spark, data_dir, output_dir)
+    meals = materialize(_usable_meals(study, percentiles))
     grid = list(product(percentiles, range(len(CLASSIFIERS))))
     models = [(CLASSIFIERS[number][0], f"high_{percent}") for percent, number in grid]
     variants = ", ".join(
@@ -202,7 +247,7 @@ def threshold_percentile_sweep(
         F.expr(f"avg({log_loss('logit', 'high')}) AS log_loss"),
     )
     areas = metrics.roc_summary(scored, key, "logit", "high").select(*key, "auc")
-    return losses.join(areas, key, "left")
+    return study.report("threshold_percentile_sweep", losses.join(areas, key, "left"))
 
 
 def _usable_meals(study: Study, percentiles: Sequence[int]) -> DataFrame:
@@ -214,18 +259,21 @@ def _usable_meals(study: Study, percentiles: Sequence[int]) -> DataFrame:
 
 
 def _labelled_meals(study: Study, percentile: int) -> DataFrame:
-    return _usable_meals(study, [percentile]).selectExpr(
-        *MEAL,
-        *FEATURES,
-        "max_glucose",
-        f"p{percentile:02d} AS threshold",
-        f"high_{percentile} AS {LABEL}",
-        "held_out",
-    )
+    def build() -> DataFrame:
+        return _usable_meals(study, [percentile]).selectExpr(
+            *MEAL,
+            *FEATURES,
+            "max_glucose",
+            f"p{percentile:02d} AS threshold",
+            f"high_{percentile} AS {LABEL}",
+            "held_out",
+        )
+
+    return study.ensure(LABELLED_MEALS, build, percentile)
 
 
 def _split_meals(study: Study, percentile: int, seed: int) -> DataFrame:
-    meals = materialize(_labelled_meals(study, percentile))
+    meals = _labelled_meals(study, percentile)
     drawn = splits.stratified_split(meals.where("NOT held_out"), MEAL, LABEL, seed)
     return drawn.unionByName(meals.where("held_out").withColumn("split", F.lit("held_out")))
 

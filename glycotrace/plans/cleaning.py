@@ -10,7 +10,7 @@ from glycotrace.operators.filters import HighPass, apply_filters
 from glycotrace.operators.glucose import rejected_readings, valid_readings
 from glycotrace.operators.selection import Moment, time_slice
 from glycotrace.operators.wrist import GRAVITY_CUTOFF_HZ
-from glycotrace.plans.study import Study
+from glycotrace.plans.study import ACTIVITY, ITEMS, READINGS, Study
 from glycotrace.sources.tables import AXES
 from glycotrace.storage.scratch import materialize
 
@@ -25,7 +25,7 @@ def glucose_readings(
     study = Study(spark, data_dir, output_dir)
     export = study.raw("glucose_export")
     readings, _ = study.together(
-        lambda: study.publish("glucose_readings", valid_readings(export)),
+        lambda: study.ensure(READINGS, lambda: valid_readings(export)),
         lambda: study.publish("glucose_readings_quarantine", rejected_readings(export)),
     )
     return readings
@@ -37,14 +37,21 @@ def clean_food_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     Nothing is published if an item was lost or multiplied on the way.
     """
     study = Study(spark, data_dir, output_dir)
-    items = materialize(study.items())
-    require_same_items(study.raw("food_log"), items)
-    return study.publish("clean_food_log", items)
 
+    def checked_items() -> DataFrame:
+        items = materialize(study.items())
+        require_same_items(study.raw("food_log"), items)
+        return items
 
-def hr_timestamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.ensure(ITEMS, checked_items)
+
+
+def hr_timestamp_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Heart rate, with minute-only times spread evenly and the gaps in their values filled."""
-    return wrist.metric_samples(Study(spark, data_dir).repaired_signals(), "hr")
+    study = Study(spark, data_dir, output_dir)
+    return study.report("hr_timestamp_repair", wrist.metric_samples(study.repaired_signals(), "hr"))
 
 
 def activity_magnitude(
@@ -52,46 +59,62 @@ def activity_magnitude(
 ) -> DataFrame:
     """Store the movement intensity, without gravity, of every accelerometer sample."""
     study = Study(spark, data_dir, output_dir)
-    return study.publish("activity_magnitude", study.activity())
+    return study.ensure(ACTIVITY, study.activity)
 
 
 def acc_butterworth_highpass(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     cutoff_hz: float = GRAVITY_CUTOFF_HZ,
     start: Moment | None = None,
     end: Moment | None = None,
 ) -> DataFrame:
     """Remove gravity from each accelerometer axis with a filter that causes no delay."""
+    study = Study(spark, data_dir, output_dir)
     gravity_filter = HighPass.butterworth(cutoff_hz, ACC_RATE_HZ)
-    return _filtered_axes(Study(spark, data_dir), gravity_filter, start, end)
+    filtered = _filtered_axes(study, gravity_filter, start, end)
+    return study.report("acc_butterworth_highpass", filtered)
 
 
 def acc_single_pole_highpass(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     cutoff_hz: float = GRAVITY_CUTOFF_HZ,
     start: Moment | None = None,
     end: Moment | None = None,
 ) -> DataFrame:
     """Remove gravity from each accelerometer axis with a filter that never looks ahead."""
+    study = Study(spark, data_dir, output_dir)
     gravity_filter = HighPass.single_pole(cutoff_hz, ACC_RATE_HZ)
-    return _filtered_axes(Study(spark, data_dir), gravity_filter, start, end)
+    filtered = _filtered_axes(study, gravity_filter, start, end)
+    return study.report("acc_single_pole_highpass", filtered)
 
 
 def highpass_filter_comparison(
-    spark: SparkSession, data_dir: str, *, cutoff_hz: float = GRAVITY_CUTOFF_HZ
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff_hz: float = GRAVITY_CUTOFF_HZ,
 ) -> DataFrame:
     """Measure per participant and axis how closely the two gravity filters agree."""
-    return wrist.compare_filters(Study(spark, data_dir).raw("wrist_acc"), cutoff_hz)
+    study = Study(spark, data_dir, output_dir)
+    comparison = wrist.compare_filters(study.raw("wrist_acc"), cutoff_hz)
+    return study.report("highpass_filter_comparison", comparison)
 
 
-def temperature_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_calendar_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add the hour, weekday and other calendar features to every skin temperature sample."""
-    samples = wrist.metric_samples(Study(spark, data_dir).raw("wrist_signals"), "temp")
-    return samples.withColumns(calendar_features("ts"))
+    study = Study(spark, data_dir, output_dir)
+    samples = wrist.metric_samples(study.raw("wrist_signals"), "temp")
+    features = samples.withColumns(calendar_features("ts"))
+    return study.report("temperature_calendar_features", features)
 
 
 def _filtered_axes(

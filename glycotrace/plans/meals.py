@@ -20,11 +20,14 @@ from glycotrace.storage.scratch import materialize
 PERSONAL_PERCENTILES = (80, 90, 95)
 
 
-def meal_totals(spark: SparkSession, data_dir: str, *, hours: float = 2) -> DataFrame:
+def meal_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, hours: float = 2
+) -> DataFrame:
     """Group diary items into meals, and mark those with no other meal within ``hours``."""
-    totals = meals.meal_totals(Study(spark, data_dir).items())
+    study = Study(spark, data_dir, output_dir)
+    totals = meals.meal_totals(study.items())
     counted = meals.count_nearby(totals, timedelta(hours=hours))
-    return counted.withColumn("isolated", F.expr("recent_meals = 1"))
+    return study.report("meal_totals", counted.withColumn("isolated", F.expr("recent_meals = 1")))
 
 
 def meal_response(
@@ -75,47 +78,67 @@ def between_meal_response(
 
 
 def personal_threshold_labels(
-    spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = PERSONAL_PERCENTILES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentiles: Sequence[int] = PERSONAL_PERCENTILES,
 ) -> DataFrame:
     """Label each isolated meal by whether it reached that participant's own glucose percentiles."""
+    study = Study(spark, data_dir, output_dir)
     thresholds, labels = [f"p{p:02d}" for p in percentiles], [f"high_{p}" for p in percentiles]
-    labelled = personally_labelled_meals(Study(spark, data_dir), percentiles)
-    return labelled.select(*MEAL, "max_glucose", *thresholds, *labels)
+    labelled = personally_labelled_meals(study, percentiles)
+    shown = labelled.select(*MEAL, "max_glucose", *thresholds, *labels)
+    return study.report("personal_threshold_labels", shown)
 
 
-def meal_curves(spark: SparkSession, data_dir: str, *, hours: float = 3) -> DataFrame:
+def meal_curves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, hours: float = 3
+) -> DataFrame:
     """The glucose curve after every logged meal, raw and relative to its first reading."""
-    study = Study(spark, data_dir)
-    return curves.meal_curves(study.meal_times(), study.readings(), timedelta(hours=hours))
+    study = Study(spark, data_dir, output_dir)
+    points = curves.meal_curves(study.meal_times(), study.readings(), timedelta(hours=hours))
+    return study.report("meal_curves", points)
 
 
 def standard_meal_curves(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     hours: float = 3,
     foods: Sequence[str] = meals.STANDARD_FOODS,
 ) -> DataFrame:
     """The glucose curve after every standard breakfast, which all participants have in common."""
-    study = Study(spark, data_dir)
-    breakfasts = meals.meal_times(meals.standard_meal_items(study.items(rated=False), foods))
-    return curves.meal_curves(materialize(breakfasts), study.readings(), timedelta(hours=hours))
+    study = Study(spark, data_dir, output_dir)
+    breakfasts = meals.meal_times(meals.standard_meal_items(study.unrated_items(), foods))
+    points = curves.meal_curves(materialize(breakfasts), study.readings(), timedelta(hours=hours))
+    return study.report("standard_meal_curves", points)
 
 
-def meal_curve_matrix(spark: SparkSession, data_dir: str, *, hours: float = 3) -> DataFrame:
+def meal_curve_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, hours: float = 3
+) -> DataFrame:
     """Lay each participant's meal curves side by side, with their mean response per offset."""
-    return curves.curve_matrix(meal_curves(spark, data_dir, hours=hours), timedelta(hours=hours))
+    study = Study(spark, data_dir, output_dir)
+    span = timedelta(hours=hours)
+    points = curves.meal_curves(study.meal_times(), study.readings(), span)
+    return study.report("meal_curve_matrix", curves.curve_matrix(points, span))
 
 
-def meal_curve_shape(spark: SparkSession, data_dir: str, *, hours: float = 3) -> DataFrame:
+def meal_curve_shape(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, hours: float = 3
+) -> DataFrame:
     """Describe each meal's curve by its peak and the times at which it rises, peaks and returns."""
-    study = Study(spark, data_dir)
-    return curves.curve_shapes(study.meal_times(), study.readings(), timedelta(hours=hours))
+    study = Study(spark, data_dir, output_dir)
+    shapes = curves.curve_shapes(study.meal_times(), study.readings(), timedelta(hours=hours))
+    return study.report("meal_curve_shape", shapes)
 
 
 def glucose_meal_timeline(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     first_day: int | date | str = 3,
     last_day: int | date | str = 4,
@@ -124,16 +147,22 @@ def glucose_meal_timeline(
 
     A day is a date, or a number of days after the participant's first reading.
     """
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
     times, readings = study.together(study.meal_times, study.stored_readings)
-    return curves.timeline(readings, times, first_day, last_day)
+    entries = curves.timeline(readings, times, first_day, last_day)
+    return study.report("glucose_meal_timeline", entries)
 
 
 def high_glucose_episodes(
-    spark: SparkSession, data_dir: str, *, percentile: int = 95, hours: float = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentile: int = 95,
+    hours: float = 2,
 ) -> DataFrame:
     """Find each participant's stretches of unusually high glucose, and the meal before each."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
     times, readings = study.together(study.meal_times, study.stored_readings)
     thresholds = glucose_thresholds(readings, [percentile]).selectExpr(
         "subject_id", f"from_p{percentile:02d} AS threshold"
@@ -142,7 +171,8 @@ def high_glucose_episodes(
     earlier_meals = times.withColumnRenamed("time_begin", "last_meal")
     explained = asof_join(stretches, earlier_meals, "last_meal", forward=False, time="start_ts")
     earliest_cause = F.col("start_ts") - F.lit(timedelta(hours=hours))
-    return explained.withColumn("after_meal", reaches("last_meal", earliest_cause))
+    marked = explained.withColumn("after_meal", reaches("last_meal", earliest_cause))
+    return study.report("high_glucose_episodes", marked)
 
 
 def build_meal_response(

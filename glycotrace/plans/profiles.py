@@ -9,90 +9,128 @@ from glycotrace.functions.values import finite
 from glycotrace.operators import diagnostics, glucose, profiles
 from glycotrace.operators.percentiles import approximate_percentiles
 from glycotrace.operators.selection import attach_subject, union_all, union_tagged
-from glycotrace.operators.series import Ordering, number_rows
+from glycotrace.operators.series import number_by_time
 from glycotrace.plans.study import Study, glucose_thresholds
 from glycotrace.sources.tables import WRIST_METRICS
 
 
-def demographic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographic_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the participants by gender and by HbA1c value."""
-    participants = Study(spark, data_dir).raw("participants").withColumn("hba1c", finite("hba1c"))
+    study = Study(spark, data_dir, output_dir)
+    participants = study.raw("participants").withColumn("hba1c", finite("hba1c"))
     counts = {
         attribute: profiles.value_counts(participants, attribute, "n_participants")
         for attribute in ("gender", "hba1c")
     }
-    return union_tagged(counts, "attribute").select("attribute", *counts, "n_participants")
+    both = union_tagged(counts, "attribute").select("attribute", *counts, "n_participants")
+    return study.report("demographic_counts", both)
 
 
 def glucose_percentiles(
-    spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = (5, 80, 90, 95)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentiles: Sequence[int] = (5, 80, 90, 95),
 ) -> DataFrame:
     """Each participant's exact glucose percentiles, which serve as personal thresholds."""
-    readings = Study(spark, data_dir).readings()
-    return glucose_thresholds(readings, percentiles).selectExpr(
+    study = Study(spark, data_dir, output_dir)
+    readings = study.readings()
+    thresholds = glucose_thresholds(readings, percentiles).selectExpr(
         "subject_id", "n AS n_readings", *(f"p{percent:02d}" for percent in percentiles)
     )
+    return study.report("glucose_percentiles", thresholds)
 
 
 def glucose_range_histogram(
-    spark: SparkSession, data_dir: str, *, edges: Sequence[int] = profiles.GLUCOSE_RANGE_EDGES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    edges: Sequence[int] = profiles.GLUCOSE_RANGE_EDGES,
 ) -> DataFrame:
     """The share of each participant's readings in each glucose range."""
-    readings = Study(spark, data_dir).readings()
-    return profiles.range_histogram(readings, edges)
+    study = Study(spark, data_dir, output_dir)
+    readings = study.readings()
+    return study.report("glucose_range_histogram", profiles.range_histogram(readings, edges))
 
 
-def glucose_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def glucose_series_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Summarise each participant's glucose recording next to their gender and HbA1c."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
     summary = profiles.series_summary(study.readings())
-    return attach_subject(summary, study.raw("participants"), "gender", "hba1c").select(
+    described = attach_subject(summary, study.raw("participants"), "gender", "hba1c").select(
         "subject_id", "gender", finite("hba1c").alias("hba1c"), *summary.columns[1:]
     )
+    return study.report("glucose_series_summary", described)
 
 
-def glucose_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def glucose_differences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The change in glucose over one and two readings, which quantifies spikes."""
-    changes = glucose.differences(Study(spark, data_dir).stored_readings(), 1, 2)
-    return changes.withColumn("rate_2", F.expr("diff_2 / 2"))
+    study = Study(spark, data_dir, output_dir)
+    changes = glucose.differences(study.stored_readings(), 1, 2)
+    return study.report("glucose_differences", changes.withColumn("rate_2", F.expr("diff_2 / 2")))
 
 
-def glucose_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def glucose_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the periods in which the monitor missed its five-minute rhythm."""
-    return glucose.gaps(Study(spark, data_dir).stored_readings())
+    study = Study(spark, data_dir, output_dir)
+    return study.report("glucose_gaps", glucose.gaps(study.stored_readings()))
 
 
-def glucose_autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = 150) -> DataFrame:
+def glucose_autocorrelation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_lag: int = 150
+) -> DataFrame:
     """Each participant's glucose autocorrelation with 95% confidence bands."""
-    series = _numbered_readings(spark, data_dir)
-    return diagnostics.autocorrelation(series, "glucose", max_lag).drop("n")
+    study = Study(spark, data_dir, output_dir)
+    series = number_by_time(study.stored_readings())
+    correlations = diagnostics.autocorrelation(series, "glucose", max_lag).drop("n")
+    return study.report("glucose_autocorrelation", correlations)
 
 
 def glucose_partial_autocorrelation(
-    spark: SparkSession, data_dir: str, *, max_lag: int = 15
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_lag: int = 15
 ) -> DataFrame:
     """Each participant's partial autocorrelation, which suggests an autoregressive order.
 
-    Series that are constant, or not more than twice as long as the lags, give no rows.
+    Series that are constant, or have fewer than two readings per reported lag, give no rows.
     """
-    series = _numbered_readings(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
+    series = number_by_time(study.stored_readings())
     correlations = diagnostics.autocorrelation(series, "glucose", max_lag)
-    return diagnostics.partial_autocorrelation(correlations.where(f"n >= {2 * (max_lag + 1)}"))
+    partial = diagnostics.partial_autocorrelation(correlations.where(f"n >= {2 * (max_lag + 1)}"))
+    return study.report("glucose_partial_autocorrelation", partial)
 
 
 def glucose_seasonal_decomposition(
-    spark: SparkSession, data_dir: str, *, period: int = diagnostics.READINGS_PER_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    period: int = diagnostics.READINGS_PER_DAY,
 ) -> DataFrame:
     """Split each participant's glucose into trend, daily pattern and residual."""
-    series = _numbered_readings(spark, data_dir)
-    return diagnostics.seasonal_decomposition(series, "glucose", period).drop("pos", "n")
+    study = Study(spark, data_dir, output_dir)
+    series = number_by_time(study.stored_readings())
+    parts = diagnostics.seasonal_decomposition(series, "glucose", period).drop("pos", "n")
+    return study.report("glucose_seasonal_decomposition", parts)
 
 
 def signal_percentiles_approx(
-    spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = (5, 50, 95)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentiles: Sequence[int] = (5, 50, 95),
 ) -> DataFrame:
     """Estimate percentiles of glucose and each wrist signal without sorting any series."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
     readings = study.readings()
     samples = study.raw("wrist_signals").where(F.col("metric").isin(*WRIST_METRICS))
     values = union_all(
@@ -102,13 +140,12 @@ def signal_percentiles_approx(
         ]
     )
     estimates = approximate_percentiles(values, ["subject_id", "metric"], "value", percentiles)
-    return estimates.withColumnRenamed("n", "n_values")
+    return study.report("signal_percentiles_approx", estimates.withColumnRenamed("n", "n_values"))
 
 
-def distinct_foods_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_foods_approx(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate the distinct food names and meals per month and overall, to size the matching."""
-    return profiles.monthly_variety(Study(spark, data_dir).raw("food_log"))
-
-
-def _numbered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return number_rows(Study(spark, data_dir).stored_readings(), Ordering.by_time())
+    study = Study(spark, data_dir, output_dir)
+    return study.report("distinct_foods_approx", profiles.monthly_variety(study.raw("food_log")))

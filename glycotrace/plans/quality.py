@@ -13,48 +13,62 @@ from glycotrace.plans.study import Study
 RECORDING_TABLES = ("glucose_export", "wrist_acc", "wrist_signals", "food_log", "diary_gi")
 
 
-def unknown_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_subjects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count, table by table, the rows of people who are not enrolled."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
     counts = {t: value_counts(study.raw(t), "subject_id", "n_rows") for t in RECORDING_TABLES}
-    return (
+    unknown = (
         union_tagged(counts, "table_name")
         .join(study.raw("participants"), "subject_id", "left_anti")
         .select("table_name", "subject_id", "n_rows")
     )
+    return study.report("unknown_subjects", unknown)
 
 
-def gi_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def gi_position_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check that each participant's glycemic index ratings line up with their diary."""
-    study = Study(spark, data_dir)
-    return rating_alignment(study.raw("food_log"), study.raw("diary_gi"))
+    study = Study(spark, data_dir, output_dir)
+    counts = rating_alignment(study.raw("food_log"), study.raw("diary_gi"))
+    return study.report("gi_position_check", counts)
 
 
-def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show when each signal starts and ends, and whether its clock meets the glucose recording."""
+    study = Study(spark, data_dir, output_dir)
 
     def of_glucose(column: str) -> str:
         return f"max(if(metric = 'glu', {column}, NULL)) OVER (PARTITION BY subject_id)"
 
     overlaps = f"first_ts <= {of_glucose('last_ts')} AND last_ts >= {of_glucose('first_ts')}"
-    coverage = time_coverage(Study(spark, data_dir).signals(), ["subject_id", "metric"])
-    return coverage.withColumn("overlaps_glucose", F.expr(f"coalesce({overlaps}, false)"))
+    coverage = time_coverage(study.signals(), ["subject_id", "metric"])
+    checked = coverage.withColumn("overlaps_glucose", F.expr(f"coalesce({overlaps}, false)"))
+    return study.report("signal_coverage", checked)
 
 
-def signal_preview(spark: SparkSession, data_dir: str, *, rows: int = 3) -> DataFrame:
+def signal_preview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rows: int = 3
+) -> DataFrame:
     """Show the first rows of each participant's eight signals, as a quick check of a load."""
+    study = Study(spark, data_dir, output_dir)
     signal = ["subject_id", "metric"]
-    return first_rows(Study(spark, data_dir).signals(), signal, ["row_no"], rows).select(
+    preview = first_rows(study.signals(), signal, ["row_no"], rows).select(
         *signal, "place", "row_no", "ts", finite("value").alias("shown_value")
     )
+    return study.report("signal_preview", preview)
 
 
-def meal_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def meal_null_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the missing numbers in the cleaned diary and the meal data set, column by column."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
     data_sets = {"clean_food_log": study.items(), "meal_response": build_meal_response(study)}
     profiles = {
         name: null_profile(rows, [column for column, kind in rows.dtypes if kind == "double"])
         for name, rows in data_sets.items()
     }
-    return union_tagged(profiles, "data_set")
+    return study.report("meal_null_profile", union_tagged(profiles, "data_set"))

@@ -19,50 +19,60 @@ CHANCE_FEATURES = ("total_carb", "sugar", "protein")
 _RISE, _PEAK = "diff_glucose", "max_glu_post_meal"
 
 
-def meal_simple_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def meal_simple_regressions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Per participant, lines for the rise on carbohydrates and for the peak on starting glucose."""
-    rises, peaks = _responses(Study(spark, data_dir))
+    study = Study(spark, data_dir, output_dir)
+    rises, peaks = _responses(study)
     lines = {
         "rise_on_carbs": least_squares.fit_lines(rises, SUBJECT, "total_carb", _RISE),
         "peak_on_start": least_squares.fit_lines(peaks, SUBJECT, "glu_at_first_meal", _PEAK),
     }
-    return union_tagged(lines, "model").selectExpr(
+    fits = union_tagged(lines, "model").selectExpr(
         "subject_id", "model", "n_rows AS n_meals", "slope", "intercept"
     )
+    return study.report("meal_simple_regressions", fits)
 
 
-def meal_multiple_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def meal_multiple_regressions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Per participant, how several nutrients together explain the rise and the peak."""
+    study = Study(spark, data_dir, output_dir)
 
     def coefficients(meals: DataFrame, features: tuple[str, ...], target: str) -> DataFrame:
         fits = least_squares.fit_linear(meals, SUBJECT, features, target)
         return least_squares.coefficient_rows(fits, features)
 
-    rises, peaks = _responses(Study(spark, data_dir))
+    rises, peaks = _responses(study)
     models = {
         "rise": coefficients(rises, RISE_FEATURES, _RISE),
         "peak": coefficients(peaks, PEAK_FEATURES, _PEAK),
     }
-    return union_tagged(models, "model").selectExpr(
+    terms = union_tagged(models, "model").selectExpr(
         "subject_id", "model", "term", "n_rows AS n_meals", "coefficient"
     )
+    return study.report("meal_multiple_regressions", terms)
 
 
-def peak_regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_regression_residuals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score every meal with its participant's peak model, and give the residuals for diagnosis."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
     peaks = with_glucose_until_next(*study.together(study.isolated_meals, study.stored_readings))
     peaks = materialize(drop_incomplete(peaks.select(*MEAL, *PEAK_FEATURES, _PEAK)))
     fits = least_squares.fit_linear(peaks, SUBJECT, PEAK_FEATURES, _PEAK)
     scored = least_squares.with_predictions(peaks, fits, SUBJECT, PEAK_FEATURES, _PEAK)
-    return scored.drop(*PEAK_FEATURES)
+    return study.report("peak_regression_residuals", scored.drop(*PEAK_FEATURES))
 
 
 def pooled_linear_probability(
-    spark: SparkSession, data_dir: str, *, threshold: float = 130
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 130
 ) -> DataFrame:
     """One linear model over everyone's meals for the chance that glucose reaches ``threshold``."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, output_dir)
     rises = with_glucose_response(study.isolated_meals(), study.readings())
     pooled = rises.withColumns({"pool": F.lit(0), "reached": reaches("max_glucose", threshold)})
     # The aggregate keeps one row, and with it all the terms, even if there is no meal.
@@ -72,7 +82,7 @@ def pooled_linear_probability(
         "first(`unique`) AS `unique`",
     )
     terms = least_squares.coefficient_rows(fit, CHANCE_FEATURES)
-    return terms.select("term", "coefficient", "n_meals")
+    return study.report("pooled_linear_probability", terms.select("term", "coefficient", "n_meals"))
 
 
 def _responses(study: Study) -> tuple[DataFrame, DataFrame]:

@@ -4,10 +4,12 @@ import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glycotrace import __version__
 from glycotrace.operators import diary, meals, wrist
 from glycotrace.operators.glucose import valid_readings
 from glycotrace.operators.percentiles import exact_percentiles
@@ -22,6 +24,18 @@ from glycotrace.storage.table import Table
 _GLUCOSE_BLOCK_WIDTH = 4.0
 
 
+class Stage(NamedTuple):
+    """An output table that other jobs build on, and the raw tables that it follows from."""
+
+    name: str
+    inputs: tuple[str, ...]
+
+
+READINGS = Stage("glucose_readings", ("glucose_export",))
+ITEMS = Stage("clean_food_log", ("food_log", "diary_gi", "participants"))
+ACTIVITY = Stage("activity_magnitude", ("wrist_acc",))
+
+
 class Study:
     """The tables in ``data_dir``, and a place for what a job makes of them."""
 
@@ -29,6 +43,7 @@ class Study:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.output_dir = str(output_dir or f"{shared_folder(spark)}/output/{uuid.uuid4().hex}")
+        self._keeps_reports = output_dir is not None
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -40,58 +55,74 @@ class Study:
         """Store ``rows`` as the new content of an output table, and return them as stored."""
         return self.output(name).replace(rows)
 
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like ``publish`` if the caller named an output folder; otherwise just the rows."""
+        return self.publish(name, rows) if self._keeps_reports else rows
+
     def new_export_folder(self, name: str) -> str:
         """The next unused numbered folder for files of another format; earlier ones stay."""
         earlier = files.glob(self.spark, f"{self.output_dir}/{name}/export-[0-9]*")
         number = int(earlier[-1].rpartition("-")[2]) + 1 if earlier else 0
         return f"{self.output_dir}/{name}/export-{number:06d}"
 
-    def stage(
-        self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str], *settings: object
-    ) -> DataFrame:
-        """Like ``publish``, but reuse a table that was built from the same inputs and settings."""
-        markers = [files.change_marker(self.spark, table_path(self.data_dir, t)) for t in inputs]
-        label = hashlib.sha256(repr((self.data_dir, markers, settings)).encode()).hexdigest()
-        table = self.output(name)
-        return table.read() if table.label() == label else table.replace(build(), label)
+    def stored(self, stage: Stage, *settings: object) -> DataFrame | None:
+        """A stage's table, if it was built from the present inputs with the same settings."""
+        table = self.output(stage.name)
+        is_current = table.exists() and table.label() == self._fingerprint(stage, settings)
+        return table.read() if is_current else None
+
+    def ensure(self, stage: Stage, build: Callable[[], DataFrame], *settings: object) -> DataFrame:
+        """A stage's table, which is built and stored first unless it is current."""
+        if (rows := self.stored(stage, *settings)) is not None:
+            return rows
+        # Taken before the inputs are read, so that a change during the build shows afterwards.
+        fingerprint = self._fingerprint(stage, settings)
+        return self.output(stage.name).replace(build(), fingerprint)
+
+    def _fingerprint(self, stage: Stage, settings: Sequence[object]) -> str:
+        paths = [table_path(self.data_dir, name) for name in stage.inputs]
+        markers = {path: files.change_marker(self.spark, path) for path in paths}
+        return hashlib.sha256(repr((__version__, markers, settings)).encode()).hexdigest()
 
     def together(self, *steps: Callable[[], object]) -> list:
         """Run independent steps at the same time and return their results."""
         return concurrently(self.spark, *steps)
 
     def readings(self) -> DataFrame:
-        return valid_readings(self.raw("glucose_export")).drop("row_no")
+        readings = self.stored(READINGS) or valid_readings(self.raw("glucose_export"))
+        return readings.drop("row_no")
 
     def stored_readings(self) -> DataFrame:
         """The readings computed once, for jobs that read them repeatedly."""
-        return materialize(self.readings())
+        return (self.stored(READINGS) or materialize(self.readings())).drop("row_no")
+
+    def items(self) -> DataFrame:
+        """The cleaned and rated diary."""
+        return self.stored(ITEMS) or diary.clean_items(*map(self.raw, ITEMS.inputs))
 
-    def items(self, rated: bool = True) -> DataFrame:
-        """The cleaned diary, or without ``rated`` just its shifted begin times and nutrients."""
-        food_log, participants = self.raw("food_log"), self.raw("participants")
-        if rated:
-            return diary.clean_items(food_log, self.raw("diary_gi"), participants)
-        items = diary.finite_nutrients(food_log).drop("log_date", "log_time", "time_end")
-        return diary.shift_clock(items, participants, "time_begin")
+    def unrated_items(self) -> DataFrame:
+        """The diary's shifted begin times, names and nutrients, which need no ratings."""
+        items = diary.finite_nutrients(self.raw("food_log")).drop("time_end")
+        return diary.shift_clock(items, self.raw("participants"), "time_begin")
 
     def meal_times(self) -> DataFrame:
-        return materialize(meals.meal_times(self.items(rated=False)))
+        return materialize(meals.meal_times(self.unrated_items()))
 
     def isolated_meals(
         self, rated: bool = False, radius: timedelta = meals.RESPONSE_SPAN
     ) -> DataFrame:
-        totals = meals.meal_totals(self.items(rated)).drop("n_items")
+        totals = meals.meal_totals(self.items() if rated else self.unrated_items()).drop("n_items")
         return materialize(meals.isolated_meals(totals, radius))
 
     def repaired_signals(self) -> DataFrame:
         return wrist.repair_heart_rate(self.raw("wrist_signals"), self.raw("participants"))
 
     def activity(self) -> DataFrame:
-        return wrist.activity(self.raw("wrist_acc"))
+        return self.stored(ACTIVITY) or wrist.activity(self.raw("wrist_acc"))
 
     def signal_tables(self) -> dict[str, DataFrame]:
         """The eight signals by table, each row tagged with its ``metric``."""
-        readings = valid_readings(self.raw("glucose_export"))
+        readings = self.stored(READINGS) or valid_readings(self.raw("glucose_export"))
         return {
             "glucose_readings": readings.withColumn("metric", F.lit("glu")),
             "wrist_acc": self.raw("wrist_acc").withColumn("metric", F.lit("acc")),

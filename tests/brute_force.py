@@ -130,7 +130,8 @@ class LagRegression:
     def forecast(self, start: int, stop: int) -> np.ndarray:
         if not self.possible:
             return np.full(stop - start, np.nan)
-        history, feedback = self.glucose[:start].tolist(), self.coefficients[1 : self.p + 1].tolist()
+        history = self.glucose[:start].tolist()
+        feedback = self.coefficients[1 : self.p + 1].tolist()
         outside = self.terms[start:stop, self.p + 1 :] @ self.coefficients[self.p + 1 :]
         for push in (outside + self.coefficients[0]).tolist():
             history.append(push + sum(c * history[-lag] for lag, c in enumerate(feedback, 1)))

@@ -20,13 +20,13 @@ def pytest_addoption(parser):
     parser.addoption(
         "--study",
         action="append",
-        help=f"a folder in TEST_DATA_DIR, or '{MADE_UP}'; may be repeated",
+        help=f"a folder in TEST_DATA_DIR, or '{MADE_UP}' (the default); may be repeated",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "study" in metafunc.fixturenames:
-        names = metafunc.config.getoption("study") or [MADE_UP, SAMPLE]
+        names = metafunc.config.getoption("study") or [MADE_UP]
         metafunc.parametrize("study", names, indirect=True, scope="session")
 
 

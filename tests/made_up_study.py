@@ -71,10 +71,14 @@ PAGES = [
         3,
         datetime(2022, 1, 2),
         _HEAD
-        + _ROW.format('<a href="/f?a=1" title="x > y"><b> Mac &amp;amp; "cheese", </b></a>', "64", "<5")
+        + _ROW.format(
+            '<a href="/f?a=1" title="x > y"><b> Mac &amp;amp; "cheese", </b></a>', "64", "<5"
+        )
         + "<tr><td colspan=8>advert</td></tr><!-- <tr><td>hidden</td></tr> -->"
         + _ROW.format("Oats<sup>1</sup>", "55", "<i></i>")
-        + _ROW.format("Caf&#233; &#x27;au lait&#x27;", " 30 ", "<br>4").upper().replace("&#X", "&#x")
+        + _ROW.format("Caf&#233; &#x27;au lait&#x27;", " 30 ", "<br>4").upper().replace(
+            "&#X", "&#x"
+        )
         + _ROW.format("Two\nlines &eacute;", "<b>1</b><b>2</b>", "&lt;1")
         + "</table>",
     ),
@@ -96,7 +100,11 @@ UPLOADS = [
         "2021-02-30 00:00:00,1,2,3\n2021-03-14 02:30:01,1,2\n  \n2021-03-14 02:30:02,1,ERR,3\n"
         "2021-03-14 24:00:00,1,2,3\n2021-03-14 02:30:03.1234567,1,2,3\n2021-03-14 02:30:04 ,4,5,6",
     ),
-    ("data/001/HR_001.csv", _LATE, "datetime, hr\n3/14/21 2:30,70\n3/14/21 2:30,70\n13/1/21 2:30,1\n"),
+    (
+        "data/001/HR_001.csv",
+        _LATE,
+        "datetime, hr\n3/14/21 2:30,70\n3/14/21 2:30,70\n13/1/21 2:30,1\n",
+    ),
     ("data/001/HR_001.csv", _EARLY, "datetime, hr\n2021-03-14 02:30:00,inf\n1/2/21 23:59,60.5\n"),
     ("data/001/EDA_001.csv", None, "datetime, eda\n2021-03-14 02:30:00,0.5\n"),
     ("data/001/EDA_001.csv", _EARLY, "datetime, eda\n"),
@@ -109,10 +117,15 @@ UPLOADS = [
         "data/004/Dexcom_004.csv",
         _LATE,
         f'Note,{_MONITOR}\n"rise, ""fast""",,Alert,\n,2022-01-01T00:00:00,EGV,100\n'
-        ',2022-01-01T00:05:00,"EGV", 111 \n,2022-01-01T00:05:00,EGV,112\n,2022-01-01T00:10:00,EGV,Low\n'
+        ',2022-01-01T00:05:00,"EGV", 111 \n,2022-01-01T00:05:00,EGV,112\n'
+        ",2022-01-01T00:10:00,EGV,Low\n"
         ',2022-01-01 00:15:00,EGV,90\n"torn,2022-01-01T00:20:00,EGV,5\n,2031-01-01T00:00:00,EGV,95',
     ),
-    ("data/004/Dexcom_004.csv", None, f"{_MONITOR}\n2022-01-01T00:05:00,EGV,1\n2022-01-01T00:10:00,EGV,2"),
+    (
+        "data/004/Dexcom_004.csv",
+        None,
+        f"{_MONITOR}\n2022-01-01T00:05:00,EGV,1\n2022-01-01T00:10:00,EGV,2",
+    ),
     ("data/011/Dexcom_011.csv", _EARLY, "Time,Event Type\n2022-01-01T00:00:00,EGV\n"),
     (
         "data/002/Food_Log_002.csv",
@@ -132,8 +145,16 @@ UPLOADS = [
         'time_begin,GI_Food,GI\n2021-06-02 09:00:00,"Rice, brown ",119\nNaN,High,NaN\n'
         '2021-06-01 09:00:00,"Rice,\n2021-06-01 09:00,Low,28\n2021-06-01 09:00:00,Low,5±1\n',
     ),
-    ("data/Demographics.csv", _LATE, "Gender,HbA1c,ID\nX,1,1\nFEMALE,5.5,001\n,NaN,7\nMALE,tbd,8\n"),
-    ("data/Demographics.csv", None, "ID,Gender,HbA1c\n1,MALE,9\n2,male,\n12, MALE ,6\n,MALE,6\nx,MALE,6"),
+    (
+        "data/Demographics.csv",
+        _LATE,
+        "Gender,HbA1c,ID\nX,1,1\nFEMALE,5.5,001\n,NaN,7\nMALE,tbd,8\n",
+    ),
+    (
+        "data/Demographics.csv",
+        None,
+        "ID,Gender,HbA1c\n1,MALE,9\n2,male,\n12, MALE ,6\n,MALE,6\nx,MALE,6",
+    ),
     ("data/Demographics.csv", _LATE, "ID,Gender\n9,FEMALE\n"),
 ]
 
@@ -163,11 +184,19 @@ def write_study(folder: Path) -> Path:
         catalog_pages=PAGES,
         upload_files=[(number, *upload) for number, upload in enumerate(UPLOADS)],
         food_matches=[("Rice", 'Rice, "brown" ', 50.0), ("ice", None, nan), ("", "Nothing", 1.0)],
-        food_guesses=[("Rice", "Low"), ("Zzz", "Med"), ("a.*b", "low"), ("", "Low"), ("Jam", "High")],
+        food_guesses=[
+            ("Rice", "Low"),
+            ("Zzz", "Med"),
+            ("a.*b", "low"),
+            ("", "Low"),
+            ("Jam", "High"),
+        ],
     )
 
 
-def _reading_times(draw: random.Random, subject: int, start: datetime, count: int) -> list[datetime]:
+def _reading_times(
+    draw: random.Random, subject: int, start: datetime, count: int
+) -> list[datetime]:
     steps, weights = [300, 299, 301, 150, 450, 449, 750, 7500], [300, 20, 20, 3, 3, 2, 2, 1]
     times = [start]
     for step in draw.choices(steps, weights, k=count - 1):
@@ -201,7 +230,9 @@ def _movement(draw: random.Random, subject: int, times: list[datetime]) -> list[
     def axis() -> float | None:
         return 64.0 if subject == 4 else _spoiled(draw, float(draw.randint(-128, 127)))
 
-    samples = [(time, axis(), axis(), axis()) for reading in times for time in _burst(draw, reading)]
+    samples = [
+        (time, axis(), axis(), axis()) for reading in times for time in _burst(draw, reading)
+    ]
     return [(subject, 3 * number, *row) for number, row in enumerate(samples + samples[5:25])]
 
 
@@ -225,8 +256,13 @@ def _diary(draw: random.Random, subject: int, start: datetime, count: int) -> li
             begin = None if draw.random() < 0.03 else time
             ended = draw.choice([None, None, "02:30", "08:10:05", "24:00", "8:10", "later", ""])
             day = draw.choice([f"{time:%Y-%m-%d}"] * 8 + ["2021-02-30", None])
-            amounts = [draw.choice([round(draw.uniform(0, 70), 1)] * 30 + [None, nan, 900.0]) for _ in range(6)]
-            items.append((day, "08:00", begin, ended, " typed ", "1", None, draw.choice(FOODS), *amounts))
+            amounts = [
+                draw.choice([round(draw.uniform(0, 70), 1)] * 30 + [None, nan, 900.0])
+                for _ in range(6)
+            ]
+            items.append(
+                (day, "08:00", begin, ended, " typed ", "1", None, draw.choice(FOODS), *amounts)
+            )
         time += draw.choice([120, 120, 119, 125, 180, 240, 301]) * MINUTE
     return [(subject, number, *item) for number, item in enumerate(items, -(subject == 3))]
 

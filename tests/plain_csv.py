@@ -8,7 +8,9 @@ from datetime import datetime
 from glycotrace.sources.tables import NUTRIENTS
 
 WRIST_KINDS = "ACC|BVP|EDA|HR|IBI|TEMP"
-_SHORT_DIARY = "date time time_begin logged_food amount unit searched_food calorie total_carb sugar protein"
+_SHORT_DIARY = (
+    "date time time_begin logged_food amount unit searched_food calorie total_carb sugar protein"
+)
 
 
 def _text(cell: str | None) -> str | None:
@@ -22,7 +24,9 @@ def _number(cell: str | None) -> float | None:
 
 
 def _time(cell: str | None, separator: str = " ", fraction: str = "") -> datetime | None:
-    if cell is not None and not re.fullmatch(rf"\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d{fraction}", cell):
+    if cell is not None and not re.fullmatch(
+        rf"\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d{fraction}", cell
+    ):
         raise ValueError(cell)
     return cell and datetime.fromisoformat(cell)
 
@@ -68,7 +72,7 @@ _PARSERS = {"Dexcom": _monitor, "Food_Log": _diary, "GI": _rating, "Demographics
 
 
 def read_files(uploads: list[dict], kinds: str) -> Iterator[dict]:
-    """The files of the given kinds, oldest first, with their typed ``rows`` and ``bad`` positions."""
+    """The files of the given kinds, oldest first, with typed ``rows`` and ``bad`` positions."""
     for upload in sorted(uploads, key=lambda u: (u["received_at"] or datetime.min, u["file_id"])):
         name = re.fullmatch(rf"({kinds})(?:_(\d+))?\.csv", upload["file_path"].split("/")[-1])
         if not name:

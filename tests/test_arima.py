@@ -87,7 +87,9 @@ def test_planted_coefficients_are_recovered(spark):
 def test_planted_orders_are_recovered(spark):
     planted = [([0.5, -0.4], [], 0), ([], [0.6], 1), ([0.5], [], 2)]
     recordings = [simulate(*model, 3000) for model in planted]
-    found = arima.select_orders(as_series(spark, *recordings, np.full(99, 5.5)), 2, 1, chunk_rows=700)
+    found = arima.select_orders(
+        as_series(spark, *recordings, np.full(99, 5.5)), 2, 1, chunk_rows=700
+    )
     assert tuples(found, "subject_id", "p", "d", "q") == [
         (0, 2, 0, 0),
         (1, 0, 1, 1),
@@ -107,7 +109,9 @@ def test_order_search_reports_the_error_of_its_model(spark, study):
             carried = np.dot(errors[t - row["q"] :][::-1], row["ma"])
             errors.append(changes[t] - row["constant"] - own - carried)
         assert row["mse"] == pytest.approx(np.mean(np.square(errors[5:])), rel=0.02, abs=1e-9)
-        assert row["mse"] <= np.mean(np.square(changes[5:] - changes.mean() * (not row["d"]))) + 1e-9
+        assert row["mse"] <= np.mean(
+            np.square(changes[5:] - changes.mean() * (not row["d"]))
+        ) + 1e-9
 
 
 def test_ar1_maximises_the_exact_likelihood(spark, study):
@@ -117,7 +121,9 @@ def test_ar1_maximises_the_exact_likelihood(spark, study):
         return np.log(1 - phi**2) - len(x) * np.log(squares)
 
     forecasts = grouped(records(forecasting.ar1_forecast(spark, study.dir)), "subject_id", "step")
-    for subject, rows in grouped(study.expected("glucose_split_by_time"), "subject_id", "ts").items():
+    for subject, rows in grouped(
+        study.expected("glucose_split_by_time"), "subject_id", "ts"
+    ).items():
         x = column([row for row in rows if row["split"] == "train"], "glucose")
         assert (subject in forecasts) == (len(x) >= 30 and np.ptp(x) > 0)
         if own := forecasts.get(subject):
@@ -135,7 +141,9 @@ def test_ar1_maximises_the_exact_likelihood(spark, study):
 def test_partial_autocorrelation_follows_the_levinson_recursion(spark, study):
     sizes = {row["subject_id"]: row["n_readings"] for row in study.expected("glucose_percentiles")}
     expected = []
-    for subject, rows in grouped(study.expected("glucose_autocorrelation"), "subject_id", "lag_no").items():
+    for subject, rows in grouped(
+        study.expected("glucose_autocorrelation"), "subject_id", "lag_no"
+    ).items():
         if sizes[subject] >= 32 and rows[0]["acf"] is not None:
             acf, weights = column(rows, "acf"), np.zeros(0)
             expected.append({"subject_id": subject, "lag_no": 0, "pacf": 1.0, "band": 0.0})
@@ -160,7 +168,9 @@ def test_diagnostics_do_not_depend_on_the_chunk_size(spark):
 @pytest.mark.parametrize("pattern", [[3, -1, -2], [5, -1, 0, -4]])
 def test_decomposition_separates_a_line_from_a_pattern(spark, pattern):
     line, seasonal = 50 + np.arange(24.0), np.resize(pattern, 24)
-    parts = diagnostics.seasonal_decomposition(as_series(spark, line + seasonal), "glucose", len(pattern))
+    parts = diagnostics.seasonal_decomposition(
+        as_series(spark, line + seasonal), "glucose", len(pattern)
+    )
     rows, half = records(parts.sort("pos")), len(pattern) // 2
     line[:half] = line[-half:] = np.nan
     assert column(rows, "trend") == pytest.approx(line, nan_ok=True)

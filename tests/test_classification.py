@@ -46,7 +46,9 @@ def test_the_split_has_exact_sizes_and_is_the_same_in_every_job(spark, study, sc
     assert by_meal(split).keys() == by_meal(study.expected("high_response_dataset")).keys()
     assert all(row["held_out"] == (row["split"] == "held_out") for row in split)
     assert len(tested) == math.ceil(len(meals) / 5)
-    assert sum(row["high_glucose"] for row in tested) == int(len(tested) * high_share + Fraction(1, 2))
+    assert sum(row["high_glucose"] for row in tested) == int(
+        len(tested) * high_share + Fraction(1, 2)
+    )
     assert all(row["split"] == by_meal(split)[key]["split"] for key, row in by_meal(scores).items())
 
 
@@ -126,7 +128,11 @@ def test_percentile_sweep(spark, study):
                 high = column(rows, f"high_{percent}")
                 expected.append(
                     {"pct": percent, "model_no": number, "held_out": held_out, "n_meals": len(rows)}
-                    | {"n_high": high.sum(), "log_loss": log_loss(logits, high), "auc": auc(logits, high)}
+                    | {
+                        "n_high": high.sum(),
+                        "log_loss": log_loss(logits, high),
+                        "auc": auc(logits, high),
+                    }
                 )
     assert_same(classification.threshold_percentile_sweep(spark, study.dir), expected, abs_tol=1e-7)
 
@@ -164,7 +170,12 @@ def test_a_large_participant_gets_the_same_fit_on_the_cluster(spark):
 def test_hopeless_and_redundant_models_finish_beside_good_ones(spark):
     rows = [(float(x), 2.0 * x, 7.0, x % 3 == 0, x > 9, True) for x in range(20)]
     schema = "x double, twice double, fixed double, mixed boolean, apart boolean, same boolean"
-    models = [(["x"], "mixed"), (["x", "twice", "fixed"], "mixed"), (["x"], "apart"), (["x"], "same")]
+    models = [
+        (["x"], "mixed"),
+        (["x", "twice", "fixed"], "mixed"),
+        (["x"], "apart"),
+        (["x"], "same"),
+    ]
     table = frame(spark, rows, schema)
     fits = logistic.fit_logistic(table, models)
     assert [fit.converged for fit in fits] == [True, True, False, False]

@@ -19,7 +19,8 @@ FILES = {
     "data/007/HR_007.csv": "datetime, hr\n3/14/21 8:00,60\n3/14/21 8:00,\n3/14/21 8:01,80\n",
     "data/007/ACC_007.csv": "datetime, acc_x, acc_y, acc_z\n" + "2021-03-14 08:10:00,0,0,64\n" * 20,
     "data/007/Food_Log_007.csv": (
-        "date,time,time_begin,searched_food,total_carb\n2021-03-13,08:00,2021-03-13 08:00:00,Oats,40"
+        "date,time,time_begin,searched_food,total_carb\n"
+        "2021-03-13,08:00,2021-03-13 08:00:00,Oats,40"
     ),
     "gi/GI_7.csv": "time_begin,GI_Food,GI\n2021-03-13 08:00:00,Oats,55\n",
 }
@@ -42,7 +43,9 @@ def test_from_a_folder_of_files_to_the_meal_data_set(spark, run, tmp_path):
     run("meal_response", study, output, "--threshold", "140")
     run("glucose_percentiles", study, output, "--percentiles", "[50]")
 
-    assert tuples(read_table(spark, study, "participants")) == [(7, "FEMALE", 5.6, 1, True, False, False)]
+    assert tuples(read_table(spark, study, "participants")) == [
+        (7, "FEMALE", 5.6, 1, True, False, False)
+    ]
     assert Table(spark, output / "study_quarantine").read().count() == 1
     (meal,) = records(Table(spark, output / "meal_response").read())
     expected = {"time_begin": at("08:00"), "gl": 22, "diff_glucose": 50, "high_glucose": True}
@@ -54,7 +57,9 @@ def test_an_import_takes_only_the_newest_files(spark, study):
     files = read_files(study.rows("upload_files"), f"{WRIST_KINDS}|Dexcom|Food_Log|GI")
     newest = {(file["subject_id"], file["kind"]): file for file in files}.values()
     counts = study_import(spark, study.dir).where("table_name != 'participants'")
-    assert counts.groupBy().sum("n_rows").first()[0] == sum(f["n_lines"] - len(f["bad"]) for f in newest)
+    assert counts.groupBy().sum("n_rows").first()[0] == sum(
+        f["n_lines"] - len(f["bad"]) for f in newest
+    )
 
 
 @pytest.mark.parametrize("arguments", [["--help"], ["ardl_grid_search", "--help"]])

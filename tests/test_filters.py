@@ -77,7 +77,11 @@ def test_the_time_range_is_cut_before_filtering(spark, made_up_study):
 
 def test_filter_comparison(spark, study):
     samples = study.rows("wrist_acc")
-    versions = [filtered_axes(samples, np.copy), study.filtered_axes, filtered_axes(samples, single_pole)]
+    versions = [
+        filtered_axes(samples, np.copy),
+        study.filtered_axes,
+        filtered_axes(samples, single_pole),
+    ]
     by_subject = [grouped(rows, "subject_id", "row_no") for rows in versions]
     expected = []
     for subject in (subject for subject, rows in by_subject[0].items() if len(rows) > 15):

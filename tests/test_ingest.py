@@ -80,7 +80,11 @@ def test_audit(spark, study):
             status = "damaged" if file["bad"] else "ok" if file["n_lines"] else "empty"
             expected.append(
                 {"subject_id": subject, "metric": metric, "n_files": counts[subject, kind]}
-                | {"file_id": file["file_id"], "n_lines": file["n_lines"], "n_bad": len(file["bad"])}
+                | {
+                    "file_id": file["file_id"],
+                    "n_lines": file["n_lines"],
+                    "n_bad": len(file["bad"]),
+                }
                 | {"status": status if counts[subject, kind] else "missing"}
             )
     assert_same(ingest.upload_load_audit(spark, study.dir), expected)
@@ -99,7 +103,9 @@ def test_demographics_upsert(spark, study):
     for line in read_rows(study.rows("upload_files"), "Demographics"):
         update = {name: line[name] for name in ("subject_id", "gender", "hba1c")}
         merged[line["subject_id"]] = stored.get(line["subject_id"], blank) | update
-    expected = [r | merge_action(stored.get(key), r, "gender", "hba1c") for key, r in merged.items()]
+    expected = [
+        r | merge_action(stored.get(key), r, "gender", "hba1c") for key, r in merged.items()
+    ]
     assert_same(ingest.demographics_upsert(spark, study.dir), expected)
 
 

@@ -74,7 +74,9 @@ def test_an_interval_runs_to_the_next_isolated_meal(spark, one_day):
 
 
 def test_a_timeline_can_be_cut_by_dates(spark, one_day):
-    day = meals.glucose_meal_timeline(spark, one_day, first_day="2021-03-14", last_day=date(2021, 3, 14))
+    day = meals.glucose_meal_timeline(
+        spark, one_day, first_day="2021-03-14", last_day=date(2021, 3, 14)
+    )
     assert day.count() == 7 + 5
     assert tuples(day.select("band_low", "band_high").distinct()) == [(79, 211)]
 
@@ -121,9 +123,13 @@ def test_samples_are_condensed_no_further_than_events_allow(spark, clock, window
 
 
 def test_crowded_buckets_get_the_same_median_and_extra_aggregates(spark):
-    readings = frame(spark, [(1, at("08:00")), (1, at("09:00"))], "subject_id bigint, ts timestamp_ntz")
+    readings = frame(
+        spark, [(1, at("08:00")), (1, at("09:00"))], "subject_id bigint, ts timestamp_ntz"
+    )
     rows = [(1, at("07:58") + n * MINUTE, "hr", float(n * n % 17)) for n in range(43)]
-    samples = frame(spark, rows, "subject_id bigint, ts timestamp_ntz, metric string, sample_value double")
+    samples = frame(
+        spark, rows, "subject_id bigint, ts timestamp_ntz, metric string, sample_value double"
+    )
     extra = {"total": "sum", "spread": lambda values: F.max(values) - F.min(values)}
     ranked = alignment.bucket_statistics(readings, samples, extra, bucket_rows=10)
     assert_same(ranked, alignment.bucket_statistics(readings, samples, extra))
@@ -139,14 +145,18 @@ def test_half_steps_go_to_the_even_multiple(spark):
 
 def test_nearby_meals_are_counted_across_blocks(spark):
     times = [at("00:00") + timedelta(minutes=40 * n + n % 3) for n in range(800)]
-    table = frame(spark, [(1, time) for time in times], "subject_id bigint, time_begin timestamp_ntz")
+    table = frame(
+        spark, [(1, time) for time in times], "subject_id bigint, time_begin timestamp_ntz"
+    )
     for radius in (2 * HOUR, timedelta(days=8)):
         expected = [(time, sum(abs(other - time) < radius for other in times)) for time in times]
         assert tuples(count_nearby(table, radius), "time_begin", "recent_meals") == expected
 
 
 def test_a_sum_without_values_can_stay_null(spark):
-    items = frame(spark, [(1, at("08:00"))], "subject_id bigint, time_begin timestamp_ntz, sugar double")
+    items = frame(
+        spark, [(1, at("08:00"))], "subject_id bigint, time_begin timestamp_ntz, sugar double"
+    )
     assert tuples(meal_totals(items), "sugar") == [(0,)]
     assert tuples(meal_totals(items, empty_sum=None), "sugar") == [(None,)]
 
@@ -194,14 +204,20 @@ def test_expanding_folds(spark, n, blocks):
     assert [[t.minute for t in row] for row in times] == [[a - 1, a, b] for a, b in blocks]
 
 
-@pytest.mark.parametrize("n, share, n_test", [(5, 0.6, 3), (15, 0.2, 3), (16, 0.2, 4), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    "n, share, n_test", [(5, 0.6, 3), (15, 0.2, 3), (16, 0.2, 4), (100, 0.07, 7)]
+)
 def test_the_tail_is_counted_without_floating_point_error(spark, n, share, n_test):
-    assert splits.split_off_tail(numbered(spark, n), share).where("split = 'test'").count() == n_test
+    assert splits.split_off_tail(numbered(spark, n), share).where(
+        "split = 'test'"
+    ).count() == n_test
 
 
 @pytest.mark.parametrize("block_rows", [1, 24, 1000])
 def test_the_cut_in_file_order_may_fall_between_blocks(spark, block_rows):
-    rows = frame(spark, [(1, 3 * n) for n in range(10)] + [(2, -1)], "subject_id bigint, row_no bigint")
+    rows = frame(
+        spark, [(1, 3 * n) for n in range(10)] + [(2, -1)], "subject_id bigint, row_no bigint"
+    )
     cuts = splits.split_in_file_order(rows, ["subject_id"], 0.8, block_rows)
     assert tuples(cuts) == [(1, 8, 2, 21, 24), (2, 1, 0, -1, None)]
 
@@ -232,7 +248,9 @@ def test_a_stratified_draw_depends_only_on_the_seed(spark):
 
 def test_approximate_percentiles_are_close_in_rank(spark, study):
     samples = (s for s in study.expected("all_signals") if s["metric"] not in ("acc", "food"))
-    signals = grouped((s for s in samples if np.isfinite(np.float64(s["value"]))), ["subject_id", "metric"])
+    signals = grouped(
+        (s for s in samples if np.isfinite(np.float64(s["value"]))), ["subject_id", "metric"]
+    )
     estimates = records(profiles.signal_percentiles_approx(spark, study.dir))
     assert len(estimates) == len(signals)
     for row in estimates:

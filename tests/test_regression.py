@@ -84,8 +84,12 @@ def test_planted_coefficients_survive_any_batching_and_collinearity_is_noticed(s
     rows += [(2, a, 2 * a, 5 * a) for a, _ in points] + [(n, 0.1, 0.1, 7.0) for n in range(3, 30)]
     table = frame(spark, rows, "subject_id bigint, a double, b double, y double").repartition(3)
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
-        fits = grouped(records(least_squares.fit_linear(table, ["subject_id"], "ab", "y")), "subject_id")
-    found = [(fits[n][0]["n_rows"], fits[n][0]["unique"], fits[n][0]["coefficients"]) for n in (1, 2, 3)]
+        fits = grouped(
+            records(least_squares.fit_linear(table, ["subject_id"], "ab", "y")), "subject_id"
+        )
+    found = [
+        (fits[n][0]["n_rows"], fits[n][0]["unique"], fits[n][0]["coefficients"]) for n in (1, 2, 3)
+    ]
     assert found == [
         (300, True, pytest.approx([5, 2, -3])),
         (300, False, pytest.approx([0, 1, 2], abs=1e-6)),
@@ -99,8 +103,12 @@ def test_a_caller_can_supply_a_model(spark):
         return validation.join(means, ["subject_id", "fold"])
 
     rows = [(1, pos, 12, float(pos * pos)) for pos in range(12)]
-    folded = contiguous_folds(frame(spark, rows, "subject_id bigint, pos bigint, n bigint, y double"), 5)
+    folded = contiguous_folds(
+        frame(spark, rows, "subject_id bigint, pos bigint, n bigint, y double"), 5
+    )
     scores = least_squares.cross_validate(folded, 5, "y", {"built_in": [], "own": training_mean})
-    built_in, own = (scores.where(f"model = '{name}'").drop("model") for name in ("built_in", "own"))
+    built_in, own = (
+        scores.where(f"model = '{name}'").drop("model") for name in ("built_in", "own")
+    )
     assert own.count() == 5
     assert_same(own, built_in)

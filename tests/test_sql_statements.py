@@ -12,3 +12,8 @@ def test_job_matches_its_statement(spark, study, name):
     result, expected = jobs()[name](spark, study.dir), study.expected(name)
     assert not expected or result.columns == list(expected[0])
     assert_same(result, expected)
+
+
+@pytest.mark.parametrize("name", ["meal_response", "aligned_series", "match_review"])
+def test_main_data_sets_of_the_sample_study(spark, sample_study, name):
+    assert_same(jobs()[name](spark, sample_study.dir), sample_study.expected(name))

@@ -81,6 +81,23 @@ def assign_to_readings(rows: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def align_signal(
+    readings: DataFrame, samples: DataFrame, value: str, aggregate: Aggregate = "avg"
+) -> DataFrame:
+    """Add any one aggregate of a signal's ``value`` to each reading; null for an empty bucket."""
+    buckets = (
+        assign_to_readings(samples.where(F.isnotnull(value)), readings)
+        .groupBy("subject_id", "ts")
+        .agg(_aggregated(aggregate, value).alias(value))
+    )
+    return readings.join(buckets, ["subject_id", "ts"], "left")
+
+
+def _aggregated(aggregate: Aggregate, value: str) -> Column:
+    values = F.col(value)
+    return F.call_function(aggregate, values) if isinstance(aggregate, str) else aggregate(values)
+
+
 def align_series(readings: DataFrame, sensors: DataFrame, items: DataFrame) -> DataFrame:
     """One row per reading with the sensor means and food totals of its bucket.
 
@@ -121,11 +138,7 @@ def bucket_statistics(
 
     ``extra`` adds columns, each from the name of a Spark aggregate or a function of the values.
     """
-    values = F.col("sample_value")
-    added = [
-        (F.call_function(how, values) if isinstance(how, str) else how(values)).alias(name)
-        for name, how in (extra or {}).items()
-    ]
+    added = [_aggregated(how, "sample_value").alias(name) for name, how in (extra or {}).items()]
     key = ["subject_id", "ts", "metric"]
     usable = samples.where(F.isnotnull(finite("sample_value")))
     assigned = materialize(assign_to_readings(usable, readings).select(*key, "sample_value"))

@@ -20,6 +20,16 @@ from glycotrace.operators.matching import candidates, rated_foods, token_index
 from glycotrace.operators.series import earlier
 from glycotrace.storage.scratch import materialize
 
+# Everyday foods that are typical of each glycemic class.
+TYPICAL_FOODS = {
+    "High": "bagel bread candy cracker doughnut fries potato pretzel rice soda waffle".split(),
+    "Med": "banana cake couscous honey mango muffin pizza polenta porridge raisin".split(),
+    "Low": (
+        "apple bean beef berries cheese chicken egg fish kefir lentil milk nut pasta pork salad "
+        "salmon tofu tuna turkey yogurt"
+    ).split(),
+}
+
 
 class Judge(Protocol):
     """The decisions that matching needs. A judge is sent to the executors, so it must pickle."""
@@ -61,6 +71,10 @@ class WordOverlapJudge:
         return set(_words(re.split(r'[,("]', food)[0])) <= set(_words(name))
 
     def classify(self, name: str) -> str | None:
+        for word in reversed(_words(name)):
+            for gi_class, foods in TYPICAL_FOODS.items():
+                if word in foods or word.removesuffix("s") in foods:
+                    return gi_class
         return None
 
 
@@ -132,12 +146,14 @@ def judge_names(names: DataFrame, catalog: DataFrame, judge: Judge) -> DataFrame
         .withColumn("drop_order", ranked.asNondeterministic()("tokens"))
     )
     offers = _offers(candidates(ordered, token_index(ordered, catalog)), catalog)
-    return (
+    decisions = materialize(
         spread(ordered.join(offers, "searched_food", "left"), "searched_food")
         .selectExpr("searched_food", "coalesce(foods, array()) AS foods")
         .withColumn("decision", decided.asNondeterministic()("searched_food", "foods"))
         .select("searched_food", "decision.*")
-        .join(rated_foods(catalog), "catalog_row", "left")
+    )
+    return (
+        decisions.join(rated_foods(catalog), "catalog_row", "left")
         .withColumn("gi", F.coalesce("gi", class_gi("gi_class")))
         .select("searched_food", "status", "catalog_row", "food_name", "gi_class", "gi")
     )

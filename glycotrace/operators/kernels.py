@@ -90,9 +90,7 @@ def unpack(cells: Iterable[bytes], width: int) -> np.ndarray:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle onto every core, for costly work on rows that Spark would merge into one task."""
-    spark = rows.sparkSession
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(usual, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def records(arrays: Arrays) -> list[dict]:

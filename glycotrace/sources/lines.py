@@ -9,14 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glycotrace.functions.text import header_names
 from glycotrace.functions.times import epoch_micros, from_epoch_micros
-from glycotrace.operators.kernels import spread
 from glycotrace.operators.lookups import lookup_join
-from glycotrace.operators.series import Ordering, number_rows
+from glycotrace.operators.series import earlier
 from glycotrace.storage.scratch import materialize
 
 FILE_COLUMNS = ("file_id", "file_path", "received_at", "subject_id", "metric")
@@ -91,7 +90,7 @@ class UploadTable:
             )
         )
         return (
-            spread(slices, "file_id", "offset")
+            slices.repartition("file_id", "offset")
             .selectExpr("*", "posexplode(lines) AS (place, line)")
             .selectExpr(*FILE_COLUMNS, "names", "line", "bigint(offset + place - 1) AS row_no")
         )
@@ -129,17 +128,28 @@ class CsvFolder:
         lines = text.selectExpr(
             f"{_FOLDER_FILE_ID} AS file_id",
             "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS scan_order",
             r"regexp_replace(line, r'\r\z', '') AS line",
         ).where("line != ''")
-        lines = lookup_join(lines, files, ["file_id"], "left_semi", n_files)
-        first_line = F.expr("min_by(line, (split_start, scan_order))")
-        headers = lines.groupBy("file_id").agg(header_names(first_line).alias("names"))
-        described = materialize(files.join(headers, "file_id"))
-        numbered = number_rows(lines, Ordering(["file_id"], ["scan_order"], F.col("split_start")))
-        return lookup_join(numbered, described, ["file_id"], count=n_files).selectExpr(
-            *FILE_COLUMNS, "names", "line", "pos - 1 AS row_no"
+        lines = lines.withColumn("scan_order", F.monotonically_increasing_id())
+        lines = materialize(lookup_join(lines, files, ["file_id"], "left_semi", n_files))
+
+        # Lines are consecutive within a split, so one offset per split numbers them without a sort.
+        split = ["file_id", "split_start"]
+        in_file = Window.partitionBy("file_id").orderBy("split_start")
+        splits = materialize(
+            lines.groupBy(*split)
+            .agg(F.expr("count(*) AS n_lines"), F.expr("min(scan_order) AS first_order"))
+            .withColumn("before", F.zeroifnull(F.sum("n_lines").over(earlier(in_file))))
+            .selectExpr(*split, "before - first_order - 1 AS shift")
+        )
+        numbered = lookup_join(lines, splits, split).selectExpr(
+            "file_id", "line", "scan_order + shift AS row_no"
         )
+        headers = numbered.where("row_no = -1").select(
+            "file_id", header_names("line").alias("names")
+        )
+        described = materialize(files.join(headers, "file_id"))
+        return lookup_join(numbered, described, ["file_id"], count=n_files)
 
     def _reader(self, metrics: Sequence[str]) -> DataFrameReader:
         names = {metric: f"{prefix}_*.csv" for metric, prefix in FILE_PREFIXES.items()}

@@ -6,11 +6,13 @@ copy of the table or a *delta* on top of the earlier ones.
 """
 
 import json
+import operator
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,7 +37,7 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A versioned table at ``path``; with a ``key``, the newest row of each key counts.
+    """A versioned table at ``path``. With a ``key``, a write replaces the rows of its keys.
 
     The methods that take a ``version`` do nothing if that version is already there. Passing a
     stream's batch id therefore makes a replayed batch harmless. A table has one writer at a time.
@@ -73,13 +75,13 @@ class Table:
         key = manifest["key"]
         if not key or not deltas:
             return self._scan(base + deltas, manifest).drop(_COMMIT, _DELETED)
-        changes = latest = self._scan(deltas, manifest)
+        current = self._scan(deltas, manifest)
+        changed = current.groupBy(*key).agg(F.max(_COMMIT).alias(_COMMIT))
         if len(deltas) > 1:
-            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_COMMIT)))
-            latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        current = latest.where(F.isnull(_DELETED))
+            current = current.join(changed, [*key, _COMMIT], "left_semi").select(*current.columns)
+        current = current.where(F.isnull(_DELETED))
         if base:
-            untouched = self._scan(base, manifest).join(changes.select(*key), key, "left_anti")
+            untouched = self._scan(base, manifest).join(changed, key, "left_anti")
             current = current.unionByName(untouched)
         return current.drop(_COMMIT, _DELETED)
 
@@ -93,11 +95,9 @@ class Table:
 
     def read_within(self, scope: DataFrame) -> DataFrame:
         """The current rows that agree with some row of ``scope`` in all of its columns."""
-        rows, leading = self.read(), scope.columns[0]
+        rows = self.read()
         if len(self.versions()) > 1:
-            values = [row[0] for row in scope.select(leading).distinct().take(PUSHED_KEYS + 1)]
-            if len(values) <= PUSHED_KEYS:
-                rows = rows.where(F.col(leading).isin(values))
+            rows = rows.where(_bounds(scope))
         return rows.join(scope, scope.columns, "left_semi").select(*rows.columns)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -130,14 +130,10 @@ class Table:
             rows = combine(rows.unionByName(self.read_within(rows.select(*self.key))))
         return self.append(rows, version)
 
-    def replace_within(self, scope: DataFrame, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole content of ``scope``, deleting the other stored rows there."""
-        if self.exists():
-            rows = materialize(rows)
-            stale = self.read_within(scope).select(*self.key).join(rows, self.key, "left_anti")
-            deletions = stale.withColumn(_DELETED, F.lit(True))
-            rows = rows.unionByName(deletions, allowMissingColumns=True)
-        self.append(rows, version)
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
+        """Like ``append``, but any of ``keys`` that gets no new rows loses its stored ones."""
+        deletions = keys.select(*self.key).withColumn(_DELETED, F.lit(True))
+        self.append(rows.unionByName(deletions, allowMissingColumns=True), version)
 
     def _next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -175,3 +171,18 @@ class Table:
         schema = StructType([field for field in rows.schema if field.name != _DELETED])
         manifest = {"schema": schema.jsonValue(), "key": self.key, "label": label}
         files.write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+
+
+def _bounds(scope: DataFrame) -> Column:
+    """A filter that every row of ``scope`` passes, and that lets a scan skip unrelated history."""
+    # Limits travel as text, because Python would give a wall-clock time a zone.
+    limits = scope.selectExpr(*(f"(string(min({c})), string(max({c})))" for c in scope.columns))
+    conditions = [
+        F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        for (name, kind), (low, high) in zip(scope.dtypes, limits.first())
+    ]
+    leading = scope.columns[0]
+    values = [row[0] for row in scope.select(leading).distinct().take(PUSHED_KEYS + 1)]
+    if len(values) <= PUSHED_KEYS:
+        conditions.append(F.col(leading).isin(values))
+    return reduce(operator.and_, conditions)

@@ -81,7 +81,7 @@ def stream_high_glucose_alerts(
     study = Study(spark, data_dir, output_dir)
     job = StreamJob(study, "stream_high_glucose_alerts", files_per_batch, interval)
     readings, day_ends = ReadingStore(job), job.output("day_ends", key=DAY_KEY)
-    alerts = job.output("alerts", key=[*DAY_KEY, "ts"])
+    alerts = job.output("alerts", key=DAY_KEY)
     by_date = Window.partitionBy("subject_id").orderBy("reading_date")
     in_day = Window.partitionBy(*DAY_KEY).orderBy("ts")
 
@@ -113,7 +113,7 @@ def stream_high_glucose_alerts(
                 "previous.glucose AS previous_glucose",
             )
         )
-        alerts.replace_within(affected.select(*DAY_KEY), crossings, batch_id)
+        alerts.replace_keys(affected, crossings, batch_id)
 
     job.run(job.arriving("glucose_export"), apply_batch)
     return alerts.read().drop("reading_date")

@@ -36,9 +36,10 @@ def stream_meal_response(
     """
     study = Study(spark, data_dir, output_dir)
     job = StreamJob(study, "stream_meal_response", files_per_batch, interval)
-    span, key = timedelta(hours=hours), [*DAY_KEY, "time_begin"]
+    span = timedelta(hours=hours)
     readings = ReadingStore(job)
-    meals, responses = job.output("meals", key), job.output("responses", key)
+    meals = job.output("meals", key=[*DAY_KEY, "time_begin"])
+    responses = job.output("responses", key=DAY_KEY)
 
     def days_near(rows: DataFrame, time: str, before: timedelta, after: timedelta) -> DataFrame:
         first, last = F.to_date(F.col(time) - F.lit(before)), F.to_date(F.col(time) + F.lit(after))
@@ -71,7 +72,7 @@ def stream_meal_response(
             span,
         )
         labelled = current.withColumn("high_glucose", reaches("max_glucose", threshold))
-        responses.replace_within(affected, labelled.drop("n_items", "recent_meals"), batch_id)
+        responses.replace_keys(affected, labelled.drop("n_items", "recent_meals"), batch_id)
 
     sources = {table: job.arriving(table) for table in ("food_log", "glucose_export")}
     job.run(union_tagged(sources, "source"), apply_batch)

@@ -34,8 +34,8 @@ def stream_upload_ingest(
     job = StreamJob(study, "stream_upload_ingest", files_per_batch, interval)
     signal = ["subject_id", "metric"]
     current_files, quarantine = job.output("current_files", key=signal), job.output("quarantine")
-    samples = job.output("samples", key=[*signal, "row_no", "channel"], partition_by=["metric"])
-    summaries = job.output("summaries", key=[*signal, "channel"])
+    samples = job.output("samples", key=signal, partition_by=["metric"])
+    summaries = job.output("summaries", key=signal)
 
     def newest(files: DataFrame) -> DataFrame:
         return best_per_key(files, signal, "received_at", "file_id")
@@ -58,8 +58,8 @@ def stream_upload_ingest(
         )
         job.together(
             lambda: quarantine.append(WRIST.rejected(parsed), batch_id),
-            lambda: samples.replace_within(winners.select(*signal), rows, batch_id),
-            lambda: summaries.replace_within(winners.select(*signal), summary, batch_id),
+            lambda: samples.replace_keys(winners, rows, batch_id),
+            lambda: summaries.replace_keys(winners, summary, batch_id),
         )
 
     job.run(job.arriving("upload_files"), apply_batch)

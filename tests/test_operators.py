@@ -134,6 +134,8 @@ def test_crowded_buckets_get_the_same_median_and_extra_aggregates(spark):
     ranked = alignment.bucket_statistics(readings, samples, extra, bucket_rows=10)
     assert_same(ranked, alignment.bucket_statistics(readings, samples, extra))
     assert tuples(ranked, "ts", "median_value", "total", "spread")[0] == (at("08:00"), 1, 5, 4)
+    totals = alignment.align_signal(readings, samples, "sample_value", "sum")
+    assert tuples(totals, "ts", "sample_value") == tuples(ranked, "ts", "total")
 
 
 def test_half_steps_go_to_the_even_multiple(spark):

@@ -10,7 +10,7 @@ from glycotrace.operators.lookups import BROADCAST_SETTING, lookup_join
 from glycotrace.storage import table as table_module
 from glycotrace.storage.scratch import concurrently, materialize, scratch_scope, shared_folder
 from glycotrace.storage.table import Table
-from tests.support import assert_same, frame, session_setting, tuples
+from tests.support import assert_same, at, frame, session_setting, tuples
 
 
 @pytest.fixture
@@ -53,15 +53,24 @@ def test_upserts_and_deletions_with_and_without_compaction(
     spark, tmp_path, rows, monkeypatch, deltas_per_copy
 ):
     monkeypatch.setattr(table_module, "DELTAS_PER_COPY", deltas_per_copy)
-    table = Table(spark, tmp_path, key=["day", "id"])
+    table = Table(spark, tmp_path, key=["day"])
     table.append(rows((1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (3, 1, "d")))
     table.append(rows((2, 1, None)))
-    table.replace_within(rows((1,), (3,)).select("day"), rows((1, 2, "B")))
+    table.replace_keys(rows((1,), (3,)), rows((1, 2, "B")))
     assert tuples(table.read()) == [(1, 2, "B"), (2, 1, None)]
     assert tuples(table.append(rows((3, 1, "back")))) == [(3, 1, "back")]
     assert tuples(Table(spark, tmp_path).read()) == [(1, 2, "B"), (2, 1, None), (3, 1, "back")]
 
 
+def test_a_scoped_read_keeps_wall_clock_times(spark, tmp_path):
+    definition, table = "id bigint, ts timestamp_ntz", Table(spark, tmp_path, key=["id", "ts"])
+    wanted = [(1, at("02:30:00.000001")), (3, at("02:45"))]
+    table.append(frame(spark, [wanted[0], (2, at("02:40"))], definition))
+    table.append(frame(spark, [wanted[1], (3, at("03:45"))], definition))
+    assert tuples(table.read_within(frame(spark, wanted, definition))) == wanted
+    assert table.read_within(frame(spark, [], definition)).isEmpty()
+
+
 def test_a_scope_removes_only_its_own_scratch(spark, rows):
     def stored_file() -> Path:
         return Path(urlparse(materialize(rows((1, 1, "a"))).inputFiles()[0]).path)

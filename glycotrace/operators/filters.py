@@ -175,7 +175,7 @@ def _count_cells(
     else:
         cells = samples.withColumn("_cell", floor_time("ts", MINUTE))
         sizes = materialize(cells.groupBy(*_CELL_KEY).agg(count))
-        if not sizes.selectExpr(f"max(_rows) > {chunk_rows}").first()[0]:
+        if not sizes.selectExpr(f"max(_rows) > {chunk_rows // 4}").first()[0]:
             return cells, sizes, Ordering.by_time("_cell")
         # A stuck clock crowds samples into one minute, and only a sort can spread them out.
         ranges, _ = sort_into_blocks(samples, SUBJECT, order, cell_rows)

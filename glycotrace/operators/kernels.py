@@ -1,18 +1,19 @@
 """Running NumPy on groups of bounded size, for recurrences and small linear systems."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Arrays = dict[str, np.ndarray]
 Pieces = Iterable[Mapping[str, object]]
 
-_PACKED = "_packed"
-_NUMPY_TYPES = {"int": "<i4", "bigint": "<i8", "double": "<f8", "timestamp_ntz": "<M8[us]"}
+_PACKED = "_all_"
 
 
 def map_groups(
@@ -29,10 +30,10 @@ def map_groups(
     is a matrix for a binary column, which ``unpack`` reads. Rows from ``pack`` arrive unpacked.
     """
     result = schema_with_keys(rows, keys, schema)
-    layout, record = to_arrow_schema(result), _packed_record(rows)
+    layout = to_arrow_schema(result)
 
     def run(key, table):
-        return _to_table(kernel(_to_arrays(table, record, order)), key, layout)
+        return _to_table(kernel(_to_arrays(table, order)), key, layout)
 
     return rows.groupBy(*keys).applyInArrow(run, result)
 
@@ -47,12 +48,12 @@ def map_cogroups(
 ) -> DataFrame:
     """Like ``map_groups``, for the groups that also have rows in ``settings``."""
     result = schema_with_keys(rows, keys, schema)
-    layout, record = to_arrow_schema(result), _packed_record(rows)
+    layout = to_arrow_schema(result)
 
     def run(key, table, extra):
         if not table.num_rows or not extra.num_rows:
             return layout.empty_table()
-        return _to_table(kernel(_to_arrays(table, record, order), _to_arrays(extra)), key, layout)
+        return _to_table(kernel(_to_arrays(table, order), _to_arrays(extra)), key, layout)
 
     # Renaming gives the second side columns of its own even if it was derived from the first.
     settings = settings.toDF(*settings.columns)
@@ -60,27 +61,16 @@ def map_cogroups(
 
 
 def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bundle nearby rows with equal ``keys`` into single rows, on their way to a kernel.
+    """Bundle each group, which must be small, into one row of arrays on its way to a kernel.
 
-    Joins, shuffles and sorts cost per row, so they then handle thousands of samples at the price of
-    one. Only numbers and times can be packed, and integers and keys must not be null.
+    Shuffles, sorts and the transfer to Python cost per row, so they then handle thousands of
+    samples at little more than the price of one. The arrays are filled from the same rows in the
+    same order, and so stay aligned provided that no value is null.
     """
-    fields = [f"{name} {_NUMPY_TYPES[kind]}" for name, kind in rows.dtypes if name not in keys]
-    record = _record(fields)
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            arrays = _to_arrays(pa.table(batch), order=keys)
-            changes = np.any([arrays[key][1:] != arrays[key][:-1] for key in keys], axis=0)
-            starts = np.flatnonzero(np.append(True, changes))
-            values = np.rec.fromarrays([arrays[name] for name in record.names], record)
-            offsets = np.append(starts, len(values)).astype(np.int32) * values.itemsize
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
-            cells = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-            yield pa.record_batch({**{key: arrays[key][starts] for key in keys}, _PACKED: cells})
-
-    packed = rows.mapInArrow(bundle, schema_with_keys(rows, keys, f"{_PACKED} binary"))
-    return packed.withMetadata(_PACKED, {"fields": fields})
+    values = [name for name in rows.columns if name not in keys]
+    # Spark sorts fastest when the first key already tells the groups apart.
+    groups = rows.groupBy(*reversed(keys))
+    return groups.agg(*(F.expr(f"collect_list({name}) AS {_PACKED}{name}") for name in values))
 
 
 def unpack(cells: Iterable[bytes], width: int) -> np.ndarray:
@@ -104,24 +94,14 @@ def schema_with_keys(rows: DataFrame, keys: Sequence[str], schema: str) -> Struc
     return StructType(fields).toNullable()
 
 
-def _record(fields: Sequence[str]) -> np.dtype:
-    return np.dtype([tuple(field.split()) for field in fields])
-
-
-def _packed_record(rows: DataFrame) -> np.dtype | None:
-    return _record(rows.schema[_PACKED].metadata["fields"]) if _PACKED in rows.columns else None
-
-
-def _to_arrays(
-    table: pa.Table, record: np.dtype | None = None, order: Sequence[str] = ()
-) -> Arrays:
+def _to_arrays(table: pa.Table, order: Sequence[str] = ()) -> Arrays:
+    columns = dict(zip(table.column_names, table.columns))
+    if packed := [name for name in columns if name.startswith(_PACKED)]:
+        owners = pc.list_parent_indices(table[packed[0]])
+        flat = {name.removeprefix(_PACKED): pc.list_flatten(columns.pop(name)) for name in packed}
+        # Building a table checks that all columns are equally long.
+        table = pa.table({**flat, **{name: value.take(owners) for name, value in columns.items()}})
     arrays = {name: table[name].to_numpy() for name in table.column_names}
-    if record is not None:
-        cells = arrays.pop(_PACKED)
-        sizes = np.fromiter(map(len, cells), int) // record.itemsize
-        values = np.frombuffer(b"".join(cells), record)
-        arrays = {name: np.repeat(column, sizes) for name, column in arrays.items()}
-        arrays.update({name: values[name] for name in record.names})
     if not order:
         return arrays
     ranking = np.lexsort([arrays[name] for name in reversed(order)])

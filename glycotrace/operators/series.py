@@ -21,7 +21,7 @@ SUBJECT = ("subject_id",)
 BLOCK = "_block"
 CHUNK = "_chunk"
 CHUNK_KEY = (*SUBJECT, CHUNK)
-CHUNK_ROWS = 16_384
+CHUNK_ROWS = 8_192
 # A block of time with more rows than this is not left to a single task.
 CROWDED_ROWS = 250_000
 
@@ -88,7 +88,7 @@ def in_time_order(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> tuple[Da
     return sort_into_blocks(rows, by_day.keys, by_day.order)
 
 
-def block_positions(blocked: DataFrame, ordering: Ordering) -> DataFrame:
+def _block_positions(blocked: DataFrame, ordering: Ordering) -> DataFrame:
     """Per block: its size ``_rows``, the ``_start`` position and the series length ``n``."""
     sizes = blocked.groupBy(*ordering.keys, BLOCK).agg(F.expr("count(*) AS _rows"))
     return sizes.withColumns(
@@ -103,7 +103,7 @@ def number_rows(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Add each row's gapless position ``pos``, from 0, and the length ``n`` of its series."""
     blocked = rows.withColumn(BLOCK, ordering.block)
     return (
-        blocked.join(block_positions(blocked, ordering), [*ordering.keys, BLOCK], "left")
+        blocked.join(_block_positions(blocked, ordering), [*ordering.keys, BLOCK], "left")
         .withColumn("pos", F.expr("_start - 1") + F.row_number().over(ordering.in_block()))
         .drop(BLOCK, "_rows", "_start")
     )

@@ -7,13 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glycotrace.operators.lookups import lookup_join
-from glycotrace.operators.series import (
-    BLOCK,
-    CHUNK_ROWS,
-    Ordering,
-    block_positions,
-    number_rows,
-)
+from glycotrace.operators.series import CHUNK_ROWS, Ordering, number_rows, running_sums
 from glycotrace.storage.scratch import materialize
 
 TEST_SHARE = 0.2
@@ -76,24 +70,26 @@ def training_part(numbered: DataFrame, test_share: float = TEST_SHARE) -> DataFr
 
 
 def split_in_file_order(
-    rows: DataFrame, keys: Sequence[str], train_share: float, block_rows: int = CHUNK_ROWS
+    rows: DataFrame, keys: Sequence[str], train_share: float, cell_rows: int = 512
 ) -> DataFrame:
     """Where to cut each series so that ``train_share`` of it, to the nearest row, comes first.
 
-    Counts per block of ``row_no`` locate the cut, and only the blocks next to it are ranked.
+    Counts per cell of ``row_no`` locate the cut, and only the cells next to it are ranked.
     """
     top, bottom = exact_share(train_share).as_integer_ratio()
-    ordering = Ordering.by_row_no(keys, block_rows)
-    blocked = rows.select(*keys, "row_no", ordering.block.alias(BLOCK))
+    cell = [*keys, "cell"]
+    numbers = rows.selectExpr(*keys, "row_no", f"row_no div {cell_rows} AS cell")
+    sizes = numbers.groupBy(*cell).agg(F.expr("count(*) AS n"))
     at_cut = (
-        block_positions(blocked, ordering)
-        .withColumn("n_train", F.expr(f"bigint(rint(n * {top} / {bottom}))"))
-        .where("n_train BETWEEN _start AND _start + _rows")
+        running_sums(sizes, Ordering(keys, ["cell"], F.expr(f"cell div {CHUNK_ROWS}")), "n")
+        .withColumn("n_train", F.expr(f"bigint(rint(n_total * {top} / {bottom}))"))
+        .where("n_train BETWEEN n_so_far - n AND n_so_far")
     )
+    in_cell = Window.partitionBy(*cell).orderBy("row_no")
     return (
-        lookup_join(blocked, materialize(at_cut), [*keys, BLOCK], "inner")
-        .withColumn("place", F.col("_start") + F.row_number().over(ordering.in_block()))
-        .groupBy(*keys, "n_train", F.expr("n - n_train AS n_test"))
+        lookup_join(numbers, materialize(at_cut), cell, "inner")
+        .withColumn("place", F.expr("n_so_far - n") + F.row_number().over(in_cell))
+        .groupBy(*keys, "n_train", F.expr("n_total - n_train AS n_test"))
         .agg(
             F.expr("max(row_no) FILTER (WHERE place <= n_train) AS last_train_row_no"),
             F.expr("min(row_no) FILTER (WHERE place > n_train) AS first_test_row_no"),

@@ -7,7 +7,7 @@ from glycotrace.functions.times import MINUTE, floor_time
 from glycotrace.functions.units import ACC_RATE_HZ, magnitude
 from glycotrace.operators import alignment
 from glycotrace.operators.filters import FILE_ORDER, HighPass, apply_filters, single_pole_constants
-from glycotrace.operators.selection import best_per_key, select_cohort, union_all
+from glycotrace.operators.selection import best_per_key, select_cohort
 from glycotrace.operators.wrist import GRAVITY_CUTOFF_HZ, acceleration_samples
 from glycotrace.plans.study import Study
 from glycotrace.sources.layouts import WRIST
@@ -16,6 +16,8 @@ from glycotrace.sources.tables import AXES
 from glycotrace.storage.scratch import materialize
 from glycotrace.streaming.runner import StreamJob, accumulate
 
+_BEFORE_ALL_ROWS = -(2**63)
+
 
 def stream_upload_ingest(
     spark: SparkSession,
@@ -122,28 +124,30 @@ def stream_activity_minutes(
     memory = job.output("filter_memory", key=["subject_id"])
     filters = {"": HighPass.single_pole(cutoff_hz, ACC_RATE_HZ), "raw_": None}
     decay, gain = single_pole_constants(cutoff_hz, ACC_RATE_HZ)
-
-    def latest(value: str) -> list:
-        columns = [f"max_by({value.format(axis=axis)}, row_no) AS {axis}" for axis in AXES]
-        return [*map(F.expr, columns), F.expr("max(row_no) AS row_no")]
+    sample_columns = ("row_no", "ts", *AXES)
+    last_sample = [F.expr(f"max_by({name}, row_no) AS {name}") for name in sample_columns]
 
     def apply_batch(samples: DataFrame, batch_id: int) -> None:
         if memory.exists():
             remembered = memory.read_within(materialize(samples.select("subject_id").distinct()))
-            samples = union_all([samples, materialize(remembered)])
+            leading = remembered.withColumn("row_no", F.lit(_BEFORE_ALL_ROWS))
+            samples = samples.unionByName(materialize(leading))
         per_minute = materialize(
             apply_filters(samples, AXES, filters, FILE_ORDER)
-            .where("ts IS NOT NULL")
+            .where(f"row_no != {_BEFORE_ALL_ROWS}")
             .withColumns({"minute_ts": floor_time("ts", MINUTE), "acc": magnitude(*AXES)})
+            .withColumns({a: F.col(f"raw_{a}") + decay / gain * F.col(a) for a in AXES})
             .groupBy(*minutes.key)
             .agg(
-                *map(F.expr, ["count(*) n_samples", "sum(acc) sum_acc", "max(acc) max_acc"]),
-                *latest(f"raw_{{axis}} + {decay / gain!r}D * {{axis}}"),
+                F.expr("count(*) AS n_samples"),
+                F.expr("sum(acc) AS sum_acc"),
+                F.expr("max(acc) AS max_acc"),
+                *last_sample,
             )
         )
         # The memory is written last: once it has moved on, the batch can no longer be recomputed.
-        accumulate(minutes, per_minute.drop("row_no", *AXES), batch_id, {"max_acc": "max"})
-        memory.append(per_minute.groupBy("subject_id").agg(*latest("{axis}")), batch_id)
+        accumulate(minutes, per_minute.drop(*sample_columns), batch_id, {"max_acc": "max"})
+        memory.append(per_minute.groupBy("subject_id").agg(*last_sample), batch_id)
 
     job.run(acceleration_samples(job.arriving("wrist_acc")), apply_batch)
     return minutes.read().selectExpr(

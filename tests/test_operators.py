@@ -215,12 +215,12 @@ def test_the_tail_is_counted_without_floating_point_error(spark, n, share, n_tes
     ).count() == n_test
 
 
-@pytest.mark.parametrize("block_rows", [1, 24, 1000])
-def test_the_cut_in_file_order_may_fall_between_blocks(spark, block_rows):
+@pytest.mark.parametrize("cell_rows", [1, 24, 1000])
+def test_the_cut_in_file_order_may_fall_between_blocks(spark, cell_rows):
     rows = frame(
         spark, [(1, 3 * n) for n in range(10)] + [(2, -1)], "subject_id bigint, row_no bigint"
     )
-    cuts = splits.split_in_file_order(rows, ["subject_id"], 0.8, block_rows)
+    cuts = splits.split_in_file_order(rows, ["subject_id"], 0.8, cell_rows)
     assert tuples(cuts) == [(1, 8, 2, 21, 24), (2, 1, 0, -1, None)]
 
 

@@ -28,9 +28,10 @@ Aggregate = str | Callable[[Column], Column]
 
 def clock_tick(events: DataFrame, time: str, window: timedelta = timedelta(0)) -> timedelta:
     """The longest of minute, second and microsecond on which all events and their ends fall."""
-    in_minute = f"extract(SECOND FROM {time})"
-    off_minute, off_second = events.selectExpr(
-        f"bool_or({in_minute} != 0)", f"bool_or({in_minute} != second({time}))"
+    offsets = events.withColumn("_minute", floor_time(time, MINUTE))
+    offsets = offsets.withColumn("_second", floor_time(time, SECOND))
+    off_minute, off_second = offsets.selectExpr(
+        f"bool_or({time} != _minute)", f"bool_or({time} != _second)"
     ).first()
     if not off_minute and not window % MINUTE:
         return MINUTE
@@ -98,18 +99,15 @@ def _aggregated(aggregate: Aggregate, value: str) -> Column:
     return F.call_function(aggregate, values) if isinstance(aggregate, str) else aggregate(values)
 
 
-def align_series(readings: DataFrame, sensors: DataFrame, items: DataFrame) -> DataFrame:
+def align_series(readings: DataFrame, sensors: DataFrame, food: DataFrame) -> DataFrame:
     """One row per reading with the sensor means and food totals of its bucket.
 
-    ``sensors`` has ``subject_id``, ``ts`` and one column per sensor. A bucket without samples has
-    a null mean, and one without food has zeros.
+    ``sensors`` and ``food`` are stored results of ``condense`` for the readings' ``clock_tick``. A
+    bucket without samples has a null mean, and one without food has zeros.
     """
-    tick = clock_tick(readings, "ts")
-    eaten = condense(items.withColumnRenamed("time_begin", "ts"), FOOD_MEASURES, tick)
     # Nested in one column, the food measures barely widen the far more frequent sensor rows.
-    nested = F.struct(*(f"{name}_sum" for name in FOOD_MEASURES), "gi_count")
-    food = eaten.select("subject_id", "ts", nested.alias("food"))
-    condensed = materialize(union_all([condense(sensors, SENSORS, tick).drop("rows"), food]))
+    nested = F.struct(*(f"{name}_sum" for name in FOOD_MEASURES), "gi_count").alias("food")
+    condensed = union_all([sensors.drop("rows"), food.select("subject_id", "ts", nested)])
     measures = [
         *(f"{condensed_mean(name)} AS {name}" for name in SENSORS),
         *(f"sum(food.{name}_sum) AS {name}" for name in FOOD_MEASURES if name != "gi"),

@@ -1,5 +1,6 @@
 """Forming meals from diary items and measuring what follows them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,6 @@ from glycotrace.sources.tables import FOOD_MEASURES
 
 MEAL = ["subject_id", "time_begin"]
 RESPONSE_SPAN = 2 * HOUR
-SENSOR_MEANS = {"mean_temp": "temp", "mean_hr": "hr", "mean_acc": "acc", "mean_eda": "eda"}
 
 # The foods of the study's standard breakfast.
 STANDARD_FOODS = ("Partly Skimmed Milk", "Frosted Flakes")
@@ -39,7 +39,7 @@ def meal_times(items: DataFrame) -> DataFrame:
     return items.where("time_begin IS NOT NULL").select(*MEAL).distinct()
 
 
-def standard_meal_items(items: DataFrame, foods: tuple[str, ...] = STANDARD_FOODS) -> DataFrame:
+def standard_meal_items(items: DataFrame, foods: Sequence[str] = STANDARD_FOODS) -> DataFrame:
     """The items whose ``searched_food`` literally contains one of ``foods``."""
     name = F.col("searched_food")
     return items.where(F.exists(F.lit(list(foods)), lambda food: name.contains(food)))
@@ -113,13 +113,14 @@ def with_glucose_until_next(meals: DataFrame, readings: DataFrame) -> DataFrame:
     return meals.join(responses, MEAL, "left")
 
 
-def with_sensor_means(
-    meals: DataFrame, samples: DataFrame, span: timedelta = RESPONSE_SPAN
+def sensor_means(
+    meals: DataFrame, samples: DataFrame, metrics: Sequence[str], span: timedelta = RESPONSE_SPAN
 ) -> DataFrame:
-    """Add the mean of each sensor within ``span`` of a meal.
+    """``mean_<metric>`` within ``span`` of each meal that has any samples there.
 
     ``samples`` has a ``metric`` and a ``sample_value``. One missing value makes its mean null.
     """
+    samples = samples.where(F.col("metric").isin(*metrics))
     condensed = condense(samples, ["sample_value"], clock_tick(meals, "time_begin", span), "metric")
 
     def strict_mean(metric: str) -> str:
@@ -129,9 +130,8 @@ def with_sensor_means(
         )
         return f"if({values} = {rows}, {total} / {rows}, NULL)"
 
-    means = (
+    return (
         window_join(meals.select(*MEAL), condensed, span)
         .groupBy(*MEAL)
-        .agg(*(F.expr(f"{strict_mean(metric)} AS {name}") for name, metric in SENSOR_MEANS.items()))
+        .agg(*(F.expr(f"{strict_mean(metric)} AS mean_{metric}") for metric in metrics))
     )
-    return meals.join(means, MEAL, "left")

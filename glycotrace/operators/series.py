@@ -88,24 +88,20 @@ def in_time_order(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> tuple[Da
     return sort_into_blocks(rows, by_day.keys, by_day.order)
 
 
-def _block_positions(blocked: DataFrame, ordering: Ordering) -> DataFrame:
-    """Per block: its size ``_rows``, the ``_start`` position and the series length ``n``."""
-    sizes = blocked.groupBy(*ordering.keys, BLOCK).agg(F.expr("count(*) AS _rows"))
-    return sizes.withColumns(
-        {
-            "_start": F.coalesce(F.sum("_rows").over(earlier(ordering.over_blocks())), F.lit(0)),
-            "n": F.sum("_rows").over(Window.partitionBy(*ordering.keys)),
-        }
-    )
-
-
 def number_rows(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Add each row's gapless position ``pos``, from 0, and the length ``n`` of its series."""
+    block_key = [*ordering.keys, BLOCK]
     blocked = rows.withColumn(BLOCK, ordering.block)
+    sizes = blocked.groupBy(*block_key).count()
+    starts = sizes.select(
+        *block_key,
+        F.zeroifnull(F.sum("count").over(earlier(ordering.over_blocks()))).alias("_start"),
+        F.sum("count").over(Window.partitionBy(*ordering.keys)).alias("n"),
+    )
     return (
-        blocked.join(_block_positions(blocked, ordering), [*ordering.keys, BLOCK], "left")
+        blocked.join(starts, block_key, "left")
         .withColumn("pos", F.expr("_start - 1") + F.row_number().over(ordering.in_block()))
-        .drop(BLOCK, "_rows", "_start")
+        .drop(BLOCK, "_start")
     )
 
 
@@ -199,28 +195,38 @@ def interpolate(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame
     Trailing nulls repeat the last value and leading nulls stay.
     """
     block_key = [*ordering.keys, BLOCK]
-    blocked = materialize(number_rows(rows, ordering)).withColumn(BLOCK, ordering.block)
+    local = ordering.in_block()
+    blocked = rows.withColumn(BLOCK, ordering.block).withColumn("pos", F.row_number().over(local))
     known = {c: F.when(F.isnotnull(c), F.struct("pos", F.col(c).alias("value"))) for c in columns}
-    edges = blocked.groupBy(*block_key).agg(
-        *(F.max(known[name]).alias(f"_{name}_before") for name in columns),
-        *(F.min(known[name]).alias(f"_{name}_after") for name in columns),
+    earlier_blocks = earlier(ordering.over_blocks())
+    edges = (
+        blocked.groupBy(*block_key)
+        .agg(
+            F.expr("count(*) AS _rows"),
+            *(F.max(known[name]).alias(f"_{name}_before") for name in columns),
+            *(F.min(known[name]).alias(f"_{name}_after") for name in columns),
+        )
+        .withColumn("_start", F.zeroifnull(F.sum("_rows").over(earlier_blocks)))
     )
+
+    def in_series(edge: str) -> Column:
+        return F.col(edge).withField("pos", F.expr(f"_start + {edge}.pos"))
+
     # Frames that grow in descending order are linear; frames that shrink would be quadratic.
-    earlier_blocks = earlier(ordering.over_blocks())
     later_blocks = earlier(Window.partitionBy(*ordering.keys).orderBy(F.desc(BLOCK)))
-    upwards = so_far(Window.partitionBy(*block_key).orderBy("pos"))
     downwards = so_far(Window.partitionBy(*block_key).orderBy(F.desc("pos")))
     carried, nearest, filled = {}, {}, {}
     for name in columns:
         before, after = f"_{name}_before", f"_{name}_after"
-        carried[before] = F.max(before).over(earlier_blocks)
-        carried[after] = F.min(after).over(later_blocks)
-        nearest[before] = F.greatest(before, F.max(known[name]).over(upwards))
+        carried[before] = F.max(in_series(before)).over(earlier_blocks)
+        carried[after] = F.min(in_series(after)).over(later_blocks)
+        nearest[before] = F.greatest(before, F.max(known[name]).over(so_far(local)))
         nearest[after] = F.least(after, F.min(known[name]).over(downwards))
         is_time = isinstance(rows.schema[name].dataType, TimestampNTZType)
         filled[name] = F.coalesce(name, _on_line(before, after, is_time), f"{before}.value")
     return (
         blocked.join(edges.withColumns(carried), block_key, "left")
+        .withColumn("pos", F.expr("_start + pos"))
         .withColumns(nearest)
         .withColumns(filled)
         .select(*rows.columns)

@@ -34,7 +34,7 @@ def repair_heart_rate(signals: DataFrame, participants: DataFrame) -> DataFrame:
     if not count:
         return signals
     affected = materialize(lookup_join(signals, coarse, signal, "left_semi", count).drop("metric"))
-    repaired = spread_repeated_times(affected, "sample_value")
+    repaired = materialize(spread_repeated_times(affected, "sample_value"))
     untouched = lookup_join(signals, coarse, signal, "left_anti", count)
     return untouched.unionByName(repaired.withColumn("metric", F.lit("hr")))
 

@@ -1,6 +1,6 @@
 """Jobs that put wrist signals and food on the glucose monitor's clock."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +75,15 @@ def overnight_posture(
 
 def build_aligned_series(study: Study) -> DataFrame:
     """The rows of ``aligned_series``."""
-    readings, signals, activity = study.together(
-        study.stored_readings, study.repaired_signals, study.activity
+    tick, metrics = alignment.clock_tick(study.raw("glucose_export"), "ts"), ["hr", "eda", "temp"]
+
+    def condensed(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return materialize(alignment.condense(samples, columns, tick))
+
+    *sensors, food, readings = study.together(
+        lambda: condensed(study.activity(), ["acc"]),
+        lambda: condensed(alignment.spread_metrics(study.repaired_signals(), metrics), metrics),
+        lambda: condensed(study.items().withColumnRenamed("time_begin", "ts"), FOOD_MEASURES),
+        study.stored_readings,
     )
-    sensors = union_all([alignment.spread_metrics(signals, ["hr", "eda", "temp"]), activity])
-    return alignment.align_series(readings, sensors, study.items())
+    return alignment.align_series(readings, union_all(sensors), food)

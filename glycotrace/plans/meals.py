@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ from glycotrace.functions.values import reaches
 from glycotrace.operators import curves, meals
 from glycotrace.operators.glucose import episodes
 from glycotrace.operators.lookups import lookup_join
-from glycotrace.operators.meals import MEAL, SENSOR_MEANS
-from glycotrace.operators.selection import union_all
+from glycotrace.operators.meals import MEAL
 from glycotrace.operators.temporal_joins import asof_join
 from glycotrace.plans.study import Study, glucose_thresholds
 from glycotrace.storage.scratch import materialize
 
 PERSONAL_PERCENTILES = (80, 90, 95)
+SENSOR_MEANS = ("mean_temp", "mean_hr", "mean_acc", "mean_eda")
 
 
 def meal_totals(
@@ -62,15 +63,9 @@ def between_meal_response(
     Meals are isolated if ``hours`` lie between them. One without readings gets no wrist means.
     """
     study = Study(spark, data_dir, output_dir)
-    radius = timedelta(hours=hours)
-
-    def glucose() -> DataFrame:
-        isolated = study.isolated_meals(rated=True, radius=radius)
-        return meals.with_glucose_until_next(isolated, study.stored_readings())
-
     has_readings = F.isnotnull("max_glu_post_meal")
     responses = (
-        _with_sensor_means(study, glucose, sensor_hours)
+        _meal_data_set(study, meals.with_glucose_until_next, hours, sensor_hours)
         .withColumns({name: F.when(has_readings, F.col(name)) for name in SENSOR_MEANS})
         .withColumn("high_glucose", reaches("max_glu_post_meal", threshold))
     )
@@ -179,13 +174,8 @@ def build_meal_response(
     study: Study, threshold: float = HIGH_GLUCOSE, hours: float = 2, sensor_hours: float = 2
 ) -> DataFrame:
     """The rows of ``meal_response``."""
-    span = timedelta(hours=hours)
-
-    def glucose() -> DataFrame:
-        isolated = study.isolated_meals(rated=True, radius=span)
-        return meals.with_glucose_response(isolated, study.readings(), span)
-
-    responses = _with_sensor_means(study, glucose, sensor_hours)
+    add_glucose = partial(meals.with_glucose_response, span=timedelta(hours=hours))
+    responses = _meal_data_set(study, add_glucose, hours, sensor_hours)
     return responses.withColumn("high_glucose", reaches("max_glucose", threshold))
 
 
@@ -206,13 +196,24 @@ def personally_labelled_meals(
     return lookup_join(responses, thresholds).withColumns(labels)
 
 
-def _with_sensor_means(
-    study: Study, build_meals: Callable[[], DataFrame], sensor_hours: float
+def _meal_data_set(
+    study: Study,
+    add_glucose: Callable[[DataFrame, DataFrame], DataFrame],
+    hours: float,
+    sensor_hours: float,
 ) -> DataFrame:
-    """Build the meals while the wrist signals are being prepared, then add their means."""
-    responses, signals, activity = study.together(
-        lambda: materialize(build_meals()), study.repaired_signals, study.activity
+    """The isolated meals with their glucose columns and wrist means, each aggregated separately."""
+    isolated = study.isolated_meals(rated=True, radius=timedelta(hours=hours))
+    as_signal = ("subject_id", "ts", "'acc' AS metric", "acc AS sample_value")
+    span = timedelta(hours=sensor_hours)
+
+    def means(samples: DataFrame, *metrics: str) -> DataFrame:
+        return materialize(meals.sensor_means(isolated, samples, metrics, span))
+
+    of_movement, of_signals, responses = study.together(
+        lambda: means(study.activity().selectExpr(*as_signal), "acc"),
+        lambda: means(study.repaired_signals(), "hr", "eda", "temp"),
+        lambda: materialize(add_glucose(isolated, study.stored_readings())),
     )
-    movement = activity.selectExpr("subject_id", "ts", "'acc' AS metric", "acc AS sample_value")
-    samples = union_all([signals.where("metric IN ('hr', 'eda', 'temp')"), movement])
-    return meals.with_sensor_means(responses, samples, timedelta(hours=sensor_hours))
+    joined = responses.join(of_signals, MEAL, "left").join(of_movement, MEAL, "left")
+    return joined.select(*responses.columns, *SENSOR_MEANS)

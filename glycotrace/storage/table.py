@@ -54,6 +54,8 @@ class Table:
         self.path = str(path)
         self.key = list(key)
         self.partition_by = list(partition_by)
+        # The writer knows its own commits, so a long-running stream need not list them again.
+        self._own_commits: list[_Commit] = []
 
     def versions(self) -> list[int]:
         return sorted({commit.version for commit in self._commits()})
@@ -139,6 +141,8 @@ class Table:
         return max(self.versions(), default=-1) + 1
 
     def _commits(self) -> list[_Commit]:
+        if self._own_commits:
+            return self._own_commits
         commits = []
         for manifest in files.glob(self.spark, f"{self.path}/{_COMMIT}=*/{_MANIFEST}"):
             name = manifest.split("/")[-2]
@@ -170,7 +174,9 @@ class Table:
         rows.write.parquet(folder, partitionBy=self.partition_by or None)
         schema = StructType([field for field in rows.schema if field.name != _DELETED])
         manifest = {"schema": schema.jsonValue(), "key": self.key, "label": label}
+        earlier, self._own_commits = self._commits(), []
         files.write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        self._own_commits = sorted([*earlier, _Commit(version, kind, folder)])
 
 
 def _bounds(scope: DataFrame) -> Column:

@@ -93,7 +93,8 @@ def stream_meal_glycemic_load(
     """
     study = Study(spark, data_dir, output_dir)
     job = StreamJob(study, "stream_meal_glycemic_load", files_per_batch, interval)
-    meals, queue = job.output("meals", key=MEAL), job.output("unknown_foods")
+    meals = job.output("meals", key=MEAL)
+    queue = job.output("unknown_foods", key=["searched_food"])
 
     def apply_batch(items: DataFrame, batch_id: int) -> None:
         items = items.select(*MEAL, "searched_food", finite("total_carb").alias("total_carb"))

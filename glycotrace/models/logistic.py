@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glycotrace.operators.kernels import Arrays, Pieces, map_groups
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.selection import in_batches, select_cohort, union_all
 from glycotrace.operators.series import CHUNK_ROWS, SUBJECT
 from glycotrace.storage.scratch import materialize
@@ -145,6 +146,23 @@ def fit_logistic(
     return _fit_on_cluster(stacked, [features for features, _ in models])
 
 
+def score_with_table(
+    rows: DataFrame, key: Sequence[str], features: Sequence[str], coefficients: DataFrame
+) -> DataFrame:
+    """Each row's ``probability`` under stored models, given by ``model_no`` and ``term``.
+
+    It is null where a feature or a coefficient of the model is.
+    """
+    terms = ["intercept", *features]
+    values = rows.withColumn("intercept", F.lit(1.0)).unpivot(list(key), terms, "term", "value")
+    logit = "if(count(value * coefficient) = count(*), sum(value * coefficient), NULL)"
+    return (
+        lookup_join(values, coefficients, ["term"], "inner")
+        .groupBy(*key, "model_no")
+        .agg(F.expr(f"{probability(logit)} AS probability"))
+    )
+
+
 def fit_logistic_per_subject(
     rows: DataFrame, feature: str, label: str, task_rows: int = CHUNK_ROWS
 ) -> DataFrame:

@@ -1,10 +1,8 @@
 """Jobs that predict which meals lead to glucose that is high for that participant."""
 
-import operator
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +15,7 @@ from glycotrace.models.logistic import (
     fit_logistic_per_subject,
     log_loss,
     probability,
+    score_with_table,
 )
 from glycotrace.operators import splits
 from glycotrace.operators.lookups import lookup_join
@@ -30,12 +29,20 @@ from glycotrace.storage.scratch import materialize
 FEATURES = ("total_carb", "sugar", "protein", "total_fat", "gi", "start_glucose")
 LABEL = "high_glucose"
 
-# The classifiers by model number: their features, and the probability from which a meal is high.
+
+class Classifier(NamedTuple):
+    """A model's features, and the probability from which it calls a meal high."""
+
+    features: tuple[str, ...]
+    cutoff: float
+
+
+# The classifiers that are compared, by model number.
 CLASSIFIERS = (
-    (("total_carb",), 0.42),
-    (("total_carb", "gi"), 0.35),
-    (("total_carb", "sugar", "protein", "total_fat"), 0.30),
-    (("total_carb", "gi", "start_glucose"), 0.44),
+    Classifier(("total_carb",), 0.42),
+    Classifier(("total_carb", "gi"), 0.35),
+    Classifier(("total_carb", "sugar", "protein", "total_fat"), 0.30),
+    Classifier(("total_carb", "gi", "start_glucose"), 0.44),
 )
 # Grams per meal beyond which an entry is taken to be a logging mistake.
 PLAUSIBLE_GRAMS = {"total_carb": 400, "total_fat": 200}
@@ -108,13 +115,16 @@ def high_response_classifier(
     percentile: int = HIGH_PERCENTILE,
     seed: int = SPLIT_SEED,
 ) -> DataFrame:
-    """Train the four classifiers, and store their coefficients and their metrics on each split."""
+    """Train the four classifiers and store their confusion counts on each split.
+
+    The fitted models go to ``high_response_coefficients``.
+    """
     study = Study(spark, data_dir, output_dir)
     fits, scores = _train_and_score(study, percentile, seed)
     counts = metrics.confusion(scores, ["model_no", "split", "cutoff"], "predicted_high", LABEL)
     report = counts.withColumnsRenamed({"n_rows": "n_meals", "n_true": "n_high"})
     stored, _ = study.together(
-        lambda: study.publish("high_response_metrics", report),
+        lambda: study.publish("high_response_classifier", report),
         lambda: study.publish("high_response_coefficients", _coefficient_table(spark, fits)),
     )
     return stored
@@ -160,7 +170,7 @@ def pooled_logistic_fit(
     """Fit the four models on all meals of the training participants and store the coefficients."""
     study = Study(spark, data_dir, output_dir)
     meals = _labelled_meals(study, percentile).where("NOT held_out")
-    fits = fit_logistic(meals, [(features, LABEL) for features, _ in CLASSIFIERS])
+    fits = fit_logistic(meals, [(model.features, LABEL) for model in CLASSIFIERS])
     return study.publish("pooled_logistic_fit", _coefficient_table(spark, fits))
 
 
@@ -176,18 +186,8 @@ def meal_risk_scores(
     stored = study.output("pooled_logistic_fit")
     if not stored.exists():
         pooled_logistic_fit(spark, data_dir, study.output_dir)
-    terms = defaultdict(list)
-    for row in stored.read().orderBy("model_no", "term").collect():
-        value = "1" if row.term == "intercept" else row.term
-        terms[row.model_no].append(F.lit(row.coefficient).cast("double") * F.expr(value))
-    logits = [
-        F.struct(F.lit(number).alias("model_no"), reduce(operator.add, parts).alias("logit"))
-        for number, parts in terms.items()
-    ]
     meals = with_glucose_response(materialize(meal_totals(study.items())), study.readings())
-    scores = meals.select(*MEAL, F.inline(F.array(*logits))).selectExpr(
-        *MEAL, "model_no", f"{probability('logit')} AS probability"
-    )
+    scores = score_with_table(meals, MEAL, FEATURES, stored.read())
     return study.publish("meal_risk_scores", scores)
 
 
@@ -234,7 +234,7 @@ def threshold_percentile_sweep(
     study = Study(spark, data_dir, output_dir)
     meals = materialize(_usable_meals(study, percentiles))
     grid = list(product(percentiles, range(len(CLASSIFIERS))))
-    models = [(CLASSIFIERS[number][0], f"high_{percent}") for percent, number in grid]
+    models = [(CLASSIFIERS[number].features, f"high_{percent}") for percent, number in grid]
     variants = ", ".join(
         f"struct({percent} pct, {number} model_no, high_{percent} high, {fit.logit()} logit)"
         for (percent, number), fit in zip(grid, fit_logistic(meals.where("NOT held_out"), models))
@@ -282,11 +282,11 @@ def _train_and_score(
     study: Study, percentile: int, seed: int
 ) -> tuple[list[LogisticFit], DataFrame]:
     meals = materialize(_split_meals(study, percentile, seed))
-    models = [(features, LABEL) for features, _ in CLASSIFIERS]
+    models = [(model.features, LABEL) for model in CLASSIFIERS]
     fits = fit_logistic(meals.where("split = 'train'"), models)
     scores = ", ".join(
-        f"struct({number} model_no, {cutoff}D cutoff, {probability(fit.logit())} probability)"
-        for number, (fit, (_, cutoff)) in enumerate(zip(fits, CLASSIFIERS))
+        f"struct({number} model_no, {model.cutoff}D cutoff, {probability(fit.logit())} probability)"
+        for number, (fit, model) in enumerate(zip(fits, CLASSIFIERS))
     )
     scored = meals.selectExpr(*MEAL, "split", LABEL, f"inline(array({scores}))")
     return fits, scored.withColumn("predicted_high", F.expr("probability >= cutoff"))

@@ -5,27 +5,24 @@ to a ``<table>_quarantine`` table with file, position and reason. Run again with
 ``output_dir``, a job finishes what a stopped run began and then loads only new files.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glycotrace.operators.profiles import value_counts
-from glycotrace.operators.selection import best_per_key, union_all, union_tagged
+from glycotrace.operators.selection import union_all
 from glycotrace.operators.upserts import upsert_newest
 from glycotrace.plans.study import Study
 from glycotrace.sources.layouts import (
     DEMOGRAPHICS,
     DIARY,
     MONITOR,
-    MONITOR_EVENTS,
     RATINGS,
     WRIST,
     Layout,
+    bad_lines,
 )
-from glycotrace.sources.lines import CsvFolder, FileSource, UploadTable
-from glycotrace.sources.tables import AXES, read_table, write_table
+from glycotrace.sources.lines import newest_files
 from glycotrace.storage.scratch import materialize
 
 
@@ -98,10 +95,11 @@ def upload_load_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
     """Report whether each uploading participant's newest file of each signal is there and loads."""
-    study, layouts = Study(spark, data_dir, output_dir), (WRIST, MONITOR, DIARY)
-    source = _file_source(study, csv_dir)
+    study = Study(spark, data_dir, output_dir)
+    layouts = (WRIST, MONITOR, DIARY)
+    source = study.uploads(csv_dir)
     metrics = [metric for layout in layouts for metric in layout.metrics]
-    newest = _newest_files(source, layouts)
+    newest = newest_files(source, metrics)
     line_counts = (
         union_all(layout.parse(source.lines(layout.metrics, only=newest)) for layout in layouts)
         .groupBy("file_id")
@@ -120,94 +118,6 @@ def upload_load_audit(
     return study.publish("upload_load_audit", audit)
 
 
-def study_import(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    csv_dir: str | None = None,
-    diary_shift_days: Mapping[int | str, int] | None = None,
-    held_out: Sequence[int] = (),
-    forecast_excluded: Sequence[int] = (),
-) -> DataFrame:
-    """Build the tables of a new study from everyone's newest files, and count each table's rows.
-
-    The tables go to ``<output_dir>/study/export-<number>``, which any job can take as ``data_dir``.
-    The last three options are the participants' settings, by id. Heart rate without seconds is
-    recognised from the data.
-    """
-    study = Study(spark, data_dir, output_dir)
-    source, folder = _file_source(study, csv_dir), study.new_export_folder("study")
-    layouts = (WRIST, MONITOR_EVENTS, DIARY, RATINGS, DEMOGRAPHICS)
-    newest = _newest_files(source, layouts)
-
-    def parse(layout: Layout) -> DataFrame:
-        only = None if layout is DEMOGRAPHICS else newest
-        return materialize(layout.parse(source.lines(layout.metrics, only)))
-
-    parsed = study.together(*(partial(parse, layout) for layout in layouts))
-    samples, events, items, ratings, people = map(Layout.accepted, layouts, parsed)
-    tables = {
-        "participants": _enrol(people, samples, diary_shift_days, held_out, forecast_excluded),
-        "glucose_export": events,
-        "wrist_acc": _axes_side_by_side(samples.where("metric = 'acc'")),
-        "wrist_signals": samples.where("metric != 'acc'"),
-        "food_log": items,
-        "diary_gi": ratings,
-    }
-    study.together(
-        lambda: study.publish("study_quarantine", union_all(map(Layout.rejected, parsed))),
-        *(partial(write_table, rows, folder, name) for name, rows in tables.items()),
-    )
-    counts = {t: value_counts(read_table(spark, folder, t), "subject_id", "n_rows") for t in tables}
-    return union_tagged(counts, "table_name")
-
-
-def _enrol(
-    people: DataFrame,
-    samples: DataFrame,
-    diary_shift_days: Mapping[int | str, int] | None,
-    held_out: Sequence[int],
-    forecast_excluded: Sequence[int],
-) -> DataFrame:
-    subject, shift = F.col("subject_id"), F.lit(0)
-    for who, days in (diary_shift_days or {}).items():
-        shift = F.when(subject == int(who), days).otherwise(shift)
-    settings = {
-        "diary_shift_days": shift,
-        "held_out": subject.isin(list(held_out)),
-        "forecast_excluded": subject.isin(list(forecast_excluded)),
-    }
-    stamps = (
-        samples.where("metric = 'hr'")
-        .groupBy("subject_id")
-        .agg(F.expr("count(*) > 1 AND bool_and(second(ts) = 0) AS hr_minute_stamps"))
-    )
-    newest = best_per_key(people, ["subject_id"], "received_at", "file_id", "row_no")
-    return newest.join(stamps, "subject_id", "left").withColumns(settings)
-
-
-def _axes_side_by_side(samples: DataFrame) -> DataFrame:
-    axes = [F.expr(f"max(if(channel = '{axis}', sample_value, NULL)) AS {axis}") for axis in AXES]
-    return samples.groupBy("subject_id", "row_no", "ts").agg(*axes)
-
-
-def _newest_files(source: FileSource, layouts: Sequence[Layout]) -> DataFrame:
-    """Per participant and signal: how many files there are, and the ``file_id`` of the newest."""
-    return materialize(
-        source.files([metric for layout in layouts for metric in layout.metrics])
-        .groupBy("subject_id", "metric")
-        .agg(
-            F.expr("count(*) AS n_files"),
-            F.expr("max_by(file_id, (received_at, file_id)) AS file_id"),
-        )
-    )
-
-
-def _file_source(study: Study, csv_dir: str | None) -> FileSource:
-    return CsvFolder(study.spark, csv_dir) if csv_dir else UploadTable(study.raw("upload_files"))
-
-
 def _load(
     study: Study, csv_dir: str | None, layout: Layout, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -216,7 +126,7 @@ def _load(
     A ledger records which files belong to a load before any of them is parsed. The table and its
     quarantine are written under the ledger's version, so each holds a load once or not at all.
     """
-    source = _file_source(study, csv_dir)
+    source = study.uploads(csv_dir)
     table = study.output(name, partition_by=partition_by)
     quarantine, ledger = study.output(f"{name}_quarantine"), study.output(f"{name}_files")
 
@@ -229,6 +139,6 @@ def _load(
     for version in sorted(set(ledger.versions()) - set(table.versions())):
         lines = source.lines(layout.metrics, only=ledger.read_version(version))
         parsed = materialize(layout.parse(lines))
-        quarantine.append(layout.rejected(parsed), version)
+        quarantine.append(bad_lines(parsed), version)
         table.append(layout.accepted(parsed), version)
     return table.read()

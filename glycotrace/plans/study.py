@@ -15,6 +15,7 @@ from glycotrace.operators.glucose import valid_readings
 from glycotrace.operators.percentiles import exact_percentiles
 from glycotrace.operators.selection import union_all
 from glycotrace.operators.series import SUBJECT
+from glycotrace.sources.lines import CsvFolder, FileSource, UploadTable
 from glycotrace.sources.tables import WRIST_METRICS, read_table, table_path
 from glycotrace.storage import files
 from glycotrace.storage.scratch import concurrently, materialize, shared_folder
@@ -48,6 +49,10 @@ class Study:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def uploads(self, csv_dir: str | None = None) -> FileSource:
+        """The files below ``csv_dir`` if it is given, else those in the ``upload_files`` table."""
+        return CsvFolder(self.spark, csv_dir) if csv_dir else UploadTable(self.raw("upload_files"))
+
     def output(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.output_dir}/{name}", key, partition_by)
 

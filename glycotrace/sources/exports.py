@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glycotrace.operators.kernels import spread
 from glycotrace.operators.series import SUBJECT, Ordering, number_rows
 from glycotrace.sources.tables import SCHEMAS
 
@@ -42,7 +43,7 @@ def write_ratings(ratings: DataFrame, folder: str) -> None:
     A file's position is what ties a rating to its item, so each is written by one streaming sort.
     """
     (
-        ratings.repartition("subject_id")
+        spread(ratings, "subject_id")
         .sortWithinPartitions("subject_id", "row_no")
         .selectExpr("subject_id", "string(time_begin) time_begin", "gi_food GI_Food", "gi GI")
         .write.option("maxRecordsPerFile", 0)

@@ -54,14 +54,17 @@ class Layout:
 
     def accepted(self, parsed: DataFrame) -> DataFrame:
         """The typed rows of the good lines."""
-        good = parsed.where("reason IS NULL").drop("reason", "file_path", "line")
-        return self.shape(good) if self.shape else good
+        return self.shape(good_lines(parsed)) if self.shape else good_lines(parsed)
 
-    @staticmethod
-    def rejected(parsed: DataFrame) -> DataFrame:
-        """The bad lines with file, position and reason."""
-        bad = parsed.where("reason IS NOT NULL")
-        return bad.select("file_id", "file_path", "row_no", "line", "reason")
+
+def good_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NULL").drop("reason", "file_path", "line")
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The lines for the quarantine, with file, position and reason."""
+    bad = parsed.where("reason IS NOT NULL")
+    return bad.select("file_id", "file_path", "row_no", "line", "reason")
 
 
 _MONITOR_FIELDS = (
@@ -85,12 +88,17 @@ _DEMOGRAPHIC_FIELDS = (
 )
 
 
+def _cell(headers: Sequence[str]) -> Column:
+    """The line's cell under the first of ``headers`` that its file has; null if it has none."""
+    places = ", ".join(f"nullif(array_position(names, '{header}'), 0)" for header in headers)
+    return F.expr(f"try_element_at(cells, int(coalesce({places})))")
+
+
 def _typed(lines: DataFrame, fields: Sequence[Field], trim: bool) -> DataFrame:
     """Add the line's ``cells``, each field, and the ``<name>_text`` that it was parsed from."""
 
     def content(field: Field) -> Column:
-        places = (f"nullif(array_position(names, '{header}'), 0)" for header in field.headers)
-        text = field_text(F.expr(f"try_element_at(cells, int(coalesce({', '.join(places)})))"))
+        text = field_text(_cell(field.headers))
         return F.trim(text) if trim else text
 
     texts = {f"{field.name}_text": field for field in fields}
@@ -141,15 +149,26 @@ def _parse_wrist(lines: DataFrame) -> DataFrame:
     return _judged(typed, ["ts", "names", "cells"], faults)
 
 
-def _one_row_per_channel(samples: DataFrame) -> DataFrame:
-    value = F.nanvl(field_text("cell").try_cast("double"), F.lit(None))
+def _sample_value(cell: Column) -> Column:
+    return F.nanvl(field_text(cell).try_cast("double"), F.lit(None))
+
+
+def one_row_per_channel(samples: DataFrame) -> DataFrame:
+    """Good wristband lines as rows of ``channel`` and ``sample_value``."""
+    value = _sample_value(F.col("cell")).alias("sample_value")
     return (
         samples.selectExpr("*", "posexplode(cells) AS (place, cell)")
         .where("place > 0")
-        .select(*_ORIGIN, "ts", F.expr("names[place] AS channel"), value.alias("sample_value"))
+        .select(*_ORIGIN, "ts", F.expr("names[place] AS channel"), value)
     )
 
 
+def one_column_per_channel(samples: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Good wristband lines with the given channels side by side."""
+    values = (_sample_value(_cell([channel])).alias(channel) for channel in channels)
+    return samples.select(*_ORIGIN, "ts", *values)
+
+
 def _parse_monitor(lines: DataFrame) -> DataFrame:
     typed = _typed(lines.where("row_no >= 0"), _MONITOR_FIELDS, trim=True)
     faults = {
@@ -184,9 +203,8 @@ def _parse_demographics(lines: DataFrame) -> DataFrame:
     return _judged(typed, [field.name for field in fields], faults)
 
 
-WRIST = Layout(("acc", "bvp", "eda", "hr", "ibi", "temp"), _parse_wrist, _one_row_per_channel)
+WRIST = Layout(("acc", "bvp", "eda", "hr", "ibi", "temp"), _parse_wrist, one_row_per_channel)
 MONITOR = Layout(("glu",), _parse_monitor, _sensor_rows)
-MONITOR_EVENTS = Layout(("glu",), _parse_monitor)
 DIARY = Layout(("food",), _parse_diary)
 RATINGS = Layout(("gi",), _parse_ratings)
 DEMOGRAPHICS = Layout(("demographics",), _parse_demographics)

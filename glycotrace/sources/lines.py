@@ -48,6 +48,18 @@ class FileSource(Protocol):
         """The non-empty lines of those files, or of the ones whose ``file_id`` is in ``only``."""
 
 
+def newest_files(source: FileSource, metrics: Sequence[str]) -> DataFrame:
+    """Per participant and signal: how many files there are, and the ``file_id`` of the newest."""
+    return materialize(
+        source.files(metrics)
+        .groupBy("subject_id", "metric")
+        .agg(
+            F.expr("count(*) AS n_files"),
+            F.expr("max_by(file_id, (received_at, file_id)) AS file_id"),
+        )
+    )
+
+
 def _of_kinds(files: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Add ``subject_id`` and ``metric`` from the file name, and keep the wanted kinds."""
     kinds = ", ".join(f"'{prefix}', '{metric}'" for metric, prefix in FILE_PREFIXES.items())
@@ -79,20 +91,17 @@ class UploadTable:
             files = files.join(only.select("file_id"), "file_id", "left_semi")
         # Slices of a file are spread over the tasks, so a huge file is parsed in parallel too.
         size = LINES_PER_SLICE
+        starts = f"sequence(0, array_size(lines), {size})"
+        cut = f"transform({starts}, start -> (start, slice(lines, start + 1, {size})))"
         slices = (
             files.withColumn("lines", F.array_remove(F.split("file_text", r"\r?\n"), ""))
-            .withColumn("offset", F.expr(f"explode(sequence(0, array_size(lines), {size}))"))
-            .select(
-                *FILE_COLUMNS,
-                "offset",
-                header_names(F.get("lines", 0)).alias("names"),
-                F.expr(f"slice(lines, offset + 1, {size}) AS lines"),
-            )
+            .withColumn("names", header_names(F.get("lines", 0)))
+            .selectExpr(*FILE_COLUMNS, "names", f"inline({cut}) AS (start, lines)")
         )
         return (
-            slices.repartition("file_id", "offset")
+            slices.repartition("file_id", "start")
             .selectExpr("*", "posexplode(lines) AS (place, line)")
-            .selectExpr(*FILE_COLUMNS, "names", "line", "bigint(offset + place - 1) AS row_no")
+            .selectExpr(*FILE_COLUMNS, "names", "line", "bigint(start + place - 1) AS row_no")
         )
 
 
@@ -128,7 +137,7 @@ class CsvFolder:
         lines = text.selectExpr(
             f"{_FOLDER_FILE_ID} AS file_id",
             "_metadata.file_block_start AS split_start",
-            r"regexp_replace(line, r'\r\z', '') AS line",
+            r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
         ).where("line != ''")
         lines = lines.withColumn("scan_order", F.monotonically_increasing_id())
         lines = materialize(lookup_join(lines, files, ["file_id"], "left_semi", n_files))

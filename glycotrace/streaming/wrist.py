@@ -10,7 +10,7 @@ from glycotrace.operators.filters import FILE_ORDER, HighPass, apply_filters, si
 from glycotrace.operators.selection import best_per_key, select_cohort
 from glycotrace.operators.wrist import GRAVITY_CUTOFF_HZ, acceleration_samples
 from glycotrace.plans.study import Study
-from glycotrace.sources.layouts import WRIST
+from glycotrace.sources.layouts import WRIST, bad_lines
 from glycotrace.sources.lines import UploadTable
 from glycotrace.sources.tables import AXES
 from glycotrace.storage.scratch import materialize
@@ -59,7 +59,7 @@ def stream_upload_ingest(
             F.expr("avg(sample_value) AS mean_value"),
         )
         job.together(
-            lambda: quarantine.append(WRIST.rejected(parsed), batch_id),
+            lambda: quarantine.append(bad_lines(parsed), batch_id),
             lambda: samples.replace_keys(winners, rows, batch_id),
             lambda: summaries.replace_keys(winners, summary, batch_id),
         )

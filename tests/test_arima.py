@@ -5,7 +5,7 @@ import pytest
 
 from glycotrace.models import arima
 from glycotrace.operators import diagnostics
-from glycotrace.plans import forecasting, profiles
+from glycotrace.plans import autoregression, profiles
 from tests.brute_force import column
 from tests.support import assert_same, at, frame, grouped, records, tuples
 
@@ -48,7 +48,7 @@ def check_arima_412(rows: list[dict]) -> None:
 
 
 def test_arima_forecast(spark, study):
-    forecast = forecasting.arima_forecast(spark, study.dir)
+    forecast = autoregression.arima_forecast(spark, study.dir)
     split = grouped(study.expected("glucose_split_by_time"), "subject_id").values()
     long_enough = [rows for rows in split if sum(row["split"] == "train" for row in rows) >= 288]
     assert_same(forecast.drop("predicted", "ar", "ma"), without_baseline(long_enough))
@@ -100,7 +100,7 @@ def test_planted_orders_are_recovered(spark):
 
 def test_order_search_reports_the_error_of_its_model(spark, study):
     series = grouped(study.expected("glucose_readings"), "subject_id", "ts")
-    chosen = records(forecasting.arima_order_search(spark, study.dir))
+    chosen = records(autoregression.arima_order_search(spark, study.dir))
     assert {r["subject_id"] for r in chosen} == {s for s, rows in series.items() if len(rows) >= 36}
     for row in chosen:
         changes, errors = np.diff(column(series[row["subject_id"]], "glucose"), row["d"]), [0.0] * 5
@@ -120,7 +120,9 @@ def test_ar1_maximises_the_exact_likelihood(spark, study):
         squares = (1 - phi**2) * y[0] ** 2 + np.sum((y[1:] - phi * y[:-1]) ** 2)
         return np.log(1 - phi**2) - len(x) * np.log(squares)
 
-    forecasts = grouped(records(forecasting.ar1_forecast(spark, study.dir)), "subject_id", "step")
+    forecasts = grouped(
+        records(autoregression.ar1_forecast(spark, study.dir)), "subject_id", "step"
+    )
     for subject, rows in grouped(
         study.expected("glucose_split_by_time"), "subject_id", "ts"
     ).items():

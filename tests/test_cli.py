@@ -3,7 +3,7 @@
 import pytest
 
 from glycotrace import cli
-from glycotrace.plans.ingest import study_import
+from glycotrace.plans.importing import study_import
 from glycotrace.sources.tables import read_table
 from glycotrace.storage.table import Table
 from tests.plain_csv import WRIST_KINDS, read_files

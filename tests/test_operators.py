@@ -10,7 +10,7 @@ from glycotrace.functions.text import name_tokens
 from glycotrace.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, round_time
 from glycotrace.operators import alignment, selection, splits
 from glycotrace.operators.meals import count_nearby, meal_totals
-from glycotrace.plans import cleaning, forecasting, meals, profiles
+from glycotrace.plans import cleaning, forecast_data, meals, profiles
 from glycotrace.plans.alignment import aligned_series
 from glycotrace.storage.table import Table
 from tests.brute_force import column
@@ -225,7 +225,9 @@ def test_the_cut_in_file_order_may_fall_between_blocks(spark, cell_rows):
 
 
 def test_both_sides_of_every_signal_are_stored(spark, made_up_study, tmp_path):
-    cuts = forecasting.signal_split_by_fraction(spark, made_up_study.dir, tmp_path, train_share=0.5)
+    cuts = forecast_data.signal_split_by_fraction(
+        spark, made_up_study.dir, tmp_path, train_share=0.5
+    )
     names = ("glucose_readings", "wrist_acc", "wrist_signals", "food_log")
     stored = selection.union_all(Table(spark, tmp_path / f"split_{name}").read() for name in names)
     sizes = stored.groupBy("subject_id", "metric").agg(

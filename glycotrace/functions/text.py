@@ -10,7 +10,7 @@ IGNORED_CHARACTERS = "()'<>"
 
 # Possessive quantifiers keep the matcher's stack flat on fields of any length.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
-_FIELD_AND_COMMA = rf'\G( *+(?:"{_QUOTED_BODY}"|(?!"))[^,]*+),'
+_FIELD_AND_COMMA = rf'(?s)\G( *+(?:"{_QUOTED_BODY}"[^,]*+|".*|[^,]*+)),'
 
 
 def name_tokens(name: ColumnOrName) -> Column:
@@ -27,7 +27,7 @@ def contains_word(text: Column, word: Column) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of a CSV line as written. A quote that is never closed ends the list early."""
+    """The fields of a CSV line as written. A quote that is never closed runs to the end."""
     quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(F.contains(line, F.lit('"')), quote_aware).otherwise(F.split(line, ","))
 
@@ -35,7 +35,7 @@ def csv_fields(line: ColumnOrName) -> Column:
 def field_text(field: ColumnOrName) -> Column:
     """The content of one of ``csv_fields``, without the spaces before it or its quoting."""
     field = F.ltrim(as_column(field))
-    unwrapped = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"', "$1")
+    unwrapped = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"?', "$1")
     unquoted = F.replace(unwrapped, F.lit('""'), F.lit('"'))
     return F.when(F.startswith(field, F.lit('"')), unquoted).otherwise(field)
 

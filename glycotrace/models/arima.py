@@ -105,6 +105,10 @@ class _Objective:
         self.head = unpack(parts["head"], width)[max_p + self.d :]
         self.factor = triangular(unpack(parts["factor"], width))
 
+    def overflowed(self) -> bool:
+        """Whether an absurd value has made the squared errors too large for a double."""
+        return not np.isfinite(np.square(self.head).sum() + np.square(self.factor).sum())
+
     def autoregression(self, p: int) -> np.ndarray:
         """The least-squares parameters without a moving average."""
         rows = np.concatenate([self.head, self.factor])
@@ -195,12 +199,15 @@ def arima_predictions(
 
     Training rows get one-step predictions and later rows a recursive forecast. ``ar`` and ``ma``
     hold the coefficients. ``series`` has ``subject_id``, ``pos``, ``n``, ``n_train`` and ``ts``.
+    A series whose values overflow gives no rows.
     """
     p, d, q = order
     _check_order(p, d, q)
 
     def fit(parts: Arrays) -> Pieces:
         objective = _Objective(parts, p)
+        if objective.overflowed():
+            return
         parameters, _ = objective.minimize(np.pad(objective.autoregression(p), (0, q)), p)
         model = objective.model(parameters, p).finite_for(parts["n_test"][0])
         yield {**vars(model), "history": unpack(parts["tail"], 1)}
@@ -260,6 +267,8 @@ def select_orders(
 
     def search(parts: Arrays) -> Pieces:
         objective, fits = _Objective(parts, max_p), {}
+        if objective.overflowed():
+            return
         for p, q in np.ndindex(max_p + 1, max_q + 1):
             if not q:
                 start = objective.autoregression(p)

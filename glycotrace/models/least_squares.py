@@ -67,6 +67,8 @@ def nested_solutions(
 def _solve_with_intercept(system: np.ndarray) -> tuple[np.ndarray, bool]:
     """From the columns (1, features, target): intercept and shortest slopes, and if unique."""
     factor = triangular(system)
+    if not np.isfinite(factor).all():
+        return np.full(system.shape[1] - 1, np.nan), False
     # Below its first row, the factor describes the columns' deviations from their means.
     features, target = factor[1:, 1:-1], factor[1:, -1]
     slopes, rank = np.zeros(features.shape[1]), 0

@@ -100,8 +100,8 @@ def rating_alignment(food_log: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def resolve_gi(items: DataFrame, matches: DataFrame, guesses: DataFrame) -> DataFrame:
     """Add ``gi_food``, ``gi`` and ``gi_source``: by stored match, else by guess, else High."""
-    matches = matches.where("searched_food != ''").select(
-        "searched_food", "food_name", finite("gi").alias("matched_gi"), F.expr("true AS matched")
+    matches = matches.where("searched_food != ''").selectExpr(
+        "searched_food", "food_name", "nanvl(gi, NULL) AS matched_gi", "true AS matched"
     )
     guesses = guesses.where("searched_food != ''").where(F.col("gi_class").isin(*GI_BY_CLASS))
     matched, gi_class = F.col("matched"), F.coalesce("gi_class", F.lit(DEFAULT_GI_CLASS))

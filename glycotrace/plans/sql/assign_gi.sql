@@ -7,7 +7,7 @@ WITH found AS (
 )
 SELECT subject_id, row_no, time_begin,
     CASE WHEN is_match THEN food_name ELSE coalesce(gi_class, 'High') END AS gi_food,
-    CASE WHEN is_match THEN CASE WHEN isfinite(matched_gi) THEN matched_gi END
+    CASE WHEN is_match THEN CASE WHEN NOT isnan(matched_gi) THEN matched_gi END
         WHEN gi_class = 'Low' THEN 28 WHEN gi_class = 'Med' THEN 62 ELSE 85 END AS gi,
     CASE WHEN is_match THEN 'match' WHEN gi_class IS NULL THEN 'default' ELSE 'guess' END AS gi_source
 FROM found

@@ -102,6 +102,7 @@ def stream_meal_glycemic_load(
         sums = (
             diary.shift_clock(rated, job.raw("participants"), "time_begin")
             .where("time_begin IS NOT NULL")
+            .withColumn("gi", finite("gi"))
             .groupBy(*MEAL)
             .agg(
                 F.expr("count(*) AS n_items"),

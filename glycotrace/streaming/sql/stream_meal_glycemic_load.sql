@@ -1,6 +1,7 @@
 WITH items AS (
     SELECT subject_id, f.time_begin + to_days(coalesce(diary_shift_days, 0)) AS time_begin,
-        CASE WHEN isfinite(total_carb) THEN total_carb END AS carb, gi AS rating, gi_source
+        CASE WHEN isfinite(total_carb) THEN total_carb END AS carb,
+        CASE WHEN isfinite(gi) THEN gi END AS rating, gi_source
     FROM food_log f
     JOIN assign_gi USING (subject_id, row_no)
     LEFT JOIN participants USING (subject_id)

@@ -75,5 +75,5 @@ def study(request) -> StudyData:
 
 @pytest.fixture(scope="session")
 def shared_output(study, tmp_path_factory) -> Path:
-    """One output folder per study, in which the forecasting jobs reuse each other's stages."""
+    """One output folder per study, in which the model jobs reuse each other's stages."""
     return tmp_path_factory.mktemp("output")

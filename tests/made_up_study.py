@@ -143,7 +143,8 @@ UPLOADS = [
         "gi/GI_3.csv",
         _EARLY,
         'time_begin,GI_Food,GI\n2021-06-02 09:00:00,"Rice, brown ",119\nNaN,High,NaN\n'
-        '2021-06-01 09:00:00,"Rice,\n2021-06-01 09:00,Low,28\n2021-06-01 09:00:00,Low,5±1\n',
+        '2021-06-01 09:00:00,"Rice,\n2021-06-01 09:00,Low,28\n2021-06-01 09:00:00,Low,5±1\n'
+        'NaN,Low,28,"torn\nNaN,"Low" fat,"28',
     ),
     (
         "data/Demographics.csv",

@@ -77,6 +77,13 @@ def test_forecasts_of_an_explosive_series_stay_finite(spark):
     assert np.isfinite(column(predictions, "predicted")).sum() == 3000 - 5
 
 
+def test_an_overflowing_series_does_not_stop_the_others(spark):
+    sound = simulate([0.5], [], 0, 300)
+    series = as_series(spark, sound, np.where(np.arange(300) == 150, np.inf, sound))
+    for result in (arima.arima_predictions(series, (4, 1, 2)), arima.select_orders(series, 1, 1)):
+        assert set(tuples(result, "subject_id")) == {(0,)}
+
+
 def test_planted_coefficients_are_recovered(spark):
     series = as_series(spark, simulate([0.7], [0.4], 0, 9000))
     last = records(arima.arima_predictions(series, (1, 0, 1)).sort("ts"))[-1]

@@ -38,8 +38,10 @@ def fitted(meals: list[dict], features: list[str], label: str = "high_glucose")
     return logistic_fit(matrix(meals, features), column(meals, label))
 
 
-def test_the_split_has_exact_sizes_and_is_the_same_in_every_job(spark, study, scores):
-    split = records(classification.stratified_split(spark, study.dir))
+def test_the_split_has_exact_sizes_and_is_the_same_in_every_job(
+    spark, study, shared_output, scores
+):
+    split = records(classification.stratified_split(spark, study.dir, shared_output))
     meals, tested = training_meals(study), [row for row in split if row["split"] == "test"]
     high_share = Fraction(sum(meal["high_glucose"] for meal in meals), len(meals))
 
@@ -78,7 +80,7 @@ def test_confusion_counts_agree_with_the_scores(spark, study, scores, tmp_path):
     assert Table(spark, tmp_path / "high_response_coefficients").read().count() == 14
 
 
-def test_roc_curves_follow_from_the_scores(spark, study, scores):
+def test_roc_curves_follow_from_the_scores(spark, study, shared_output, scores):
     expected = []
     for (number, split), rows in grouped(scores, ["model_no", "split"]).items():
         chance, high = column(rows, "probability"), column(rows, "high_glucose") == 1
@@ -91,10 +93,10 @@ def test_roc_curves_follow_from_the_scores(spark, study, scores):
             | {"is_best": n == np.argmax(gains)}
             for n, (tp, fp) in enumerate(counts)
         ]
-    assert_same(classification.high_response_roc(spark, study.dir), expected)
+    assert_same(classification.high_response_roc(spark, study.dir, shared_output), expected)
 
 
-def test_pooled_fit(spark, study):
+def test_pooled_fit(spark, study, shared_output):
     meals, expected = training_meals(study), []
     for number, features in enumerate(MODELS):
         fit = fitted(meals, features)
@@ -104,16 +106,20 @@ def test_pooled_fit(spark, study):
             | {"n_meals": len(meals), "log_loss": loss}
             for term, value in zip(["intercept", *features], fit)
         ]
-    assert_same(classification.pooled_logistic_fit(spark, study.dir), expected, abs_tol=1e-7)
+    assert_same(
+        classification.pooled_logistic_fit(spark, study.dir, shared_output), expected, abs_tol=1e-7
+    )
 
 
-def test_carb_risk_curve(spark, study):
+def test_carb_risk_curve(spark, study, shared_output):
     intercept, slope = fitted(training_meals(study), ["total_carb"])
     expected = [
         {"point_no": n, "total_carb": grams, "probability": sigmoid(intercept + slope * grams)}
         for n, grams in enumerate(np.linspace(0, 300, 1000))
     ]
-    assert_same(classification.carb_risk_curve(spark, study.dir), expected, abs_tol=1e-7)
+    assert_same(
+        classification.carb_risk_curve(spark, study.dir, shared_output), expected, abs_tol=1e-7
+    )
 
 
 def test_percentile_sweep(spark, study):
@@ -198,8 +204,8 @@ def test_a_useless_score_has_its_best_point_at_the_origin(spark):
     assert tuples(summary, "cutoff", "auc") == [(0.1, 0.125)]
 
 
-def test_stored_coefficients_score_every_meal(spark, study):
-    scores = records(classification.meal_risk_scores(spark, study.dir))
+def test_stored_coefficients_score_every_meal(spark, study, shared_output):
+    scores = records(classification.meal_risk_scores(spark, study.dir, shared_output))
     starts = by_meal(study.expected("glucose_after_meals"))
     assert len(scores) == len(MODELS) * len(study.expected("meal_totals"))
     for number, rows in grouped(scores, "model_no").items():

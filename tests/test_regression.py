@@ -8,7 +8,7 @@ from glycotrace.models import least_squares
 from glycotrace.operators.splits import contiguous_folds
 from glycotrace.plans import forecasting, regression
 from tests.brute_force import column, linear_fit, matrix, with_ones
-from tests.support import assert_same, frame, grouped, records, session_setting
+from tests.support import assert_same, frame, grouped, records, session_setting, tuples
 
 RISE = ("glucose_after_meals", "diff_glucose", ["calorie", "total_carb", "protein"])
 PEAK = (
@@ -97,6 +97,14 @@ def test_planted_coefficients_survive_any_batching_and_collinearity_is_noticed(s
     ]
 
 
+def test_an_overflowing_group_does_not_stop_the_others(spark):
+    rows = [(1, 0.0, 1.0), (1, 1.0, 3.0), (2, 0.0, 1.0), (2, np.inf, 3.0), (2, 2.0, 3.0)]
+    table = frame(spark, rows, "subject_id bigint, x double, y double")
+    fits = least_squares.fit_linear(table, ["subject_id"], ["x"], "y")
+    terms = tuples(least_squares.coefficient_rows(fits, ["x"]), "subject_id", "term", "coefficient")
+    assert [value for *_, value in terms] == [pytest.approx(1), pytest.approx(2), None, None]
+
+
 def test_a_caller_can_supply_a_model(spark):
     def training_mean(training, validation):
         means = training.groupBy("subject_id", "fold").agg(F.avg("y").alias("predicted"))

@@ -6,10 +6,13 @@ from glycotrace.cli import jobs
 from glycotrace.sql import statement_names
 from tests.support import assert_same
 
+ON_COMPLETE_SERIES = ("forecast_dataset", "forecast_lag_features", "expanding_folds")
+
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name in statement_names()])
-def test_job_matches_its_statement(spark, study, name):
-    result, expected = jobs()[name](spark, study.dir), study.expected(name)
+def test_job_matches_its_statement(spark, study, shared_output, name):
+    output_dir = shared_output if name in ON_COMPLETE_SERIES else None
+    result, expected = jobs()[name](spark, study.dir, output_dir), study.expected(name)
     assert not expected or result.columns == list(expected[0])
     assert_same(result, expected)
 

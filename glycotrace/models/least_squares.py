@@ -97,6 +97,7 @@ def _partial_factors(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
                 key = key if isinstance(key, tuple) else (key,)
                 count, factor = groups.get(key, (0, design[:0]))
                 groups[key] = count + len(members), triangular(factor, design[members])
+            # Passing the factors on early bounds the memory of a partition with very many groups.
             if len(groups) > len(batch):
                 yield as_frame(groups)
                 groups = {}

@@ -94,6 +94,7 @@ class Study:
         return concurrently(self.spark, *steps)
 
     def readings(self) -> DataFrame:
+        """One validated glucose value per participant and time."""
         readings = self.stored(READINGS) or valid_readings(self.raw("glucose_export"))
         return readings.drop("row_no")
 
@@ -116,13 +117,16 @@ class Study:
     def isolated_meals(
         self, rated: bool = False, radius: timedelta = meals.RESPONSE_SPAN
     ) -> DataFrame:
+        """The stored totals of the meals that stand alone; ``rated`` adds ``gi`` and ``gl``."""
         totals = meals.meal_totals(self.items() if rated else self.unrated_items()).drop("n_items")
         return materialize(meals.isolated_meals(totals, radius))
 
     def repaired_signals(self) -> DataFrame:
+        """The wrist signals with finite values and repaired heart rate."""
         return wrist.repair_heart_rate(self.raw("wrist_signals"), self.raw("participants"))
 
     def activity(self) -> DataFrame:
+        """The movement intensity of every accelerometer sample."""
         return self.stored(ACTIVITY) or wrist.activity(self.raw("wrist_acc"))
 
     def signal_tables(self) -> dict[str, DataFrame]:

@@ -1,6 +1,5 @@
 """A shared session, and the studies on which jobs are compared with their plain versions."""
 
-import os
 from functools import cache
 from pathlib import Path
 
@@ -9,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from glycotrace.session import STARTUP_SETTINGS
 from tests.made_up_study import write_study
-from tests.support import StudyData
+from tests.support import StudyData, sample_folder, session_setting
 
 MADE_UP = "made-up"
 SAMPLE = "sf0.01"
@@ -51,6 +50,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def unmerged_tasks(spark):
+    """Small test inputs would otherwise be merged into one task, whatever their keys."""
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
+
+
 @pytest.fixture(scope="session")
 def made_up_study(tmp_path_factory) -> StudyData:
     return StudyData(write_study(tmp_path_factory.mktemp("study")))
@@ -58,7 +64,7 @@ def made_up_study(tmp_path_factory) -> StudyData:
 
 @cache
 def _given_study(name: str) -> StudyData:
-    return StudyData(Path(os.environ["TEST_DATA_DIR"]) / name)
+    return StudyData(sample_folder(name))
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -15,9 +16,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glycotrace.sources.tables import SCHEMAS
 from glycotrace.sql import statement
+from glycotrace.storage.scratch import session_settings
 from glycotrace.storage.table import Table
 from tests import brute_force
 
@@ -36,6 +39,16 @@ def at(clock: str, day: str = "2021-03-14") -> datetime:
     return datetime.fromisoformat(f"{day} {clock}")
 
 
+def readings(*values: tuple[str, object], subject: int = 1) -> list[tuple]:
+    """Rows of ``glucose_export`` from clock times and values."""
+    return [(subject, i, at(clock), "EGV", str(value)) for i, (clock, value) in enumerate(values)]
+
+
+def item(row_no: int, clock: str | None, food: str | None = None, carb: float | None = None):
+    """A row of the first participant's ``food_log``."""
+    return 1, row_no, None, None, clock and at(clock), None, None, None, None, food, None, carb
+
+
 def arrow_table(rows: Iterable[Sequence], definition: str) -> pa.Table:
     columns = [column.split() for column in definition.split(",")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
@@ -54,6 +67,12 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> Path:
     return folder
 
 
+def sample_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 class StudyData:
     """A folder of tables, with the results that the plain SQL statements give for it."""
 
@@ -100,6 +119,13 @@ def grouped(rows: Iterable[dict], key: str | Sequence[str], *order: str) -> dict
     return {name: list(members) for name, members in groupby(ordered, itemgetter(*keys))}
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of all rows that the busiest task of the last stage handles."""
+    tasks = rows.select(F.spark_partition_id().alias("task"), F.hash(*rows.columns).alias("row"))
+    sizes = [task[1] for task in tasks.groupBy("task").agg(F.count("*"), F.max("row")).collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_same(
     actual: DataFrame | Iterable[dict],
     expected: DataFrame | Iterable[dict],
@@ -131,16 +157,8 @@ def assert_same(
             assert not differing, f"{differing} differ:\n{found}\n{wanted}"
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-        if before is not None:
-            spark.conf.set(key, before)
+def session_setting(spark: SparkSession, key: str, value: str):
+    return session_settings(spark, {key: value})
 
 
 @contextmanager

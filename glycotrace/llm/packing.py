@@ -146,12 +146,12 @@ class _Packing:
         """Pair the longest piece with the longest that fits beside it; ``lengths`` ascend."""
         while lengths:
             longest = lengths[-1]
-            n_fitting = bisect_right(lengths, self._capacity - longest)
+            n_candidates = len(lengths) - (self._left[longest] == 1)
+            n_fitting = bisect_right(lengths, self._capacity - longest, hi=n_candidates)
             pair = [longest, lengths[n_fitting - 1]] if n_fitting else [longest]
-            sequences = self._open(min(self._left[one] // pair.count(one) for one in pair) or 1)
+            sequences = self._open(min(self._left[one] // pair.count(one) for one in pair))
             for length in pair:
-                if self._left[length]:
-                    sequences = self._put(sequences, length, 1)
+                sequences = self._put(sequences, length, 1)
             insort(self._ranges, sequences)
             for length in set(pair):
                 if not self._left[length]:

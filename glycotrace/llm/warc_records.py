@@ -96,7 +96,7 @@ def _read_fields(file: BinaryIO) -> dict[str, str] | None:
     fields, name = {}, None
     while (line := file.readline().decode(errors="replace")) != "\r\n":
         if name and line.startswith((" ", "\t")):
-            fields[name] += f" {line.strip()}"
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
             continue
         name, colon, value = line.partition(":")
         if not colon:

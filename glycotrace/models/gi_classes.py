@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glycotrace.functions.units import GI_BY_CLASS, class_gi
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.storage.scratch import materialize
 
 # A word's evidence is blended with this many names' worth of the overall class shares, which keeps
@@ -47,7 +48,7 @@ def guess_classes(names: DataFrame, guesses: DataFrame) -> DataFrame:
 
     ranking = (f"({score(c)} AS score, {GI_BY_CLASS[c]} AS gi, '{c}' AS name)" for c in classes)
     return (
-        mentions.join(counts, "word", "left")
+        lookup_join(mentions, materialize(counts), ["word"])
         .groupBy("searched_food", "label_class")
         .agg(F.expr(f"greatest({', '.join(ranking)}).name AS predicted_class"))
         .withColumn("predicted_gi", class_gi("predicted_class"))

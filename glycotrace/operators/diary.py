@@ -1,6 +1,6 @@
 """Repairing the food diary and rating its items."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glycotrace.functions.times import DIARY_END_TIME, parse_time
@@ -9,6 +9,7 @@ from glycotrace.functions.values import finite
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.selection import attach_subject
 from glycotrace.sources.tables import FOOD_MEASURES, NUTRIENTS
+from glycotrace.storage.scratch import materialize
 
 _TEXT_COLUMNS = ("logged_food", "amount", "unit", "searched_food")
 
@@ -34,13 +35,15 @@ def fill_meal_ends(food_log: DataFrame) -> DataFrame:
     """Turn ``time_end`` into a time on the item's date; a missing one takes the meal's earliest."""
     written = F.expr("concat(log_date, ' ', time_end)")
     items = food_log.withColumn("time_end", parse_time(written, DIARY_END_TIME))
-    meal = ["subject_id", "time_begin"]
+    # Items without a time belong to no meal; their position keeps them from crowding one task.
+    items = items.withColumn("_untimed", F.expr("nvl2(time_begin, 0, row_no)"))
+    meal = ["subject_id", "time_begin", "_untimed"]
     ended = items.where("time_end IS NOT NULL")
     earliest = ended.groupBy(*meal).agg(F.expr("min(time_end) AS meal_end"))
     return (
         items.join(earliest, meal, "left")
         .withColumn("time_end", F.coalesce("time_end", "meal_end"))
-        .drop("meal_end")
+        .drop("meal_end", "_untimed")
     )
 
 
@@ -99,16 +102,24 @@ def rating_alignment(food_log: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def resolve_gi(items: DataFrame, matches: DataFrame, guesses: DataFrame) -> DataFrame:
-    """Add ``gi_food``, ``gi`` and ``gi_source``: by stored match, else by guess, else High."""
-    matches = matches.where("searched_food != ''").selectExpr(
-        "searched_food", "food_name", "nanvl(gi, NULL) AS matched_gi", "true AS matched"
-    )
-    guesses = guesses.where("searched_food != ''").where(F.col("gi_class").isin(*GI_BY_CLASS))
-    matched, gi_class = F.col("matched"), F.coalesce("gi_class", F.lit(DEFAULT_GI_CLASS))
-    found = lookup_join(items, matches, ["searched_food"])
-    return lookup_join(found, guesses, ["searched_food"]).select(
-        *items.columns,
-        F.when(matched, F.col("food_name")).otherwise(gi_class).alias("gi_food"),
-        F.when(matched, F.col("matched_gi")).otherwise(class_gi(gi_class)).alias("gi"),
-        F.expr("if(matched, 'match', nvl2(gi_class, 'guess', 'default')) AS gi_source"),
+    """Add ``gi_food``, ``gi`` and ``gi_source``: by stored match, else by guess, else High.
+
+    The source is 'match', 'guess' or 'default', unless a table has a ``gi_source`` of its own.
+    """
+
+    def ratings(table: DataFrame, food: str, gi: Column, source: str) -> DataFrame:
+        own = F.col("gi_source") if "gi_source" in table.columns else F.lit(source)
+        rating = F.col(food).alias("gi_food"), gi.alias("gi"), own.alias("gi_source")
+        return table.where("searched_food != ''").select("searched_food", *rating)
+
+    valid = guesses.where(F.col("gi_class").isin(*GI_BY_CLASS))
+    matched = ratings(matches, "food_name", F.expr("nanvl(gi, NULL)"), "match")
+    guessed = ratings(valid, "gi_class", class_gi("gi_class"), "guess")
+    known = materialize(matched.union(guessed.join(matched, "searched_food", "left_anti")))
+    gi = F.nvl2("gi_source", "gi", class_gi(F.lit(DEFAULT_GI_CLASS)))
+    return (
+        lookup_join(items, known, ["searched_food"])
+        .select(*items.columns, "gi_food", gi.alias("gi"), "gi_source")
+        .withColumn("gi_food", F.nvl2("gi_source", "gi_food", F.lit(DEFAULT_GI_CLASS)))
+        .fillna("default", "gi_source")
     )

@@ -118,14 +118,17 @@ def apply_filters(
     filters: Mapping[str, HighPass | None],
     order: Sequence[str] = TIME_ORDER,
     chunk_rows: int = SAMPLES_PER_CHUNK,
+    as_length: bool = False,
 ) -> DataFrame:
     """Filter ``columns`` along each participant's series, in ``TIME_ORDER`` or ``FILE_ORDER``.
 
     ``filters`` maps a prefix for the output columns to a filter, or to None for the unfiltered
-    values. ``subject_id``, ``row_no`` and ``ts`` are kept. The input must hold no nulls.
+    values. With ``as_length``, the prefix names a single column: the length of the filtered vector.
+    ``subject_id``, ``row_no`` and ``ts`` are kept. The input must hold no nulls.
     """
     reaches = [chosen.reach for chosen in filters.values() if chosen]
     before, after = (max(side) for side in zip(*reaches))
+    names = [""] if as_length else columns
 
     def filter_chunk(rows: Arrays) -> Pieces:
         offset = rows[CHUNK][0] * chunk_rows - rows["_start"].min()
@@ -134,12 +137,14 @@ def apply_filters(
         result = {"row_no": rows["row_no"][owned], "ts": rows["ts"][owned]}
         for prefix, chosen in filters.items():
             filtered = chosen.apply(values) if chosen else values
-            result.update({prefix + name: axis[owned] for name, axis in zip(columns, filtered)})
+            if as_length:
+                filtered = np.linalg.norm(filtered, axis=0, keepdims=True)
+            result.update({prefix + name: axis[owned] for name, axis in zip(names, filtered)})
         yield result
 
     samples = samples.select("subject_id", "row_no", "ts", *columns)
     chunks = _route_to_chunks(samples, order, before, after, chunk_rows)
-    outputs = ", ".join(f"{prefix}{name} double" for prefix in filters for name in columns)
+    outputs = ", ".join(f"{prefix}{name} double" for prefix in filters for name in names)
     schema = f"row_no bigint, ts timestamp_ntz, {outputs}"
     return map_groups(chunks, CHUNK_KEY, filter_chunk, schema, order).drop(CHUNK)
 

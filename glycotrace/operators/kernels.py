@@ -80,7 +80,9 @@ def unpack(cells: Iterable[bytes], width: int) -> np.ndarray:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle onto every core, for costly work on rows that Spark would merge into one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
 def records(arrays: Arrays) -> list[dict]:

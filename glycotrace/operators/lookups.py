@@ -9,12 +9,34 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from glycotrace.storage.scratch import materialize
 
-BROADCAST_SETTING = "spark.glycotrace.broadcastRows"
-BROADCAST_ROWS = 500_000
+BROADCAST_SETTING = "spark.glycotrace.broadcastBytes"
+BROADCAST_BYTES = 32 << 20
 BUSY_KEYS = 10_000
+SALTS_PER_PARTITION = 8
+
+_ROW_BYTES, _FIELD_BYTES = 16, 8
+_VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
+
+
+def fits_broadcast(lookup: DataFrame, count: int | None = None) -> bool:
+    """Whether a table's rows, with all their texts and arrays, are within the broadcast limit.
+
+    The table is measured, unless its columns have fixed widths and its ``count`` is given.
+    """
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    fixed = _ROW_BYTES + _FIELD_BYTES * len(lookup.columns)
+    variable = [
+        F.zeroifnull(F.octet_length(lookup[field.name].cast("string")))
+        for field in lookup.schema
+        if isinstance(field.dataType, _VARIABLE_TYPES)
+    ]
+    if count is not None and not variable:
+        return count * fixed <= limit
+    return lookup.agg(F.zeroifnull(F.sum(sum(variable, F.lit(fixed))))).first()[0] <= limit
 
 
 def lookup_join(
@@ -22,21 +44,28 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str] = ("subject_id",),
     how: Literal["inner", "left", "left_semi", "left_anti"] = "left",
-    count: int | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a narrow, stored ``lookup``, which is counted unless ``count`` is given.
+    """Join ``rows`` to a stored ``lookup``; ``small`` is its ``fits_broadcast``, if that is known.
 
-    A small lookup is broadcast. Of a large one only the entries of the busiest keys are, and the
-    remaining rows, which are spread over many keys, take a shuffled join.
+    A small lookup is broadcast. Otherwise the rows of the busiest keys are dealt over salts in
+    proportion to their number, and the entries of those keys are copied to each salt.
     """
     keys = list(keys)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    if (lookup.count() if count is None else count) <= limit:
+    if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    by_size = rows.groupBy(*keys).count().orderBy(F.desc("count"))
-    busy = F.broadcast(materialize(by_size.limit(min(limit, BUSY_KEYS)).drop("count")))
-    entries = F.broadcast(lookup.join(busy, keys, "left_semi"))
-    of_busy_keys = rows.join(busy, keys, "left_semi").join(entries, keys, how)
-    of_other_keys = rows.join(busy, keys, "left_anti").join(lookup.hint("merge"), keys, how)
-    return of_busy_keys.unionByName(of_other_keys)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = rows.groupBy(key_hash.alias("_busy")).count().orderBy(F.desc("count"))
+    shares = f"ceil({n_salts} * count / sum(count) OVER ()) AS _salts"
+    busy = F.broadcast(materialize(busiest.limit(BUSY_KEYS).selectExpr("_busy", shares)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt) -> DataFrame:
+        tagged = table.withColumn("_busy", key_hash).join(busy, "_busy", "left")
+        return tagged.select(*table.columns, salt.alias("_salt"))
+
+    entries = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    return dealt.join(entries, [*keys, "_salt"], how).drop("_salt")

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glycotrace.operators.lookups import lookup_join
+from glycotrace.operators.lookups import fits_broadcast, lookup_join
 from glycotrace.operators.series import CHUNK_ROWS, Ordering, number_rows, running_sums
 from glycotrace.storage.scratch import materialize
 
@@ -124,7 +124,7 @@ def stratified_split(
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *key))
     ranked = number_rows(drawn, Ordering([label], ["_draw", *key], F.shiftright("_draw", 50)))
     # A boolean label has two classes at most.
-    return lookup_join(ranked, quotas, [label], count=2).select(
+    return lookup_join(ranked, quotas, [label], small=fits_broadcast(quotas, 2)).select(
         *rows.columns, _side("pos >= quota").alias("split")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glycotrace.functions.times import DAY, MICROSECOND, floor_time
-from glycotrace.operators.lookups import lookup_join
+from glycotrace.operators.lookups import fits_broadcast, lookup_join
 from glycotrace.operators.series import BLOCK, CROWDED_ROWS, SUBJECT, earlier, so_far
 from glycotrace.storage.scratch import materialize
 
@@ -78,7 +78,7 @@ def asof_join(
         .withColumn("_opens", F.min("_opens").over(series) - F.lit(lead_in or timedelta(0)))
     )
     n_days, is_crowded = days.selectExpr("count(*)", "max(_slices) > 1").first()
-    mixed = lookup_join(mixed, days, block_key, count=n_days)
+    mixed = lookup_join(mixed, days, block_key, small=fits_broadcast(days, n_days))
 
     is_row = F.isnull(event_time)
     if is_crowded:

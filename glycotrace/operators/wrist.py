@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glycotrace.functions.units import ACC_RATE_HZ, acceleration, magnitude
+from glycotrace.functions.units import ACC_RATE_HZ, acceleration
 from glycotrace.functions.values import finite
 from glycotrace.operators.filters import HighPass, apply_filters
-from glycotrace.operators.lookups import lookup_join
+from glycotrace.operators.lookups import fits_broadcast, lookup_join
 from glycotrace.operators.series import Ordering, interpolate
 from glycotrace.sources.tables import AXES
 from glycotrace.storage.scratch import materialize
@@ -27,15 +27,18 @@ def repair_heart_rate(signals: DataFrame, participants: DataFrame) -> DataFrame:
 
     Non-finite values become null in all signals.
     """
-    signal = ["subject_id", "metric"]
     signals = signals.withColumn("sample_value", finite("sample_value"))
-    coarse = participants.where("hr_minute_stamps").selectExpr("subject_id", "'hr' AS metric")
+    coarse = participants.where("hr_minute_stamps").selectExpr("subject_id", "true AS _is_hr")
     count = coarse.count()
     if not count:
         return signals
-    affected = materialize(lookup_join(signals, coarse, signal, "left_semi", count).drop("metric"))
-    repaired = materialize(spread_repeated_times(affected, "sample_value"))
-    untouched = lookup_join(signals, coarse, signal, "left_anti", count)
+    marked = signals.withColumn("_is_hr", F.expr("metric = 'hr'"))
+    small = fits_broadcast(coarse, count)
+    affected, untouched = (
+        lookup_join(marked, coarse, coarse.columns, how, small).drop("_is_hr")
+        for how in ("left_semi", "left_anti")
+    )
+    repaired = spread_repeated_times(materialize(affected.drop("metric")), "sample_value")
     return untouched.unionByName(repaired.withColumn("metric", F.lit("hr")))
 
 
@@ -64,8 +67,7 @@ def acceleration_samples(raw: DataFrame) -> DataFrame:
 def activity(raw: DataFrame, cutoff_hz: float = GRAVITY_CUTOFF_HZ) -> DataFrame:
     """Movement intensity ``acc``: the length of each acceleration vector without gravity."""
     gravity_filter = HighPass.butterworth(cutoff_hz, ACC_RATE_HZ)
-    movement = apply_filters(acceleration_samples(raw), AXES, {"": gravity_filter})
-    return movement.select("subject_id", "row_no", "ts", magnitude(*AXES).alias("acc"))
+    return apply_filters(acceleration_samples(raw), AXES, {"acc": gravity_filter}, as_length=True)
 
 
 def compare_filters(raw: DataFrame, cutoff_hz: float = GRAVITY_CUTOFF_HZ) -> DataFrame:

@@ -130,7 +130,7 @@ class CsvFolder:
         if only is not None:
             files = files.join(only.select("file_id"), "file_id", "left_semi")
         files = materialize(files)
-        n_files, oldest = files.agg(F.count("*"), epoch_micros(F.min("received_at"))).first()
+        (oldest,) = files.agg(epoch_micros(F.min("received_at"))).first()
         text = self._reader(metrics).schema("line string").text(str(self.path), lineSep="\n")
         # A filter on file metadata keeps older files from being opened at all.
         text = text.where(f"{_MODIFIED} >= {oldest or 0}")
@@ -140,7 +140,7 @@ class CsvFolder:
             r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
         ).where("line != ''")
         lines = lines.withColumn("scan_order", F.monotonically_increasing_id())
-        lines = materialize(lookup_join(lines, files, ["file_id"], "left_semi", n_files))
+        lines = materialize(lookup_join(lines, files.select("file_id"), ["file_id"], "left_semi"))
 
         # Lines are consecutive within a split, so one offset per split numbers them without a sort.
         split = ["file_id", "split_start"]
@@ -158,7 +158,7 @@ class CsvFolder:
             "file_id", header_names("line").alias("names")
         )
         described = materialize(files.join(headers, "file_id"))
-        return lookup_join(numbered, described, ["file_id"], count=n_files)
+        return lookup_join(numbered, described, ["file_id"])
 
     def _reader(self, metrics: Sequence[str]) -> DataFrameReader:
         names = {metric: f"{prefix}_*.csv" for metric, prefix in FILE_PREFIXES.items()}

@@ -4,13 +4,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from glycotrace.models import gi_classes
+from glycotrace.operators import matching
 from glycotrace.operators.filters import HighPass, apply_filters
+from glycotrace.operators.lookups import BROADCAST_SETTING, lookup_join
 from glycotrace.operators.series import number_by_time
 from glycotrace.operators.temporal_joins import asof_join
 from glycotrace.plans import catalog, cleaning, meals, profiles, quality
-from tests.support import session_setting
+from tests.support import largest_share, session_setting
 
 
 @pytest.fixture
@@ -22,25 +24,11 @@ def plan_of(capsys):
     return explained
 
 
-@pytest.fixture
-def unmerged_tasks(spark):
-    """Small test inputs would otherwise be merged into one task, whatever their keys."""
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        yield
-
-
 def one_participant(spark, seconds_apart: int) -> DataFrame:
     time = f"TIMESTAMP_NTZ '2021-01-01' + INTERVAL {seconds_apart} SECONDS * id"
     return spark.range(40_000).selectExpr("1L subject_id", "id row_no", f"{time} ts", "sin(id) x")
 
 
-def largest_share(rows: DataFrame) -> float:
-    """The share of all rows that the busiest task of the last stage handles."""
-    tasks = rows.select(F.spark_partition_id().alias("task"), F.hash(*rows.columns).alias("row"))
-    sizes = [task[1] for task in tasks.groupBy("task").agg(F.count("*"), F.max("row")).collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_filters_and_column_choices_reach_the_scan(spark, made_up_study, plan_of):
     summary = plan_of(profiles.glucose_series_summary(spark, made_up_study.dir))
     assert re.search(r"PushedFilters: .*EqualTo\(event_type,EGV\)", summary)
@@ -70,3 +58,36 @@ def test_samples_of_a_single_instant_are_aligned_by_many_tasks(spark, unmerged_t
     samples = one_participant(spark, 0)
     events = samples.where("row_no = 0").selectExpr("subject_id", "ts AS event")
     assert largest_share(asof_join(samples, events, "event", forward=True, slice_rows=500)) < 0.3
+
+
+@pytest.fixture
+def no_broadcasts(spark, unmerged_tasks):
+    with (
+        session_setting(spark, BROADCAST_SETTING, "0"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
+
+
+def test_a_word_in_every_name_is_joined_by_many_tasks(spark, no_broadcasts, monkeypatch):
+    shares = []
+
+    def measured_join(*arguments) -> DataFrame:
+        shares.append(largest_share(joined := lookup_join(*arguments)))
+        return joined
+
+    for module in (matching, gi_classes):
+        monkeypatch.setattr(module, "lookup_join", measured_join)
+    brand = "translate(string(id), '0123456789', 'abcdefghij')"
+    names = spark.range(3000).selectExpr(f"concat('x', {brand}, ' bread') AS searched_food")
+    foods = spark.range(1).selectExpr("id AS catalog_row", "'Bread' AS food_name")
+    assert matching.match_names(names, foods).where("catalog_row = 0").count() == 3000
+    gi_classes.guess_classes(names, names.selectExpr("searched_food", "'Low' AS gi_class"))
+    assert len(shares) == 3 and max(shares) < 0.3
+
+
+def test_chained_large_lookups_scan_their_rows_once(spark, no_broadcasts, plan_of):
+    rows = one_participant(spark, 1)
+    for name in "abc":
+        rows = lookup_join(rows, spark.range(9).selectExpr("id AS subject_id", f"id AS {name}"))
+    assert plan_of(rows).count("Range (0, 40000") == 1

@@ -1,21 +1,25 @@
 """ARIMA models fitted by conditional least squares, one per participant.
 
-An invertible model's errors are a weighted sum of recent differences. The factor of one long
-autoregression therefore gives the squared error of any such model, and the optimiser and the order
-search iterate on that small matrix without going back to the data.
+A series of one chunk is fitted inside a task. For longer ones, each step of the search is a pass
+over the chunks, whose small summaries are then joined by handing the errors from each chunk to the
+next. Both ways minimise the same exact sum of squares by the same steps.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glycotrace.models.lagged import count_chunks, lag_matrix, lagged_factors
-from glycotrace.models.least_squares import RANK_TOLERANCE, triangular
+from glycotrace.functions.values import finite
+from glycotrace.models import arma_steps
+from glycotrace.models.arma_steps import OVERFLOW, SEARCHING, Search
+from glycotrace.models.lagged import count_chunks, lag_matrix
+from glycotrace.models.least_squares import triangular
 from glycotrace.operators.diagnostics import KPSS_CRITICAL, kpss
-from glycotrace.operators.filters import convolve
 from glycotrace.operators.kernels import (
     Arrays,
     Pieces,
@@ -27,27 +31,21 @@ from glycotrace.operators.kernels import (
     unpack,
 )
 from glycotrace.operators.lookups import lookup_join
-from glycotrace.operators.series import CHUNK, CHUNK_KEY, CHUNK_ROWS, overlapping_chunks, with_lags
+from glycotrace.operators.selection import best_per_key, union_all
+from glycotrace.operators.series import CHUNK, CHUNK_KEY, overlapping_chunks, with_lags
 from glycotrace.storage.scratch import materialize
 
-# Lags of the long autoregression, and the steps within which a moving average must die out.
-LONG_LAGS = 96
-MEMORY = 512
 MAX_DIFFERENCES = 2
+READINGS_PER_PARAMETER = 3
+# Over seven months of readings, yet only a few megabytes in a task.
+CHUNK_ROWS = 65_536
 
-_MAX_STEPS = 30
-_LEAST_GAIN = 1e-5
-_DAMPINGS = np.array([1e-9, 1e-4, 1e-3, 1e-2, 1e-1, 1, 10])
-_MAX_GROWTH = 1e100
+_SERIES = ["subject_id", "n", "d"]
+_MODEL = [*_SERIES, "p", "q"]
+_PROGRESS = f"{Search.SCHEMA}, history array<double>"
 _PERFECT_MSE = 1e-18
 
 
-def _error_response(ma: np.ndarray) -> np.ndarray:
-    """The impulse response of the inverse of each moving average along the last axis."""
-    polynomial = np.insert(ma, 0, 1.0, axis=-1)
-    return np.fft.irfft(1 / np.fft.rfft(polynomial, 2 * MEMORY))
-
-
 @dataclass(frozen=True)
 class Arima:
     """A fitted model: differences = constant + ar * earlier differences + ma * earlier errors."""
@@ -60,20 +58,22 @@ class Arima:
     def _level_polynomial(self) -> np.ndarray:
         return np.convolve(np.append(1, -self.ar), np.poly(np.ones(self.d)))
 
-    def errors(self, values: np.ndarray) -> np.ndarray:
-        """One-step errors; NaN for the first values, which lack lags and count as exact."""
+    def errors(self, values: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The one-step errors that follow those ``before``; NaN for values that lack lags."""
         polynomial = self._level_polynomial()
         errors = np.full(len(values), np.nan)
         if len(values) >= len(polynomial):
             unexplained = np.convolve(values, polynomial, "valid") - self.constant
-            errors[len(polynomial) - 1 :] = convolve(unexplained, _error_response(self.ma)[:MEMORY])
+            solved = arma_steps.undo_moving_average(self.ma, unexplained, before)
+            errors[len(polynomial) - 1 :] = solved[len(before) :]
         return errors
 
-    def forecast(self, history: np.ndarray, skip: int, steps: int) -> np.ndarray:
-        """``steps`` forecasts that begin ``skip`` steps after the end of ``history``."""
+    def forecast(
+        self, history: np.ndarray, errors: np.ndarray, skip: int, steps: int
+    ) -> np.ndarray:
+        """``steps`` forecasts that begin ``skip`` steps after the last values and errors."""
         feedback = np.append(-self._level_polynomial()[1:], 0)
-        errors = np.nan_to_num(self.errors(history))[::-1][: len(self.ma)]
-        state = np.concatenate([history[::-1][: len(feedback)], errors, [1]])
+        state = np.concatenate([history[::-1][: len(feedback)], errors[::-1], [1]])
         transition = np.eye(len(state), k=-1)
         transition[[len(feedback), -1]] = 0
         transition[-1, -1] = 1
@@ -84,109 +84,77 @@ class Arima:
             forecasts[step] = state[0]
         return forecasts
 
-    def finite_for(self, steps: int) -> "Arima":
-        """This model, damped just enough if it would overflow within ``steps`` forecasts."""
-        growth = np.abs(np.roots(np.append(1, -self.ar))).max(initial=1)
-        damping = min(_MAX_GROWTH ** (1 / max(steps, 1)) / growth, 1)
-        ar = self.ar * damping ** np.arange(1, len(self.ar) + 1)
-        return Arima(self.d, self.constant, ar, self.ma)
-
-
-class _Objective:
-    """The squared one-step errors of one series under any model with at most ``max_p`` lags.
 
-    A parameter vector holds the constant, then ``p`` autoregressive and the moving-average values.
-    The constant is free only if the series is not differenced.
-    """
-
-    def __init__(self, parts: Arrays, max_p: int):
-        width = LONG_LAGS + 2
-        self.d, self.reach = int(parts["d"][0]), LONG_LAGS - max_p + 1
-        self.head = unpack(parts["head"], width)[max_p + self.d :]
-        self.factor = triangular(unpack(parts["factor"], width))
-
-    def overflowed(self) -> bool:
-        """Whether an absurd value has made the squared errors too large for a double."""
-        return not np.isfinite(np.square(self.head).sum() + np.square(self.factor).sum())
-
-    def autoregression(self, p: int) -> np.ndarray:
-        """The least-squares parameters without a moving average."""
-        rows = np.concatenate([self.head, self.factor])
-        terms = np.column_stack([rows[:, 0] * (self.d == 0), rows[:, 2 : p + 2]])
-        return np.linalg.lstsq(terms, rows[:, 1], rcond=RANK_TOLERANCE)[0]
-
-    def minimize(self, start: np.ndarray, p: int) -> tuple[np.ndarray, float]:
-        """Levenberg-Marquardt steps from ``start``. The result is never worse than the start."""
-        best = start
-        nudges = 1e-6 * np.eye(len(start))[int(self.d > 0) :]
-        for _ in range(_MAX_STEPS):
-            errors, (lowest, *_) = self._evaluate(np.vstack([best, best + nudges]), p)
-            slopes = errors[1:] - errors[0]
-            sizes = np.linalg.norm(slopes, axis=1, keepdims=True)
-            if not (sizes.size and np.isfinite(sizes).all() and sizes.all()):
-                break
-            slopes /= sizes
-            damped = slopes @ slopes.T + _DAMPINGS[:, None, None] * np.eye(len(slopes))
-            trials = best - np.linalg.solve(damped, slopes @ errors[0]) @ (nudges / sizes)
-            _, squares = self._evaluate(trials, p)
-            gain = lowest - squares.min()
-            if gain > 0:
-                best, lowest = trials[squares.argmin()], squares.min()
-            if not gain > _LEAST_GAIN * lowest:
-                break
-        return best, lowest
-
-    def model(self, parameters: np.ndarray, p: int) -> Arima:
-        (constant,), ar, ma = np.split(parameters, [1, p + 1])
-        return Arima(self.d, 0.0 if self.d else constant, ar, ma)
-
-    def _evaluate(self, parameters: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per row of parameters: a vector as long as the errors, and a bound on their squares."""
-        weights = np.insert(-parameters[:, : p + 1], 1, 1.0, axis=1)
-        early = weights @ self.head[:, : p + 2].T
-        late = weights @ self.factor[:, : p + 2].T
-
-        response = _error_response(parameters[:, p + 1 :])
-        kept = response[:, : LONG_LAGS + 1].copy()
-        kept[:, self.reach :] = 0
-        constant, lags = weights[:, 0] * kept.sum(axis=1), convolve(kept, weights[:, 1:])
-        later_errors = np.column_stack([constant, lags]) @ self.factor.T
-        errors = np.hstack([convolve(early, response), later_errors])
-
-        # What the long autoregression cuts off can add at most this much, so the bound is safe.
-        lost_weight = np.abs(response[:, self.reach :]).sum(axis=1)
-        cut_off = lost_weight * np.linalg.norm(np.hstack([early, late]), axis=1)
-        bound = np.square(np.linalg.norm(errors, axis=1) + cut_off)
-        dies_out = np.abs(response[:, MEMORY:]).max(axis=1) < 1e-13
-        return errors, np.where(dies_out, bound, np.inf)
-
-
-def _long_autoregression(
-    series: DataFrame, keys: list[str], target: str, chunk_rows: int
+def fit_orders(
+    series: DataFrame, orders: Sequence[tuple[int, int]], target: str, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    def design(rows: Arrays) -> np.ndarray:
-        d = rows["d"][0]
-        differences = np.concatenate([np.zeros(d), np.diff(rows[target], d)])
-        return np.insert(lag_matrix(differences, LONG_LAGS), 0, 1.0, axis=1)
-
-    return lagged_factors(
-        series.select(*keys, "pos", "n", target),
-        keys,
-        target,
-        design,
-        lambda rows: rows["n_train"][:1],
-        width=LONG_LAGS + 2,
-        hold_back=LONG_LAGS + MAX_DIFFERENCES,
-        tail_rows=MEMORY + LONG_LAGS,
-        chunk_rows=chunk_rows,
-        n_chunks=count_chunks(series, chunk_rows),
-    )
-
+    """Fit every pair of ``p`` and ``q`` to each series, differenced as often as its ``d`` says.
 
-def _check_order(p: int, d: int, q: int) -> None:
-    limit = LONG_LAGS // 8
-    if not (0 <= p <= limit and 0 <= q <= limit and 0 <= d <= MAX_DIFFERENCES):
-        raise ValueError(f"p and q must be 0 to {limit}, and d 0 to {MAX_DIFFERENCES}")
+    All orders are fitted on the same rows, whose true sum of squared errors is ``squares``.
+    ``status`` is 'ok', 'step_limit' if the search was still gaining when it stopped, or 'overflow'
+    if the values are too large to square, in which case all coefficients are zero.
+    """
+    max_p = max(p for p, _ in orders)
+    reach = max_p + MAX_DIFFERENCES
+    if np.min(orders) < 0 or chunk_rows <= reach:
+        raise ValueError(f"orders must not be negative, and chunks must exceed {reach} rows")
+
+    def prepare(rows: Arrays) -> tuple[np.ndarray, np.ndarray]:
+        d, values = rows["d"][0], np.pad(rows[target], (reach, 0), "edge")
+        design = np.insert(lag_matrix(np.diff(values, d), max_p), 1, d == 0, axis=1)[reach - d :]
+        fitted = rows["pos"] >= max(rows[CHUNK][0] * chunk_rows, max_p + d)
+        return design[fitted], values[-reach - 1 :]
+
+    def search_in_task(rows: Arrays) -> Pieces:
+        design, history = prepare(rows)
+        for p, q in orders:
+            search = Search.start(p, q)
+            while search.status == SEARCHING:
+                system = arma_steps.system_at_rest(design, search.trial, p)
+                search.step(triangular(system[q:]), system[len(design) :, 0])
+            yield {**vars(search), "history": history}
+
+    def summarize(rows: Arrays, trials: Arrays) -> Pieces:
+        design, history = prepare(rows)
+        for one in records(trials):
+            summary = arma_steps.summarize_chunk(design, one["trial"], one["p"])
+            yield {**one, **summary, "history": history}
+
+    chunks = overlapping_chunks(series.select(*_SERIES, "pos", target), reach, 0, chunk_rows)
+    short = pack(spread(chunks.where(f"n <= {chunk_rows}"), "subject_id"), [*_SERIES, CHUNK])
+    fits = map_groups(short, _SERIES, search_in_task, f"p int, q int, {_PROGRESS}", ["pos"])
+    if count_chunks(series, chunk_rows) > 1:
+        long = materialize(pack(chunks.where(f"n > {chunk_rows}"), [*_SERIES, CHUNK]))
+        fits = fits.unionByName(_search_across_chunks(long, orders, summarize, chunk_rows))
+    coefficients = ("best[0] AS constant", "slice(best, 2, p) AS ar", "slice(best, p + 2, q) AS ma")
+    return fits.selectExpr(*_MODEL, "status", "squares", *coefficients, "end_errors", "history")
+
+
+def _search_across_chunks(chunks: DataFrame, orders, summarize, chunk_rows: int) -> DataFrame:
+    """Advance the searches of all long series and orders together, one stored pass per step."""
+
+    def start(_: Arrays) -> Pieces:
+        return ({**vars(Search.start(p, q)), "history": None} for p, q in orders)
+
+    def step(summaries: Arrays, searches: Arrays) -> Pieces:
+        search = Search(*(searches[field.name][0] for field in fields(Search)))
+        width = search.p + 2 + search.q * (search.q + 2)
+        cells = zip(summaries["factor"], summaries["tail"])
+        parts = [(unpack([factor], width), unpack([tail], width)) for factor, tail in cells]
+        search.step(*arma_steps.hand_over(parts, search.p, search.q))
+        yield {**vars(search), "history": summaries["history"][-1]}
+
+    long_series = chunks.select(*_SERIES).distinct()
+    searches = materialize(map_groups(long_series, _SERIES, start, f"p int, q int, {_PROGRESS}"))
+    is_active = F.col("status") == SEARCHING
+    while not (active := searches.where(is_active)).isEmpty():
+        each_chunk = f"explode(sequence(0L, (n - 1) div {chunk_rows})) AS {CHUNK}"
+        trials = active.selectExpr(*_MODEL, "trial", each_chunk)
+        schema = "p int, q int, factor binary, tail binary, history array<double>"
+        summaries = map_cogroups(chunks, trials, [*_SERIES, CHUNK], summarize, schema, ["pos"])
+        stepped = map_cogroups(summaries, active, _MODEL, step, _PROGRESS, [CHUNK])
+        searches = materialize(searches.where(~is_active).unionByName(stepped))
+    return searches
 
 
 def arima_predictions(
@@ -195,46 +163,48 @@ def arima_predictions(
     target: str = "glucose",
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
-    """Fit on each series' first ``n_train`` rows, and give every row a ``predicted`` value.
+    """Fit on each series' first ``n_train`` rows alone, and give every row a ``predicted`` value.
 
     Training rows get one-step predictions and later rows a recursive forecast. ``ar`` and ``ma``
     hold the coefficients. ``series`` has ``subject_id``, ``pos``, ``n``, ``n_train`` and ``ts``.
-    A series whose values overflow gives no rows.
+    A prediction beyond the range of a double is null; that takes absurd values, or training rows
+    that only an explosive model fits.
     """
     p, d, q = order
-    _check_order(p, d, q)
-
-    def fit(parts: Arrays) -> Pieces:
-        objective = _Objective(parts, p)
-        if objective.overflowed():
-            return
-        parameters, _ = objective.minimize(np.pad(objective.autoregression(p), (0, q)), p)
-        model = objective.model(parameters, p).finite_for(parts["n_test"][0])
-        yield {**vars(model), "history": unpack(parts["tail"], 1)}
+    if not 0 <= d <= MAX_DIFFERENCES:
+        raise ValueError(f"d must be 0 to {MAX_DIFFERENCES}")
 
     def predict(rows: Arrays, fits: Arrays) -> Pieces:
-        (fitted,) = records(fits)
-        model = Arima(d, fitted["constant"], fitted["ar"], fitted["ma"])
-        known = rows[target][rows["pos"] < fitted["n_train"]]
-        skip = max(int(rows["pos"][0] - fitted["n_train"]), 0)
-        forecasts = model.forecast(fitted["history"], skip, len(rows["pos"]) - len(known))
-        predicted = np.concatenate([known - model.errors(known), forecasts])
-        columns = {"known": rows["pos"] < fitted["n_train"], "predicted": predicted, **rows}
+        (fit,) = records(fits)
+        model = Arima(d, fit["constant"], fit["ar"], fit["ma"])
+        known = rows[target][rows["pos"] < fit["n"]]
+        skip, steps = max(int(rows["pos"][0] - fit["n"]), 0), len(rows["pos"]) - len(known)
+        forecasts = model.forecast(fit["history"], fit["last_errors"], skip, steps)
+        predicted = np.concatenate([known - model.errors(known, fit["first_errors"]), forecasts])
+        columns = {"known": rows["pos"] < fit["n"], "predicted": predicted, **rows}
         owned = rows["pos"] // chunk_rows == rows[CHUNK]
         yield {**{name: values[owned] for name, values in columns.items()}, **vars(model)}
 
-    keys = ["subject_id", "n_train", "n_test", "d"]
-    described = series.withColumns({"d": F.lit(d), "n_test": F.expr("n - n_train")})
-    factors = _long_autoregression(described.where("pos < n_train"), keys, target, chunk_rows)
-    coefficients = "ar array<double>, ma array<double>"
-    fits = map_groups(
-        factors, keys, fit, f"constant double, {coefficients}, history array<double>"
-    ).withColumn(CHUNK, F.expr(f"explode(sequence(0L, (n_train + n_test - 1) div {chunk_rows}))"))
-    chunks = overlapping_chunks(series, MEMORY + LONG_LAGS, chunk_rows=chunk_rows)
+    training = series.where("pos < n_train").withColumns({"n": F.col("n_train"), "d": F.lit(d)})
+    places = series.where(f"pos % {chunk_rows} = 0")
+    places = places.selectExpr("subject_id", f"pos div {chunk_rows} AS {CHUNK}")
+    at_bounds = f"concat(array_repeat(0D, {q}), end_errors)"
+    fits = (
+        fit_orders(training, [(p, q)], target, chunk_rows)
+        .join(places, "subject_id")
+        .withColumn("first_errors", F.expr(f"slice({at_bounds}, int({CHUNK} * {q} + 1), {q})"))
+        .withColumn("last_errors", F.expr(f"slice({at_bounds}, size(end_errors) + 1, {q})"))
+        .drop("end_errors")
+    )
+    chunks = overlapping_chunks(series, p + d, chunk_rows=chunk_rows)
     chunks = pack(chunks.select(*CHUNK_KEY, "pos", "ts", target), CHUNK_KEY)
-    schema = f"ts timestamp_ntz, known boolean, {target} double, predicted double, {coefficients}"
-    return map_cogroups(chunks, fits, CHUNK_KEY, predict, schema, ["pos"]).selectExpr(
-        "subject_id", "ts", "if(known, 'train', 'test') AS split", target, "predicted", "ar", "ma"
+    schema = f"""ts timestamp_ntz, known boolean, {target} double, predicted double,
+        ar array<double>, ma array<double>"""
+    return (
+        map_cogroups(chunks, fits, CHUNK_KEY, predict, schema, ["pos"])
+        .withColumn("predicted", finite("predicted"))
+        .withColumn("split", F.expr("if(known, 'train', 'test')"))
+        .select("subject_id", "ts", "split", target, "predicted", "ar", "ma")
     )
 
 
@@ -260,46 +230,32 @@ def select_orders(
 ) -> DataFrame:
     """Per series, ``d`` by the KPSS test and then the ``p`` and ``q`` with the lowest AIC.
 
-    All orders are scored on the same rows. Each starts from the better of its two smaller
-    neighbours, so a larger model never fits worse. ``aic`` is null for a perfect fit.
+    ``aic`` is null for a perfect fit. ``status`` is that of ``fit_orders``, or 'too_short' below
+    ``READINGS_PER_PARAMETER`` values per parameter of the largest model. Series that are too short
+    or overflow have a row but no model.
     """
-    _check_order(max_p, 0, max_q)
-
-    def search(parts: Arrays) -> Pieces:
-        objective, fits = _Objective(parts, max_p), {}
-        if objective.overflowed():
-            return
-        for p, q in np.ndindex(max_p + 1, max_q + 1):
-            if not q:
-                start = objective.autoregression(p)
-            elif p and fits[p - 1, q][1] < fits[p, q - 1][1]:
-                start = np.insert(fits[p - 1, q][0], p, 0.0)
-            else:
-                start = np.append(fits[p, q - 1][0], 0.0)
-            fits[p, q] = objective.minimize(start, p)
-        count = parts["n_train"][0] - max_p - objective.d
-
-        def aic(order: tuple[int, int]) -> float:
-            variance = max(fits[order][1] / count, _PERFECT_MSE)
-            n_parameters = sum(order) + (objective.d == 0) + 1
-            return count * (math.log(2 * math.pi * variance) + 1) + 2 * n_parameters
-
-        p, q = min(fits, key=aic)
-        parameters, squares = fits[p, q]
-        yield {
-            "p": p,
-            "q": q,
-            "aic": aic((p, q)) if squares / count > _PERFECT_MSE else None,
-            "mse": squares / count,
-            **vars(objective.model(parameters, p)),
-        }
-
+    long_enough = F.col("n") >= READINGS_PER_PARAMETER * (max_p + max_q + 2)
     tests = materialize(differences_needed(series, target, chunk_rows))
-    described = lookup_join(series, tests.select("subject_id", "d"))
-    described = described.withColumn("n_train", F.col("n"))
-    keys = ["subject_id", "n_train", "d"]
-    factors = _long_autoregression(described, keys, target, chunk_rows)
-    schema = """p int, q int, aic double, mse double, constant double,
-        ar array<double>, ma array<double>"""
-    chosen = map_groups(spread(factors, *keys), keys, search, schema)
-    return chosen.join(tests.drop("d"), "subject_id", "left")
+    described = lookup_join(series.where(long_enough), tests.select("subject_id", "d"))
+    orders = list(product(range(max_p + 1), range(max_q + 1)))
+    fits = materialize(fit_orders(described, orders, target, chunk_rows))
+
+    count = F.col("n") - max_p - F.col("d")
+    variance = F.greatest("mse", F.lit(_PERFECT_MSE))
+    aic = count * (F.log(2 * math.pi * variance) + 1) + F.expr("2 * (p + q + int(d = 0) + 1)")
+    scored = (
+        fits.where(F.col("status") != OVERFLOW)
+        .withColumn("mse", F.col("squares") / count)
+        .withColumn("aic", aic)
+        .drop("squares", "end_errors", "history")
+    )
+    chosen = best_per_key(scored, ["subject_id"], -F.col("aic"), -F.col("p"), -F.col("q"))
+    outcomes = [
+        chosen.withColumn("aic", F.when(F.col("mse") > _PERFECT_MSE, F.col("aic"))),
+        fits.where(F.col("status") == OVERFLOW).select("subject_id", "n", "status").distinct(),
+        series.where(~long_enough & (F.col("pos") == 0)).selectExpr(
+            "subject_id", "n", "'too_short' AS status"
+        ),
+    ]
+    one_each = best_per_key(union_all(outcomes), ["subject_id"], F.isnotnull("p"))
+    return one_each.join(tests.drop("d"), "subject_id", "left")

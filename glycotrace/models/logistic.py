@@ -168,9 +168,9 @@ def fit_logistic_per_subject(
 ) -> DataFrame:
     """One model of a boolean label on one feature per participant.
 
-    ``status`` is 'one_class' or 'separated' where no estimate exists, else 'ok'. A participant
-    with up to ``task_rows`` distinct examples is fitted inside one task, and the others on the
-    whole cluster.
+    ``status`` is 'one_class' or 'separated' where no estimate exists, 'not_converged' if the
+    steps did not reach it, else 'ok'. A participant with up to ``task_rows`` distinct examples is
+    fitted inside one task, and the others on the whole cluster.
     """
     examples = materialize(
         rows.groupBy("subject_id", F.expr(f"{feature} AS x1"), F.expr(f"{label} AS label")).agg(
@@ -192,11 +192,16 @@ def fit_logistic_per_subject(
     )
     solvable = subjects.where("status = 'ok'")
     small = select_cohort(examples, solvable.where("NOT large"))
-    lines = [map_groups(small, SUBJECT, _fit_in_task, "intercept double, slope double")]
+    schema = "intercept double, slope double, converged boolean"
+    lines = [map_groups(small, SUBJECT, _fit_in_task, schema)]
     for batch in in_batches(solvable.where("large"), "subject_id", _FITS_PER_PASS):
         if ids := [row.subject_id for row in batch.collect()]:
             lines.append(_fit_subjects_on_cluster(examples, ids))
-    return subjects.drop("large").join(union_all(lines), "subject_id", "left")
+    return (
+        subjects.join(union_all(lines), "subject_id", "left")
+        .withColumn("status", F.expr("if(NOT converged, 'not_converged', status)"))
+        .drop("large", "converged")
+    )
 
 
 def _fit_in_task(examples: Arrays) -> Pieces:
@@ -211,7 +216,7 @@ def _fit_in_task(examples: Arrays) -> Pieces:
         return [(weight.sum(), loss, (weight * (label - chance)) @ terms, hessian)]
 
     (fit,) = _newton(evaluate, [["x1"]])
-    yield dict(zip(("intercept", "slope"), fit.coefficients))
+    yield dict(zip(("intercept", "slope"), fit.coefficients), converged=fit.converged)
 
 
 def _fit_subjects_on_cluster(examples: DataFrame, ids: list[int]) -> DataFrame:
@@ -219,5 +224,6 @@ def _fit_subjects_on_cluster(examples: DataFrame, ids: list[int]) -> DataFrame:
     chosen = examples.where(F.col("subject_id").isin(ids)).withColumn("fit", index)
     fits = _fit_on_cluster(chosen, [["x1"]] * len(ids))
     intercepts, slopes = zip(*(fit.coefficients for fit in fits))
-    lines = pa.table({"subject_id": ids, "intercept": intercepts, "slope": slopes})
-    return examples.sparkSession.createDataFrame(lines)
+    converged = [fit.converged for fit in fits]
+    lines = {"subject_id": ids, "intercept": intercepts, "slope": slopes, "converged": converged}
+    return examples.sparkSession.createDataFrame(pa.table(lines))

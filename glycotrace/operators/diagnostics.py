@@ -29,8 +29,6 @@ Z_95 = 1.959964
 KPSS_CRITICAL = 0.463
 READINGS_PER_DAY = 288
 
-_KPSS_MAX_LAGS = 256
-
 
 def _lagged_products(values: np.ndarray, copied: int, max_lag: int) -> np.ndarray:
     """Per lag from 0, the sum of ``x[t] * x[t - lag]`` over all but the first ``copied`` values."""
@@ -92,7 +90,7 @@ def kpss(series: DataFrame, value: str, chunk_rows: int = CHUNK_ROWS) -> DataFra
 
     def partial_sums(rows: Arrays) -> Pieces:
         n, copied = rows["n"][0], rows[CHUNK][0] * chunk_rows - rows["pos"][0]
-        lags = min(int(4 * (n / 100) ** 0.25), _KPSS_MAX_LAGS)
+        lags = int(4 * (n / 100) ** 0.25)
         products = _lagged_products(rows["deviation"], copied, lags)
         bartlett = 1 - np.arange(lags + 1) / (lags + 1)
         path = np.cumsum(rows["deviation"][copied:])
@@ -104,7 +102,8 @@ def kpss(series: DataFrame, value: str, chunk_rows: int = CHUNK_ROWS) -> DataFra
             "long_run": 2 * products @ bartlett - products[0],
         }
 
-    chunks = overlapping_chunks(_centered(series, value), _KPSS_MAX_LAGS, chunk_rows=chunk_rows)
+    overlap = "ceil(4 * pow(n / 100, 0.25))"
+    chunks = overlapping_chunks(_centered(series, value), overlap, chunk_rows=chunk_rows)
     schema = "rows bigint, path_end double, path_sum double, path_squares double, long_run double"
     before = earlier(Window.partitionBy("subject_id").orderBy(CHUNK))
     squares = "sum(path_squares + 2 * carried * path_sum + rows * carried * carried)"

@@ -155,11 +155,11 @@ def _with_neighbour(rows, ordering, sources, edge_value, shift) -> DataFrame:
 
 
 def overlapping_chunks(
-    numbered: DataFrame, before: int, after: int = 0, chunk_rows: int = CHUNK_ROWS
+    numbered: DataFrame, before: int | str, after: int = 0, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Put numbered rows into chunks, copying the rows that a chunk needs from its neighbours.
 
-    Chunk ``c`` owns the rows with ``pos div chunk_rows = c``.
+    Chunk ``c`` owns the rows with ``pos div chunk_rows = c``. ``before`` may be SQL over ``n``.
     """
     first = f"greatest(pos - {after}, 0) div {chunk_rows}"
     last = f"least(pos + {before}, n - 1) div {chunk_rows}"

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from glycotrace.models import arima
+from glycotrace.models import arima, arma_steps
 from glycotrace.operators import diagnostics
 from glycotrace.plans import autoregression, profiles
 from tests.brute_force import column
@@ -31,7 +32,7 @@ def as_series(spark, *recordings: np.ndarray):
     return frame(spark, rows, SERIES)
 
 
-def check_arima_412(rows: list[dict]) -> None:
+def check_arima_412(rows: list[dict], allowance: float = 1) -> None:
     """The predictions follow the recursion, and fit no worse than the best pure autoregression."""
     n_train, actual = sum(row["split"] == "train" for row in rows), column(rows, "glucose")
     levels, errors, expected = list(actual[:5]), [0.0] * 5, [np.nan] * 5
@@ -44,7 +45,7 @@ def check_arima_412(rows: list[dict]) -> None:
 
     lags = np.lib.stride_tricks.sliding_window_view(np.diff(actual[:n_train]), 5)
     plain = lags[:, 4] - lags[:, :4] @ np.linalg.lstsq(lags[:, :4], lags[:, 4])[0]
-    assert np.mean(np.square(errors[5:n_train])) <= np.mean(plain**2) + 1e-9
+    assert np.mean(np.square(errors[5:n_train])) <= allowance * np.mean(plain**2) + 1e-9
 
 
 def test_arima_forecast(spark, study):
@@ -71,17 +72,59 @@ def test_awkward_series_in_any_chunks(spark, chunk_rows):
         check_arima_412(rows)
 
 
-def test_forecasts_of_an_explosive_series_stay_finite(spark):
-    rows = [(1, t, 3000, 300, at("00:00"), 1.5 ** min(t - 280, 20)) for t in range(3000)]
-    predictions = records(arima.arima_predictions(frame(spark, rows, SERIES), (4, 1, 2)))
-    assert np.isfinite(column(predictions, "predicted")).sum() == 3000 - 5
+def test_the_fit_does_not_depend_on_the_length_of_the_test_period(spark):
+    growing = 0.05 * 1.025 ** np.arange(300) + 0.01 * simulate([], [], 0, 300) + 99
+    rows = [
+        (n, t, n, 300, at("00:00").replace(microsecond=t), growing[min(t, 299)])
+        for n in (400, 60_300)
+        for t in range(n)
+    ]
+    predictions = arima.arima_predictions(frame(spark, rows, SERIES), (4, 1, 2))
+    short, long = grouped(records(predictions), "subject_id", "ts").values()
+    check_arima_412(short, allowance=1.05)
+    assert len(long) == 60_300 and [row | {"subject_id": 400} for row in long[:400]] == short
+
 
+def test_a_barely_explosive_fit_gives_way_to_one_whose_forecasts_stay_finite(spark):
+    values = simulate([1.004], [], 1, 300, seed=3)
+    lags = np.lib.stride_tricks.sliding_window_view(np.diff(values), 5)
+    plain = np.linalg.lstsq(lags[:, :4], lags[:, 4])[0]
+    assert np.abs(np.roots([1, *-plain[::-1]])).max() > 1.001
+    series = as_series(spark, np.resize(values, 450))
+    predictions = records(arima.arima_predictions(series, (4, 1, 2)).sort("ts"))
+    check_arima_412(predictions, allowance=1.05)
+    assert np.abs(np.roots([1, *-np.array(predictions[0]["ar"])])).max() < 1 + 1e-8
 
-def test_an_overflowing_series_does_not_stop_the_others(spark):
+
+def test_overflowing_and_short_series_keep_their_rows(spark):
     sound = simulate([0.5], [], 0, 300)
-    series = as_series(spark, sound, np.where(np.arange(300) == 150, np.inf, sound))
-    for result in (arima.arima_predictions(series, (4, 1, 2)), arima.select_orders(series, 1, 1)):
-        assert set(tuples(result, "subject_id")) == {(0,)}
+    series = as_series(spark, sound, np.where(np.arange(300) == 150, np.inf, sound), sound[:3])
+    assert arima.arima_predictions(series, (4, 1, 2)).count() == 603
+    statuses = tuples(arima.select_orders(series, 1, 1), "subject_id", "status")
+    assert statuses == [(0, "ok"), (1, "overflow"), (2, "too_short")]
+
+
+def test_a_moving_average_with_a_long_memory_is_recovered_in_any_chunks(spark):
+    series = as_series(spark, simulate([], [-0.99], 1, 6000)).withColumn("d", F.lit(1))
+    chunked, whole = (
+        records(arima.fit_orders(series, [(0, 1)], "glucose", chunk_rows).drop("end_errors"))
+        for chunk_rows in (100, 6000)
+    )
+    assert whole[0]["ma"] == pytest.approx([-0.99], abs=0.01)
+    assert_same(chunked, whole)
+
+
+@pytest.mark.parametrize("p, q", [(0, 0), (2, 0), (0, 1), (2, 3)])
+def test_handing_over_gives_the_system_of_the_whole_series(p, q):
+    chance = np.random.default_rng(7)
+    design, parameters = chance.normal(size=(200, 4)), chance.uniform(-0.3, 0.3, p + q + 1)
+    whole = arma_steps.system_at_rest(design, parameters, p)[q:]
+    for place, nudge in enumerate(1e-7 * np.eye(len(parameters)), 1):
+        moved = arma_steps.system_at_rest(design, parameters + nudge, p)[q:, 0]
+        assert (moved - whole[:, 0]) / 1e-7 == pytest.approx(whole[:, place], abs=1e-5)
+    parts = [arma_steps.summarize_chunk(rows, parameters, p) for rows in np.split(design, [2, 90])]
+    factor, _ = arma_steps.hand_over([tuple(part.values()) for part in parts], p, q)
+    assert factor.T @ factor == pytest.approx(whole.T @ whole)
 
 
 def test_planted_coefficients_are_recovered(spark):
@@ -108,14 +151,20 @@ def test_planted_orders_are_recovered(spark):
 def test_order_search_reports_the_error_of_its_model(spark, study):
     series = grouped(study.expected("glucose_readings"), "subject_id", "ts")
     chosen = records(autoregression.arima_order_search(spark, study.dir))
-    assert {r["subject_id"] for r in chosen} == {s for s, rows in series.items() if len(rows) >= 36}
-    for row in chosen:
+    assert {row["subject_id"]: row["status"] == "too_short" for row in chosen} == {
+        subject: len(rows) < 36 for subject, rows in series.items()
+    }
+    for row in (row for row in chosen if row["status"] != "too_short"):
         changes, errors = np.diff(column(series[row["subject_id"]], "glucose"), row["d"]), [0.0] * 5
         for t in range(5, len(changes)):
             own = np.dot(changes[t - row["p"] : t][::-1], row["ar"])
             carried = np.dot(errors[t - row["q"] :][::-1], row["ma"])
             errors.append(changes[t] - row["constant"] - own - carried)
-        assert row["mse"] == pytest.approx(np.mean(np.square(errors[5:])), rel=0.02, abs=1e-9)
+        assert row["mse"] == pytest.approx(np.mean(np.square(errors[5:])), rel=1e-8, abs=1e-12)
+        if row["aic"] is not None:
+            fit = len(errors[5:]) * (np.log(2 * np.pi * np.mean(np.square(errors[5:]))) + 1)
+            n_parameters = row["p"] + row["q"] + (row["d"] == 0) + 1
+            assert row["aic"] == pytest.approx(fit + 2 * n_parameters, rel=1e-8)
         assert row["mse"] <= np.mean(
             np.square(changes[5:] - changes.mean() * (not row["d"]))
         ) + 1e-9

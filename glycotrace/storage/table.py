@@ -2,7 +2,8 @@
 
 Every write goes to a new ``commit=...`` folder and counts only once its manifest exists, so a
 stopped write is invisible and nothing is ever overwritten or deleted. A commit is either a *full*
-copy of the table or a *delta* on top of the earlier ones.
+copy of the table or a *delta* on top of the earlier ones. A run of deltas is merged into one of the
+next level, so a row is rewritten once per level and a read opens few commits per level.
 """
 
 import json
@@ -19,8 +20,7 @@ from pyspark.sql.types import StructType
 from glycotrace.storage import files
 from glycotrace.storage.scratch import materialize
 
-# A keyed table is copied in full after this many deltas, which bounds the work of a read.
-DELTAS_PER_COPY = 32
+DELTAS_PER_MERGE = 32
 # Up to this many leading key values are pushed into a scan as a filter.
 PUSHED_KEYS = 1000
 
@@ -35,6 +35,10 @@ class _Commit(NamedTuple):
     kind: str
     folder: str
 
+    @property
+    def level(self) -> int:
+        return int(self.kind.removeprefix(_DELTA) or 0)
+
 
 class Table:
     """A versioned table at ``path``. With a ``key``, a write replaces the rows of its keys.
@@ -77,12 +81,9 @@ class Table:
         key = manifest["key"]
         if not key or not deltas:
             return self._scan(base + deltas, manifest).drop(_COMMIT, _DELETED)
-        current = self._scan(deltas, manifest)
-        changed = current.groupBy(*key).agg(F.max(_COMMIT).alias(_COMMIT))
-        if len(deltas) > 1:
-            current = current.join(changed, [*key, _COMMIT], "left_semi").select(*current.columns)
-        current = current.where(F.isnull(_DELETED))
+        current = self._newest_rows(deltas, manifest).where(F.isnull(_DELETED))
         if base:
+            changed = self._scan(deltas, manifest).select(*key).distinct()
             untouched = self._scan(base, manifest).join(changed, key, "left_anti")
             current = current.unionByName(untouched)
         return current.drop(_COMMIT, _DELETED)
@@ -113,8 +114,7 @@ class Table:
         version = self._next_version() if version is None else version
         if version not in self.versions():
             self._write(rows, version, _DELTA)
-            if self.key and len(self._live_commits()[1]) >= DELTAS_PER_COPY:
-                self._write(self.read().sort(*self.key), version, _FULL)
+            self._merge_deltas(version)
         return self.read_version(version)
 
     def merge(
@@ -137,6 +137,23 @@ class Table:
         deletions = keys.select(*self.key).withColumn(_DELETED, F.lit(True))
         self.append(rows.unionByName(deletions, allowMissingColumns=True), version)
 
+    def _newest_rows(self, deltas: Sequence[_Commit], manifest: dict) -> DataFrame:
+        rows, key = self._scan(deltas, manifest), manifest["key"]
+        if not key or len(deltas) == 1:
+            return rows
+        newest = rows.groupBy(*key).agg(F.max(_COMMIT).alias(_COMMIT))
+        return rows.join(newest, [*key, _COMMIT], "left_semi").select(*rows.columns)
+
+    def _merge_deltas(self, version: int) -> None:
+        deltas = self._live_commits()[1]
+        run = [commit for commit in deltas if commit.level == deltas[-1].level]
+        if len(run) >= DELTAS_PER_MERGE:
+            rows = self._newest_rows(run, self._manifest(run[-1])).drop(_COMMIT)
+            # Sorting lets later reads skip files, and the hash lets one key span many tasks.
+            rows = rows.sort(*self.key, F.xxhash64(*rows.columns))
+            self._write(rows, version, f"{_DELTA}{run[-1].level + 1:02d}")
+            self._merge_deltas(version)
+
     def _next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
@@ -146,7 +163,7 @@ class Table:
         commits = []
         for manifest in files.glob(self.spark, f"{self.path}/{_COMMIT}=*/{_MANIFEST}"):
             name = manifest.split("/")[-2]
-            version, kind, _ = name.removeprefix(f"{_COMMIT}=").split("-")
+            version, kind, _ = name.removeprefix(f"{_COMMIT}=").rsplit("-", 2)
             commits.append(_Commit(int(version), kind, f"{self.path}/{name}"))
         return commits
 
@@ -157,7 +174,7 @@ class Table:
             if commit.kind == _FULL:
                 base, deltas = [commit], []
             else:
-                deltas.append(commit)
+                deltas = [*(older for older in deltas if older.level >= commit.level), commit]
         return base, deltas
 
     def _manifest(self, commit: _Commit) -> dict:

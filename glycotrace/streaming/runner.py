@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from glycotrace.plans.study import Study
 from glycotrace.sources.tables import stream_table
+from glycotrace.storage import files
 from glycotrace.storage.scratch import scratch_scope
 from glycotrace.storage.table import Table
 
+_BEFORE_FIRST_BATCH = -1
+
 
 class StreamJob(Study):
     """A study whose outputs and stream checkpoint lie together in a folder named after the job."""
@@ -27,9 +30,10 @@ class StreamJob(Study):
             with scratch_scope(self.spark):
                 apply_batch(batch, batch_id)
 
+        checkpoint = f"{self.output_dir}/checkpoint"
         query = (
             stream.writeStream.foreachBatch(apply_and_tidy)
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**self._trigger)
             .start()
         )
@@ -37,6 +41,9 @@ class StreamJob(Study):
             query.awaitTermination()
         finally:
             query.stop()
+        if not files.glob(self.spark, f"{checkpoint}/commits/[0-9]*"):
+            # Nothing has ever arrived, so an empty batch gives the tables their columns.
+            apply_and_tidy(self.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
 
 
 def accumulate(

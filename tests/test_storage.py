@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from glycotrace.operators.lookups import BROADCAST_SETTING, lookup_join
+from glycotrace.operators.lookups import BROADCAST_SETTING, fits_broadcast, lookup_join
 from glycotrace.storage import table as table_module
 from glycotrace.storage.scratch import concurrently, materialize, scratch_scope, shared_folder
 from glycotrace.storage.table import Table
@@ -48,11 +48,11 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path, rows):
     assert stored.dtypes == rows().dtypes and stored.isEmpty()
 
 
-@pytest.mark.parametrize("deltas_per_copy", [2, 100])
+@pytest.mark.parametrize("deltas_per_merge", [2, 100])
 def test_upserts_and_deletions_with_and_without_compaction(
-    spark, tmp_path, rows, monkeypatch, deltas_per_copy
+    spark, tmp_path, rows, monkeypatch, deltas_per_merge
 ):
-    monkeypatch.setattr(table_module, "DELTAS_PER_COPY", deltas_per_copy)
+    monkeypatch.setattr(table_module, "DELTAS_PER_MERGE", deltas_per_merge)
     table = Table(spark, tmp_path, key=["day"])
     table.append(rows((1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (3, 1, "d")))
     table.append(rows((2, 1, None)))
@@ -62,6 +62,32 @@ def test_upserts_and_deletions_with_and_without_compaction(
     assert tuples(Table(spark, tmp_path).read()) == [(1, 2, "B"), (2, 1, None), (3, 1, "back")]
 
 
+def test_merging_rewrites_only_recent_keys_and_spreads_a_large_one(
+    spark, tmp_path, rows, unmerged_tasks
+):
+    table, per_merge = Table(spark, tmp_path, key=["day"]), table_module.DELTAS_PER_MERGE
+    table.append(rows(*((0, n, "large") for n in range(2000)), (1, 0, "deleted later")))
+    for batch in range(1, 2 * per_merge - 1):
+        table.append(rows((2 + batch % 2, batch, "small")).coalesce(1))
+    table.replace_keys(rows((1,)), rows())
+
+    first, second = (spark.read.parquet(str(p)) for p in sorted(tmp_path.glob("commit=*-delta01-*")))
+    per_file = first.where("day = 0").groupBy("_metadata.file_name").count()
+    assert max(count for _, count in tuples(per_file)) < 600
+    assert tuples(second, "day") == [(1,), (2,), (3,)]
+    current = Table(spark, tmp_path).read()
+    assert len({Path(file).parent for file in current.inputFiles()}) == 2
+    assert tuples(current.groupBy("day").max("id")) == [(0, 1999), (2, 62), (3, 61)]
+
+
+def test_merges_cascade_in_a_table_without_a_key(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "DELTAS_PER_MERGE", 2)
+    for _ in range(7):
+        Table(spark, tmp_path).append(rows((1, 1, "same")))
+    stored = Table(spark, tmp_path).read()
+    assert stored.count() == 7 and len({Path(file).parent for file in stored.inputFiles()}) == 3
+
+
 def test_a_scoped_read_keeps_wall_clock_times(spark, tmp_path):
     definition, table = "id bigint, ts timestamp_ntz", Table(spark, tmp_path, key=["id", "ts"])
     wanted = [(1, at("02:30:00.000001")), (3, at("02:45"))]
@@ -98,3 +124,9 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, rows, how):
     with session_setting(spark, BROADCAST_SETTING, "1"):
         joined = lookup_join(facts, lookup, ["day"], how)
     assert_same(joined, facts.join(lookup, "day", how))
+
+
+def test_a_few_long_texts_are_too_large_to_broadcast(spark, rows):
+    with session_setting(spark, BROADCAST_SETTING, "1000"):
+        assert fits_broadcast(rows((1, 1, "short"), (2, 1, None)))
+        assert not fits_broadcast(rows((1, 1, "long" * 250)), count=1)

@@ -33,8 +33,8 @@ def unsigned_number(text: ColumnOrName) -> Column:
 
 
 def signed_number(text: ColumnOrName) -> Column:
-    """A decimal number as a double; null for other text, such as ``inf`` or ``1d``."""
-    return F.when(has_form(text, SIGNED_DECIMAL), as_column(text).try_cast("double"))
+    """A decimal number as a double; null for other text, such as ``inf``, ``1d`` or ``1e999``."""
+    return F.when(has_form(text, SIGNED_DECIMAL), finite(as_column(text).try_cast("double")))
 
 
 def whole_number(text: ColumnOrName) -> Column:

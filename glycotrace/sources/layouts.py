@@ -139,34 +139,33 @@ def _judged(typed: DataFrame, columns: Sequence[str], faults: dict[str, str]) ->
 
 def _parse_wrist(lines: DataFrame) -> DataFrame:
     # The first column is the time and all others are channels, whatever their names.
+    values = F.transform(F.expr("slice(cells, 2, size(cells))"), _sample_value)
     typed = (
         lines.where("row_no >= 0")
         .withColumn("cells", csv_fields("line"))
         .withColumn("time_text", F.trim(field_text(F.get("cells", 0))))
         .withColumns({"ts": parse_band_time("time_text"), "numeric": has_form("line", _WRIST_LINE)})
+        .withColumns({"channels": F.expr("slice(names, 2, size(names))"), "samples": values})
     )
-    faults = {"unreadable ts": "ts IS NULL", "unreadable value": "NOT numeric"}
-    return _judged(typed, ["ts", "names", "cells"], faults)
+    infinite = "arrays_overlap(samples, array(double('inf'), double('-inf')))"
+    faults = {"unreadable ts": "ts IS NULL", "unreadable value": f"NOT numeric OR {infinite}"}
+    return _judged(typed, ["ts", "channels", "samples"], faults)
 
 
 def _sample_value(cell: Column) -> Column:
     return F.nanvl(field_text(cell).try_cast("double"), F.lit(None))
 
 
-def one_row_per_channel(samples: DataFrame) -> DataFrame:
+def one_row_per_channel(lines: DataFrame) -> DataFrame:
     """Good wristband lines as rows of ``channel`` and ``sample_value``."""
-    value = _sample_value(F.col("cell")).alias("sample_value")
-    return (
-        samples.selectExpr("*", "posexplode(cells) AS (place, cell)")
-        .where("place > 0")
-        .select(*_ORIGIN, "ts", F.expr("names[place] AS channel"), value)
-    )
+    each = "inline(arrays_zip(channels, samples)) AS (channel, sample_value)"
+    return lines.selectExpr(*_ORIGIN, "ts", each)
 
 
-def one_column_per_channel(samples: DataFrame, channels: Sequence[str]) -> DataFrame:
+def one_column_per_channel(lines: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Good wristband lines with the given channels side by side."""
-    values = (_sample_value(_cell([channel])).alias(channel) for channel in channels)
-    return samples.select(*_ORIGIN, "ts", *values)
+    values = (f"get(samples, int(array_position(channels, '{c}')) - 1) AS {c}" for c in channels)
+    return lines.selectExpr(*_ORIGIN, "ts", *values)
 
 
 def _parse_monitor(lines: DataFrame) -> DataFrame:

@@ -49,12 +49,14 @@ def catalog_entries(rows: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def decoded(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: html.unescape(text) if text else None)
+        return texts.map(html.unescape, na_action="ignore")
 
-    columns = [
-        decoded(F.regexp_extract(F.get("cells", cell), _SOLE_TEXT, 1)).alias(name)
-        for name, cell in CATALOG_CELLS.items()
-    ]
+    def content(cell: int) -> Column:
+        text = F.nullif(F.regexp_extract(F.get("cells", cell), _SOLE_TEXT, 1), F.lit(""))
+        # Only a cell with a character reference needs Python.
+        return F.coalesce(decoded(F.when(text.contains("&"), text)), text)
+
+    columns = [content(cell).alias(name) for name, cell in CATALOG_CELLS.items()]
     complete = rows.where(f"size(cells) >= {_MIN_CELLS}")
     return complete.select("page_id", "fetched_at", "row_no", *columns)
 

@@ -9,7 +9,14 @@ import pytest
 from glycotrace.plans import ingest
 from glycotrace.storage.table import Table
 from tests.plain_csv import WRIST_KINDS, read_files, read_rows
-from tests.support import assert_same, records, session_setting, stop_before_write, tuples
+from tests.support import (
+    assert_same,
+    records,
+    session_setting,
+    stop_before_write,
+    tuples,
+    write_tables,
+)
 
 LOADS = [
     (ingest.ingest_wrist_files, WRIST_KINDS, "uploaded_samples"),
@@ -131,3 +138,17 @@ def test_upserts_ignore_batching_order_and_repeats(spark, made_up_study, tmp_pat
         pq.write_table(batch, data / "upload_files.parquet")
         merged = job(spark, data, tmp_path / "output")
     assert_same(merged, job(spark, made_up_study.dir))
+
+
+@pytest.mark.parametrize(
+    "job, table, path, text",
+    [
+        (ingest.ingest_wrist_files, "samples", "HR_1.csv", "datetime,hr\n{0},-1e999\n{0},1e2"),
+        (ingest.ingest_gi_files, "ratings", "GI_1.csv", "time_begin,GI_Food,GI\n{0},,1e999\n{0},,1"),
+    ],
+)
+def test_an_infinite_number_is_quarantined(spark, tmp_path, job, table, path, text):
+    write_tables(tmp_path, upload_files=[(1, path, None, text.format("2021-03-14 08:00:00"))])
+    assert tuples(job(spark, tmp_path, tmp_path), "row_no") == [(1,)]
+    quarantine = Table(spark, tmp_path / f"uploaded_{table}_quarantine")
+    assert tuples(quarantine.read(), "row_no") == [(0,)]

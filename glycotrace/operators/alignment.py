@@ -6,11 +6,12 @@ bucket reaches back one reading interval.
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glycotrace.functions.times import MICROSECOND, MINUTE, SECOND, floor_time, round_time
+from glycotrace.functions.times import SECOND, floor_time, round_time
 from glycotrace.functions.units import READING_INTERVAL
 from glycotrace.functions.values import finite
 from glycotrace.operators.lookups import lookup_join
@@ -22,33 +23,62 @@ from glycotrace.storage.scratch import materialize
 
 # Buckets with more samples than this get their median from a distributed ranking.
 BUCKET_ROWS = 100_000
+DAY_SLOTS = 1 << 20
 
 Aggregate = str | Callable[[Column], Column]
 
 
-def clock_tick(events: DataFrame, time: str, window: timedelta = timedelta(0)) -> timedelta:
-    """The longest of minute, second and microsecond on which all events and their ends fall."""
-    offsets = events.withColumn("_minute", floor_time(time, MINUTE))
-    offsets = offsets.withColumn("_second", floor_time(time, SECOND))
-    off_minute, off_second = offsets.selectExpr(
-        f"bool_or({time} != _minute)", f"bool_or({time} != _second)"
-    ).first()
-    if not off_minute and not window % MINUTE:
-        return MINUTE
-    return SECOND if not off_second and not window % SECOND else MICROSECOND
+class Clock(NamedTuple):
+    """The ``tick`` on which events usually fall, and the days that need a ``finer`` one, if any."""
 
+    tick: timedelta
+    finer: DataFrame | None
 
-def condense(samples: DataFrame, columns: Sequence[str], tick: timedelta, *keys: str) -> DataFrame:
+
+def event_clock(
+    events: DataFrame, time: str, tick: timedelta, window: timedelta = timedelta(0)
+) -> Clock:
+    """A clock on whose ticks all events fall, as do the ends of their windows.
+
+    ``tick`` is a minute or a second. An event off it refines only its own participant's day, to
+    seconds or to microseconds. Days are hashed into a bounded number of slots, so that they can
+    always be broadcast; days that share a slot are merely condensed less.
+    """
+    moments = F.explode(F.array(time, F.col(time) + F.lit(window))) if window else F.col(time)
+    off_tick = (
+        events.select("subject_id", moments.alias("ts"))
+        .withColumn("_tick", floor_time("ts", tick))
+        .where("ts > _tick")
+        .withColumn("_second", floor_time("ts", SECOND))
+    )
+    if off_tick.isEmpty():
+        return Clock(tick, None)
+    days = off_tick.groupBy(_day_slot().alias("_slot"))
+    return Clock(tick, materialize(days.agg(F.expr("bool_and(ts = _second) AS _on_seconds"))))
+
+
+def _day_slot() -> Column:
+    return F.pmod(F.xxhash64("subject_id", F.to_date("ts")), F.lit(DAY_SLOTS))
+
+
+def condense(samples: DataFrame, columns: Sequence[str], clock: Clock, *keys: str) -> DataFrame:
     """Pre-aggregate samples to ``rows``, ``<column>_sum`` and ``<column>_count`` per tick.
 
     Samples exactly on a tick stay apart from those inside it. A condensed row therefore compares
     with any whole tick as its samples do, and joins on such times need only the condensed rows.
     """
+    ticked = samples.withColumn("_tick", floor_time("ts", clock.tick))
+    if clock.finer is not None:
+        refined = "CASE _on_seconds WHEN true THEN _second WHEN false THEN ts ELSE _tick END"
+        ticked = (
+            ticked.withColumns({"_slot": _day_slot(), "_second": floor_time("ts", SECOND)})
+            .join(F.broadcast(clock.finer), "_slot", "left")
+            .withColumn("_tick", F.expr(refined))
+        )
     sums = [f"sum({name}) AS {name}_sum" for name in columns]
     counts = [f"count({name}) AS {name}_count" for name in columns]
     return (
-        samples.withColumn("_tick", floor_time("ts", tick))
-        .withColumn("_inside", F.expr("ts > _tick"))
+        ticked.withColumn("_inside", F.expr("ts > _tick"))
         .groupBy("subject_id", *keys, "_tick", "_inside")
         .agg(*map(F.expr, ["min(ts) AS ts", "count(*) AS rows", *sums, *counts]))
         .drop("_tick", "_inside")
@@ -83,15 +113,19 @@ def assign_to_readings(rows: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def align_signal(
-    readings: DataFrame, samples: DataFrame, value: str, aggregate: Aggregate = "avg"
+    readings: DataFrame,
+    samples: DataFrame,
+    value: str,
+    extra: Mapping[str, Aggregate] | None = None,
 ) -> DataFrame:
-    """Add any one aggregate of a signal's ``value`` to each reading; null for an empty bucket."""
-    buckets = (
-        assign_to_readings(samples.where(F.isnotnull(value)), readings)
-        .groupBy("subject_id", "ts")
-        .agg(_aggregated(aggregate, value).alias(value))
-    )
-    return readings.join(buckets, ["subject_id", "ts"], "left")
+    """Add the ``bucket_statistics`` of one signal to every reading, named after its ``value``.
+
+    An empty bucket has no samples and null statistics.
+    """
+    signal = samples.selectExpr("subject_id", "ts", "0 AS metric", f"{value} AS sample_value")
+    names = {f"{kind}_value": f"{kind}_{value}" for kind in ("min", "max", "median", "std")}
+    buckets = bucket_statistics(readings, signal, extra).drop("metric").withColumnsRenamed(names)
+    return readings.join(buckets, ["subject_id", "ts"], "left").fillna(0, "n_samples")
 
 
 def _aggregated(aggregate: Aggregate, value: str) -> Column:
@@ -102,7 +136,7 @@ def _aggregated(aggregate: Aggregate, value: str) -> Column:
 def align_series(readings: DataFrame, sensors: DataFrame, food: DataFrame) -> DataFrame:
     """One row per reading with the sensor means and food totals of its bucket.
 
-    ``sensors`` and ``food`` are stored results of ``condense`` for the readings' ``clock_tick``. A
+    ``sensors`` and ``food`` are stored results of ``condense`` for the readings' ``event_clock``. A
     bucket without samples has a null mean, and one without food has zeros.
     """
     # Nested in one column, the food measures barely widen the far more frequent sensor rows.
@@ -177,7 +211,8 @@ def night_posture(
 
     readings = materialize(at_night(readings))
     candidates = samples.where(f"hour(ts) BETWEEN {after_hour} AND {before_hour - 1}")
-    condensed = materialize(at_night(condense(candidates, AXES, clock_tick(readings, "ts"))))
+    clock = event_clock(readings, "ts", SECOND)
+    condensed = materialize(at_night(condense(candidates, AXES, clock)))
     anchors = readings.selectExpr("subject_id", "night", "ts AS reading_ts")
     means = {axis.replace("acc", "mean"): condensed_mean(axis) for axis in AXES}
     postures = (

@@ -24,15 +24,20 @@ _IS_SENSOR_ROW = f"event_type = '{SENSOR_EVENT}'"
 _NUMBER = f" *{UNSIGNED_DECIMAL} *"
 
 
-def valid_readings(export: DataFrame) -> DataFrame:
-    """One reading per participant and time, from the sensor rows that have a time and a number."""
-    return first_per_time(
+def usable_rows(export: DataFrame) -> DataFrame:
+    """The sensor rows that have a time and a number."""
+    return (
         export.where(f"{_IS_SENSOR_ROW} AND ts IS NOT NULL")
         .where(has_form("glucose_text", _NUMBER))
         .selectExpr("subject_id", "ts", "try_cast(glucose_text AS double) AS glucose", "row_no")
     )
 
 
+def valid_readings(export: DataFrame) -> DataFrame:
+    """One reading per participant and time."""
+    return first_per_time(usable_rows(export))
+
+
 def first_per_time(readings: DataFrame) -> DataFrame:
     """Of several readings at one time, keep the one that comes first in the file."""
     return readings.groupBy("subject_id", "ts").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glycotrace.functions.times import DAY, HOUR, MICROSECOND, floor_time, micros_between
-from glycotrace.operators.alignment import clock_tick, condense
+from glycotrace.operators.alignment import Clock, condense
 from glycotrace.operators.series import Ordering, with_next
 from glycotrace.operators.temporal_joins import asof_join, window_join
 from glycotrace.sources.tables import FOOD_MEASURES
@@ -113,15 +113,26 @@ def with_glucose_until_next(meals: DataFrame, readings: DataFrame) -> DataFrame:
     return meals.join(responses, MEAL, "left")
 
 
+def lone_items(items: DataFrame, radius: timedelta) -> DataFrame:
+    """The named items that were a whole meal, with no other meal less than ``radius`` away."""
+    details = ("searched_food", "total_carb", "gi", "gl")
+    meals = items.groupBy(*MEAL).agg(
+        F.expr("count(*) AS n_items"), *(F.max(name).alias(name) for name in details)
+    )
+    alone = isolated_meals(meals, radius).where("n_items = 1 AND searched_food != ''")
+    return alone.select(*MEAL, *details)
+
+
 def sensor_means(
-    meals: DataFrame, samples: DataFrame, metrics: Sequence[str], span: timedelta = RESPONSE_SPAN
+    meals: DataFrame, samples: DataFrame, metrics: Sequence[str], span: timedelta, clock: Clock
 ) -> DataFrame:
     """``mean_<metric>`` within ``span`` of each meal that has any samples there.
 
     ``samples`` has a ``metric`` and a ``sample_value``. One missing value makes its mean null.
+    ``clock`` is the ``event_clock`` of the meals for this span.
     """
     samples = samples.where(F.col("metric").isin(*metrics))
-    condensed = condense(samples, ["sample_value"], clock_tick(meals, "time_begin", span), "metric")
+    condensed = condense(samples, ["sample_value"], clock, "metric")
 
     def strict_mean(metric: str) -> str:
         rows, values, total = (

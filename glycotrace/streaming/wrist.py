@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glycotrace.functions.times import MINUTE, floor_time
+from glycotrace.functions.times import MINUTE, SECOND, floor_time
 from glycotrace.functions.units import ACC_RATE_HZ, magnitude
 from glycotrace.operators import alignment
 from glycotrace.operators.filters import FILE_ORDER, HighPass, apply_filters, single_pole_constants
@@ -81,15 +81,15 @@ def stream_sensor_alignment(
     job = StreamJob(study, "stream_sensor_alignment", files_per_batch, interval)
     buckets, metrics = job.output("buckets", key=["subject_id", "ts"]), ("eda", "temp")
     readings = job.stored_readings()
-    tick = alignment.clock_tick(readings, "ts")
+    clock = alignment.event_clock(readings, "ts", SECOND)
     sums = [f"{metric}_{part}" for metric in metrics for part in ("sum", "count")]
 
     def apply_batch(signals: DataFrame, batch_id: int) -> None:
         samples = alignment.spread_metrics(signals, metrics).dropna(how="all", subset=metrics)
-        condensed = materialize(alignment.condense(samples, metrics, tick))
-        clock = select_cohort(readings, condensed.select("subject_id").distinct())
+        condensed = materialize(alignment.condense(samples, metrics, clock))
+        anchors = select_cohort(readings, condensed.select("subject_id").distinct())
         added = (
-            alignment.assign_to_readings(condensed, clock)
+            alignment.assign_to_readings(condensed, anchors)
             .groupBy(*buckets.key)
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
         )

@@ -7,14 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from glycotrace.functions.text import name_tokens
-from glycotrace.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, round_time
+from glycotrace.functions.times import HOUR, MINUTE, SECOND, round_time
 from glycotrace.operators import alignment, selection, splits
 from glycotrace.operators.meals import count_nearby, meal_totals
 from glycotrace.plans import cleaning, forecast_data, meals, profiles
 from glycotrace.plans.alignment import aligned_series
 from glycotrace.storage.table import Table
 from tests.brute_force import column
-from tests.support import assert_same, at, frame, grouped, records, tuples, write_tables
+from tests.support import (
+    assert_same,
+    at,
+    frame,
+    grouped,
+    item,
+    readings,
+    records,
+    tuples,
+    write_tables,
+)
 
 NUMBERED = "subject_id bigint, pos bigint, n bigint, ts timestamp_ntz"
 
@@ -109,17 +119,35 @@ def test_buckets_are_open_on_the_left_and_closed_on_the_right(spark, tmp_path, f
 
 
 @pytest.mark.parametrize(
-    "clock, window, tick",
+    "clock, window, n_rows",
     [
-        ("08:00", HOUR, MINUTE),
-        ("08:00", 90 * SECOND, SECOND),
-        ("08:00:01", HOUR, SECOND),
-        ("08:00:00.5", HOUR, MICROSECOND),
+        ("08:00", HOUR, 4),
+        ("08:00", 90 * SECOND, 240),
+        ("08:00:01", HOUR, 240),
+        ("08:00:00.5", HOUR, 480),
     ],
 )
-def test_samples_are_condensed_no_further_than_events_allow(spark, clock, window, tick):
-    events = frame(spark, [(at("07:00"),), (at(clock),)], "ts timestamp_ntz")
-    assert alignment.clock_tick(events, "ts", window) == tick
+def test_an_odd_event_refines_only_its_own_participant_and_day(spark, clock, window, n_rows):
+    events = [(1, at("07:00")), (1, at(clock))]
+    events = frame(spark, events, "subject_id bigint, ts timestamp_ntz")
+    starts = [(1, at("08:00")), (1, at("08:00", "2021-03-15")), (2, at("08:00"))]
+    samples = [(who, start + i * SECOND / 4, 1.0) for who, start in starts for i in range(480)]
+    condensed = alignment.condense(
+        frame(spark, samples, "subject_id bigint, ts timestamp_ntz, x double"),
+        ["x"],
+        alignment.event_clock(events, "ts", MINUTE, window),
+    )
+    sizes = tuples(condensed.groupBy("subject_id", F.to_date("ts")).count())
+    assert [size for *_, size in sizes] == [n_rows, 4, 4]
+
+
+def test_readings_and_meals_between_seconds_divide_the_samples_exactly(spark, tmp_path):
+    export = [*readings(("08:00:00.5", 90), ("08:05", 95)), (2, 0, at("08:00:00.5"), "Calibration")]
+    signals = [(1, "eda", i, at("08:00") + i * SECOND / 4, float(i)) for i in range(4)]
+    diary = [item(0, "08:00:00.4")]
+    write_tables(tmp_path, glucose_export=export, wrist_signals=signals, food_log=diary)
+    assert tuples(aligned_series(spark, tmp_path), "eda") == [(1,), (3,)]
+    assert tuples(meals.meal_response(spark, tmp_path), "mean_eda") == [(2.5,)]
 
 
 def test_crowded_buckets_get_the_same_median_and_extra_aggregates(spark):
@@ -134,8 +162,8 @@ def test_crowded_buckets_get_the_same_median_and_extra_aggregates(spark):
     ranked = alignment.bucket_statistics(readings, samples, extra, bucket_rows=10)
     assert_same(ranked, alignment.bucket_statistics(readings, samples, extra))
     assert tuples(ranked, "ts", "median_value", "total", "spread")[0] == (at("08:00"), 1, 5, 4)
-    totals = alignment.align_signal(readings, samples, "sample_value", "sum")
-    assert tuples(totals, "ts", "sample_value") == tuples(ranked, "ts", "total")
+    totals = alignment.align_signal(readings, samples, "sample_value", {"total": "sum"})
+    assert tuples(totals, "ts", "total") == tuples(ranked, "ts", "total")
 
 
 def test_half_steps_go_to_the_even_multiple(spark):

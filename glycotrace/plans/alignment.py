@@ -1,34 +1,40 @@
 """Jobs that put wrist signals and food on the glucose monitor's clock."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glycotrace.functions.times import SECOND
 from glycotrace.operators import alignment
 from glycotrace.operators.curves import elapsed_minutes
+from glycotrace.operators.gaps import fill_gaps
+from glycotrace.operators.glucose import usable_rows
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.selection import union_all
 from glycotrace.operators.wrist import acceleration_samples
-from glycotrace.plans.study import ITEMS, READINGS, Stage, Study
+from glycotrace.plans.study import ACTIVITY, ITEMS, READINGS, Stage, Study, Subjects
 from glycotrace.sources.tables import FOOD_MEASURES, SENSORS
 from glycotrace.storage.scratch import materialize
 
 ALIGNED = Stage("aligned_series", (*READINGS.inputs, *ITEMS.inputs, "wrist_acc", "wrist_signals"))
 
 
-def aligned_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def aligned_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
+) -> DataFrame:
     """Store every glucose reading with the wrist means and the food since the reading before."""
-    study = Study(spark, data_dir, output_dir)
-    return study.ensure(ALIGNED, lambda: build_aligned_series(study))
+    study = Study(spark, data_dir, output_dir, subjects)
+    return _stored_series(study)
 
 
 def aligned_series_zero_start(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
 ) -> DataFrame:
     """The aligned series on elapsed time, so that recordings from different dates compare."""
-    study = Study(spark, data_dir, output_dir)
-    aligned = aligned_series(spark, data_dir, study.output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
+    aligned = _stored_series(study)
     starts = aligned.groupBy("subject_id").agg(F.expr("min(ts) AS first_ts"))
     rebased = lookup_join(aligned, materialize(starts)).select(
         "subject_id",
@@ -41,18 +47,56 @@ def aligned_series_zero_start(
     return study.report("aligned_series_zero_start", rebased)
 
 
+def gap_filled_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_minutes: int = 30,
+    subjects: Subjects = None,
+) -> DataFrame:
+    """The aligned series with one row per five minutes and its short gaps interpolated.
+
+    Within a stretch without longer gaps, a lag of so many rows then always means the same time.
+    """
+    study = Study(spark, data_dir, output_dir, subjects)
+    filled = fill_gaps(_stored_series(study), timedelta(minutes=max_minutes))
+    return study.report("gap_filled_series", filled)
+
+
+def align_activity_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    extra: Mapping[str, alignment.Aggregate] | None = None,
+    subjects: Subjects = None,
+) -> DataFrame:
+    """Summarise movement intensity per glucose reading by count, extremes, median and spread.
+
+    A reading without samples stays. ``extra`` adds columns, as in ``{"total": "sum"}``.
+    """
+    study = Study(spark, data_dir, output_dir, subjects)
+    readings, samples = study.together(
+        study.stored_readings, lambda: study.ensure(ACTIVITY, study.activity)
+    )
+    statistics = alignment.align_signal(readings.drop("glucose"), samples, "acc", extra)
+    return study.report("align_activity_statistics", statistics)
+
+
 def align_signal_statistics(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     extra: Mapping[str, alignment.Aggregate] | None = None,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Summarise every wrist signal per glucose reading by count, extremes, median and spread.
 
     ``extra`` adds columns, as in ``{"total": "sum"}`` or ``{"skew": F.skewness}``.
     """
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     readings, samples = study.together(study.stored_readings, study.repaired_signals)
     statistics = alignment.bucket_statistics(readings, samples, extra)
     return study.report("align_signal_statistics", statistics)
@@ -65,20 +109,26 @@ def overnight_posture(
     *,
     after_hour: int = 3,
     before_hour: int = 8,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Set night-time glucose beside wrist orientation; lying on the sensor causes false lows."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     samples = acceleration_samples(study.raw("wrist_acc"))
     postures = alignment.night_posture(study.readings(), samples, after_hour, before_hour)
     return study.report("overnight_posture", postures)
 
 
+def _stored_series(study: Study) -> DataFrame:
+    return study.ensure(ALIGNED, lambda: build_aligned_series(study))
+
+
 def build_aligned_series(study: Study) -> DataFrame:
     """The rows of ``aligned_series``."""
-    tick, metrics = alignment.clock_tick(study.raw("glucose_export"), "ts"), ["hr", "eda", "temp"]
+    clock = alignment.event_clock(usable_rows(study.raw("glucose_export")), "ts", SECOND)
+    metrics = ["hr", "eda", "temp"]
 
     def condensed(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return materialize(alignment.condense(samples, columns, tick))
+        return materialize(alignment.condense(samples, columns, clock))
 
     *sensors, food, readings = study.together(
         lambda: condensed(study.activity(), ["acc"]),

@@ -8,7 +8,7 @@ from glycotrace.operators.diagnostics import READINGS_PER_DAY
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import number_by_time
 from glycotrace.plans.forecast_data import TRAINING_DAYS
-from glycotrace.plans.study import Study
+from glycotrace.plans.study import Study, Subjects
 from glycotrace.storage.scratch import materialize
 
 
@@ -19,9 +19,10 @@ def ar1_forecast(
     *,
     training_days: int = TRAINING_DAYS,
     steps: int = READINGS_PER_DAY,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Fit a first-order autoregression to each participant's training glucose and forecast on."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     readings = splits.split_by_time(study.stored_readings(), training_days)
     actual = (
         number_by_time(readings.where("split = 'test'"))
@@ -39,12 +40,13 @@ def arima_forecast(
     *,
     order: tuple[int, int, int] = (4, 1, 2),
     training_days: int = TRAINING_DAYS,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Fit ARIMA to glucose alone: one-step fits for training, then a forecast of the test days.
 
     Participants with less than a day's worth of training readings are left out.
     """
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     readings = study.stored_readings()
     sizes = splits.training_sizes(readings, training_days).where(f"n_train >= {READINGS_PER_DAY}")
     numbered = number_by_time(readings)
@@ -59,16 +61,17 @@ def arima_order_search(
     *,
     max_p: int = 5,
     max_q: int = 5,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Choose each participant's ARIMA order by the KPSS stationarity test and the AIC.
 
-    A series needs three readings per parameter of the largest model; shorter ones are left out.
+    Everyone with a reading gets a row. Its ``status`` tells whether the search converged, or why
+    there is no model.
     """
-    study = Study(spark, data_dir, output_dir)
-    series = number_by_time(study.stored_readings())
-    series = materialize(series.where(f"n >= {3 * (max_p + max_q + 2)}"))
+    study = Study(spark, data_dir, output_dir, subjects)
+    series = materialize(number_by_time(study.stored_readings()))
     details = ("aic", "mse", "kpss_level", "kpss_change", "constant", "ar", "ma")
     orders = arima.select_orders(series, max_p, max_q).selectExpr(
-        "subject_id", "n_train AS n_readings", "p", "d", "q", *details
+        "subject_id", "n AS n_readings", "status", "p", "d", "q", *details
     )
     return study.report("arima_order_search", orders)

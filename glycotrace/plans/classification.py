@@ -23,7 +23,7 @@ from glycotrace.operators.meals import MEAL, meal_totals, with_glucose_response
 from glycotrace.operators.profiles import pair_profile
 from glycotrace.operators.selection import drop_incomplete, within_limits
 from glycotrace.plans.meals import PERSONAL_PERCENTILES, personally_labelled_meals
-from glycotrace.plans.study import ITEMS, READINGS, Stage, Study
+from glycotrace.plans.study import ITEMS, READINGS, Stage, Study, tidy
 from glycotrace.storage.scratch import materialize
 
 FEATURES = ("total_carb", "sugar", "protein", "total_fat", "gi", "start_glucose")
@@ -50,6 +50,7 @@ HIGH_PERCENTILE = 95
 SPLIT_SEED = 435
 
 LABELLED_MEALS = Stage("high_response_dataset", (*READINGS.inputs, *ITEMS.inputs))
+POOLED_FIT = Stage("pooled_logistic_fit", LABELLED_MEALS.inputs)
 
 
 def high_response_dataset(
@@ -107,6 +108,7 @@ def feature_best_cutoffs(
     return study.report("feature_best_cutoffs", cutoffs)
 
 
+@tidy
 def high_response_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -169,26 +171,31 @@ def pooled_logistic_fit(
 ) -> DataFrame:
     """Fit the four models on all meals of the training participants and store the coefficients."""
     study = Study(spark, data_dir, output_dir)
-    meals = _labelled_meals(study, percentile).where("NOT held_out")
-    fits = fit_logistic(meals, [(model.features, LABEL) for model in CLASSIFIERS])
-    return study.publish("pooled_logistic_fit", _coefficient_table(spark, fits))
+    return _pooled_coefficients(study, percentile)
 
 
+@tidy
 def meal_risk_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    percentile: int = HIGH_PERCENTILE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Store each pooled model's chance of a high response for every logged meal, isolated or not.
 
-    The coefficients that ``pooled_logistic_fit`` stored in ``output_dir`` are used, and are fitted
-    first if there are none. The chance is null where a meal lacks one of a model's features.
+    The models are those of ``pooled_logistic_fit`` for this data and percentile, and are refitted
+    if either has changed. To use models from another study, name its output folder in
+    ``model_dir``. The chance is null where a meal lacks one of a model's features.
     """
     study = Study(spark, data_dir, output_dir)
-    stored = study.output("pooled_logistic_fit")
-    if not stored.exists():
-        pooled_logistic_fit(spark, data_dir, study.output_dir)
+    if model_dir is None:
+        coefficients = _pooled_coefficients(study, percentile)
+    else:
+        coefficients = Study(spark, data_dir, model_dir).output(POOLED_FIT.name).read()
     meals = with_glucose_response(materialize(meal_totals(study.items())), study.readings())
-    scores = score_with_table(meals, MEAL, FEATURES, stored.read())
-    return study.publish("meal_risk_scores", scores)
+    return study.publish("meal_risk_scores", score_with_table(meals, MEAL, FEATURES, coefficients))
 
 
 def carb_risk_curve(
@@ -272,6 +279,15 @@ def _labelled_meals(study: Study, percentile: int) -> DataFrame:
     return study.ensure(LABELLED_MEALS, build, percentile)
 
 
+def _pooled_coefficients(study: Study, percentile: int) -> DataFrame:
+    def build() -> DataFrame:
+        meals = _labelled_meals(study, percentile).where("NOT held_out")
+        fits = fit_logistic(meals, [(model.features, LABEL) for model in CLASSIFIERS])
+        return _coefficient_table(study.spark, fits)
+
+    return study.ensure(POOLED_FIT, build, percentile)
+
+
 def _split_meals(study: Study, percentile: int, seed: int) -> DataFrame:
     meals = _labelled_meals(study, percentile)
     drawn = splits.stratified_split(meals.where("NOT held_out"), MEAL, LABEL, seed)

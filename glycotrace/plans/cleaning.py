@@ -10,19 +10,19 @@ from glycotrace.operators.filters import HighPass, apply_filters
 from glycotrace.operators.glucose import rejected_readings, valid_readings
 from glycotrace.operators.selection import Moment, time_slice
 from glycotrace.operators.wrist import GRAVITY_CUTOFF_HZ
-from glycotrace.plans.study import ACTIVITY, ITEMS, READINGS, Study
+from glycotrace.plans.study import ACTIVITY, ITEMS, READINGS, Study, Subjects
 from glycotrace.sources.tables import AXES
 from glycotrace.storage.scratch import materialize
 
 
 def glucose_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
 ) -> DataFrame:
     """Store one validated glucose reading per participant and time.
 
     Sensor rows without a time or a number go to a quarantine table with the reason.
     """
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     export = study.raw("glucose_export")
     readings, _ = study.together(
         lambda: study.ensure(READINGS, lambda: valid_readings(export)),
@@ -31,12 +31,14 @@ def glucose_readings(
     return readings
 
 
-def clean_food_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_food_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
+) -> DataFrame:
     """Store the diary with repaired times and each item's glycemic index and load.
 
     Nothing is published if an item was lost or multiplied on the way.
     """
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
 
     def checked_items() -> DataFrame:
         items = materialize(study.items())
@@ -47,18 +49,18 @@ def clean_food_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def hr_timestamp_repair(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
 ) -> DataFrame:
     """Heart rate, with minute-only times spread evenly and the gaps in their values filled."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     return study.report("hr_timestamp_repair", wrist.metric_samples(study.repaired_signals(), "hr"))
 
 
 def activity_magnitude(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
 ) -> DataFrame:
     """Store the movement intensity, without gravity, of every accelerometer sample."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     return study.ensure(ACTIVITY, study.activity)
 
 
@@ -70,9 +72,10 @@ def acc_butterworth_highpass(
     cutoff_hz: float = GRAVITY_CUTOFF_HZ,
     start: Moment | None = None,
     end: Moment | None = None,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Remove gravity from each accelerometer axis with a filter that causes no delay."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     gravity_filter = HighPass.butterworth(cutoff_hz, ACC_RATE_HZ)
     filtered = _filtered_axes(study, gravity_filter, start, end)
     return study.report("acc_butterworth_highpass", filtered)
@@ -86,9 +89,10 @@ def acc_single_pole_highpass(
     cutoff_hz: float = GRAVITY_CUTOFF_HZ,
     start: Moment | None = None,
     end: Moment | None = None,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Remove gravity from each accelerometer axis with a filter that never looks ahead."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     gravity_filter = HighPass.single_pole(cutoff_hz, ACC_RATE_HZ)
     filtered = _filtered_axes(study, gravity_filter, start, end)
     return study.report("acc_single_pole_highpass", filtered)
@@ -100,18 +104,19 @@ def highpass_filter_comparison(
     output_dir: str | None = None,
     *,
     cutoff_hz: float = GRAVITY_CUTOFF_HZ,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Measure per participant and axis how closely the two gravity filters agree."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     comparison = wrist.compare_filters(study.raw("wrist_acc"), cutoff_hz)
     return study.report("highpass_filter_comparison", comparison)
 
 
 def temperature_calendar_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
 ) -> DataFrame:
     """Add the hour, weekday and other calendar features to every skin temperature sample."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     samples = wrist.metric_samples(study.raw("wrist_signals"), "temp")
     features = samples.withColumns(calendar_features("ts"))
     return study.report("temperature_calendar_features", features)

@@ -10,7 +10,7 @@ from glycotrace.operators.selection import drop_incomplete, position_slice, sele
 from glycotrace.operators.series import number_by_time, with_lags
 from glycotrace.operators.splits import TEST_SHARE
 from glycotrace.plans.alignment import ALIGNED, build_aligned_series
-from glycotrace.plans.study import Stage, Study
+from glycotrace.plans.study import Stage, Study, Subjects, tidy
 from glycotrace.sources.tables import FOOD_MEASURES, SENSORS
 from glycotrace.storage.scratch import materialize
 
@@ -32,6 +32,7 @@ def glucose_split_by_time(
     return study.report("glucose_split_by_time", splits.with_training_mean(readings, "glucose"))
 
 
+@tidy
 def signal_split_by_fraction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, train_share: float = 0.8
 ) -> DataFrame:
@@ -61,9 +62,10 @@ def forecast_dataset(
     output_dir: str | None = None,
     *,
     test_share: float = TEST_SHARE,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Store the complete aligned rows of the usable participants, numbered and split in time."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     rows = splits.split_off_tail(complete_series(study), test_share).select(
         "subject_id", "pos", "ts", "split", "glucose", *SENSORS, *FOOD_MEASURES
     )
@@ -78,9 +80,10 @@ def forecast_lag_features(
     predictors: Sequence[str] = ("gi", "gl", *SENSORS),
     p: int = 1,
     q: int = 3,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Store the lagged terms of a distributed-lag model as columns, for use with other learners."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     lags = {"glucose": range(1, p + 1), **{name: range(q + 1) for name in predictors}}
     series = splits.split_off_tail(complete_series(study))
     lagged = position_slice(with_lags(series, lags), start=max(p, q))

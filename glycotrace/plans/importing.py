@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from glycotrace.operators.profiles import value_counts
 from glycotrace.operators.selection import best_per_key, union_all, union_tagged
-from glycotrace.plans.study import Study
+from glycotrace.plans.study import OPTIONAL_TABLES, Study, tidy
 from glycotrace.sources import layouts
 from glycotrace.sources.layouts import DEMOGRAPHICS, DIARY, MONITOR, RATINGS, WRIST, Layout
 from glycotrace.sources.lines import newest_files
@@ -16,6 +16,7 @@ from glycotrace.sources.tables import AXES, read_table, write_table
 from glycotrace.storage.scratch import materialize
 
 
+@tidy
 def study_import(
     spark: SparkSession,
     data_dir: str,
@@ -29,8 +30,12 @@ def study_import(
     """Build the tables of a new study from everyone's newest files, and count each table's rows.
 
     The tables go to ``<output_dir>/study/export-<number>``, which any job can take as ``data_dir``.
-    The last three options are the participants' settings, by id. Heart rate without seconds is
-    recognised from the data.
+    The catalog and the judged food names are copied from ``data_dir``, or left empty if it has
+    none; ``ingest_catalog_file`` can add a catalog later.
+
+    The participants are those in ``data_dir``, if any, and everyone with a file or a line of
+    demographics. The last three options set their settings by id, and otherwise the stored ones
+    stay. Heart rate without seconds is recognised from the data.
     """
     study = Study(spark, data_dir, output_dir)
     source, folder = study.uploads(csv_dir), study.new_export_folder("study")
@@ -43,41 +48,52 @@ def study_import(
 
     parsed = study.together(*(partial(parse, layout) for layout in kinds))
     samples, events, items, ratings, people = map(layouts.good_lines, parsed)
+    enrolled = _enrol(study.optional("participants"), newest, people, samples)
     tables = {
-        "participants": _enrol(people, samples, diary_shift_days, held_out, forecast_excluded),
+        "participants": _with_settings(enrolled, diary_shift_days, held_out, forecast_excluded),
         "glucose_export": events,
         "wrist_acc": layouts.one_column_per_channel(samples.where("metric = 'acc'"), AXES),
         "wrist_signals": layouts.one_row_per_channel(samples.where("metric != 'acc'")),
         "food_log": items,
         "diary_gi": ratings,
     }
+    carried = {name: study.optional(name) for name in ("gi_catalog", *OPTIONAL_TABLES)}
+    carried["upload_files"] = study.optional("upload_files").limit(0)
     study.together(
         lambda: study.publish("study_quarantine", union_all(map(layouts.bad_lines, parsed))),
-        *(partial(write_table, rows, folder, name) for name, rows in tables.items()),
+        *(partial(write_table, rows, folder, name) for name, rows in (tables | carried).items()),
     )
     counts = {t: value_counts(read_table(spark, folder, t), "subject_id", "n_rows") for t in tables}
     return study.report("study_import", union_tagged(counts, "table_name"))
 
 
-def _enrol(
-    people: DataFrame,
-    samples: DataFrame,
+def _enrol(stored: DataFrame, files: DataFrame, people: DataFrame, samples: DataFrame) -> DataFrame:
+    """Everyone who is stored or has sent anything, with their newest demographics."""
+    newest = best_per_key(people, ["subject_id"], "received_at", "file_id", "row_no")
+    stamps = (
+        samples.where("metric = 'hr'")
+        .groupBy("subject_id")
+        .agg(F.expr("if(count(*) > 1, bool_and(second(ts) = 0), NULL) AS on_minutes"))
+    )
+    return (
+        stored.join(files.select("subject_id").dropna().distinct(), "subject_id", "full")
+        .join(newest.selectExpr("subject_id", "(gender, hba1c) AS sent"), "subject_id", "full")
+        .join(stamps, "subject_id", "left")
+        .withColumns({c: F.expr(f"nvl2(sent, sent.{c}, {c})") for c in ("gender", "hba1c")})
+        .withColumn("hr_minute_stamps", F.coalesce("on_minutes", "hr_minute_stamps"))
+    )
+
+
+def _with_settings(
+    participants: DataFrame,
     diary_shift_days: Mapping[int | str, int] | None,
     held_out: Sequence[int],
     forecast_excluded: Sequence[int],
 ) -> DataFrame:
-    subject, shift = F.col("subject_id"), F.lit(0)
+    subject, shift = F.col("subject_id"), F.zeroifnull("diary_shift_days")
     for who, days in (diary_shift_days or {}).items():
         shift = F.when(subject == int(who), days).otherwise(shift)
-    settings = {
-        "diary_shift_days": shift,
-        "held_out": subject.isin(list(held_out)),
-        "forecast_excluded": subject.isin(list(forecast_excluded)),
-    }
-    stamps = (
-        samples.where("metric = 'hr'")
-        .groupBy("subject_id")
-        .agg(F.expr("count(*) > 1 AND bool_and(second(ts) = 0) AS hr_minute_stamps"))
+    flags = {"held_out": held_out, "forecast_excluded": forecast_excluded}
+    return participants.withColumn("diary_shift_days", shift).withColumns(
+        {name: subject.isin(list(ids)) | F.expr(f"{name} IS TRUE") for name, ids in flags.items()}
     )
-    newest = best_per_key(people, ["subject_id"], "received_at", "file_id", "row_no")
-    return newest.join(stamps, "subject_id", "left").withColumns(settings)

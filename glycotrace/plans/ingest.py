@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from glycotrace.operators.selection import union_all
 from glycotrace.operators.upserts import upsert_newest
-from glycotrace.plans.study import Study
+from glycotrace.plans.study import Study, tidy
 from glycotrace.sources.layouts import (
     DEMOGRAPHICS,
     DIARY,
@@ -26,6 +26,7 @@ from glycotrace.sources.lines import newest_files
 from glycotrace.storage.scratch import materialize
 
 
+@tidy
 def ingest_wrist_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
@@ -35,6 +36,7 @@ def ingest_wrist_files(
     return samples.select("file_id", "row_no", "channel", "subject_id", "ts", "sample_value")
 
 
+@tidy
 def ingest_glucose_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def ingest_glucose_files(
     return _load(study, csv_dir, MONITOR, "uploaded_readings").drop("received_at", "metric")
 
 
+@tidy
 def ingest_food_log_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def ingest_food_log_files(
     return _load(study, csv_dir, DIARY, "uploaded_items").drop("received_at", "metric")
 
 
+@tidy
 def ingest_gi_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +63,7 @@ def ingest_gi_files(
     return _load(study, csv_dir, RATINGS, "uploaded_ratings").drop("received_at", "metric")
 
 
+@tidy
 def demographics_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
@@ -75,6 +80,7 @@ def demographics_upsert(
     return merged.select(*enrolled.columns, "merge_action")
 
 
+@tidy
 def glucose_upload_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
@@ -91,6 +97,7 @@ def glucose_upload_merge(
     return merged.select("subject_id", "ts", "glucose", "file_id", "merge_action")
 
 
+@tidy
 def upload_load_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:

@@ -7,14 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glycotrace.functions.times import MINUTE
 from glycotrace.functions.units import HIGH_GLUCOSE
 from glycotrace.functions.values import reaches
 from glycotrace.operators import curves, meals
+from glycotrace.operators.alignment import event_clock
 from glycotrace.operators.glucose import episodes
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.meals import MEAL
 from glycotrace.operators.temporal_joins import asof_join
-from glycotrace.plans.study import Study, glucose_thresholds
+from glycotrace.plans.study import Study, Subjects, glucose_thresholds, tidy
 from glycotrace.storage.scratch import materialize
 
 PERSONAL_PERCENTILES = (80, 90, 95)
@@ -22,15 +24,21 @@ SENSOR_MEANS = ("mean_temp", "mean_hr", "mean_acc", "mean_eda")
 
 
 def meal_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, hours: float = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    hours: float = 2,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Group diary items into meals, and mark those with no other meal within ``hours``."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     totals = meals.meal_totals(study.items())
     counted = meals.count_nearby(totals, timedelta(hours=hours))
     return study.report("meal_totals", counted.withColumn("isolated", F.expr("recent_meals = 1")))
 
 
+@tidy
 def meal_response(
     spark: SparkSession,
     data_dir: str,
@@ -39,16 +47,18 @@ def meal_response(
     threshold: float = HIGH_GLUCOSE,
     hours: float = 2,
     sensor_hours: float = 2,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Store each isolated meal with its nutrients, glucose response, wrist means and label.
 
     ``hours`` is both how far other meals must stay away and how long glucose is followed.
     """
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     responses = build_meal_response(study, threshold, hours, sensor_hours)
     return study.publish("meal_response", responses)
 
 
+@tidy
 def between_meal_response(
     spark: SparkSession,
     data_dir: str,
@@ -57,12 +67,13 @@ def between_meal_response(
     threshold: float = HIGH_GLUCOSE,
     hours: float = 2,
     sensor_hours: float = 2,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Store each isolated meal with the glucose from it until the next isolated meal.
 
     Meals are isolated if ``hours`` lie between them. One without readings gets no wrist means.
     """
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     has_readings = F.isnotnull("max_glu_post_meal")
     responses = (
         _meal_data_set(study, meals.with_glucose_until_next, hours, sensor_hours)
@@ -72,15 +83,49 @@ def between_meal_response(
     return study.publish("between_meal_response", responses)
 
 
+def single_food_response(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    hours: float = 3,
+    subjects: Subjects = None,
+) -> DataFrame:
+    """Measure across the cohort how much each food raises glucose when it is eaten alone.
+
+    The rise is the peak within ``hours`` less the first reading, and no other meal may lie closer
+    than that. The food's rated glycemic index and load stand beside it.
+    """
+    study = Study(spark, data_dir, output_dir, subjects)
+    span = timedelta(hours=hours)
+    eaten_alone = materialize(meals.lone_items(study.items(), span))
+    foods = (
+        meals.with_glucose_response(eaten_alone, study.readings(), span)
+        .where("diff_glucose IS NOT NULL")
+        .groupBy("searched_food")
+        .agg(
+            F.expr("count(*) AS n_meals"),
+            F.expr("count(DISTINCT subject_id) AS n_subjects"),
+            F.expr("avg(diff_glucose) AS mean_rise"),
+            F.expr("stddev_samp(diff_glucose) AS std_rise"),
+            F.expr("avg(total_carb) AS mean_carb"),
+            F.expr("avg(gi) AS mean_gi"),
+            F.expr("avg(gl) AS mean_gl"),
+        )
+    )
+    return study.report("single_food_response", foods)
+
+
 def personal_threshold_labels(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     percentiles: Sequence[int] = PERSONAL_PERCENTILES,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Label each isolated meal by whether it reached that participant's own glucose percentiles."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     thresholds, labels = [f"p{p:02d}" for p in percentiles], [f"high_{p}" for p in percentiles]
     labelled = personally_labelled_meals(study, percentiles)
     shown = labelled.select(*MEAL, "max_glucose", *thresholds, *labels)
@@ -88,10 +133,15 @@ def personal_threshold_labels(
 
 
 def meal_curves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, hours: float = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    hours: float = 3,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """The glucose curve after every logged meal, raw and relative to its first reading."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     points = curves.meal_curves(study.meal_times(), study.readings(), timedelta(hours=hours))
     return study.report("meal_curves", points)
 
@@ -103,29 +153,40 @@ def standard_meal_curves(
     *,
     hours: float = 3,
     foods: Sequence[str] = meals.STANDARD_FOODS,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """The glucose curve after every standard breakfast, which all participants have in common."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     breakfasts = meals.meal_times(meals.standard_meal_items(study.unrated_items(), foods))
     points = curves.meal_curves(materialize(breakfasts), study.readings(), timedelta(hours=hours))
     return study.report("standard_meal_curves", points)
 
 
 def meal_curve_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, hours: float = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    hours: float = 3,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Lay each participant's meal curves side by side, with their mean response per offset."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     span = timedelta(hours=hours)
     points = curves.meal_curves(study.meal_times(), study.readings(), span)
     return study.report("meal_curve_matrix", curves.curve_matrix(points, span))
 
 
 def meal_curve_shape(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, hours: float = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    hours: float = 3,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Describe each meal's curve by its peak and the times at which it rises, peaks and returns."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     shapes = curves.curve_shapes(study.meal_times(), study.readings(), timedelta(hours=hours))
     return study.report("meal_curve_shape", shapes)
 
@@ -137,12 +198,13 @@ def glucose_meal_timeline(
     *,
     first_day: int | date | str = 3,
     last_day: int | date | str = 4,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Cut a timeline of glucose, its changes and meal markers out of every recording.
 
     A day is a date, or a number of days after the participant's first reading.
     """
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     times, readings = study.together(study.meal_times, study.stored_readings)
     entries = curves.timeline(readings, times, first_day, last_day)
     return study.report("glucose_meal_timeline", entries)
@@ -155,9 +217,10 @@ def high_glucose_episodes(
     *,
     percentile: int = 95,
     hours: float = 2,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Find each participant's stretches of unusually high glucose, and the meal before each."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     times, readings = study.together(study.meal_times, study.stored_readings)
     thresholds = glucose_thresholds(readings, [percentile]).selectExpr(
         "subject_id", f"from_p{percentile:02d} AS threshold"
@@ -206,9 +269,10 @@ def _meal_data_set(
     isolated = study.isolated_meals(rated=True, radius=timedelta(hours=hours))
     as_signal = ("subject_id", "ts", "'acc' AS metric", "acc AS sample_value")
     span = timedelta(hours=sensor_hours)
+    clock = event_clock(isolated, "time_begin", MINUTE, span)
 
     def means(samples: DataFrame, *metrics: str) -> DataFrame:
-        return materialize(meals.sensor_means(isolated, samples, metrics, span))
+        return materialize(meals.sensor_means(isolated, samples, metrics, span, clock))
 
     of_movement, of_signals, responses = study.together(
         lambda: means(study.activity().selectExpr(*as_signal), "acc"),

@@ -10,7 +10,7 @@ from glycotrace.operators import diagnostics, glucose, profiles
 from glycotrace.operators.percentiles import approximate_percentiles
 from glycotrace.operators.selection import attach_subject, union_all, union_tagged
 from glycotrace.operators.series import number_by_time
-from glycotrace.plans.study import Study, glucose_thresholds
+from glycotrace.plans.study import Study, Subjects, glucose_thresholds
 from glycotrace.sources.tables import WRIST_METRICS
 
 
@@ -34,9 +34,10 @@ def glucose_percentiles(
     output_dir: str | None = None,
     *,
     percentiles: Sequence[int] = (5, 80, 90, 95),
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Each participant's exact glucose percentiles, which serve as personal thresholds."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     readings = study.readings()
     thresholds = glucose_thresholds(readings, percentiles).selectExpr(
         "subject_id", "n AS n_readings", *(f"p{percent:02d}" for percent in percentiles)
@@ -50,18 +51,19 @@ def glucose_range_histogram(
     output_dir: str | None = None,
     *,
     edges: Sequence[int] = profiles.GLUCOSE_RANGE_EDGES,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """The share of each participant's readings in each glucose range."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     readings = study.readings()
     return study.report("glucose_range_histogram", profiles.range_histogram(readings, edges))
 
 
 def glucose_series_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
 ) -> DataFrame:
     """Summarise each participant's glucose recording next to their gender and HbA1c."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     summary = profiles.series_summary(study.readings())
     described = attach_subject(summary, study.raw("participants"), "gender", "hba1c").select(
         "subject_id", "gender", finite("hba1c").alias("hba1c"), *summary.columns[1:]
@@ -70,38 +72,50 @@ def glucose_series_summary(
 
 
 def glucose_differences(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
 ) -> DataFrame:
     """The change in glucose over one and two readings, which quantifies spikes."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     changes = glucose.differences(study.stored_readings(), 1, 2)
     return study.report("glucose_differences", changes.withColumn("rate_2", F.expr("diff_2 / 2")))
 
 
-def glucose_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def glucose_gaps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
+) -> DataFrame:
     """Find the periods in which the monitor missed its five-minute rhythm."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     return study.report("glucose_gaps", glucose.gaps(study.stored_readings()))
 
 
 def glucose_autocorrelation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_lag: int = 150
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_lag: int = 150,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Each participant's glucose autocorrelation with 95% confidence bands."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     series = number_by_time(study.stored_readings())
     correlations = diagnostics.autocorrelation(series, "glucose", max_lag).drop("n")
     return study.report("glucose_autocorrelation", correlations)
 
 
 def glucose_partial_autocorrelation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_lag: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_lag: int = 15,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Each participant's partial autocorrelation, which suggests an autoregressive order.
 
     Series that are constant, or have fewer than two readings per reported lag, give no rows.
     """
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     series = number_by_time(study.stored_readings())
     correlations = diagnostics.autocorrelation(series, "glucose", max_lag)
     partial = diagnostics.partial_autocorrelation(correlations.where(f"n >= {2 * (max_lag + 1)}"))
@@ -114,9 +128,10 @@ def glucose_seasonal_decomposition(
     output_dir: str | None = None,
     *,
     period: int = diagnostics.READINGS_PER_DAY,
+    subjects: Subjects = None,
 ) -> DataFrame:
     """Split each participant's glucose into trend, daily pattern and residual."""
-    study = Study(spark, data_dir, output_dir)
+    study = Study(spark, data_dir, output_dir, subjects)
     series = number_by_time(study.stored_readings())
     parts = diagnostics.seasonal_decomposition(series, "glucose", period).drop("pos", "n")
     return study.report("glucose_seasonal_decomposition", parts)

@@ -4,6 +4,7 @@ import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,12 @@ from glycotrace import __version__
 from glycotrace.operators import diary, meals, wrist
 from glycotrace.operators.glucose import valid_readings
 from glycotrace.operators.percentiles import exact_percentiles
-from glycotrace.operators.selection import union_all
+from glycotrace.operators.selection import select_cohort, union_all
 from glycotrace.operators.series import SUBJECT
 from glycotrace.sources.lines import CsvFolder, FileSource, UploadTable
-from glycotrace.sources.tables import WRIST_METRICS, read_table, table_path
+from glycotrace.sources.tables import SCHEMAS, WRIST_METRICS, read_table, table_path
 from glycotrace.storage import files
-from glycotrace.storage.scratch import concurrently, materialize, shared_folder
+from glycotrace.storage.scratch import concurrently, materialize, scratch_scope, shared_folder
 from glycotrace.storage.table import Table
 
 # Percentiles rank glucose values in blocks of this many mg/dL.
@@ -36,18 +37,63 @@ READINGS = Stage("glucose_readings", ("glucose_export",))
 ITEMS = Stage("clean_food_log", ("food_log", "diary_gi", "participants"))
 ACTIVITY = Stage("activity_magnitude", ("wrist_acc",))
 
+# A study that has crawled or judged nothing yet may lack these.
+OPTIONAL_TABLES = ("catalog_pages", "food_matches", "food_guesses")
+RATINGS = Stage("diary_ratings", ("food_log", "gi_catalog", *OPTIONAL_TABLES))
 
-class Study:
-    """The tables in ``data_dir``, and a place for what a job makes of them."""
+Subjects = Sequence[int] | None
+"""The ids of the participants for whom a job runs, or None for everyone."""
+
+
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose result reads only output tables, so that it removes its scratch."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **options)
+
+    return run
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+
+class Study:
+    """The tables in ``data_dir``, and a place for what a job makes of them.
+
+    With ``subjects``, only those participants' rows are read, and the outputs go to a subfolder so
+    that they never replace those of a full run.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        subjects: Subjects = None,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir)
         self.output_dir = str(output_dir or f"{shared_folder(spark)}/output/{uuid.uuid4().hex}")
         self._keeps_reports = output_dir is not None
+        self._subjects = None if subjects is None else sorted(set(subjects))
+        self._everyone = self
+        if subjects is not None:
+            self._everyone = Study(spark, data_dir, self.output_dir)
+            self.output_dir += f"/subjects-{_digest(self._subjects)[:12]}"
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """An input table. Current ``RATINGS`` stand in for ``diary_gi``."""
+        if name in OPTIONAL_TABLES:
+            return self.optional(name)
+        ratings = self._everyone.stored(RATINGS) if name == "diary_gi" else None
+        rows = ratings or read_table(self.spark, self.data_dir, name)
+        is_narrowed = self._subjects is not None and "subject_id" in rows.columns
+        return select_cohort(rows, self._subjects) if is_narrowed else rows
+
+    def optional(self, name: str) -> DataFrame:
+        """A whole input table, or no rows if the study lacks it."""
+        if files.exists(self.spark, table_path(self.data_dir, name)):
+            return read_table(self.spark, self.data_dir, name)
+        return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
     def uploads(self, csv_dir: str | None = None) -> FileSource:
         """The files below ``csv_dir`` if it is given, else those in the ``upload_files`` table."""
@@ -73,7 +119,7 @@ class Study:
     def stored(self, stage: Stage, *settings: object) -> DataFrame | None:
         """A stage's table, if it was built from the present inputs with the same settings."""
         table = self.output(stage.name)
-        is_current = table.exists() and table.label() == self._fingerprint(stage, settings)
+        is_current = table.exists() and table.label() == self.fingerprint(stage, *settings)
         return table.read() if is_current else None
 
     def ensure(self, stage: Stage, build: Callable[[], DataFrame], *settings: object) -> DataFrame:
@@ -81,13 +127,18 @@ class Study:
         if (rows := self.stored(stage, *settings)) is not None:
             return rows
         # Taken before the inputs are read, so that a change during the build shows afterwards.
-        fingerprint = self._fingerprint(stage, settings)
-        return self.output(stage.name).replace(build(), fingerprint)
-
-    def _fingerprint(self, stage: Stage, settings: Sequence[object]) -> str:
-        paths = [table_path(self.data_dir, name) for name in stage.inputs]
+        fingerprint = self.fingerprint(stage, *settings)
+        with scratch_scope(self.spark):
+            return self.output(stage.name).replace(build(), fingerprint)
+
+    def fingerprint(self, stage: Stage, *settings: object) -> str:
+        """A text that changes whenever a stage's inputs or settings do."""
+        names = list(stage.inputs)
+        if "diary_gi" in names and self._everyone.stored(RATINGS):
+            names += RATINGS.inputs
+        paths = [table_path(self.data_dir, name) for name in names]
         markers = {path: files.change_marker(self.spark, path) for path in paths}
-        return hashlib.sha256(repr((__version__, markers, settings)).encode()).hexdigest()
+        return _digest((__version__, markers, settings))
 
     def together(self, *steps: Callable[[], object]) -> list:
         """Run independent steps at the same time and return their results."""
@@ -156,3 +207,7 @@ class Study:
 def glucose_thresholds(readings: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Each participant's exact glucose percentiles, as ``exact_percentiles`` gives them."""
     return exact_percentiles(readings, SUBJECT, "glucose", percents, _GLUCOSE_BLOCK_WIDTH)
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from glycotrace.operators.kernels import spread
 from glycotrace.operators.series import SUBJECT, Ordering, number_rows
-from glycotrace.sources.tables import SCHEMAS
 
 # The header of each exported column.
 CATALOG_HEADERS = {
@@ -32,11 +31,6 @@ def write_catalog(catalog: DataFrame, folder: str) -> None:
     named.write.csv(folder, **_FORMAT)
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalog file, or a folder of them, into the columns of ``gi_catalog``."""
-    return spark.read.csv(path, schema=SCHEMAS["gi_catalog"], multiLine=True, **_FORMAT)
-
-
 def write_ratings(ratings: DataFrame, folder: str) -> None:
     """Write one file per participant, in diary order, under ``folder/subject_id=<id>``.
 

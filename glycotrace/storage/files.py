@@ -18,6 +18,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -39,9 +44,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def change_marker(spark: SparkSession, path: str) -> tuple[int, int, int]:
+def change_marker(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
     """File count, size and modification time of a file or folder, to notice that it changed."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     summary = file_system.getContentSummary(location)
     modified = file_system.getFileStatus(location).getModificationTime()
     return summary.getFileCount(), summary.getLength(), modified

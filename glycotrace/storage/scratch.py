@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,22 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch folder", default=Non
 def shared_folder(spark: SparkSession) -> str:
     """This library's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting unset; it then gets a temporary folder.
+    Only a local session may leave that setting unset; it then gets a temporary folder that lasts as
+    long as this process.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="glycotrace-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = f"file:{_local_folder().name}"
     return f"{root.rstrip('/')}/glycotrace"
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="glycotrace-", ignore_cleanup_errors=True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet scan with a known size and no lineage."""
     spark = rows.sparkSession

@@ -1,12 +1,14 @@
 """The high-response classifiers, against NumPy fits and counting by hand."""
 
 import math
+import shutil
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from glycotrace.models import logistic, metrics
+from glycotrace.operators.meals import RESPONSE_SPAN
 from glycotrace.plans import classification
 from glycotrace.storage.table import Table
 from tests.brute_force import auc, column, log_loss, logistic_fit, matrix, sigmoid, with_ones
@@ -204,12 +206,35 @@ def test_a_useless_score_has_its_best_point_at_the_origin(spark):
     assert tuples(summary, "cutoff", "auc") == [(0.1, 0.125)]
 
 
-def test_stored_coefficients_score_every_meal(spark, study, shared_output):
+def test_every_meal_is_scored_whether_isolated_or_not(spark, study, shared_output):
     scores = records(classification.meal_risk_scores(spark, study.dir, shared_output))
-    starts = by_meal(study.expected("glucose_after_meals"))
-    assert len(scores) == len(MODELS) * len(study.expected("meal_totals"))
+    totals = by_meal(study.expected("meal_totals"))
+    first_points = by_meal(row for row in study.expected("meal_curves") if not row["point_no"])
+    starts = {
+        key: point["glucose"]
+        for key, point in first_points.items()
+        if point["ts"] and point["ts"] - point["time_begin"] <= RESPONSE_SPAN
+    }
+    assert len(scores) == len(MODELS) * len(totals)
     for number, rows in grouped(scores, "model_no").items():
-        meals = [starts[key] | row for key, row in by_meal(rows).items() if key in starts]
+        meals = [
+            totals[key] | row | {"start_glucose": starts.get(key)}
+            for key, row in by_meal(rows).items()
+        ]
+        assert any(meal["probability"] and not meal["isolated"] for meal in meals)
         fit = fitted(training_meals(study), MODELS[number])
         chances = sigmoid(with_ones(matrix(meals, MODELS[number])) @ fit)
         assert column(meals, "probability") == pytest.approx(chances, abs=1e-7, nan_ok=True)
+
+
+def test_scores_never_use_a_stale_model_unasked(spark, made_up_study, tmp_path):
+    other, output = shutil.copytree(made_up_study.dir, tmp_path / "other"), tmp_path / "output"
+
+    def fits_after(data, **options) -> int:
+        classification.meal_risk_scores(spark, data, output, **options)
+        return len(Table(spark, output / "pooled_logistic_fit").versions())
+
+    assert fits_after(made_up_study.dir) == fits_after(made_up_study.dir) == 1
+    assert fits_after(other, model_dir=output) == 1
+    assert fits_after(other) == 2
+    assert fits_after(other, percentile=80) == 3

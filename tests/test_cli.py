@@ -1,13 +1,16 @@
 """The command line, and a study imported from CSV files."""
 
+from collections import Counter
+
 import pytest
 
 from glycotrace import cli
 from glycotrace.plans.importing import study_import
+from glycotrace.plans.ingest import demographics_upsert
 from glycotrace.sources.tables import read_table
 from glycotrace.storage.table import Table
 from tests.plain_csv import WRIST_KINDS, read_files
-from tests.support import at, records, tuples
+from tests.support import at, records, tuples, write_tables
 
 # One participant's files, made up for the test.
 FILES = {
@@ -53,13 +56,35 @@ def test_from_a_folder_of_files_to_the_meal_data_set(spark, run, tmp_path):
     assert tuples(Table(spark, output / "glucose_percentiles").read()) == [(7, 2, 125)]
 
 
-def test_an_import_takes_only_the_newest_files(spark, study):
-    files = read_files(study.rows("upload_files"), f"{WRIST_KINDS}|Dexcom|Food_Log|GI")
-    newest = {(file["subject_id"], file["kind"]): file for file in files}.values()
-    counts = study_import(spark, study.dir).where("table_name != 'participants'")
-    assert counts.groupBy().sum("n_rows").first()[0] == sum(
-        f["n_lines"] - len(f["bad"]) for f in newest
-    )
+def test_an_import_enrols_everyone_and_takes_their_newest_files(spark, study):
+    files = list(read_files(study.rows("upload_files"), f"{WRIST_KINDS}|Dexcom|Food_Log|GI"))
+    tables = dict(ACC="wrist_acc", Dexcom="glucose_export", Food_Log="food_log", GI="diary_gi")
+    people = [*files, *study.rows("participants"), *records(demographics_upsert(spark, study.dir))]
+    expected = Counter({("participants", person["subject_id"]) for person in people})
+    for (subject, kind), file in {(f["subject_id"], f["kind"]): f for f in files}.items():
+        expected[tables.get(kind, "wrist_signals"), subject] += file["n_lines"] - len(file["bad"])
+    counts = tuples(study_import(spark, study.dir))
+    assert {(table, subject): n for table, subject, n in counts} == +expected
+
+
+def test_an_imported_study_keeps_settings_and_serves_the_matching_jobs(spark, run, tmp_path):
+    uploads = [(i, path, None, text) for i, (path, text) in enumerate(FILES.items()) if i]
+    uploads.append((9, "data/008/HR_008.csv", None, FILES["data/007/HR_007.csv"]))
+    stored = [(8, "MALE", 6.0, 150, None, None, True), (9, None, None, None, True, True, None)]
+    data = write_tables(tmp_path / "data", upload_files=uploads, participants=stored)
+    (data / "catalog_pages.parquet").unlink()
+    (data / "gi_catalog.csv").write_text(",Food Name,GI,Serving Size,Carb Serving,GL\n0,Oats,50,,,")
+
+    output, study = tmp_path / "output", tmp_path / "output" / "study" / "export-000000"
+    run("study_import", data, output, "--held-out", "[7]", "--diary-shift-days", '{"7": 1}')
+    assert tuples(read_table(spark, study, "participants")) == [
+        (7, None, None, 1, True, True, False),
+        (8, "MALE", 6.0, 150, True, False, True),
+        (9, None, None, 0, True, True, False),
+    ]
+    run("ingest_catalog_file", data, output, "--study-dir", study)
+    run("diary_gi_enrichment", study, output)
+    assert tuples(Table(spark, output / "clean_food_log").read(), "gi", "gl") == [(50, 20)]
 
 
 @pytest.mark.parametrize("arguments", [["--help"], ["ardl_grid_search", "--help"]])

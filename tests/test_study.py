@@ -1,11 +1,15 @@
 """Jobs that share an output folder build on each other's tables, but never on stale ones."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from glycotrace.operators.diary import require_same_items
 from glycotrace.operators.lookups import BROADCAST_SETTING
-from glycotrace.plans import cleaning, meals, profiles
+from glycotrace.plans import alignment, cleaning, meals, profiles
 from glycotrace.plans.study import Study
+from glycotrace.storage.scratch import shared_folder
 from glycotrace.storage.table import Table
 from tests.support import assert_same, at, frame, session_setting, tuples, write_tables
 
@@ -52,3 +56,27 @@ def test_results_do_not_depend_on_broadcasts_or_ansi_mode(spark, made_up_study):
     ):
         responses = meals.between_meal_response(spark, made_up_study.dir)
     assert_same(responses, made_up_study.expected("between_meal_response"))
+
+
+@pytest.mark.parametrize(
+    "job", [meals.meal_response, alignment.gap_filled_series, alignment.align_activity_statistics]
+)
+def test_chosen_participants_get_their_rows_of_a_full_run(spark, made_up_study, tmp_path, job):
+    expected = [row for row in made_up_study.expected(job.__name__) if row["subject_id"] == 2]
+    assert expected
+    assert_same(job(spark, made_up_study.dir, tmp_path, subjects=[2]), expected)
+    assert not Table(spark, tmp_path / job.__name__).exists()
+
+
+def test_the_choice_of_participants_reaches_the_scans(spark, made_up_study, capsys):
+    Study(spark, made_up_study.dir, subjects=[2, 1]).signals().explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 4 and all("In(subject_id, [1,2])" in line for line in pushed)
+
+
+@pytest.mark.parametrize("job", [meals.meal_response, alignment.aligned_series])
+def test_a_job_that_publishes_leaves_no_scratch(spark, made_up_study, tmp_path, job):
+    scratch = Path(urlparse(shared_folder(spark)).path, "scratch")
+    before = set(scratch.glob("*"))
+    assert job(spark, made_up_study.dir, tmp_path).count() > 0
+    assert set(scratch.glob("*")) == before

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glycotrace.llm.batches import Columns, bounds_of, map_batches, text_bytes
@@ -146,8 +145,8 @@ def compare_spans(rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFra
 def _hash_columns(
     batch: pa.RecordBatch, names: Sequence[str]
 ) -> tuple[PrefixHashes, np.ndarray, np.ndarray]:
-    """Hash the texts of some columns end to end; also their starts and lengths, a row per column."""
-    joined = b"".join(str(text_bytes(batch[name])[0], "utf-8").encode("utf-32-le") for name in names)
+    """Hash the texts of some columns end to end, with a row of starts and lengths per column."""
+    joined = b"".join(text_bytes(batch[name])[0] for name in names).decode().encode("utf-32-le")
     lengths = np.array([pc.utf8_length(batch[name]).to_numpy() for name in names], np.int64)
     starts = bounds_of(lengths.ravel())[:-1].reshape(lengths.shape)
     return PrefixHashes(np.frombuffer(joined, "<u4")), starts, lengths

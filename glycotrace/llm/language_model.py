@@ -153,4 +153,5 @@ def _to_cells(buckets: np.ndarray, estimates: np.ndarray) -> np.ndarray:
 
 def _from_cells(cells: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     steps = cells[:, None] >> 8 * np.arange(order, -1, -1) & 0xFF
-    return cells >> 8 * (order + 1), np.where(steps > 0, 0.5 ** ((steps - 1) / STEPS_PER_HALVING), 0)
+    estimates = np.where(steps > 0, 0.5 ** ((steps - 1) / STEPS_PER_HALVING), 0)
+    return cells >> 8 * (order + 1), estimates

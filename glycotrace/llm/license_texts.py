@@ -15,20 +15,21 @@ class Template(NamedTuple):
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 # The names by which one-line notices refer to licences: label, key and name.
+_COMMONS = "a Creative Commons {} 4.0 International License"
 _NAMES = (
     ("agpl", "affero", "the GNU Affero General Public License"),
     ("apache-2.0", "apache license", "the Apache License, Version 2.0"),
     ("bsd-2-clause", "bsd 2", "the BSD 2-Clause License"),
     ("bsd-3-clause", "bsd 3", "the BSD 3-Clause License"),
     ("cc-by", "cc by", "CC BY"),
-    ("cc-by", "commons attribution", "a Creative Commons Attribution 4.0 International License"),
+    ("cc-by", "commons attribution", _COMMONS.format("Attribution")),
     ("cc-by-nc", "by nc", "CC BY-NC"),
-    ("cc-by-nc", "noncommercial", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc", "noncommercial", _COMMONS.format("Attribution-NonCommercial")),
     ("cc-by-nc-nd", "nc nd", "CC BY-NC-ND"),
     ("cc-by-nc-sa", "nc sa", "CC BY-NC-SA"),
     ("cc-by-nd", "by nd", "CC BY-ND"),
     ("cc-by-sa", "by sa", "CC BY-SA"),
-    ("cc-by-sa", "sharealike", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-sa", "sharealike", _COMMONS.format("Attribution-ShareAlike")),
     ("cc0-1.0", "cc0", "CC0 1.0"),
     ("gpl", "gnu general public", "the GNU General Public License"),
     ("isc", "isc", "the ISC License"),
@@ -55,7 +56,11 @@ _BSD_CONDITIONS = """
 # One-line notices, then the granting paragraphs and file headers that the licences publish.
 TEMPLATES = (
     Template("reserved", "all rights reserved", "All rights reserved."),
-    *(Template(label, key, f"{verb} under {name}") for label, key, name in _NAMES for verb in _VERBS),
+    *(
+        Template(label, key, f"{verb} under {name}")
+        for label, key, name in _NAMES
+        for verb in _VERBS
+    ),
     Template("agpl", "affero", _GNU_NOTICE.format("Affero General")),
     Template(
         "apache-2.0",

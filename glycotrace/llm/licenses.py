@@ -80,12 +80,14 @@ class LicenseMatcher:
             found = self._automaton.occurrences(state, longest, shortest)
             for (number, own_end), length in found.items():
                 is_whole = length == self._sizes[number]
-                if number >= len(self._keys):
-                    phrases += [(self._labels[number], end - length)] * is_whole
-                elif is_whole or length >= self._min_match:
+                is_template = number < len(self._keys)
+                if is_whole and not is_template:
+                    phrases.append((self._labels[number], end - length))
+                elif is_template and (is_whole or length >= self._min_match):
                     matches[number][end - length, own_end - length] = _Match(end, own_end, length)
         notices = self._best_notices(matches)
-        places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if notices else []
+        decoded = text.decode(errors="replace") if notices else ""
+        places = [word.span() for word in _WORD.finditer(decoded)]
         return {
             "n_words": len(words),
             "phrases": sorted(phrases, key=lambda phrase: phrase[1]),

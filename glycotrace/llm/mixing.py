@@ -55,8 +55,8 @@ def plan_mix(
 ) -> DataFrame:
     """One row per row of ``documents``, with the number of ``copies`` that the mix takes of it.
 
-    Sources share ``budget`` times all words by their ``weights``, but no document is taken more than
-    ``max_copies`` times. Among documents of similar length, the chance of the sampled copy is
+    Sources share ``budget`` times all words by their ``weights``, but no document is taken more
+    than ``max_copies`` times. Among documents of similar length, the chance of the sampled copy is
     proportional to ``priority``, a column or a function of the array of words; a null, NaN or
     non-positive priority ranks last. The draw depends on the rows and ``seed`` alone.
 

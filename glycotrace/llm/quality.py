@@ -92,10 +92,8 @@ def keep_good_documents(
 def common_words(documents: DataFrame, size: int) -> DataFrame:
     """Per ``lang``, the ``size`` short words that most documents contain; ties go by spelling."""
     short_word = rf"(?<!\S)[\p{{L}}\p{{M}}]{{1,{COMMON_WORD_LETTERS}}}+(?!\S)"
-    terms = documents.select(
-        or_empty("lang").alias("lang"),
-        F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(short_word), 0))).alias("term"),
-    )
+    contained = F.array_distinct(F.regexp_extract_all("text", F.lit(short_word), 0))
+    terms = documents.select(or_empty("lang").alias("lang"), F.explode(contained).alias("term"))
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "term")
     counted = terms.groupBy("lang", "term").count()
     leading = counted.withColumn("rank", F.row_number().over(by_frequency)).where(f"rank <= {size}")

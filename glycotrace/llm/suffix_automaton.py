@@ -65,7 +65,7 @@ class SuffixAutomaton:
         return state
 
     def _exact_successor(self, state: int, token: Hashable) -> int:
-        """The state whose longest stretch is that of ``state`` plus ``token``, split off if needed."""
+        """The state, split off if need be, whose longest stretch is ``state``'s and ``token``."""
         target, longest = self._moves[state][token], self._longest[state] + 1
         if self._longest[target] == longest:
             return target

@@ -57,8 +57,8 @@ def write_archives(
     characters that a URL may not hold are percent-encoded. Other columns are ignored, and an empty
     table gives no archives. An archive ends with the record that takes it to ``archive_bytes``.
     """
-    payload = or_empty("html").cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    payload = or_empty("html").cast("binary").alias("payload")
+    rows = pages.select("page_id", "url", payload).withColumn("key", F.sha2("payload", 256))
     large = rows.where(F.octet_length("payload") >= min_revisit_bytes)
     groups = large.groupBy("key").agg(F.max("page_id").alias("response"), F.count("*").alias("n"))
     rows = rows.join(materialize(groups.where("n > 1").drop("n")), "key", "left").drop("key")
@@ -99,8 +99,9 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     be told from payload and is not read.
     """
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
-    splits = archives.where("size > 0").select("path", "size").distinct().withColumn("start", starts)
-    splits = materialize(splits.withColumn("end", F.least(F.col("start") + split_bytes, "size")))
+    ends = F.least(F.col("start") + split_bytes, "size")
+    files = archives.where("size > 0").select("path", "size").distinct()
+    splits = materialize(files.withColumn("start", starts).withColumn("end", ends))
     n_splits = max(splits.count(), 1)
 
     schema = "path string, offset bigint, successor bigint, exit bigint"
@@ -129,11 +130,12 @@ def reachable_entries(candidates: DataFrame, reached: DataFrame) -> DataFrame:
             return reached
         reached = reached.union(further)
         onward = jumps.selectExpr("path", "offset AS exit", "exit AS beyond")
-        jumps = materialize(jumps.join(onward, ["path", "exit"]).selectExpr(*place, "beyond AS exit"))
+        doubled = jumps.join(onward, ["path", "exit"]).selectExpr(*place, "beyond AS exit")
+        jumps = materialize(doubled)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload of the record that it refers to, if that is among ``records``."""
+    """Give each revisit the payload of the record that it refers to, if that is present."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     others = records.where(~is_revisit)
     payloads = others.selectExpr("record_id AS refers_to_record", "payload")

@@ -12,7 +12,7 @@ from tests.support import frame, records
 
 COMMON_WORDS = {
     "en": "the of and to a in is that it for was on with as be by are this at from".split(),
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
+    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein er als".split(),
 }
 _SYLLABLES = "ber cal dom est fin gor hul ist jan kel lum mor nis opa pre qua".split()
 

@@ -51,7 +51,8 @@ def test_likeness_is_the_share_of_common_ends(spark):
         ("abc", None): (0, 0, 0),
         (None, ""): (0, 0, 1),
     }
-    rows = frame(spark, [(i, *pair) for i, pair in enumerate(cases)], "i int, text string, b string")
+    pairs = [(i, *pair) for i, pair in enumerate(cases)]
+    rows = frame(spark, pairs, "i int, text string, b string")
     found = [row["b"] for row in records(fingerprint_texts(rows, ["b"], ["i"]).sort("i"))]
     assert [tuple(one.values())[1:] for one in found] == list(cases.values())
     assert [one["fingerprint"] for one in found] == [plain_fingerprint(b or "") for _, b in cases]
@@ -59,7 +60,7 @@ def test_likeness_is_the_share_of_common_ends(spark):
 
 def test_probes_inside_and_outside_the_texts(spark):
     chance = random.Random(2)
-    texts = [["".join(chance.choices("a😀", k=chance.randrange(12))) for _ in "ab"] for _ in range(30)]
+    texts = [["".join(chance.choices("a😀", k=i % n)) for n in (11, 12)] for i in range(30)]
     probes = [(a, b, n) for a in (-1, 0, 3, 9) for b in (0, 2, 20) for n in (None, 0, 2, 5)]
     rows = spark.createDataFrame(
         [(i, *pair, probes if i else None) for i, pair in enumerate(texts)],

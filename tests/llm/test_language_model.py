@@ -103,7 +103,8 @@ def test_scores_and_weights_across_many_chunks_and_shards(spark, order):
 def test_planted_weights_are_recovered():
     estimates = np.array([[0.25, 0.7, 0.0], [0.25, 0.3, 0.1], [0.25, 0.0, 0.9], [0.25, 0.0, 0.0]])
     planted = np.array([0.2, 0.5, 0.3])
-    found = language_model.expectation_maximisation(estimates, estimates @ planted * 1e6, planted > 0)
+    n_events = estimates @ planted * 1e6
+    found = language_model.expectation_maximisation(estimates, n_events, planted > 0)
     assert found == pytest.approx(planted, abs=0.005)
 
 

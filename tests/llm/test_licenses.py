@@ -78,7 +78,7 @@ def test_every_template_is_told_from_its_relatives():
 
 
 def test_matches_are_chained_across_edits():
-    edited = MIT.replace("any person", "every good citizen").replace("merge,", "").replace("\n", "\n #")
+    edited = MIT.replace("any person", "all good men").replace("merge,", "").replace("\n", "\n #")
     text = f"é😀 {edited} The end."
     ((label, start, end, coverage),) = MATCHER.scan(text.encode())["notices"]
     assert (label, text[start:end]) == ("mit", edited.removesuffix(":"))

@@ -50,7 +50,8 @@ def test_the_code_is_perfect():
 @pytest.mark.parametrize("fingerprint", [0, -1, 0x1F2E3D4C5B6A7988, -0x6543210FEDCBA987])
 def test_every_fingerprint_within_three_bits_shares_a_key(fingerprint):
     flips = [sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(64), n)]
-    keys = simhash.fuzzy_keys(np.array(flips, np.uint64).view(np.int64) ^ fingerprint, golay.error_table())
+    neighbours = np.array(flips, np.uint64).view(np.int64) ^ fingerprint
+    keys = simhash.fuzzy_keys(neighbours, golay.error_table())
     assert np.isin(keys, keys[0][keys[0] >= 0]).any(axis=1).all()
 
 
@@ -68,7 +69,8 @@ def test_a_crowded_key_loses_no_link(spark, max_distance, block_size):
     rows = frame(spark, zip(prints), "fingerprint bigint")
     roots = connected_components(simhash.near_links(rows, max_distance, block_size))
     groups = plain_groups(prints, max_distance)
-    assert tuples(roots) == sorted((one, min(all_)) for one, all_ in groups.items() if len(all_) > 1)
+    linked = sorted(one for one in prints if len(groups[one]) > 1)
+    assert tuples(roots) == [(one, min(groups[one])) for one in linked]
 
 
 def test_components_of_a_long_shuffled_path(spark):

@@ -38,7 +38,7 @@ def forgetful_encoder() -> Encoder:
 @given(st.lists(st.lists(st.sampled_from([*SNIPPETS, "<|endoftext|>"])).map("".join), min_size=1))
 def test_encoding_by_words_equals_encoding_whole_texts(forgetful_encoder, plain_ids, texts):
     ids, bounds = forgetful_encoder.encode(pa.array(["skipped", *texts]).slice(1), 9)
-    assert [list(some) for some in np.split(ids, bounds[1:-1])] == [plain_ids(t) + [9] for t in texts]
+    assert list(map(list, np.split(ids, bounds[1:-1]))) == [plain_ids(t) + [9] for t in texts]
 
 
 def test_token_files_round_trip(spark, corpus, plain_ids):
@@ -56,7 +56,8 @@ def test_token_files_round_trip(spark, corpus, plain_ids):
     "name, end_id, kind", [(DEFAULT_VOCABULARY, 70_000, "<u4"), ("word_bpe_49k.json", 1, "<u2")]
 )
 def test_shards_are_plain_arrays(spark, tmp_path, unmerged_tasks, name, end_id, kind):
-    texts, tokenizer = [prose(seed, 30) for seed in range(60)], Tokenizer.from_file(str(vocabulary(name)))
+    texts = [prose(seed, 30) for seed in range(60)]
+    tokenizer = Tokenizer.from_file(str(vocabulary(name)))
     rows = documents(spark, enumerate(texts), clashing=True).repartition(3)
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
         manifest = token_files.write_token_files(rows, str(tmp_path), end_id, vocabulary(name), 200)

@@ -5,12 +5,11 @@ import hashlib
 from collections import Counter
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from glycotrace.llm import jobs, warc
-from glycotrace.llm.corpus import PAGES
+from glycotrace.llm.corpus import PAGES, read_pages
 from glycotrace.llm.warc_records import encode_record
 from tests.llm.made_up_corpus import multiset
 from tests.support import frame, tuples
@@ -41,7 +40,7 @@ def expected_records(pages: list[tuple]) -> Counter:
 
 
 def test_sample_pages_round_trip(spark, sample_corpus):
-    pages = [tuple(p.values()) for p in pq.read_table(f"{sample_corpus.dir}/pages.parquet").to_pylist()]
+    pages = tuples(read_pages(spark, sample_corpus.dir))
     assert multiset(jobs.archive_round_trip(spark, sample_corpus.dir)) == expected_records(pages)
 
 
@@ -62,7 +61,8 @@ def test_files_follow_the_standard_and_strays_are_ignored(spark, tmp_path):
     head, _, rest = gzip.decompress(Path(path).read_bytes()).partition(b"\r\n\r\n")
     assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:")
     assert b"sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N" in head
-    assert head.endswith(b"Content-Length: %d" % (len(rest) - 4)) and rest.endswith(b"hello\r\n\r\n")
+    assert head.endswith(b"Content-Length: %d" % (len(rest) - 4))
+    assert rest.endswith(b"hello\r\n\r\n")
 
     (tmp_path / "shard-of-a-lost-task.warc.gz").write_bytes(Path(path).read_bytes())
     assert warc.read_archives(warc.written_archives(spark, str(tmp_path))).count() == 1

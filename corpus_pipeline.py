@@ -6,11 +6,13 @@ lost executor never sends the work back to an earlier stage. All stages but the
 columns that they were given, further ones included, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glycotrace.llm import credentials, jobs, mixing, quality, simhash
 from glycotrace.llm.corpus import read_documents
-from glycotrace.storage.scratch import materialize
+from glycotrace.plans.study import Stage, Study
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +49,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder, and return the last one's result."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder, and return the last one's result.
+
+    Each result is stored under its stage's name, and the stage's scratch is then removed. With the
+    same ``output_dir`` and unchanged documents, a stopped run resumes after its last whole stage.
+    """
+    outputs, docs = Study(spark, sf_dir, output_dir), read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = outputs.ensure(Stage(name, ("documents",)), partial(stage, spark, docs, sf_dir))
     return docs

@@ -144,7 +144,7 @@ def test_upserts_ignore_batching_order_and_repeats(spark, made_up_study, tmp_pat
     "job, table, path, text",
     [
         (ingest.ingest_wrist_files, "samples", "HR_1.csv", "datetime,hr\n{0},-1e999\n{0},1e2"),
-        (ingest.ingest_gi_files, "ratings", "GI_1.csv", "time_begin,GI_Food,GI\n{0},,1e999\n{0},,1"),
+        (ingest.ingest_gi_files, "ratings", "GI_1.csv", "time_begin,GI_Food,GI\n{0},,1e999\n{0},,"),
     ],
 )
 def test_an_infinite_number_is_quarantined(spark, tmp_path, job, table, path, text):

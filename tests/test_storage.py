@@ -71,7 +71,8 @@ def test_merging_rewrites_only_recent_keys_and_spreads_a_large_one(
         table.append(rows((2 + batch % 2, batch, "small")).coalesce(1))
     table.replace_keys(rows((1,)), rows())
 
-    first, second = (spark.read.parquet(str(p)) for p in sorted(tmp_path.glob("commit=*-delta01-*")))
+    merges = sorted(tmp_path.glob("commit=*-delta01-*"))
+    first, second = (spark.read.parquet(str(folder)) for folder in merges)
     per_file = first.where("day = 0").groupBy("_metadata.file_name").count()
     assert max(count for _, count in tuples(per_file)) < 600
     assert tuples(second, "day") == [(1,), (2,), (3,)]

@@ -17,7 +17,7 @@ from glycotrace.storage.scratch import shared_folder
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in the folder that the driver and all executors share."""
+    """An unused path in the folder that all machines of the cluster share."""
     return f"{shared_folder(spark)}/output/{name}-{uuid.uuid4().hex}"
 
 

@@ -18,11 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glycotrace.llm import shards
 from glycotrace.llm.batches import Columns, binary_cells, each_row, map_partitions, to_columns
 from glycotrace.llm.corpus import or_empty
 from glycotrace.llm.ordering import prefix_sums
+from glycotrace.llm.shards import (
+    create_file,
+    new_shard_name,
+    open_file,
+    read_manifest,
+    write_manifest,
+)
 from glycotrace.llm.tokenizing import shared_encoder
+from glycotrace.operators.kernels import spread
 from glycotrace.storage.scratch import materialize
 
 SHARD_TOKENS = 1 << 29
@@ -51,9 +58,9 @@ def write_token_files(
     def write_shard(name: str, batches: Iterator[pa.RecordBatch]) -> dict:
         n_documents = n_tokens = 0
         with (
-            shards.create_file(f"{folder}/{name}.tokens") as token_file,
-            shards.create_file(f"{folder}/{name}.offsets") as offset_file,
-            shards.create_file(f"{folder}/{name}.documents") as document_file,
+            create_file(f"{folder}/{name}.tokens") as token_file,
+            create_file(f"{folder}/{name}.offsets") as offset_file,
+            create_file(f"{folder}/{name}.documents") as document_file,
         ):
             offset_file.write(np.zeros(1, "<u8"))
             for batch in batches:
@@ -68,7 +75,7 @@ def write_token_files(
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for number, first in zip(count(), batches):
-            yield to_columns([write_shard(shards.new_shard_name(number), chain([first], batches))])
+            yield to_columns([write_shard(new_shard_name(number), chain([first], batches))])
 
     # The partition of origin lets the ranges split even a great many repeats of one row.
     texts = documents.select(
@@ -78,11 +85,11 @@ def write_token_files(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     written = materialize(map_partitions(ordered, write_partition, _SHARD))
     bases = {"token_base": F.col("n_tokens"), "document_base": F.col("n_documents")}
-    return shards.write_manifest(prefix_sums(written, [], ["shard"], **bases), folder)
+    return write_manifest(prefix_sums(written, [], ["shard"], **bases), folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored document, read by one task per shard.
+    """One row per stored document, with the shards dealt over the tasks.
 
     ``position`` and ``start`` count the documents and the ids before it in the whole corpus, and
     ``ids`` holds its ``n_tokens`` ids as little-endian unsigned 32-bit integers.
@@ -92,10 +99,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in each_row(batches):
             yield from _read_shard(f"{folder}/{entry['shard']}", entry)
 
-    manifest = shards.read_manifest(spark, folder)
-    entries = manifest.repartition(max(manifest.count(), 1))
     schema = "doc_id bigint, position bigint, start bigint, n_tokens bigint, ids binary"
-    return map_partitions(entries, read_partition, schema)
+    return map_partitions(spread(read_manifest(spark, folder)), read_partition, schema)
 
 
 def _document_entries(doc_ids: pa.Array) -> bytes:
@@ -126,6 +131,6 @@ def _read_shard(path: str, entry: dict) -> Iterator[Columns]:
 
 def _view(path: str, kind: np.dtype, start: int, end: int) -> np.ndarray:
     """Items ``start`` to ``end`` of a flat file; raises if the file is too short."""
-    with shards.open_file(path) as file:
+    with open_file(path) as file:
         file.seek(start * kind.itemsize)
         return np.frombuffer(file.read_buffer((end - start) * kind.itemsize), kind, end - start)

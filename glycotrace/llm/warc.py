@@ -22,10 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glycotrace.llm import shards
 from glycotrace.llm.batches import BATCH_BYTES, Columns, each_row, map_partitions, to_columns
 from glycotrace.llm.corpus import or_empty
+from glycotrace.llm.shards import (
+    create_file,
+    new_shard_name,
+    open_file,
+    read_manifest,
+    write_manifest,
+)
 from glycotrace.llm.warc_records import Archive, Record, encode_head, encode_record, split_http
+from glycotrace.operators.kernels import spread
 from glycotrace.storage.scratch import materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -67,21 +74,21 @@ def write_archives(
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         records = (_page_record(page, stamp, compress) for page in each_row(batches))
         for number, first in zip(count(), records):
-            name, size = shards.new_shard_name(number) + (".warc.gz" if compress else ".warc"), 0
-            with shards.create_file(f"{folder}/{name}") as file:
+            name, size = new_shard_name(number) + (".warc.gz" if compress else ".warc"), 0
+            with create_file(f"{folder}/{name}") as file:
                 for record in chain([first], records):
                     size += file.write(record)
                     if size >= archive_bytes:
                         break
             yield {"name": [name], "size": [size]}
 
-    shards.write_manifest(map_partitions(rows, write_partition, "name string, size bigint"), folder)
+    write_manifest(map_partitions(rows, write_partition, "name string, size bigint"), folder)
     return written_archives(pages.sparkSession, folder)
 
 
 def written_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``size`` of the archives that ``write_archives`` committed to a folder."""
-    manifest = shards.read_manifest(spark, folder)
+    manifest = read_manifest(spark, folder)
     return manifest.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "size")
 
 
@@ -102,16 +109,15 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     ends = F.least(F.col("start") + split_bytes, "size")
     files = archives.where("size > 0").select("path", "size").distinct()
     splits = materialize(files.withColumn("start", starts).withColumn("end", ends))
-    n_splits = max(splits.count(), 1)
 
     schema = "path string, offset bigint, successor bigint, exit bigint"
-    candidates = materialize(map_partitions(splits.repartition(n_splits), _candidates, schema))
+    candidates = materialize(map_partitions(spread(splits), _candidates, schema))
     file_starts = splits.where("start = 0").selectExpr("path", "start AS offset")
     entries = reachable_entries(candidates, file_starts)
     entered = splits.join(
         entries.withColumn("start", F.expr(f"offset - offset % {split_bytes}")), ["path", "start"]
     )
-    return map_partitions(entered.repartition(n_splits), _read_chains, _RECORDS)
+    return map_partitions(spread(entered), _read_chains, _RECORDS)
 
 
 def reachable_entries(candidates: DataFrame, reached: DataFrame) -> DataFrame:
@@ -172,7 +178,7 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
 
 @contextmanager
 def _open(split: dict) -> Iterator[Archive]:
-    with io.BufferedReader(shards.open_file(split["path"])) as file:
+    with io.BufferedReader(open_file(split["path"])) as file:
         yield Archive(file, split["size"], compressed=split["path"].endswith(".gz"))
 
 

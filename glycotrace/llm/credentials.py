@@ -88,7 +88,7 @@ DETECTORS = (
         weak=True,
     ),
 )
-_SCOPE_END = Detector("scope", "scope", r"\n[\x20\t\r]*(?:-{3,}|\[[^\[\]\n]*\])?[\x20\t\r]*+(?=\n)")
+_SCOPE_END = Detector("scope", "scope", r"\n[ \t\r]*+(?:-{3,}+|\[[^\[\]\n]*+\])?[ \t\r]*+(?=\n)")
 
 
 def scan_documents(

@@ -75,7 +75,7 @@ def learn_weights(ngrams: NgramCounts) -> np.ndarray:
     """A row of mixture weights per bucket: the uniform distribution's, then those of each order.
 
     The grid bounds the tallies of a bucket whatever the size of the corpus, and only the weights
-    reach the driver. A bucket without held-out events weighs all its estimates equally.
+    are collected. A bucket without held-out events weighs all its estimates equally.
     """
     order, sizes = ngrams.order, ngrams.sizes
 

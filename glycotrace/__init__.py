@@ -6,5 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The NumPy kernels travel inside their tasks, so executors need no copy of this package.
+# The NumPy kernels travel inside their tasks, so executors need no copy of this package. For that,
+# a kernel must name the package's functions and classes directly, not through one of its modules.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glycotrace.functions.values import finite
-from glycotrace.models import arma_steps
-from glycotrace.models.arma_steps import OVERFLOW, SEARCHING, Search
+from glycotrace.models.arma_steps import (
+    OVERFLOW,
+    SEARCHING,
+    Search,
+    hand_over,
+    summarize_chunk,
+    system_at_rest,
+    undo_moving_average,
+)
 from glycotrace.models.lagged import count_chunks, lag_matrix
 from glycotrace.models.least_squares import triangular
 from glycotrace.operators.diagnostics import KPSS_CRITICAL, kpss
@@ -64,7 +71,7 @@ class Arima:
         errors = np.full(len(values), np.nan)
         if len(values) >= len(polynomial):
             unexplained = np.convolve(values, polynomial, "valid") - self.constant
-            solved = arma_steps.undo_moving_average(self.ma, unexplained, before)
+            solved = undo_moving_average(self.ma, unexplained, before)
             errors[len(polynomial) - 1 :] = solved[len(before) :]
         return errors
 
@@ -110,14 +117,14 @@ def fit_orders(
         for p, q in orders:
             search = Search.start(p, q)
             while search.status == SEARCHING:
-                system = arma_steps.system_at_rest(design, search.trial, p)
+                system = system_at_rest(design, search.trial, p)
                 search.step(triangular(system[q:]), system[len(design) :, 0])
             yield {**vars(search), "history": history}
 
     def summarize(rows: Arrays, trials: Arrays) -> Pieces:
         design, history = prepare(rows)
         for one in records(trials):
-            summary = arma_steps.summarize_chunk(design, one["trial"], one["p"])
+            summary = summarize_chunk(design, one["trial"], one["p"])
             yield {**one, **summary, "history": history}
 
     chunks = overlapping_chunks(series.select(*_SERIES, "pos", target), reach, 0, chunk_rows)
@@ -141,7 +148,7 @@ def _search_across_chunks(chunks: DataFrame, orders, summarize, chunk_rows: int)
         width = search.p + 2 + search.q * (search.q + 2)
         cells = zip(summaries["factor"], summaries["tail"])
         parts = [(unpack([factor], width), unpack([tail], width)) for factor, tail in cells]
-        search.step(*arma_steps.hand_over(parts, search.p, search.q))
+        search.step(*hand_over(parts, search.p, search.q))
         yield {**vars(search), "history": summaries["history"][-1]}
 
     long_series = chunks.select(*_SERIES).distinct()

@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         # A zone with daylight saving exposes any step that leaves wall-clock time.
         .config("spark.sql.session.timeZone", "America/New_York")
+        # Keeps the working folder off the workers' path, so that kernels must travel whole.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):

@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections.abc import Callable
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,27 +13,32 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from glycotrace.llm.batches import binary_cells, bounds_of, text_bytes
+from glycotrace.llm.batches import binary_cells, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 1_500_000
-_TEXTS_PER_CALL = 4096
-_IDS = pa.large_list(pa.uint32())
+_TEXTS_PER_CALL = 64
+
+# Latin letters, perhaps after a space.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+# Byte-level vocabularies spell the bytes that Latin-1 cannot print with the letters from U+0100.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(0x100)]
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole batches.
 
-    A byte-level vocabulary never merges across the space before a word. Its texts are therefore cut
-    there, and each distinct word is encoded once and remembered. Other vocabularies encode every
-    text whole.
+    A byte-level vocabulary never merges across the space before a word or the stop after it. Its
+    texts are therefore cut there, and each distinct word is encoded once and remembered. Other
+    vocabularies encode every text whole.
     """
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_before_spaces(json.loads(definition))
+        self._by_words = _splits_between_words(json.loads(definition))
         self._capacity = remembered_words
         self._forget()
 
@@ -60,24 +66,31 @@ class Encoder:
         wanted_at = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
+        unknown = np.flatnonzero(places < 0)
+        spelt = words.take(unknown).cast(pa.large_string())
+        is_plain = pc.match_substring_regex(spelt, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        new = np.concatenate([plain, others])
+        new_ids = self._encode_plain(words.take(plain)), self._encode_each(words.take(others))
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        self._words, self._ids = pa.array([], pa.large_binary()), _id_lists([])
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Words that need no splitting go straight to the model, which is four times as fast."""
+        spellings = (word.decode("latin-1").translate(_BYTE_LETTERS) for word in words.to_pylist())
+        tokenize = self._tokenizer.model.tokenize
+        return _id_lists([token.id for token in tokenize(spelling)] for spelling in spellings)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], _IDS)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(start, _TEXTS_PER_CALL).cast(pa.large_string()).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-            parts.append(pa.LargeListArray.from_arrays(bounds_of(list(map(len, lists))), ids))
-        return pa.concat_arrays(parts)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        strings = texts.cast(pa.large_string()).to_pylist()
+        calls = (strings[i : i + _TEXTS_PER_CALL] for i in range(0, len(strings), _TEXTS_PER_CALL))
+        return _id_lists(encoding.ids for some in calls for encoding in encode(some))
 
 
 def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], Encoder]:
@@ -99,7 +112,7 @@ def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callab
     return encoder
 
 
-def _splits_before_spaces(definition: dict) -> bool:
+def _splits_between_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -107,17 +120,29 @@ def _splits_before_spaces(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in definition.get("added_tokens", ())
-        )
+        and all(map(_survives_cuts, definition.get("added_tokens", ())))
     )
 
 
+def _survives_cuts(token: dict) -> bool:
+    """Whether an added token is never cut, never part of a plain word, and leaves spaces alone."""
+    content = token["content"]
+    looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return not (looks_around or content.isalpha() or set(content) & set(" .,"))
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    ids, bounds = array("I"), array("q", [0])
+    for some in lists:
+        ids.fromlist(some)
+        bounds.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.array(bounds), np.array(ids))
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds and every space beside a visible ASCII character.
+    """The texts' bounds, spaces beside a visible ASCII character, and stops after an ASCII letter.
 
-    A token always begins at such a space. Spaces inside a run of white space may merge, and other
+    A token always begins at such a place. Spaces inside a run of white space may merge, and other
     bytes might belong to white space outside ASCII, so neither is cut.
     """
     visible = (data > 0x20) & (data < 0x7F)
@@ -125,5 +150,7 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     is_cut[1:] = visible
     is_cut[:-2] |= visible[1:]
     is_cut[:-1] &= data == 0x20
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -10,7 +10,6 @@ Words and n-grams are identified by 64-bit hashes.
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from glycotrace.llm.batches import Columns, bounds_of, map_partitions
+from glycotrace.llm.batches import Columns, binary_cells, bounds_of, map_partitions, text_bytes
 from glycotrace.llm.corpus import or_empty
 from glycotrace.operators.selection import union_all
 from glycotrace.storage.scratch import materialize, session_settings
@@ -36,6 +35,7 @@ _SETTINGS = {
     # A row holds megabytes, so Parquet must not wait for a hundred before it closes a row group.
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(16 << 20),
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 _CHUNK = """
     chunk bigint, n_tokens bigint, train_tokens bigint, train_documents bigint,
@@ -63,14 +63,24 @@ class Chunk:
         self.lengths = row["lengths"][0].values.to_numpy()
         self.starts = bounds_of(self.lengths)[:-1]
         self.in_training = np.repeat(self.is_training, self.lengths)
-        self._words = _unpack(row["word_hashes"])[_unpack(row["tokens"])]
+        tokens = _unpack(row["tokens"][0].as_buffer(), len(self.in_training))
+        self._words = np.frombuffer(row["word_hashes"][0].as_py(), np.uint64)[tokens]
 
-    def hashes(self, n: int) -> np.ndarray:
-        """The hash of the n-gram that ends at each token; a text's start fills what lies before."""
+    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens in the order of their n-grams' hashes, those hashes, and where each is new.
+
+        A token's n-gram ends with it, and a text's start fills what lies before. Each token's
+        number replaces the low bits of its hash, since a plain sort is many times faster than an
+        indirect one. Hashes that differ only in those bits may interleave and are asked for twice.
+        """
         hashes = self._words
         for _ in range(n - 1):
             hashes = _scramble(self.previous(hashes, 1)) + self._words
-        return hashes
+        low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+        numbered = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+        order = (np.sort(numbered) & low_bits).view(np.int64)
+        hashes = hashes[order]
+        return order, hashes, _changes(hashes)
 
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token the value of the token before it in the same document."""
@@ -83,13 +93,16 @@ class Chunk:
 
     def counts(self, n: int, answers: pa.Table, without_own: bool = False) -> np.ndarray:
         """The training count of each token's n-gram, optionally less that in its own document."""
-        answers = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")
-        _, ngrams = np.unique(self.hashes(n), return_inverse=True)
-        counts = _unpack(answers["totals"]).view(np.int64)[ngrams]
+        answers = answers.select(["shard", "totals"]).filter(pc.equal(answers["n"], n))
+        answers = answers.sort_by("shard")
+        order, _, is_new = self.ngrams(n)
+        totals = np.repeat(_numbers(answers["totals"], np.int64)[0], _run_lengths(is_new))
         if without_own:
-            ngrams += np.repeat(np.arange(len(self.lengths)) * len(ngrams), self.lengths)
-            _, places, own = np.unique(ngrams, return_inverse=True, return_counts=True)
-            counts -= own[places] * self.in_training
+            owners = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)[order]
+            own = _run_lengths(is_new | _changes(owners))
+            totals -= np.repeat(own, own) * self.is_training[owners]
+        counts = np.empty_like(totals)
+        counts[order] = totals
         return counts
 
 
@@ -166,44 +179,57 @@ def _to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             "doc_ids": [batch["doc_id"].to_pylist()],
             "is_training": [is_training],
             "lengths": [n_words + 1],
-            "word_hashes": [_pack(np.fromiter(map(xxh64_intdigest, spellings), np.uint64))],
+            "word_hashes": [np.fromiter(map(xxh64_intdigest, spellings), np.uint64).tobytes()],
             "tokens": [_pack(tokens)],
         }
 
 
 def _questions(chunk: Chunk, n: int, n_shards: int) -> Columns:
-    hashes, ngrams = np.unique(chunk.hashes(n), return_inverse=True)
-    counts = np.bincount(ngrams[chunk.in_training], minlength=len(hashes))
+    order, hashes, is_new = chunk.ngrams(n)
+    hashes = hashes[is_new]
+    counts = np.add.reduceat(chunk.in_training[order], np.flatnonzero(is_new), dtype=np.uint32)
     owners = (hashes >> 32) * n_shards >> 32
-    starts = np.append(0, np.flatnonzero(np.diff(owners)) + 1)
-    parts = [slice(*bounds) for bounds in pairwise([*starts, len(hashes)])]
+    bounds = bounds_of(_run_lengths(_changes(owners)))
     return {
-        "shard": owners[starts],
-        "chunk": np.full(len(parts), chunk.number),
-        "hashes": [_pack(hashes[part]) for part in parts],
-        "counts": [_pack(counts[part]) for part in parts],
+        "shard": owners[bounds[:-1]],
+        "chunk": np.full(len(bounds) - 1, chunk.number),
+        "hashes": binary_cells(hashes, bounds),
+        "counts": binary_cells(counts, bounds),
     }
 
 
 def _answer(questions):
-    asked = [_unpack([cell]) for cell in questions["hashes"]]
-    distinct, ngrams = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.zeros(len(distinct), np.uint64)
-    np.add.at(totals, ngrams, _unpack(questions["counts"]))
-    parts = pairwise(bounds_of(list(map(len, asked))))
+    hashes, bounds = _numbers(questions["hashes"], np.uint64)
+    distinct, ngrams = np.unique(hashes, return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, ngrams, _numbers(questions["counts"], np.uint32)[0].astype(np.int64))
     # The shard's number of training n-grams is reported once, on its first answer.
-    n_distinct = np.zeros(len(asked), np.int64)
+    n_distinct = np.zeros(len(questions), np.int64)
     n_distinct[0] = np.count_nonzero(totals)
     return pa.table(
         {
             "chunk": questions["chunk"],
             "shard": questions["shard"],
-            "totals": [_pack(totals[ngrams[start:end]]) for start, end in parts],
+            "totals": binary_cells(totals[ngrams], bounds).cast(pa.binary()),
             "n_distinct": n_distinct,
         }
     )
 
 
+def _numbers(cells: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``binary_cells``."""
+    data, bounds = text_bytes(cells.combine_chunks())
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])
+
+
+def _run_lengths(is_new: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(is_new), append=len(is_new))
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64, a bijection that spreads every bit over all others."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
@@ -212,16 +238,11 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers byte plane by byte plane, which suits small and sorted ones."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(cells) -> np.ndarray:
-    """The numbers in some results of ``_pack``, end to end."""
-    planes = []
-    for cell in cells:
-        packed = cell.as_buffer()
-        size = 8 * int.from_bytes(packed[:4], "little")
-        planes.append(np.frombuffer(pa.decompress(packed[4:], size, "zstd"), np.uint8).reshape(8, -1))
-    return np.ascontiguousarray(np.hstack(planes).T).view("<u8").ravel()
+    """Compress whole numbers byte plane by byte plane, which suits small ones."""
+    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Buffer, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()

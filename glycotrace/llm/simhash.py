@@ -21,6 +21,7 @@ from glycotrace.llm import golay
 from glycotrace.llm.batches import Columns, bounds_of, map_batches, map_partitions
 from glycotrace.llm.components import connected_components
 from glycotrace.llm.corpus import document_key, or_empty, unused_name
+from glycotrace.operators.kernels import spread
 from glycotrace.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -113,7 +114,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> D
     """
     if not 0 <= max_distance <= len(_SEGMENTS):
         raise ValueError(f"the keys guarantee distances from 0 to {len(_SEGMENTS)} only")
-    keyed = map_partitions(fingerprints.hint("rebalance"), _keys, "key bigint, fingerprint bigint")
+    fingerprints = spread(fingerprints, "fingerprint")
+    keyed = map_partitions(fingerprints, _keys, "key bigint, fingerprint bigint")
     shared = materialize(keyed.groupBy("key").count().where("count > 1"))
 
     n_blocks = F.ceil(F.col("count") / block_size)

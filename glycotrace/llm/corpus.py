@@ -41,6 +41,19 @@ def document_key(*names: str) -> Column:
     return F.struct("doc_id", *hashes)
 
 
+def repeat_documents(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Each document as many times as the ``copies`` of its ``key`` in ``wanted`` add up to.
+
+    Rows with one key count as one document. They collapse before the texts' only shuffle.
+    """
+    name, copies = unused_name(documents, "key"), unused_name(documents, "copies")
+    by_key = wanted.where("copies > 0").groupBy(F.col("key").alias(name))
+    # Unless both keys have the very same type, the join would shuffle the texts again.
+    keyed = documents.withColumn(name, key.cast(wanted.schema["key"].dataType))
+    counted = keyed.dropDuplicates([name]).join(by_key.agg(F.sum("copies").alias(copies)), name)
+    return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(name, copies)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glycotrace.llm.corpus import document_key, evaluate_once, or_empty, unused_name, words
+from glycotrace.llm.corpus import document_key, evaluate_once, or_empty, repeat_documents, words
 from glycotrace.llm.ordering import prefix_sums
 from glycotrace.storage.scratch import materialize
 
@@ -96,11 +96,7 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows that agree in id, source and text are one document, which gets the copies of them all.
     """
-    key, copies = unused_name(documents, "key"), unused_name(documents, "copies")
-    wanted = plan.where("copies > 0").groupBy(F.col("key").alias(key))
-    distinct = documents.withColumn(key, document_key("source")).dropDuplicates([key])
-    counted = distinct.join(wanted.agg(F.sum("copies").alias(copies)), key)
-    return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    return repeat_documents(documents, document_key("source"), plan)
 
 
 def source_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:

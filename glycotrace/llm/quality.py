@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glycotrace.llm.corpus import document_key, evaluate_once, let, or_empty, unused_name, words
+from glycotrace.llm.corpus import evaluate_once, let, or_empty, words
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.storage.scratch import materialize
 
@@ -59,9 +59,26 @@ def assess_quality(
     nothing, where a guard applies or the language has too few documents for a reference. Repeated
     rows get equal results, other columns are ignored, and an empty table gives no rows.
     """
+    verdicts = _judge(documents, F.col("doc_id"), rules, trusted)
+    return verdicts.withColumnRenamed("document", "doc_id")
+
+
+def keep_good_documents(
+    documents: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``assess_quality`` keeps, unchanged and with all their columns and repeats.
+
+    Each row is stored beside its profile until the references are known, so no text is shuffled.
+    """
+    return _judge(documents, F.struct("*"), rules, trusted).where("kept").select("document.*")
+
+
+def _judge(
+    documents: DataFrame, carried: Column, rules: QualityRules, trusted: DataFrame | None
+) -> DataFrame:
     vocabulary = materialize(common_words(trusted or documents, rules.n_common_words))
-    profiles = materialize(profile_documents(documents, vocabulary, rules))
-    examples = profile_documents(trusted, vocabulary, rules) if trusted else profiles
+    profiles = materialize(profile_documents(documents, carried, vocabulary, rules))
+    examples = profile_documents(trusted, F.lit(0), vocabulary, rules) if trusted else profiles
     compared = lookup_join(profiles, materialize(language_references(examples, rules)), ["lang"])
 
     within_limits = ~F.col("base_failed")
@@ -76,17 +93,7 @@ def assess_quality(
         allowed = F.sqrt(limit**2 + rules.noise_margin * by_chance)
         within_limits &= F.coalesce(F.col(f"{kind}_distance") <= allowed, F.lit(True))
     verdict = ["base_failed", within_limits.alias("kept"), "char_distance", "word_distance"]
-    return compared.select("key.doc_id", *COUNTS, *verdict, "key")
-
-
-def keep_good_documents(
-    documents: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
-) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, unchanged and with all their columns and repeats."""
-    key = unused_name(documents, "key")
-    rejected = assess_quality(documents, rules, trusted).where(~F.col("kept"))
-    rejected = materialize(rejected.select(F.col("key").alias(key)).distinct())
-    return documents.join(rejected, document_key("lang") == F.col(key), "left_anti")
+    return compared.select("document", *COUNTS, *verdict)
 
 
 def common_words(documents: DataFrame, size: int) -> DataFrame:
@@ -101,11 +108,11 @@ def common_words(documents: DataFrame, size: int) -> DataFrame:
 
 
 def profile_documents(
-    documents: DataFrame, vocabulary: DataFrame, rules: QualityRules
+    documents: DataFrame, carried: Column, vocabulary: DataFrame, rules: QualityRules
 ) -> DataFrame:
-    """The counts and both histograms of each document, in one pass that shuffles no text."""
+    """The counts and both histograms of each row, beside ``carried`` as its ``document``."""
     rows = documents.select(
-        document_key("lang").alias("key"),
+        carried.alias("document"),
         or_empty("lang").alias("lang"),
         or_empty("text").alias("text"),
     )
@@ -133,7 +140,7 @@ def profile_documents(
         F.length(F.regexp_replace(marked, f"[{_CAPITALS}{_DIGITS}{_PUNCTUATION}]+", "")),
     )
     profiles = rows.select(
-        "key",
+        "document",
         "lang",
         *(counts[name].cast("long").alias(name) for name in COUNTS),
         char_counts.alias("char_counts"),

@@ -2,9 +2,9 @@
 
 A fingerprint is cut into three segments. If two fingerprints differ in at most three bits, then by
 the pigeonhole principle either one segment is equal and another differs in at most one bit, or each
-differs in exactly one. Segments at most one bit apart share a Golay codeword index. Keys of an exact
-segment with an index of another, and of indices of all three, thus miss no link, and at 33 bits or
-more they bring few strangers together. Fingerprints that share a key are then compared exactly.
+differs in exactly one. Segments at most one bit apart share a Golay codeword index. Keys of an
+exact segment with an index of another, and of indices of all three, thus miss no link, and at 33
+bits or more they bring few strangers together. Fingerprints that share a key are compared exactly.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from glycotrace.llm import golay
 from glycotrace.llm.batches import Columns, bounds_of, map_batches, map_partitions
 from glycotrace.llm.components import connected_components
-from glycotrace.llm.corpus import document_key, or_empty, unused_name
+from glycotrace.llm.corpus import document_key, or_empty, repeat_documents
 from glycotrace.operators.kernels import spread
 from glycotrace.storage.scratch import materialize
 
@@ -70,10 +70,9 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The first document of each of the ``near_duplicate_groups``, once, with all its columns."""
-    key = unused_name(documents, "key")
     firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first")
-    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(firsts.select(F.col("key").alias(key)), key, "left_semi").drop(key)
+    wanted = firsts.select("key").distinct().withColumn("copies", F.lit(1))
+    return repeat_documents(documents, document_key(), wanted)
 
 
 def fingerprint_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from glycotrace.llm import jobs, mixing
+from glycotrace.llm.corpus import document_key, repeat_documents
 from glycotrace.llm.ordering import prefix_sums
+from glycotrace.storage.scratch import materialize
 from tests.llm.made_up_corpus import ODD_ROWS, documents, multiset, split_words
-from tests.support import largest_share, records, tuples
+from tests.support import largest_share, records, session_setting, tuples
 
 
 def plain_targets(sizes: Counter) -> dict:
@@ -74,3 +76,11 @@ def test_one_group_of_tied_rows_is_ranked_by_many_tasks(spark, unmerged_tasks):
     sizes = Counter(key for (key,) in tuples(rows, "k"))
     assert set(tuples(ranked, "k", "rank")) == {(k, i) for k, n in sizes.items() for i in range(n)}
     assert largest_share(ranked) < 0.5
+
+
+def test_decisions_reach_the_texts_in_one_shuffle(spark, capsys):
+    rows = materialize(documents(spark, ODD_ROWS[:8]))
+    wanted = materialize(rows.select(document_key().alias("key"), F.lit(2).alias("copies")))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        repeat_documents(rows, document_key(), wanted).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2

@@ -22,8 +22,8 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def or_empty(name: str) -> Column:
-    """A text column in which null counts as the empty text."""
-    return F.coalesce(F.col(name), F.lit(""))
+    """A text column in which null counts as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
 def words(text: Column) -> Column:

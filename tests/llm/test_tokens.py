@@ -135,3 +135,10 @@ def test_sequences_hold_the_ids_of_their_pieces(spark, unmerged_tasks):
         assert sequence["ids"][4 * piece["offset"] :].startswith(piece["ids"])
         assert sequence["doc_ids"][sequence["offsets"].index(piece["offset"])] == piece["doc_id"]
         assert len(sequence["ids"]) == 4 * sequence["n_tokens"] <= 4 * 64
+
+
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, plain_ids):
+    # A text that is corrupted on purpose, under an id of another type.
+    rows = spark.range(1).selectExpr("int(id) AS doc_id", "cast(X'61FF62' AS string) AS text")
+    (piece,) = records(jobs.packing_layout(rows))
+    assert piece["ids_crc32"] == checksum(plain_ids("a\ufffdb") + [0])

@@ -16,7 +16,7 @@ from glycotrace.operators.selection import union_all
 from glycotrace.operators.wrist import acceleration_samples
 from glycotrace.plans.study import ACTIVITY, ITEMS, READINGS, Stage, Study, Subjects
 from glycotrace.sources.tables import FOOD_MEASURES, SENSORS
-from glycotrace.storage.scratch import materialize
+from glycotrace.storage.scratch import materialize, once
 
 ALIGNED = Stage("aligned_series", (*READINGS.inputs, *ITEMS.inputs, "wrist_acc", "wrist_signals"))
 
@@ -124,13 +124,14 @@ def _stored_series(study: Study) -> DataFrame:
 
 def build_aligned_series(study: Study) -> DataFrame:
     """The rows of ``aligned_series``."""
-    clock = alignment.event_clock(usable_rows(study.raw("glucose_export")), "ts", SECOND)
-    metrics = ["hr", "eda", "temp"]
+    times, metrics = usable_rows(study.raw("glucose_export")), ["hr", "eda", "temp"]
+    clock = once(lambda: alignment.event_clock(times, "ts", SECOND))
 
     def condensed(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return materialize(alignment.condense(samples, columns, clock))
+        return materialize(alignment.condense(samples, columns, clock()))
 
-    *sensors, food, readings = study.together(
+    _, *sensors, food, readings = study.together(
+        clock,
         lambda: condensed(study.activity(), ["acc"]),
         lambda: condensed(alignment.spread_metrics(study.repaired_signals(), metrics), metrics),
         lambda: condensed(study.items().withColumnRenamed("time_begin", "ts"), FOOD_MEASURES),

@@ -17,7 +17,7 @@ from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.meals import MEAL
 from glycotrace.operators.temporal_joins import asof_join
 from glycotrace.plans.study import Study, Subjects, glucose_thresholds, tidy
-from glycotrace.storage.scratch import materialize
+from glycotrace.storage.scratch import materialize, once
 
 PERSONAL_PERCENTILES = (80, 90, 95)
 SENSOR_MEANS = ("mean_temp", "mean_hr", "mean_acc", "mean_eda")
@@ -266,18 +266,22 @@ def _meal_data_set(
     sensor_hours: float,
 ) -> DataFrame:
     """The isolated meals with their glucose columns and wrist means, each aggregated separately."""
-    isolated = study.isolated_meals(rated=True, radius=timedelta(hours=hours))
     as_signal = ("subject_id", "ts", "'acc' AS metric", "acc AS sample_value")
     span = timedelta(hours=sensor_hours)
-    clock = event_clock(isolated, "time_begin", MINUTE, span)
+    isolated = once(lambda: study.isolated_meals(rated=True, radius=timedelta(hours=hours)))
+    clock = once(lambda: event_clock(isolated(), "time_begin", MINUTE, span))
 
     def means(samples: DataFrame, *metrics: str) -> DataFrame:
-        return materialize(meals.sensor_means(isolated, samples, metrics, span, clock))
+        return materialize(meals.sensor_means(isolated(), samples, metrics, span, clock()))
 
-    of_movement, of_signals, responses = study.together(
+    def with_glucose(readings: DataFrame) -> DataFrame:
+        return materialize(add_glucose(isolated(), readings))
+
+    _, of_movement, of_signals, responses = study.together(
+        clock,
         lambda: means(study.activity().selectExpr(*as_signal), "acc"),
         lambda: means(study.repaired_signals(), "hr", "eda", "temp"),
-        lambda: materialize(add_glucose(isolated, study.stored_readings())),
+        lambda: with_glucose(study.stored_readings()),
     )
     joined = responses.join(of_signals, MEAL, "left").join(of_movement, MEAL, "left")
     return joined.select(*responses.columns, *SENSOR_MEANS)

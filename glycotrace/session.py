@@ -13,9 +13,10 @@ STARTUP_SETTINGS = {
 
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
-    # Sensor tables compress to a few bytes per row, so even small files are worth splitting.
+    # Sensor tables compress to a few bytes per row, so even small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Hash joins on a shuffled small side spare the sort of the samples.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

@@ -1,12 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from glycotrace.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
 
 
@@ -82,3 +86,14 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
         inheriting = map(inheritable_thread_target(spark), steps)
         running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
+
+
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that several concurrent ones need: the first to call it runs it, the others wait."""
+    lock, remembered = threading.Lock(), cache(step)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -1,15 +1,12 @@
 """Jobs that share an output folder build on each other's tables, but never on stale ones."""
 
-from pathlib import Path
-from urllib.parse import urlparse
-
 import pytest
 
 from glycotrace.operators.diary import require_same_items
 from glycotrace.operators.lookups import BROADCAST_SETTING
 from glycotrace.plans import alignment, cleaning, meals, profiles
 from glycotrace.plans.study import Study
-from glycotrace.storage.scratch import shared_folder
+from glycotrace.storage import scratch
 from glycotrace.storage.table import Table
 from tests.support import assert_same, at, frame, session_setting, tuples, write_tables
 
@@ -75,8 +72,7 @@ def test_the_choice_of_participants_reaches_the_scans(spark, made_up_study, caps
 
 
 @pytest.mark.parametrize("job", [meals.meal_response, alignment.aligned_series])
-def test_a_job_that_publishes_leaves_no_scratch(spark, made_up_study, tmp_path, job):
-    scratch = Path(urlparse(shared_folder(spark)).path, "scratch")
-    before = set(scratch.glob("*"))
+def test_a_job_that_publishes_leaves_no_scratch(spark, made_up_study, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
     assert job(spark, made_up_study.dir, tmp_path).count() > 0
-    assert set(scratch.glob("*")) == before
+    assert not list((tmp_path / "shared" / "scratch").iterdir())

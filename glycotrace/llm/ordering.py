@@ -47,4 +47,4 @@ def prefix_sums(
         for name, amount in amounts.items()
     }
     carried = blocks.join(F.broadcast(carries), place == F.col(carry).place, "left")
-    return carried.withColumns(sums).drop(carry)
+    return carried.withColumns(sums).drop(carry, block)

@@ -75,7 +75,7 @@ def test_one_group_of_tied_rows_is_ranked_by_many_tasks(spark, unmerged_tasks):
     ranked = prefix_sums(rows, ["k"], ["tie"], rank=F.lit(1))
     sizes = Counter(key for (key,) in tuples(rows, "k"))
     assert set(tuples(ranked, "k", "rank")) == {(k, i) for k, n in sizes.items() for i in range(n)}
-    assert largest_share(ranked) < 0.5
+    assert ranked.columns == ["k", "tie", "rank"] and largest_share(ranked) < 0.5
 
 
 def test_decisions_reach_the_texts_in_one_shuffle(spark, capsys):

@@ -12,6 +12,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_FRAMING = 31
 _GZIP_LEVEL = 3
 _READ_BYTES = 4096
+_LOOK_BYTES = 1 << 20
 
 
 class Record(NamedTuple):
@@ -76,7 +77,8 @@ class Archive:
         return Record(fields, block), self._file.tell()
 
     def _read_member(self) -> tuple[Record, int] | None:
-        inflater, content = zlib.decompressobj(_GZIP_FRAMING), bytearray()
+        """Inflate a member, but not far beyond its first record: it may be a whole zipped file."""
+        inflater, content, next_look = zlib.decompressobj(_GZIP_FRAMING), bytearray(), _LOOK_BYTES
         while not inflater.eof:
             data = self._file.read(_READ_BYTES)
             try:
@@ -85,12 +87,20 @@ class Archive:
                 return None
             if not data or not PLAIN_MAGIC.startswith(content[: len(PLAIN_MAGIC)]):
                 return None
-        found = Archive(io.BytesIO(content), len(content), compressed=False).read(0)
+            if len(content) >= next_look:
+                first, next_look = _first_record(content, with_block=False), 2 * len(content)
+                if first and first[1] < len(content):
+                    return None
+        found = _first_record(content)
         if found is None or found[1] != len(content):
             return None
         return found[0], self._file.tell() - len(inflater.unused_data)
 
 
+def _first_record(content: bytearray, with_block: bool = True) -> tuple[Record, int] | None:
+    return Archive(io.BytesIO(content), len(content), compressed=False).read(0, with_block)
+
+
 def _read_fields(file: BinaryIO) -> dict[str, str] | None:
     """Header lines up to an empty one; a line that starts with white space continues the last."""
     fields, name = {}, None

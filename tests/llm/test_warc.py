@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import io
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from glycotrace.llm import jobs, warc
 from glycotrace.llm.corpus import PAGES, read_pages
-from glycotrace.llm.warc_records import encode_record
+from glycotrace.llm.warc_records import Archive, encode_record
 from tests.llm.made_up_corpus import multiset
 from tests.support import frame, tuples
 
@@ -81,5 +83,17 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
     assert tuples(stored.where("record_type = 'damaged'"), "offset") == [(0,), (9 * len(folded),)]
 
 
+def test_an_archive_zipped_as_one_member_is_not_inflated_whole():
+    block = random.Random(0).randbytes(3 << 20)
+    record = encode_record({"WARC-Type": "resource"}, block, compress=False)
+    alone, together = gzip.compress(record, 0), gzip.compress(record * 8, 0)
+    found, successor = Archive(io.BytesIO(alone), len(alone), compressed=True).read(0)
+    assert (found.block, successor) == (block, len(alone))
+
+    file = io.BytesIO(together)
+    assert Archive(file, len(together), compressed=True).read(0) is None
+    assert file.tell() < 2 * len(record)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(frame(spark, [], PAGES), str(tmp_path))).isEmpty()

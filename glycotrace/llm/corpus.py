@@ -10,7 +10,8 @@ from glycotrace.sources.tables import table_path
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,14 +97,20 @@ def _judge(
 
 
 def common_words(documents: DataFrame, size: int) -> DataFrame:
-    """Per ``lang``, the ``size`` short words that most documents contain; ties go by spelling."""
-    short_word = rf"(?<!\S)[\p{{L}}\p{{M}}]{{1,{COMMON_WORD_LETTERS}}}+(?!\S)"
-    contained = F.array_distinct(F.regexp_extract_all("text", F.lit(short_word), 0))
+    """Per ``lang``, the ``size`` short words that most documents contain, joined by commas.
+
+    Ties go by spelling.
+    """
+    # Matching the space before a word is much cheaper than looking behind at every character.
+    short_word = rf"\s([\p{{L}}\p{{M}}]{{1,{COMMON_WORD_LETTERS}}}+)(?!\S)"
+    spaced = F.concat(F.lit(" "), "text")
+    contained = F.array_distinct(F.regexp_extract_all(spaced, F.lit(short_word), 1))
     terms = documents.select(or_empty("lang").alias("lang"), F.explode(contained).alias("term"))
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "term")
     counted = terms.groupBy("lang", "term").count()
     leading = counted.withColumn("rank", F.row_number().over(by_frequency)).where(f"rank <= {size}")
-    return leading.groupBy("lang").agg(F.sort_array(F.collect_list("term")).alias("common"))
+    listing = F.array_join(F.sort_array(F.collect_list("term")), ",")
+    return leading.groupBy("lang").agg(listing.alias("common"))
 
 
 def profile_documents(
@@ -127,7 +133,7 @@ def profile_documents(
         "n_words": all_words.n_words,
         "word_chars": all_words.n_chars,
         "n_symbols": _count_chars(marked, _SYMBOLS),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_dup_lines": F.size("lines") - _n_distinct(F.col("lines")),
         "n_repeat_words": all_words.n_in_repeats,
     }
     # A number counts once, however long, or one key or telephone number would condemn a short text.
@@ -199,55 +205,71 @@ def _shares(counts: Column) -> Column:
 def _word_statistics(all_words: Column) -> Column:
     """The histogram has an entry for all other words, and then one per word in ``common``."""
 
-    def is_common(word: Column) -> Column:
-        return (F.length(word) <= COMMON_WORD_LETTERS) & F.array_contains("common", word)
-
     def histogram(hits: Column) -> Column:
-        each = F.transform("common", lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
+        def count(_: Column, i: Column) -> Column:
+            return F.size(hits) - F.size(F.array_remove(hits, i + 1))
+
+        each = F.transform(F.split("common", ","), count)
         return F.array_prepend(each, F.size(all_words) - F.size(hits))
 
+    # Each word is looked up once, so that the counting compares numbers and not texts.
+    numbers = F.transform(all_words, lambda word: F.find_in_set(word, "common"))
     return F.struct(
         F.size(all_words).alias("n_words"),
         F.length(F.concat_ws("", all_words)).alias("n_chars"),
         _words_in_repeats(all_words).alias("n_in_repeats"),
-        let(F.filter(all_words, is_common), histogram).alias("histogram"),
+        let(F.array_remove(numbers, 0), histogram).alias("histogram"),
     )
 
 
 def _words_in_repeats(all_words: Column) -> Column:
     """How many words lie in a window that occurs more than once.
 
-    Sorting makes equal windows neighbours. Plain numbers sort many times faster than pairs, so a
-    first round sorts hashes whose low bits hold the start, and only its finds are sorted by text.
+    Sorting makes equal windows neighbours. Plain numbers sort many times faster than pairs, so what
+    is sorted are hashes whose low bits hold the start. Only if two different windows turn out to
+    share a hash are the finds sorted again, by their text.
     """
 
     def window(start: Column) -> list[Column]:
         return [F.get(all_words, start + step) for step in range(REPEAT_WINDOW)]
 
     def hashed(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.hash(*window(start)).cast("long"), 32).bitwiseOR(start)
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
+
+    def hash_of(number: Column) -> Column:
+        return F.shiftright(number, 32)
 
-    def spelt(number: Column) -> Column:
-        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+    def start_of(number: Column) -> Column:
+        return number.bitwiseAND(0xFFFFFFFF).cast("int")
 
-    def places(found: Column) -> Column:
-        return F.array(*(found.start + step for step in range(REPEAT_WINDOW)))
+    def text_of(number: Column) -> Column:
+        return F.concat_ws(" ", *window(start_of(number)))
+
+    def verified(suspects: Column) -> Column:
+        n_texts, n_hashes = (_n_distinct(F.transform(suspects, of)) for of in (text_of, hash_of))
+        spelt = F.transform(suspects, lambda n: F.struct(text_of(n).alias("text"), n.alias("n")))
+        by_text = _with_twins(spelt, lambda found: found.text).n
+        return F.when(n_texts == n_hashes, suspects).otherwise(by_text)
+
+    def places(number: Column) -> Column:
+        return F.array(*(start_of(number) + step for step in range(REPEAT_WINDOW)))
 
     # Windows that run over the end have fewer words than any other, so they are never repeats.
-    suspects = _with_twins(F.transform(all_words, hashed), lambda number: F.shiftright(number, 32))
-    repeats = _with_twins(F.transform(suspects, spelt), lambda found: found.text)
-    return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
+    suspects = F.array_distinct(_with_twins(F.transform(all_words, hashed), hash_of))
+    return _n_distinct(F.flatten(F.transform(let(suspects, verified), places)))
 
 
 def _with_twins(items: Column, content: Callable[[Column], Column]) -> Column:
-    """The items whose content, by which they sort first, another item has too."""
+    """The items whose content, by which they sort first, another item has too; some come twice."""
+
+    def if_twins(item: Column, following: Column) -> Column:
+        return F.when(content(item) == content(following), F.array(item, following))
+
+    def neighbours(ordered: Column) -> Column:
+        return F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), if_twins)
 
-    def twins(ordered: Column) -> Column:
-        def has_twin(item: Column, i: Column) -> Column:
-            before, after = content(F.get(ordered, i - 1)), content(F.get(ordered, i + 1))
-            return (content(item) == before) | (content(item) == after)
+    return F.flatten(F.array_compact(let(F.sort_array(items), neighbours)))
 
-        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(items), twins)
+def _n_distinct(items: Column) -> Column:
+    return F.size(F.array_distinct(items))

@@ -6,9 +6,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glycotrace.functions.times import DAY, HOUR, MICROSECOND, floor_time, micros_between
+from glycotrace.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    add_micros,
+    floor_time,
+    micros_between,
+)
 from glycotrace.operators.alignment import Clock, condense
-from glycotrace.operators.series import Ordering, with_next
+from glycotrace.operators.series import (
+    CROWDED_ROWS,
+    SUBJECT,
+    Ordering,
+    running_sums,
+    sort_into_blocks,
+    with_next,
+)
 from glycotrace.operators.temporal_joins import asof_join, window_join
 from glycotrace.sources.tables import FOOD_MEASURES
 
@@ -45,14 +59,38 @@ def standard_meal_items(items: DataFrame, foods: Sequence[str] = STANDARD_FOODS)
     return items.where(F.exists(F.lit(list(foods)), lambda food: name.contains(food)))
 
 
-def count_nearby(meals: DataFrame, radius: timedelta = RESPONSE_SPAN) -> DataFrame:
+def count_nearby(
+    meals: DataFrame, radius: timedelta = RESPONSE_SPAN, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """Add ``recent_meals``: the meals less than ``radius`` away, the meal itself included.
 
-    Meals are counted block by block, and one near a block's edge is copied into the neighbour.
+    ``meals`` are read more than once and should be stored.
     """
+    reach, block = _reach(radius), max(DAY, radius)
+    sizes = meals.groupBy("subject_id", floor_time("time_begin", block)).count()
+    if sizes.where(f"count > {crowded_rows}").isEmpty():
+        return _count_in_blocks(meals, reach, block // MICROSECOND)
+    return _count_by_rank(meals, reach)
+
+
+def _reach(radius: timedelta) -> int:
     if radius <= timedelta(0):
         raise ValueError("the radius must be positive")
-    width, reach = max(DAY, radius) // MICROSECOND, radius // MICROSECOND
+    return radius // MICROSECOND
+
+
+def _count_by_rank(meals: DataFrame, reach: int) -> DataFrame:
+    """Subtract the meals up to the start of each one's reach from those up to its end."""
+    three = f"stack(3, {-reach}L, 0, -1, 0L, 1, 0, {reach - 1}L, 0, 1) AS (shift, is_meal, sign)"
+    marks = meals.selectExpr(*MEAL, three)
+    order = [add_micros(F.col("time_begin"), F.col("shift")), F.desc("is_meal"), "sign"]
+    ranked = running_sums(*sort_into_blocks(marks, SUBJECT, order), "is_meal")
+    counts = ranked.groupBy(*MEAL).agg(F.expr("sum(sign * is_meal_so_far) AS recent_meals"))
+    return meals.join(counts, MEAL)
+
+
+def _count_in_blocks(meals: DataFrame, reach: int, width: int) -> DataFrame:
+    """A meal near a block's edge is copied into the neighbouring block."""
     steps = f"sequence(-int(_offset < {reach}), int(_offset > {width - reach}))"
     in_block = Window.partitionBy("subject_id", "_block").orderBy("_offset")
 
@@ -77,8 +115,27 @@ def count_nearby(meals: DataFrame, radius: timedelta = RESPONSE_SPAN) -> DataFra
 
 
 def isolated_meals(meals: DataFrame, radius: timedelta = RESPONSE_SPAN) -> DataFrame:
-    """The meals with no other meal less than ``radius`` before or after them."""
-    return count_nearby(meals, radius).where("recent_meals = 1")
+    """The meals with no other less than ``radius`` away, so that ``recent_meals`` is 1.
+
+    Such a meal is alone in a bin as wide as the radius, and clear of the nearest meals of the two
+    bins beside it. That takes one aggregate and no window, however many meals crowd a day.
+    """
+    width = f"INTERVAL {_reach(radius)} MICROSECONDS"
+    details = [name for name in meals.columns if name != "subject_id"]
+    bins = (
+        meals.where("time_begin IS NOT NULL")
+        .withColumn("_step", F.expr("explode(array(-1, 0, 1))"))
+        .groupBy("subject_id", floor_time("time_begin", radius) + F.expr(f"{width} * _step"))
+        .agg(
+            F.expr("count_if(_step = 0) AS recent_meals"),
+            F.expr("max(time_begin) FILTER (WHERE _step = 1) AS _before"),
+            F.expr("min(time_begin) FILTER (WHERE _step = -1) AS _after"),
+            *(F.expr(f"any_value({name}) FILTER (WHERE _step = 0) AS {name}") for name in details),
+        )
+    )
+    has_neighbour = f"_before > time_begin - {width} OR _after < time_begin + {width}"
+    alone = bins.where(f"recent_meals = 1 AND ({has_neighbour}) IS NOT TRUE")
+    return alone.select(*meals.columns, "recent_meals")
 
 
 def with_glucose_response(

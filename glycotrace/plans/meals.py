@@ -33,7 +33,7 @@ def meal_totals(
 ) -> DataFrame:
     """Group diary items into meals, and mark those with no other meal within ``hours``."""
     study = Study(spark, data_dir, output_dir, subjects)
-    totals = meals.meal_totals(study.items())
+    totals = materialize(meals.meal_totals(study.items()))
     counted = meals.count_nearby(totals, timedelta(hours=hours))
     return study.report("meal_totals", counted.withColumn("isolated", F.expr("recent_meals = 1")))
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from glycotrace.functions.text import name_tokens
-from glycotrace.functions.times import HOUR, MINUTE, SECOND, round_time
+from glycotrace.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, round_time
 from glycotrace.operators import alignment, selection, splits
-from glycotrace.operators.meals import count_nearby, meal_totals
+from glycotrace.operators.meals import count_nearby, isolated_meals, meal_totals
 from glycotrace.plans import cleaning, forecast_data, meals, profiles
 from glycotrace.plans.alignment import aligned_series
 from glycotrace.storage.table import Table
@@ -20,6 +20,7 @@ from tests.support import (
     frame,
     grouped,
     item,
+    largest_share,
     readings,
     records,
     tuples,
@@ -183,6 +184,27 @@ def test_nearby_meals_are_counted_across_blocks(spark):
         assert tuples(count_nearby(table, radius), "time_begin", "recent_meals") == expected
 
 
+@pytest.mark.parametrize("radius", [MICROSECOND, 50 * MINUTE, 2 * HOUR])
+def test_crowded_counts_and_isolation_follow_the_distances(spark, radius):
+    gaps = [radius, radius + MICROSECOND, max(radius - MICROSECOND, MICROSECOND), 3 * HOUR, MINUTE]
+    steps = np.random.default_rng(0).choice(gaps, 200)
+    times = [at("00:00", "1969-12-28") + elapsed for elapsed in np.cumsum(steps)]
+    rows = [(subject, time, f"meal {n}") for subject in (1, 2) for n, time in enumerate(times)]
+    table = frame(spark, rows, "subject_id bigint, time_begin timestamp_ntz, name string")
+    expected = [(*row, sum(abs(other - row[1]) < radius for other in times)) for row in rows]
+    assert tuples(count_nearby(table, radius)) == expected
+    assert tuples(count_nearby(table, radius, crowded_rows=0)) == expected
+    assert tuples(isolated_meals(table, radius)) == [row for row in expected if row[-1] == 1]
+
+
+def test_the_meals_of_a_crowded_day_span_tasks(spark, unmerged_tasks):
+    rows = [(1, at("08:00") + n * SECOND) for n in range(2000)]
+    table = frame(spark, rows, "subject_id bigint, time_begin timestamp_ntz")
+    counted = count_nearby(table, crowded_rows=500)
+    assert set(tuples(counted, "recent_meals")) == {(2000,)}
+    assert largest_share(counted) < 0.3
+
+
 def test_a_sum_without_values_can_stay_null(spark):
     items = frame(
         spark, [(1, at("08:00"))], "subject_id bigint, time_begin timestamp_ntz, sugar double"

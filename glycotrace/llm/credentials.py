@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glycotrace.llm.corpus import document_key, let, unused_name
+from glycotrace.llm.corpus import document_key, let, or_empty, unused_name
 from glycotrace.storage.scratch import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -117,8 +117,9 @@ def mask_credentials(
 ) -> DataFrame:
     """All rows and columns, with each run of overlapping spans in ``text`` replaced by ``mask``.
 
-    ``n_chars``, if present, follows a changed text. Other rows, null texts included, stay as they
-    are. Texts are cut by byte offsets, which costs the same wherever in a long text a span lies.
+    In a changed text, bytes that are not UTF-8 become U+FFFD, and ``n_chars``, if present, follows.
+    Other rows, null texts included, stay as they are. Texts are cut by byte offsets, which costs
+    the same wherever in a long text a span lies.
     """
     in_order = Window.partitionBy("key").orderBy("start", "detector")
     masked_to = F.max("byte_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -137,7 +138,7 @@ def mask_credentials(
         kept = F.array_append(kept, F.substr(data, clear.tail + 1))
         return F.array_join(kept.cast("array<string>"), mask)
 
-    masked = let(F.col("text").cast("binary"), rebuild)
+    masked = let(or_empty("text").cast("binary"), rebuild)
     rows = documents.join(stored, document_key() == clear.key, "left")
     rows = rows.withColumn("text", F.when(clear.isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in documents.columns:
@@ -185,7 +186,8 @@ def _candidates(documents: DataFrame, detectors: Sequence[Detector]) -> DataFram
     triggers = [text.rlike(one.pattern) for one in detectors if one.role == SECRET or not one.weak]
     matches = F.concat(*(_matches(text, *one) for one in enumerate([*detectors, _SCOPE_END])))
     suspects = documents.where(reduce(or_, triggers, F.lit(False)))
-    steps = suspects.select(document_key().alias("key"), "text").select("key", F.inline(matches))
+    keyed = suspects.select(document_key().alias("key"), or_empty("text").alias("text"))
+    steps = keyed.select("key", F.inline(matches))
 
     so_far = Window.partitionBy("key", "detector").orderBy("ordinal")
     ends = {"end": F.sum("advance").over(so_far), "byte_end": F.sum("byte_advance").over(so_far)}

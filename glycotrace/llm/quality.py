@@ -99,13 +99,16 @@ def _judge(
 def common_words(documents: DataFrame, size: int) -> DataFrame:
     """Per ``lang``, the ``size`` short words that most documents contain, joined by commas.
 
+    Documents with the same short words count once, so that a flood of copies cannot impose its own.
     Ties go by spelling.
     """
     # Matching the space before a word is much cheaper than looking behind at every character.
     short_word = rf"\s([\p{{L}}\p{{M}}]{{1,{COMMON_WORD_LETTERS}}}+)(?!\S)"
     spaced = F.concat(F.lit(" "), "text")
     contained = F.array_distinct(F.regexp_extract_all(spaced, F.lit(short_word), 1))
-    terms = documents.select(or_empty("lang").alias("lang"), F.explode(contained).alias("term"))
+    listed = F.concat_ws(",", contained).alias("terms")
+    lists = documents.select(or_empty("lang").alias("lang"), listed).distinct()
+    terms = lists.select("lang", F.explode(F.split("terms", ",")).alias("term")).where("term != ''")
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "term")
     counted = terms.groupBy("lang", "term").count()
     leading = counted.withColumn("rank", F.row_number().over(by_frequency)).where(f"rank <= {size}")

@@ -45,14 +45,16 @@ def document_key(*names: str) -> Column:
 def repeat_documents(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Each document as many times as the ``copies`` of its ``key`` in ``wanted`` add up to.
 
-    Rows with one key count as one document. They collapse before the texts' only shuffle.
+    Rows with one key count as one document, and collapse before the texts' only shuffle. If they
+    differ beside their text, the row that stays is the first when those columns are spelt out.
     """
-    name, copies = unused_name(documents, "key"), unused_name(documents, "copies")
-    by_key = wanted.where("copies > 0").groupBy(F.col("key").alias(name))
+    by_key = wanted.where("copies > 0").groupBy("key").agg(F.sum("copies").alias("copies"))
     # Unless both keys have the very same type, the join would shuffle the texts again.
-    keyed = documents.withColumn(name, key.cast(wanted.schema["key"].dataType))
-    counted = keyed.dropDuplicates([name]).join(by_key.agg(F.sum("copies").alias(copies)), name)
-    return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(name, copies)
+    key = key.cast(wanted.schema["key"].dataType)
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    first = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    counted = keyed.groupBy("key").agg(first).join(by_key, "key")
+    return counted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

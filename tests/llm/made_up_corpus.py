@@ -20,6 +20,7 @@ _SYLLABLES = "ber cal dom est fin gor hul ist jan kel lum mor nis opa pre qua".s
 CLASHING_COLUMNS = (
     *("key", "words", "size", "rank", "block", "origin", "carry", "count", "copies", "clear"),
     *("fingerprint", "score", "kept", "start", "end", "spans", "placements", "priority", "ids"),
+    *("row", "content"),
 )
 
 

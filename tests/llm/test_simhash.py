@@ -87,3 +87,11 @@ def test_one_row_of_each_group_stays(spark):
     assert set(kept) <= set(multiset(rows))
     ids = Counter(row[0] for row in kept.elements())
     assert ids == Counter([1, 4, 5, 6, 6, None, -(2**62), 2**62, 30])
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order(spark):
+    rows = [(1, prose(1), "en", source) for source in ("web", "books", "wiki")]
+    for ordered in (rows, rows[::-1]):
+        tagged = documents(spark, ordered).selectExpr("*", "map('from', source) AS `a.map`")
+        kept = simhash.drop_near_duplicates(tagged)
+        assert kept.dtypes == tagged.dtypes and tuples(kept, "source") == [("books",)]

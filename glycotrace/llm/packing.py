@@ -74,18 +74,21 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Needs ``doc_id``, ``piece`` and ``length``; other columns are carried along, and replaced if
     they have the name of a result. Repeated rows each get a place of their own. Sequences are
-    numbered from zero, and no pieces give no sequences.
+    numbered from zero whatever the order of the rows, and no pieces give no sequences.
     """
     pieces = materialize(pieces)
     plan = plan_packing(dict(pieces.groupBy("length").count().collect()), capacity)
-    rank, options = unused_name(pieces, "rank"), unused_name(pieces, "placements")
+    rank, options, content = (unused_name(pieces, n) for n in ("rank", "placements", "content"))
 
     columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
     placements = pieces.sparkSession.createDataFrame(pa.table(list(columns), Placement._fields))
     by_length = placements.groupBy("length").agg(
         F.sort_array(F.collect_list(F.struct(*Placement._fields[1:])), asc=False).alias(options)
     )
-    ranked = prefix_sums(pieces, ["length"], ["doc_id", "piece"], **{rank: F.lit(1)})
+    # A task that runs again must not swap different pieces that have the same id.
+    hashed = pieces.withColumn(content, F.xxhash64(F.struct("*").cast("string")))
+    order = ["doc_id", "piece", content]
+    ranked = prefix_sums(hashed, ["length"], order, **{rank: F.lit(1)}).drop(content)
     placement = F.filter(options, lambda option: option.first_rank <= F.col(rank))[0]
     nth = F.col(rank) - placement.first_rank
     place = {

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from glycotrace.llm import jobs, packing, token_files
 from glycotrace.llm.tokenizing import DEFAULT_VOCABULARY, Encoder
 from tests.llm.made_up_corpus import ODD_ROWS, documents, multiset, numbered, prose
-from tests.support import grouped, records, session_setting
+from tests.support import frame, grouped, records, session_setting
 
 SNIPPETS = [" ", "  ", "\n", "\t", "\x85", " ", " ", "'s", "'", "a", "é", "7", ".", ",", "×", "😀"]
 
@@ -142,3 +142,17 @@ def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, plain
     rows = spark.range(1).selectExpr("int(id) AS doc_id", "cast(X'61FF62' AS string) AS text")
     (piece,) = records(jobs.packing_layout(rows))
     assert piece["ids_crc32"] == checksum(plain_ids("a\ufffdb") + [0])
+
+
+def test_pieces_under_one_id_get_the_same_places_in_any_order(spark):
+    rows = [(None, 0, 30, content) for content in range(20)]
+    definition = "doc_id bigint, piece int, length bigint, content bigint"
+    one, other = (packing.place_pieces(frame(spark, r, definition), 64) for r in (rows, rows[::-1]))
+    assert multiset(one) == multiset(other)
+    assert multiset(one, "doc_id", "piece", "length", "content") == Counter(rows)
+
+
+def test_words_stay_right_over_many_small_batches(plain_ids):
+    encoder = Encoder(vocabulary(DEFAULT_VOCABULARY).read_text())
+    for text in (f"{prose(seed, 8)} {seed}" for seed in range(400)):
+        assert encoder.encode(pa.array([text]), 0)[0].tolist() == [*plain_ids(text), 0]

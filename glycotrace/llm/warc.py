@@ -64,8 +64,8 @@ def write_archives(
     characters that a URL may not hold are percent-encoded. Other columns are ignored, and an empty
     table gives no archives. An archive ends with the record that takes it to ``archive_bytes``.
     """
-    payload = or_empty("html").cast("binary").alias("payload")
-    rows = pages.select("page_id", "url", payload).withColumn("key", F.sha2("payload", 256))
+    url, payload = or_empty("url").alias("url"), or_empty("html").cast("binary").alias("payload")
+    rows = pages.select("page_id", url, payload).withColumn("key", F.sha2("payload", 256))
     large = rows.where(F.octet_length("payload") >= min_revisit_bytes)
     groups = large.groupBy("key").agg(F.max("page_id").alias("response"), F.count("*").alias("n"))
     rows = rows.join(materialize(groups.where("n > 1").drop("n")), "key", "left").drop("key")

@@ -97,3 +97,10 @@ def test_an_archive_zipped_as_one_member_is_not_inflated_whole():
 
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(frame(spark, [], PAGES), str(tmp_path))).isEmpty()
+
+
+def test_bytes_that_are_not_utf8_are_replaced_in_the_url(spark, tmp_path):
+    # An address that is corrupted on purpose.
+    pages = spark.sql("SELECT 1L AS page_id, concat('http://a/', string(X'FF')) AS url, '' AS html")
+    stored = warc.read_archives(warc.write_archives(pages, str(tmp_path)))
+    assert tuples(stored, "url") == [("http://a/%EF%BF%BD",)]

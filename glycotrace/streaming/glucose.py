@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from glycotrace.functions.units import HIGH_GLUCOSE
 from glycotrace.operators.glucose import first_per_time, valid_readings
+from glycotrace.operators.series import in_time_order, with_previous
 from glycotrace.plans.study import Study
 from glycotrace.storage.scratch import materialize
 from glycotrace.streaming.runner import StreamJob
@@ -83,7 +84,6 @@ def stream_high_glucose_alerts(
     readings, day_ends = ReadingStore(job), job.output("day_ends", key=DAY_KEY)
     alerts = job.output("alerts", key=DAY_KEY)
     by_date = Window.partitionBy("subject_id").orderBy("reading_date")
-    in_day = Window.partitionBy(*DAY_KEY).orderBy("ts")
 
     def apply_batch(export: DataFrame, batch_id: int) -> None:
         touched = materialize(readings.add(export, batch_id).select(*DAY_KEY).distinct())
@@ -99,12 +99,14 @@ def stream_high_glucose_alerts(
             .where("affected")
             .select(*DAY_KEY, "carried")
         )
-        previous = F.coalesce(F.lag(F.struct("ts", "glucose")).over(in_day), "carried")
+        rows = materialize(readings.on_days(affected)).withColumn("own", F.struct("ts", "glucose"))
+        # Days that are not affected may lie between two rows; the carried reading is then later.
         crossings = (
-            readings.on_days(affected)
+            with_previous(*in_time_order(rows), previous="own")
+            .where(f"glucose >= {threshold}")
             .join(affected, DAY_KEY, "left")
-            .withColumn("previous", previous)
-            .where(f"glucose >= {threshold} AND (previous.glucose < {threshold}) IS NOT FALSE")
+            .withColumn("previous", F.greatest("previous", "carried"))
+            .where(f"(previous.glucose < {threshold}) IS NOT FALSE")
             .selectExpr(
                 *DAY_KEY,
                 "ts",

@@ -13,11 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from glycotrace.llm.batches import binary_cells, text_bytes
+from glycotrace.llm.batches import binary_cells, bounds_of, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 1_500_000
 _TEXTS_PER_CALL = 64
+_WORDS_AT_ONCE = 1 << 16
+_MOST_CHUNKS = 256
+_KNOWN = pa.schema({"word": pa.large_binary(), "ids": pa.large_list(pa.uint32())})
 
 # Latin letters, perhaps after a space.
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
@@ -40,7 +43,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_words = _splits_between_words(json.loads(definition))
         self._capacity = remembered_words
-        self._forget()
+        self._known = _KNOWN.empty_table()
 
     @property
     def largest_id(self) -> int:
@@ -48,37 +51,48 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of each text's ids."""
-        if self._by_words:
-            data, text_bounds = text_bytes(texts)
-            cuts = _word_bounds(data, text_bounds)
-            words = binary_cells(data, cuts).dictionary_encode()
-            lists = self._recall(words.dictionary).take(words.indices)
-            bounds = lists.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-        else:
-            lists = self._encode_each(texts)
-            bounds = lists.offsets.to_numpy()
-        ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id)
+        ids, bounds = self._encode_by_words(texts) if self._by_words else self._encode_whole(texts)
+        ids = np.insert(ids, bounds[1:], end_id)
+        # Arrow would keep a batch's working memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return ids.astype("<u4", copy=False), bounds + np.arange(len(bounds))
 
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = self._encode_each(texts)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+    def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, text_bounds = text_bytes(texts)
+        cuts = _word_bounds(data, text_bounds)
+        words = binary_cells(data, cuts).dictionary_encode()
+        lists, order = self._recall(words.dictionary), words.indices.to_numpy()
+        bounds = bounds_of(lists.value_lengths().to_numpy()[order])
+        # Taking lists needs several times their size, so it is done a stretch at a time.
+        ids = np.empty(bounds[-1], np.uint32)
+        for start in range(0, len(order), _WORDS_AT_ONCE):
+            some = lists.take(order[start : start + _WORDS_AT_ONCE]).values
+            ids[bounds[start] : bounds[start] + len(some)] = some
+        return ids, bounds[np.searchsorted(cuts, text_bounds)]
+
     def _recall(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > self._capacity:
-            self._forget()
-        wanted_at = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        unknown = np.flatnonzero(places < 0)
+        """The ids of distinct words. New ones are added as chunks, so the old are seldom copied."""
+        if len(self._known) > self._capacity:
+            self._known = _KNOWN.empty_table()
+        elif self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        wanted_at = pc.index_in(self._known["word"], value_set=words)
+        found = wanted_at.drop_null().to_numpy()
+        lists = self._known["ids"].filter(wanted_at.is_valid()).chunks
+
+        unknown = np.delete(np.arange(len(words)), found)
         spelt = words.take(unknown).cast(pa.large_string())
         is_plain = pc.match_substring_regex(spelt, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain, others = unknown[is_plain], unknown[~is_plain]
-        new = np.concatenate([plain, others])
-        new_ids = self._encode_plain(words.take(plain)), self._encode_each(words.take(others))
-        places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(places)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), _id_lists([])
+        for places, encode in ((plain, self._encode_plain), (others, self._encode_each)):
+            new = words.take(places)
+            lists.append(encode(new))
+            self._known = pa.concat_tables([self._known, pa.table([new, lists[-1]], schema=_KNOWN)])
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate([found, plain, others])))
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
         """Words that need no splitting go straight to the model, which is four times as fast."""

@@ -24,7 +24,7 @@ from glycotrace.operators.series import (
     running_sums,
     sort_into_blocks,
 )
-from glycotrace.storage.scratch import materialize
+from glycotrace.storage.scratch import materialize, measures
 
 SAMPLES_PER_CHUNK = 65_536
 TIME_ORDER = ("ts", "row_no")
@@ -179,8 +179,8 @@ def _count_cells(
         cells = samples.withColumn("_cell", F.expr(f"row_no div {cell_rows}"))
     else:
         cells = samples.withColumn("_cell", floor_time("ts", MINUTE))
-        sizes = materialize(cells.groupBy(*_CELL_KEY).agg(count))
-        if not sizes.selectExpr(f"max(_rows) > {chunk_rows // 4}").first()[0]:
+        sizes = materialize(cells.groupBy(*_CELL_KEY).agg(count), most=F.max("_rows"))
+        if (measures(sizes)["most"] or 0) <= chunk_rows // 4:
             return cells, sizes, Ordering.by_time("_cell")
         # A stuck clock crowds samples into one minute, and only a sort can spread them out.
         ranges, _ = sort_into_blocks(samples, SUBJECT, order, cell_rows)

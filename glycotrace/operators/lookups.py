@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from glycotrace.storage.scratch import materialize
+from glycotrace.storage.scratch import materialize, measures
 
 BROADCAST_SETTING = "spark.glycotrace.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
@@ -19,16 +19,21 @@ BUSY_KEYS = 10_000
 SALTS_PER_PARTITION = 8
 
 _ROW_BYTES, _FIELD_BYTES = 16, 8
-_VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
+_NESTED_TYPES = (ArrayType, MapType, StructType)
+_VARIABLE_TYPES = (StringType, BinaryType, *_NESTED_TYPES)
 
 
 def fits_broadcast(lookup: DataFrame, count: int | None = None) -> bool:
     """Whether a table's rows, with all their texts and arrays, are within the broadcast limit.
 
-    The table is measured, unless its columns have fixed widths and its ``count`` is given.
+    Measuring takes a job, except for a flat table that comes straight from ``materialize``, and for
+    one whose columns have fixed widths and whose ``count`` is given.
     """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     fixed = _ROW_BYTES + _FIELD_BYTES * len(lookup.columns)
+    is_flat = not any(isinstance(field.dataType, _NESTED_TYPES) for field in lookup.schema)
+    if is_flat and (known := measures(lookup)):
+        return known["n_rows"] * fixed + known["text_bytes"] <= limit
     variable = [
         F.zeroifnull(F.octet_length(lookup[field.name].cast("string")))
         for field in lookup.schema

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from glycotrace.functions.times import wall_clock
 from glycotrace.functions.values import ColumnOrName
 from glycotrace.operators.lookups import lookup_join
+from glycotrace.storage.scratch import count_rows
 
 Moment = datetime | date | str
 
@@ -102,7 +103,7 @@ def union_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
 
 def in_batches(rows: DataFrame, key: str, batch_rows: int) -> list[DataFrame]:
     """All of ``rows``, divided by a hash of ``key`` into batches of about ``batch_rows``."""
-    n_batches = math.ceil(rows.count() / batch_rows)
+    n_batches = math.ceil(count_rows(rows) / batch_rows)
     return [rows.where(f"pmod(xxhash64({key}), {n_batches}) = {b}") for b in range(n_batches)]
 
 

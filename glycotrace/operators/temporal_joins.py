@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glycotrace.functions.times import DAY, MICROSECOND, floor_time
-from glycotrace.operators.lookups import fits_broadcast, lookup_join
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import BLOCK, CROWDED_ROWS, SUBJECT, earlier, so_far
-from glycotrace.storage.scratch import materialize
+from glycotrace.storage.scratch import materialize, measures
 
 
 def window_join(
@@ -75,13 +75,13 @@ def asof_join(
             F.expr(f"ceil(count(*) / greatest(count({event_time}), {slice_rows})) AS _slices"),
         )
         .withColumn("_carried", nearest("_carried").over(other_days))
-        .withColumn("_opens", F.min("_opens").over(series) - F.lit(lead_in or timedelta(0)))
+        .withColumn("_opens", F.min("_opens").over(series) - F.lit(lead_in or timedelta(0))),
+        is_crowded=F.max("_slices") > 1,
     )
-    n_days, is_crowded = days.selectExpr("count(*)", "max(_slices) > 1").first()
-    mixed = lookup_join(mixed, days, block_key, small=fits_broadcast(days, n_days))
+    mixed = lookup_join(mixed, days, block_key)
 
     is_row = F.isnull(event_time)
-    if is_crowded:
+    if measures(days)["is_crowded"]:
         own_slice = F.array(F.pmod(F.xxhash64(*rows.columns), "_slices"))
         slices = F.when(is_row, own_slice).otherwise(F.expr("sequence(0L, _slices - 1)"))
         block_key.append("_slice")

@@ -9,9 +9,12 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from glycotrace.storage import files
 
@@ -20,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
+_observations: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,13 +45,39 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="glycotrace-", ignore_cleanup_errors=True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a Parquet scan with a known size and no lineage."""
-    spark = rows.sparkSession
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path, inside the current ``scratch_scope`` if there is one."""
     folder = _scope_folder.get() or f"{shared_folder(spark)}/scratch"
-    path = f"{folder}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return f"{folder}/rows-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Compute ``rows`` once and return them as a Parquet scan with a known size and no lineage.
+
+    Their size and any ``aggregates`` are taken while they are written; see ``measures``.
+    """
+    spark, schema, observation = rows.sparkSession, rows.schema, Observation()
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType | BinaryType)]
+    lengths = "".join(f" + nvl(octet_length(`{name.replace('`', '``')}`), 0)" for name in texts)
+    sizes = map(F.expr, ["count(*) AS n_rows", f"coalesce(sum(0L{lengths}), 0) AS text_bytes"])
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    rows.observe(observation, *sizes, *named).write.parquet(path := scratch_path(spark))
+    stored = spark.read.schema(schema).parquet(path)
+    _observations[stored] = observation
+    return stored
+
+
+def measures(stored: DataFrame) -> dict:
+    """``n_rows``, ``text_bytes`` and the aggregates of a result of ``materialize``, without a job.
+
+    Any other DataFrame has no measures.
+    """
+    return _observations[stored].get if stored in _observations else {}
+
+
+def count_rows(rows: DataFrame) -> int:
+    """``rows.count()``, which a result of ``materialize`` already knows."""
+    return measures(rows)["n_rows"] if rows in _observations else rows.count()
 
 
 @contextmanager

@@ -12,9 +12,15 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glycotrace.models.estimators import (
+    Learner,
+    fold_errors,
+    out_of_fold_predictions,
+    with_mean_rmse,
+)
 from glycotrace.operators.kernels import Arrays, Pieces, map_groups, schema_with_keys, unpack
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.selection import drop_incomplete, union_all
@@ -28,6 +34,9 @@ Predictor = Callable[[DataFrame, DataFrame], DataFrame]
 """From training and validation rows, each with ``subject_id`` and ``fold``, to the validation rows
 with a ``predicted`` column."""
 
+Model = Sequence[str] | Learner | Predictor
+"""The features of a linear model, none meaning the mean; or a single-machine or a Spark model."""
+
 
 def triangular(*matrices: np.ndarray) -> np.ndarray:
     """The triangular factor of the stacked matrices."""
@@ -164,27 +173,27 @@ def fit_lines(rows: DataFrame, keys: Sequence[str], feature: str, target: str) -
 
 
 def cross_validate(
-    folded: DataFrame, folds: int, target: str, models: Mapping[str, Sequence[str] | Predictor]
+    folded: DataFrame, folds: int, target: str, models: Mapping[str, Model]
 ) -> DataFrame:
     """Per participant, model and ``fold``, the error of a fit on the participant's other folds.
 
-    A model is a ``Predictor`` or the features of a linear one, where none means the mean. All
-    linear models are fitted and scored from one factor per fold, so the rows are read once.
+    All linear models are fitted and scored from one factor per fold, so the rows are read once.
     """
-    linear = {name: model for name, model in models.items() if not callable(model)}
-    scores = [_score_linear_models(folded, target, linear)] if linear else []
+    linear, scores = {}, []
     other_folds = F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))")
-    for name in models.keys() - linear.keys():
-        scores.append(
-            models[name](folded.withColumn("fold", other_folds), folded)
-            .groupBy("subject_id", F.lit(name).alias("model"), "fold")
-            .agg(
-                F.expr("count(*) AS n_validation"),
-                F.expr(f"avg(pow({target} - predicted, 2)) AS mse"),
-            )
-        )
-    per_model = Window.partitionBy("subject_id", "model")
-    return union_all(scores).withColumn("mean_rmse", F.avg(F.sqrt("mse")).over(per_model))
+    for name, model in models.items():
+        if isinstance(model, Learner):
+            predictions = out_of_fold_predictions(folded, folds, target, model)
+        elif callable(model):
+            predictions = model(folded.withColumn("fold", other_folds), folded)
+        else:
+            linear[name] = model
+            continue
+        scores.append(fold_errors(predictions, target).withColumn("model", F.lit(name)))
+    if linear:
+        scores.append(_score_linear_models(folded, target, linear))
+    errors = union_all(scores).select("subject_id", "model", "fold", "n_validation", "mse")
+    return with_mean_rmse(errors, "subject_id", "model")
 
 
 def _score_linear_models(

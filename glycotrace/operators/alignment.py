@@ -4,7 +4,7 @@ A reading's bucket runs from the previous reading, excluded, to its own time, in
 bucket reaches back one reading interval.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -14,18 +14,24 @@ from pyspark.sql import functions as F
 from glycotrace.functions.times import SECOND, floor_time, round_time
 from glycotrace.functions.units import READING_INTERVAL
 from glycotrace.functions.values import finite
+from glycotrace.operators.aggregates import (
+    GROUP_ROWS,
+    Aggregate,
+    aggregate_groups,
+    apply_aggregate,
+    is_built_in,
+)
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.percentiles import exact_percentiles
 from glycotrace.operators.selection import union_all
 from glycotrace.operators.temporal_joins import asof_join
 from glycotrace.sources.tables import AXES, FOOD_MEASURES, SENSORS
-from glycotrace.storage.scratch import materialize
+from glycotrace.storage.scratch import count_rows, materialize
 
-# Buckets with more samples than this get their median from a distributed ranking.
-BUCKET_ROWS = 100_000
 DAY_SLOTS = 1 << 20
 
-Aggregate = str | Callable[[Column], Column]
+_BUCKET = ["subject_id", "ts", "metric"]
+_SAMPLE_ORDER = ["sample_ts", "row_no"]
 
 
 class Clock(NamedTuple):
@@ -122,17 +128,12 @@ def align_signal(
 
     An empty bucket has no samples and null statistics.
     """
-    signal = samples.selectExpr("subject_id", "ts", "0 AS metric", f"{value} AS sample_value")
+    signal = samples.withColumns({"metric": F.lit(0), "sample_value": F.expr(value)})
     names = {f"{kind}_value": f"{kind}_{value}" for kind in ("min", "max", "median", "std")}
     buckets = bucket_statistics(readings, signal, extra).drop("metric").withColumnsRenamed(names)
     return readings.join(buckets, ["subject_id", "ts"], "left").fillna(0, "n_samples")
 
 
-def _aggregated(aggregate: Aggregate, value: str) -> Column:
-    values = F.col(value)
-    return F.call_function(aggregate, values) if isinstance(aggregate, str) else aggregate(values)
-
-
 def align_series(readings: DataFrame, sensors: DataFrame, food: DataFrame) -> DataFrame:
     """One row per reading with the sensor means and food totals of its bucket.
 
@@ -160,23 +161,39 @@ def align_series(readings: DataFrame, sensors: DataFrame, food: DataFrame) -> Da
     )
 
 
+def bucket_aggregates(
+    readings: DataFrame,
+    samples: DataFrame,
+    aggregates: Mapping[str, Aggregate],
+    bucket_rows: int = GROUP_ROWS,
+) -> DataFrame:
+    """The given aggregates of the finite ``sample_value`` per bucket and ``metric``.
+
+    Python and pandas code sees a bucket's values by time, then by ``row_no`` if samples have one.
+    """
+    assigned = _in_buckets(readings, samples, _SAMPLE_ORDER)
+    return aggregate_groups(
+        assigned, _BUCKET, _SAMPLE_ORDER, "sample_value", aggregates, bucket_rows
+    )
+
+
 def bucket_statistics(
     readings: DataFrame,
     samples: DataFrame,
     extra: Mapping[str, Aggregate] | None = None,
-    bucket_rows: int = BUCKET_ROWS,
+    bucket_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """Count, extremes, exact median and spread of ``sample_value`` per bucket and ``metric``.
 
-    ``extra`` adds columns, each from the name of a Spark aggregate or a function of the values.
+    ``extra`` adds columns as ``bucket_aggregates`` computes them.
     """
-    added = [_aggregated(how, "sample_value").alias(name) for name, how in (extra or {}).items()]
-    key = ["subject_id", "ts", "metric"]
-    usable = samples.where(F.isnotnull(finite("sample_value")))
-    assigned = materialize(assign_to_readings(usable, readings).select(*key, "sample_value"))
+    key, extra = _BUCKET, extra or {}
+    own = {name: how for name, how in extra.items() if not is_built_in(how)}
+    added = [apply_aggregate(extra[n], "sample_value").alias(n) for n in extra if n not in own]
+    assigned = _in_buckets(readings, samples, _SAMPLE_ORDER if own else [])
 
     def summarize(rows: DataFrame, median: str) -> DataFrame:
-        return rows.groupBy(*key).agg(
+        statistics = rows.groupBy(*key).agg(
             F.expr("count(*) AS n_samples"),
             F.expr("min(sample_value) AS min_value"),
             F.expr("max(sample_value) AS max_value"),
@@ -184,11 +201,15 @@ def bucket_statistics(
             F.expr("stddev_samp(sample_value) AS std_value"),
             *added,
         )
+        if not own:
+            return statistics
+        more = aggregate_groups(assigned, key, _SAMPLE_ORDER, "sample_value", own, bucket_rows)
+        return statistics.join(more, key).select(*statistics.drop(*extra).columns, *extra)
 
     # Spark's own median holds a group's distinct values in memory, which a long gap could exceed.
     bucket = ["subject_id", "ts"]
     crowded = materialize(assigned.groupBy(*bucket).count().where(f"count > {bucket_rows}"))
-    if crowded.isEmpty():
+    if not count_rows(crowded):
         return summarize(assigned, "median(sample_value)")
     in_crowded = lookup_join(assigned, crowded, bucket, "left_semi")
     medians = exact_percentiles(in_crowded, key, "sample_value", [50]).select(*key, "p50")
@@ -198,6 +219,17 @@ def bucket_statistics(
     )
 
 
+def _in_buckets(readings: DataFrame, samples: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The stored samples that have a finite value and a bucket, whose time becomes their ``ts``."""
+    row_no = F.zeroifnull("row_no") if "row_no" in samples.columns else F.lit(0)
+    usable = (
+        samples.where(F.isnotnull(finite("sample_value")))
+        .withColumns({"sample_ts": F.col("ts"), "row_no": row_no})
+        .select(*_BUCKET, *dict.fromkeys([*kept, "row_no"]), "sample_value")
+    )
+    return materialize(assign_to_readings(usable, readings).select(*_BUCKET, *kept, "sample_value"))
+
+
 def night_posture(
     readings: DataFrame, samples: DataFrame, after_hour: int = 3, before_hour: int = 8
 ) -> DataFrame:

@@ -27,7 +27,7 @@ def map_groups(
 
     The kernel yields mappings with the columns of ``schema``, and the keys are put in front. Single
     values are repeated and NaN becomes null. A vector for an array column is a single value, and so
-    is a matrix for a binary column, which ``unpack`` reads. Rows from ``pack`` arrive unpacked.
+    are bytes, or a matrix that ``unpack`` reads, for a binary one. Packed rows arrive unpacked.
     """
     result = schema_with_keys(rows, keys, schema)
     layout = to_arrow_schema(result)
@@ -132,7 +132,7 @@ def _holds_many(kind: pa.DataType) -> bool:
 def _to_column(values, kind: pa.DataType, length: int) -> pa.Array:
     if values is None:
         return pa.nulls(length, kind)
-    if _holds_many(kind):
+    if _holds_many(kind) and not isinstance(values, bytes):
         cell = np.ravel(values) if pa.types.is_list(kind) else np.asarray(values, float).tobytes()
         return pa.repeat(pa.array([cell], kind)[0], length)
     if np.ndim(values):

@@ -1,25 +1,31 @@
 """Jobs that put wrist signals and food on the glucose monitor's clock."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycotrace.functions.times import SECOND
 from glycotrace.operators import alignment
+from glycotrace.operators.aggregates import Aggregate, OnValues
 from glycotrace.operators.curves import elapsed_minutes
 from glycotrace.operators.gaps import fill_gaps
 from glycotrace.operators.glucose import usable_rows
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.selection import union_all
+from glycotrace.operators.variability import MEDIAN_DEVIATION, RMSSD
 from glycotrace.operators.wrist import acceleration_samples
 from glycotrace.plans.study import ACTIVITY, ITEMS, READINGS, Stage, Study, Subjects
-from glycotrace.sources.tables import FOOD_MEASURES, SENSORS
+from glycotrace.sources.tables import FOOD_MEASURES, SENSORS, WRIST_METRICS
 from glycotrace.storage.scratch import materialize, once
 
 ALIGNED = Stage("aligned_series", (*READINGS.inputs, *ITEMS.inputs, "wrist_acc", "wrist_signals"))
 
+COUNT_AND_MEAN = {"n_samples": "count", "mean_value": "avg"}
+VARIABILITY = {"rmssd": RMSSD, "mad_value": MEDIAN_DEVIATION}
+
 
 def aligned_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, subjects: Subjects = None
@@ -69,7 +75,7 @@ def align_activity_statistics(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    extra: Mapping[str, alignment.Aggregate] | None = None,
+    extra: Mapping[str, Aggregate] | None = None,
     subjects: Subjects = None,
 ) -> DataFrame:
     """Summarise movement intensity per glucose reading by count, extremes, median and spread.
@@ -89,12 +95,13 @@ def align_signal_statistics(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    extra: Mapping[str, alignment.Aggregate] | None = None,
+    extra: Mapping[str, Aggregate] | None = None,
     subjects: Subjects = None,
 ) -> DataFrame:
     """Summarise every wrist signal per glucose reading by count, extremes, median and spread.
 
-    ``extra`` adds columns, as in ``{"total": "sum"}`` or ``{"skew": F.skewness}``.
+    ``extra`` adds columns, as in ``{"total": "sum"}``, ``{"skew": F.skewness}`` or
+    ``{"range": OnValues(np.ptp)}``; a pandas aggregate function works too.
     """
     study = Study(spark, data_dir, output_dir, subjects)
     readings, samples = study.together(study.stored_readings, study.repaired_signals)
@@ -102,6 +109,35 @@ def align_signal_statistics(
     return study.report("align_signal_statistics", statistics)
 
 
+def align_caller_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    standard: Mapping[str, Aggregate] = COUNT_AND_MEAN,
+    own: Mapping[str, OnValues | Callable[[np.ndarray], float | None]] = VARIABILITY,
+    subjects: Subjects = None,
+) -> DataFrame:
+    """Summarise every wrist signal, and movement, per glucose reading with any Python code.
+
+    Each of ``own`` turns the values since the reading before, in time order, into a number. The
+    defaults are their variability from sample to sample and their median absolute deviation.
+    ``standard`` names Spark aggregates to set beside them. Empty buckets give no row.
+    """
+    study = Study(spark, data_dir, output_dir, subjects)
+    readings, signals, activity = study.together(
+        study.stored_readings,
+        study.repaired_signals,
+        lambda: study.ensure(ACTIVITY, study.activity),
+    )
+    samples = signals.where(F.col("metric").isin(*WRIST_METRICS)).unionByName(
+        activity.selectExpr("subject_id", "'acc' AS metric", "row_no", "ts", "acc AS sample_value")
+    )
+    python = {name: OnValues(how) if callable(how) else how for name, how in own.items()}
+    summaries = alignment.bucket_aggregates(readings, samples, {**standard, **python})
+    return study.report("align_caller_aggregates", summaries)
+
+
 def overnight_posture(
     spark: SparkSession,
     data_dir: str,

@@ -1,17 +1,30 @@
 """Jobs that turn the raw recordings into validated tables and filtered signals."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glycotrace.functions.times import calendar_features
 from glycotrace.functions.units import ACC_RATE_HZ
+from glycotrace.functions.values import finite
 from glycotrace.operators import wrist
 from glycotrace.operators.diary import require_same_items
 from glycotrace.operators.filters import HighPass, apply_filters
 from glycotrace.operators.glucose import rejected_readings, valid_readings
-from glycotrace.operators.selection import Moment, time_slice
+from glycotrace.operators.outliers import mark_outliers
+from glycotrace.operators.selection import Moment, time_slice, union_all
 from glycotrace.operators.wrist import GRAVITY_CUTOFF_HZ
-from glycotrace.plans.study import ACTIVITY, ITEMS, READINGS, Study, Subjects
-from glycotrace.sources.tables import AXES
+from glycotrace.plans.study import (
+    ACTIVITY,
+    ITEMS,
+    READINGS,
+    SCREENED_SIGNALS,
+    Study,
+    Subjects,
+    tidy,
+)
+from glycotrace.sources.tables import AXES, read_table
 from glycotrace.storage.scratch import materialize
 
 
@@ -122,6 +135,47 @@ def temperature_calendar_features(
     return study.report("temperature_calendar_features", features)
 
 
+@tidy
+def temperature_outlier_removal(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    metric: str = "temp",
+    minutes: float = 15,
+    limit: float = 5.0,
+) -> DataFrame:
+    """Take sensor faults out of the skin temperature, or of another wrist signal.
+
+    A sample is an 'outlier' if it is more than ``limit`` from the median of those within
+    ``minutes`` on either side, and 'missing' without a time or a finite value. Outliers go to
+    ``wrist_signals_quarantine``, and everything else to ``wrist_signals``, which the batch jobs
+    with the same ``output_dir`` read in place of the study's table until that changes. A run
+    replaces the earlier decisions on its own signal and keeps those on the others.
+    """
+    study = Study(spark, data_dir, output_dir)
+    fingerprint, earlier = study.fingerprint(SCREENED_SIGNALS), study.stored(SCREENED_SIGNALS)
+    recorded, is_chosen = read_table(spark, data_dir, "wrist_signals"), F.col("metric") == metric
+    is_complete = F.isnotnull("ts") & F.isnotnull(finite("sample_value"))
+
+    samples, reach = recorded.where(is_chosen), timedelta(minutes=minutes)
+    complete = mark_outliers(samples.where(is_complete), "sample_value", reach, limit)
+    missing = samples.where(~is_complete).withColumn("status", F.lit("missing"))
+    judged = materialize(union_all([complete, missing]).withColumn("metric", F.lit(metric)))
+
+    quarantine = study.output("wrist_signals_quarantine")
+    outliers = judged.where("status = 'outlier'").select(*recorded.columns, "local_median")
+    quarantine.replace(outliers.union(quarantine.read().where(~is_chosen)) if earlier else outliers)
+    kept = judged.where("status != 'outlier'").select(*recorded.columns)
+    screened = (earlier or recorded).where(~is_chosen).union(kept)
+    value = finite("sample_value").alias(metric)
+    verdicts = judged.select("subject_id", "row_no", "ts", value, "local_median", "status")
+    return study.together(
+        lambda: study.publish("temperature_outlier_removal", verdicts),
+        lambda: study.output(SCREENED_SIGNALS.name).replace(screened, fingerprint),
+    )[0]
+
+
 def _filtered_axes(
     study: Study, gravity_filter: HighPass, start: Moment | None, end: Moment | None
 ) -> DataFrame:

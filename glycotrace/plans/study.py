@@ -40,6 +40,10 @@ ACTIVITY = Stage("activity_magnitude", ("wrist_acc",))
 # A study that has crawled or judged nothing yet may lack these.
 OPTIONAL_TABLES = ("catalog_pages", "food_matches", "food_guesses")
 RATINGS = Stage("diary_ratings", ("food_log", "gi_catalog", *OPTIONAL_TABLES))
+SCREENED_SIGNALS = Stage("wrist_signals", ("wrist_signals",))
+
+# Output tables that take the place of an input table for as long as they are current.
+_STAND_INS = {"diary_gi": RATINGS, "wrist_signals": SCREENED_SIGNALS}
 
 Subjects = Sequence[int] | None
 """The ids of the participants for whom a job runs, or None for everyone."""
@@ -81,11 +85,11 @@ class Study:
             self.output_dir += f"/subjects-{_digest(self._subjects)[:12]}"
 
     def raw(self, name: str) -> DataFrame:
-        """An input table. Current ``RATINGS`` stand in for ``diary_gi``."""
+        """An input table. Current ``RATINGS`` and ``SCREENED_SIGNALS`` stand in for theirs."""
         if name in OPTIONAL_TABLES:
             return self.optional(name)
-        ratings = self._everyone.stored(RATINGS) if name == "diary_gi" else None
-        rows = ratings or read_table(self.spark, self.data_dir, name)
+        stand_in = self._everyone.stored(_STAND_INS[name]) if name in _STAND_INS else None
+        rows = stand_in or read_table(self.spark, self.data_dir, name)
         is_narrowed = self._subjects is not None and "subject_id" in rows.columns
         return select_cohort(rows, self._subjects) if is_narrowed else rows
 
@@ -95,9 +99,11 @@ class Study:
             return read_table(self.spark, self.data_dir, name)
         return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
-    def uploads(self, csv_dir: str | None = None) -> FileSource:
+    def uploads(self, csv_dir: str | None = None, tolerant: bool = False) -> FileSource:
         """The files below ``csv_dir`` if it is given, else those in the ``upload_files`` table."""
-        return CsvFolder(self.spark, csv_dir) if csv_dir else UploadTable(self.raw("upload_files"))
+        if csv_dir:
+            return CsvFolder(self.spark, csv_dir, tolerant)
+        return UploadTable(self.raw("upload_files"))
 
     def output(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.output_dir}/{name}", key, partition_by)
@@ -138,6 +144,8 @@ class Study:
             names += RATINGS.inputs
         paths = [table_path(self.data_dir, name) for name in names]
         markers = {path: files.change_marker(self.spark, path) for path in paths}
+        if "wrist_signals" in names and stage != SCREENED_SIGNALS:
+            settings += tuple(self._everyone.output(SCREENED_SIGNALS.name).versions()[-1:])
         return _digest((__version__, markers, settings))
 
     def together(self, *steps: Callable[[], object]) -> list:

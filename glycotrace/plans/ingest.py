@@ -101,10 +101,15 @@ def glucose_upload_merge(
 def upload_load_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
-    """Report whether each uploading participant's newest file of each signal is there and loads."""
+    """Report whether each uploading participant's newest file of each signal is there and loads.
+
+    ``status`` is 'missing', 'empty' (also for a file of zero bytes), 'damaged' if it has bad lines,
+    or 'ok'. A file in ``csv_dir`` that cannot be read to its end is 'unreadable', and the audit
+    goes on.
+    """
     study = Study(spark, data_dir, output_dir)
     layouts = (WRIST, MONITOR, DIARY)
-    source = study.uploads(csv_dir)
+    source = study.uploads(csv_dir, tolerant=True)
     metrics = [metric for layout in layouts for metric in layout.metrics]
     newest = newest_files(source, metrics)
     line_counts = (
@@ -112,13 +117,15 @@ def upload_load_audit(
         .groupBy("file_id")
         .agg(F.expr("count(*) AS n_lines"), F.expr("count(reason) AS n_bad"))
     )
-    status = """CASE WHEN n_files = 0 THEN 'missing' WHEN n_lines = 0 THEN 'empty'
-        WHEN n_bad > 0 THEN 'damaged' ELSE 'ok' END AS status"""
+    failed = source.unreadable(metrics).withColumn("failed", F.lit(True))
+    checked = newest.join(line_counts, "file_id", "left").join(failed, "file_id", "left")
+    status = """CASE WHEN n_files = 0 THEN 'missing' WHEN failed THEN 'unreadable'
+        WHEN n_lines = 0 THEN 'empty' WHEN n_bad > 0 THEN 'damaged' ELSE 'ok' END AS status"""
     audit = (
         newest.select("subject_id")
         .distinct()
         .withColumn("metric", F.explode(F.lit(metrics)))
-        .join(newest.join(line_counts, "file_id", "left"), ["subject_id", "metric"], "left")
+        .join(checked, ["subject_id", "metric"], "left")
         .fillna(0, ["n_files", "n_lines", "n_bad"])
         .selectExpr("subject_id", "metric", "n_files", "file_id", "n_lines", "n_bad", status)
     )

@@ -5,8 +5,9 @@ file's first line, and ``row_no``, which counts the non-empty lines so that the
 one after a header is 0.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -16,7 +17,8 @@ from glycotrace.functions.text import header_names
 from glycotrace.functions.times import epoch_micros, from_epoch_micros
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import earlier
-from glycotrace.storage.scratch import materialize
+from glycotrace.sources.listing import list_files
+from glycotrace.storage.scratch import materialize, measures
 
 FILE_COLUMNS = ("file_id", "file_path", "received_at", "subject_id", "metric")
 
@@ -42,7 +44,13 @@ _FOLDER_FILE_ID = f"xxhash64(_metadata.file_path, _metadata.file_size, {_MODIFIE
 
 class FileSource(Protocol):
     def files(self, metrics: Sequence[str]) -> DataFrame:
-        """One row per file of the given kinds."""
+        """One row per file of the given kinds that may have lines."""
+
+    def inventory(self, metrics: Sequence[str]) -> DataFrame:
+        """Like ``files``, with the files of zero bytes too."""
+
+    def unreadable(self, metrics: Sequence[str]) -> DataFrame:
+        """The ``file_id`` of each file that cannot be read to its end."""
 
     def lines(self, metrics: Sequence[str], only: DataFrame | None = None) -> DataFrame:
         """The non-empty lines of those files, or of the ones whose ``file_id`` is in ``only``."""
@@ -51,7 +59,7 @@ class FileSource(Protocol):
 def newest_files(source: FileSource, metrics: Sequence[str]) -> DataFrame:
     """Per participant and signal: how many files there are, and the ``file_id`` of the newest."""
     return materialize(
-        source.files(metrics)
+        source.inventory(metrics)
         .groupBy("subject_id", "metric")
         .agg(
             F.expr("count(*) AS n_files"),
@@ -85,6 +93,12 @@ class UploadTable:
     def files(self, metrics: Sequence[str]) -> DataFrame:
         return _of_kinds(self.uploads, metrics).select(*FILE_COLUMNS)
 
+    def inventory(self, metrics: Sequence[str]) -> DataFrame:
+        return self.files(metrics)
+
+    def unreadable(self, metrics: Sequence[str]) -> DataFrame:
+        return self.uploads.select("file_id").limit(0)
+
     def lines(self, metrics: Sequence[str], only: DataFrame | None = None) -> DataFrame:
         files = _of_kinds(self.uploads, metrics)
         if only is not None:
@@ -110,37 +124,52 @@ class CsvFolder:
     """Files anywhere below a folder. They are read in splits, so they may be of any size.
 
     ``file_id`` is a hash of path, size and modification time, so a changed file counts as a resent
-    one. ``received_at`` is the modification time in UTC. Spark does not see files of zero bytes.
+    one. ``received_at`` is the modification time in UTC. A file that cannot be read stops the job,
+    unless the folder is ``tolerant``; its lines then end where reading failed.
     """
 
     spark: SparkSession
     path: str
+    tolerant: bool = False
 
     def files(self, metrics: Sequence[str]) -> DataFrame:
-        listed = self._reader(metrics).format("binaryFile").load(str(self.path))
-        files = listed.select(
+        files = self._listed(metrics).select(
             F.expr(f"{_FOLDER_FILE_ID} AS file_id"),
             F.expr("_metadata.file_path AS file_path"),
             from_epoch_micros(F.expr(_MODIFIED)).alias("received_at"),
         )
         return _of_kinds(files, metrics).select(*FILE_COLUMNS)
 
+    def inventory(self, metrics: Sequence[str]) -> DataFrame:
+        empty = list_files(self.spark, str(self.path)).where("size = 0").select(
+            F.xxhash64("file_path", "size", "modified").alias("file_id"),
+            "file_path",
+            from_epoch_micros(F.col("modified")).alias("received_at"),
+        )
+        return self.files(metrics).unionByName(_of_kinds(empty, metrics))
+
+    def unreadable(self, metrics: Sequence[str]) -> DataFrame:
+        file_id = F.expr(f"{_FOLDER_FILE_ID} AS file_id")
+        text = replace(self, tolerant=True)._text(metrics)
+        read = text.groupBy(file_id).agg(F.expr("sum(octet_length(line) + 1) AS n_bytes"))
+        sizes = self._listed(metrics).select(file_id, "length").join(read, "file_id", "left")
+        # The reader drops a byte order mark.
+        return sizes.where(f"nvl(n_bytes, 0) + {len(BOM_UTF8)} < length").select("file_id")
+
     def lines(self, metrics: Sequence[str], only: DataFrame | None = None) -> DataFrame:
         files = self.files(metrics)
         if only is not None:
             files = files.join(only.select("file_id"), "file_id", "left_semi")
-        files = materialize(files)
-        (oldest,) = files.agg(epoch_micros(F.min("received_at"))).first()
-        text = self._reader(metrics).schema("line string").text(str(self.path), lineSep="\n")
+        files = materialize(files, oldest=epoch_micros(F.min("received_at")))
         # A filter on file metadata keeps older files from being opened at all.
-        text = text.where(f"{_MODIFIED} >= {oldest or 0}")
+        text = self._text(metrics).where(f"{_MODIFIED} >= {measures(files)['oldest'] or 0}")
         lines = text.selectExpr(
             f"{_FOLDER_FILE_ID} AS file_id",
             "_metadata.file_block_start AS split_start",
             r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
         ).where("line != ''")
         lines = lines.withColumn("scan_order", F.monotonically_increasing_id())
-        lines = materialize(lookup_join(lines, files.select("file_id"), ["file_id"], "left_semi"))
+        lines = materialize(lookup_join(lines, files, ["file_id"], "left_semi"))
 
         # Lines are consecutive within a split, so one offset per split numbers them without a sort.
         split = ["file_id", "split_start"]
@@ -160,7 +189,18 @@ class CsvFolder:
         described = materialize(files.join(headers, "file_id"))
         return lookup_join(numbered, described, ["file_id"])
 
+    def _listed(self, metrics: Sequence[str]) -> DataFrame:
+        return self._reader(metrics).format("binaryFile").load(str(self.path))
+
+    def _text(self, metrics: Sequence[str]) -> DataFrame:
+        reader = self._reader(metrics).option("ignoreCorruptFiles", self.tolerant)
+        return reader.schema("line string").text(str(self.path), lineSep="\n")
+
     def _reader(self, metrics: Sequence[str]) -> DataFrameReader:
         names = {metric: f"{prefix}_*.csv" for metric, prefix in FILE_PREFIXES.items()}
         wanted = ",".join(names.get(metric, DEMOGRAPHICS_FILE) for metric in metrics)
-        return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{{{wanted}}}")
+        return self.spark.read.options(
+            recursiveFileLookup=True,
+            pathGlobFilter=f"{{{wanted}}}",
+            ignoreMissingFiles=self.tolerant,
+        )

@@ -23,6 +23,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme under which Spark would open it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def walk(
+    spark: SparkSession, pattern: str, skipped: tuple[str, ...]
+) -> Iterator[tuple[str, int, int]]:
+    """Path, size and time in microseconds of each file, but below no name with a skipped start."""
+    file_system, location = _locate(spark, pattern)
+    pending = list(file_system.globStatus(location) or [file_system.getFileStatus(location)])
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            children = file_system.listStatus(status.getPath())
+            pending += [one for one in children if not one.getPath().getName().startswith(skipped)]
+        else:
+            yield status.getPath().toString(), status.getLen(), 1000 * status.getModificationTime()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -1,22 +1,15 @@
-"""Reading a saved glycemic index catalog from CSV, with every character of its texts intact.
-
-Spark's CSV reader gives no positions and rewrites line breaks inside quotes, so records and fields
-are found with regular expressions. As with any CSV that may hold such breaks, a file is not split.
-"""
+"""Reading a saved glycemic index catalog from CSV, with every character of its texts intact."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycotrace.functions.values import has_form
+from glycotrace.sources.csv_records import read_records, record_fields, unquoted
 from glycotrace.sources.pages import CATALOG_CELLS
 from glycotrace.storage.scratch import materialize
 
 CATALOG_COLUMNS = ("catalog_row", *CATALOG_CELLS)
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
-_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-
 
 def catalog_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record after the header of a catalog file, or of each file in a folder.
@@ -25,16 +18,13 @@ def catalog_records(spark: SparkSession, path: str) -> DataFrame:
     six fields, of which the first is a whole number that no earlier good record has. Empty fields
     and ``NaN`` are null, quoted or not.
     """
-    files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
-    found = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 1))
-    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     texts = {name: _content(F.get("fields", i)) for i, name in enumerate(CATALOG_COLUMNS)}
     number = F.when(has_form("catalog_row", "-?[0-9]+"), F.col("catalog_row").try_cast("bigint"))
     is_whole = F.size("fields") == len(CATALOG_COLUMNS)
     records = materialize(
-        files.select("file_path", found.alias("row_no", "line"))
-        .where("row_no > 0 AND line != ''")
-        .withColumns({"row_no": F.expr("bigint(row_no - 1)"), "fields": fields})
+        read_records(spark, path)
+        .where("number > 0 AND line != ''")
+        .withColumns({"row_no": F.col("number") - 1, "fields": record_fields("line")})
         .withColumns(texts)
         .withColumn("catalog_row", number)
     )
@@ -62,6 +52,5 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 
 def _content(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(has_form(field, _QUOTED), inner).otherwise(field)
+    text = unquoted(field)
     return F.when(~text.isin("", "NaN"), text)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glycotrace.operators.kernels import spread
-from glycotrace.operators.series import SUBJECT, Ordering, number_rows
+from glycotrace.operators.series import CHUNK_ROWS, SUBJECT, Ordering, number_rows
+from glycotrace.sources.joined_files import write_joined
 
 # The header of each exported column.
 CATALOG_HEADERS = {
@@ -15,6 +15,7 @@ CATALOG_HEADERS = {
     "carb_serving": "Carb Serving",
     "gl": "GL",
 }
+RATINGS_HEADER = "time_begin,GI_Food,GI"
 
 _FORMAT = {
     "header": True,
@@ -31,19 +32,18 @@ def write_catalog(catalog: DataFrame, folder: str) -> None:
     named.write.csv(folder, **_FORMAT)
 
 
-def write_ratings(ratings: DataFrame, folder: str) -> None:
-    """Write one file per participant, in diary order, under ``folder/subject_id=<id>``.
+def write_ratings(ratings: DataFrame, folder: str, part_rows: int = CHUNK_ROWS) -> None:
+    """Write one file per participant to a new folder, as ``subject_id=<id>/GI_<id>.csv``.
 
-    A file's position is what ties a rating to its item, so each is written by one streaming sort.
+    A line's position is what ties a rating to its item, so each file is in diary order.
     """
-    (
-        spread(ratings, "subject_id")
-        .sortWithinPartitions("subject_id", "row_no")
-        .selectExpr("subject_id", "string(time_begin) time_begin", "gi_food GI_Food", "gi GI")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("subject_id")
-        .csv(folder, **_FORMAT)
+    fields = F.struct(F.col("time_begin").cast("string"), "gi_food", "gi")
+    options = {name: str(value) for name, value in _FORMAT.items()}
+    lines = ratings.select(
+        "subject_id", F.col("row_no").alias("place"), F.to_csv(fields, options).alias("line")
     )
+    name = F.format_string("GI_%d.csv", "subject_id")
+    write_joined(lines, SUBJECT, folder, name, RATINGS_HEADER, part_rows)
 
 
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from glycotrace.functions.text import name_tokens
 from glycotrace.functions.units import DEFAULT_GI_CLASS, GI_BY_CLASS, class_gi
 from glycotrace.operators.kernels import spread
-from glycotrace.operators.matching import candidates, rated_foods, token_index
+from glycotrace.operators.matching import candidates, rated_foods
 from glycotrace.operators.series import earlier
 from glycotrace.storage.scratch import materialize
 
@@ -143,9 +143,9 @@ def judge_names(names: DataFrame, catalog: DataFrame, judge: Judge) -> DataFrame
     ordered = materialize(
         spread(names.select("searched_food"), "searched_food")
         .withColumn("tokens", name_tokens(simplified.asNondeterministic()("searched_food")))
-        .withColumn("drop_order", ranked.asNondeterministic()("tokens"))
+        .withColumn("tokens", ranked.asNondeterministic()("tokens"))
     )
-    offers = _offers(candidates(ordered, token_index(ordered, catalog)), catalog)
+    offers = _offers(candidates(ordered, catalog, lambda token, position, _: position), catalog)
     decisions = materialize(
         spread(ordered.join(offers, "searched_food", "left"), "searched_food")
         .selectExpr("searched_food", "coalesce(foods, array()) AS foods")

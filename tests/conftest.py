@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from glycotrace.operators.lookups import BROADCAST_SETTING
 from glycotrace.session import STARTUP_SETTINGS
 from tests.made_up_study import write_study
 from tests.support import StudyData, sample_folder, session_setting
@@ -59,6 +60,15 @@ def unmerged_tasks(spark):
         yield
 
 
+@pytest.fixture
+def no_broadcasts(spark, unmerged_tasks):
+    with (
+        session_setting(spark, BROADCAST_SETTING, "0"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
+
+
 @pytest.fixture(scope="session")
 def made_up_study(tmp_path_factory) -> StudyData:
     return StudyData(write_study(tmp_path_factory.mktemp("study")))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from glycotrace.models import gi_classes
 from glycotrace.operators import matching
 from glycotrace.operators.filters import HighPass, apply_filters
-from glycotrace.operators.lookups import BROADCAST_SETTING, lookup_join
+from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import number_by_time
 from glycotrace.operators.temporal_joins import asof_join
+from glycotrace.operators.token_index import TokenIndex
 from glycotrace.plans import catalog, cleaning, meals, profiles, quality
 from tests.support import largest_share, session_setting
 
@@ -60,24 +61,19 @@ def test_samples_of_a_single_instant_are_aligned_by_many_tasks(spark, unmerged_t
     assert largest_share(asof_join(samples, events, "event", forward=True, slice_rows=500)) < 0.3
 
 
-@pytest.fixture
-def no_broadcasts(spark, unmerged_tasks):
-    with (
-        session_setting(spark, BROADCAST_SETTING, "0"),
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-    ):
-        yield
-
-
 def test_a_word_in_every_name_is_joined_by_many_tasks(spark, no_broadcasts, monkeypatch):
     shares = []
 
-    def measured_join(*arguments) -> DataFrame:
-        shares.append(largest_share(joined := lookup_join(*arguments)))
-        return joined
+    def measured(join):
+        def measured_join(*arguments) -> DataFrame:
+            shares.append(largest_share(joined := join(*arguments)))
+            return joined
+
+        return measured_join
 
     for module in (matching, gi_classes):
-        monkeypatch.setattr(module, "lookup_join", measured_join)
+        monkeypatch.setattr(module, "lookup_join", measured(lookup_join))
+    monkeypatch.setattr(TokenIndex, "describe", measured(TokenIndex.describe))
     brand = "translate(string(id), '0123456789', 'abcdefghij')"
     names = spark.range(3000).selectExpr(f"concat('x', {brand}, ' bread') AS searched_food")
     foods = spark.range(1).selectExpr("id AS catalog_row", "'Bread' AS food_name")

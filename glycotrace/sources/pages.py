@@ -17,28 +17,78 @@ _ATTRIBUTES = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>"""
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
 _VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _OPENING_TAG = rf"<(?!(?:{_VOID_TAGS})\b)[a-z][^\s/>]*+{_ATTRIBUTES}"
+_TABLE_TAG = "</?(?:table|tbody|tr|td|th)"
+_STAMP, _ROW_STAMP = r":-?\d++", r"\2"
 _TEXT = r"(?:[^<]++|<(?![a-z/!?]))++"
 _SOLE_TEXT = rf"(?i)\A(?:{_OPENING_TAG})*+({_TEXT})(?:</[^>]*+>)*+\z"
 
 
-def _contents(markup: str, tag: str, ended_by: str) -> Column:
-    """What each ``tag`` element holds, up to its end tag or whatever closes it implicitly."""
-    body = rf"(?:[^<]++|<(?!(?:{ended_by})[\s/>]))*+"
-    return F.regexp_extract_all(markup, F.lit(rf"(?i)<{tag}{_ATTRIBUTES}({body})"), 1)
-
-
 def table_rows(pages: DataFrame) -> DataFrame:
-    """The table rows after each header, with ``row_no`` and the markup of their ``cells``."""
-    rows = _contents("html", "tr", ended_by="/?tr|/table|/tbody")
+    """The table rows after each header, with ``row_no`` and the markup of their own ``cells``.
+
+    Rows are numbered in the order in which they open. A table inside a cell is part of that cell,
+    and its rows count as rows too. End tags of rows and cells may be missing.
+    """
+    # A lookahead consumes nothing, so the rows inside a row are found as well.
+    row = rf"(?i)<tr(?=(({_STAMP}){_ATTRIBUTES}{_up_to('/?tr|/table|/tbody', _ROW_STAMP)}))"
+    rows = F.regexp_extract_all(_with_depths(F.col("segments")), F.lit(row), 1)
+    cell = rf"(?i)<td%1$s{_ATTRIBUTES}({_up_to('/?td|th', '%1$s')})"
+    own_cell = F.format_string(cell, F.regexp_extract("markup", _STAMP, 0))
+    cells = F.transform(
+        F.regexp_extract_all("markup", own_cell, 1),
+        lambda content: F.regexp_replace(content, rf"(?i)({_TABLE_TAG}){_STAMP}", "$1"),
+    )
     return (
-        pages.withColumn("html", F.regexp_replace("html", _NOT_MARKUP, "<!>"))
+        pages.withColumn("segments", _segments(F.regexp_replace("html", _NOT_MARKUP, "<!>")))
         .select("page_id", "fetched_at", F.posexplode(rows).alias("row_no", "markup"))
         .where("row_no > 0")
-        .withColumn("cells", _contents("markup", "td", ended_by="/?td|th"))
+        .withColumn("cells", cells)
         .drop("markup")
     )
 
 
+def _up_to(tags: str, stamp: str) -> str:
+    """A pattern for everything before the first of the ``tags`` that has a given stamp."""
+    return rf"(?:[^<]++|<(?!(?:{tags}){stamp}[\s/>]))*+"
+
+
+def _segments(page: Column) -> Column:
+    """A page cut before each table tag; a segment ``opens`` a table, or else closes one."""
+
+    def describe(text: Column, place: Column) -> Column:
+        opens = (place == 0) | ~text.startswith("</")
+        return F.struct(place.alias("place"), opens.alias("opens"), text.alias("text"))
+
+    return F.transform(F.split(page, r"(?i)(?=</?table[\s/>])"), describe)
+
+
+def _with_depths(segments: Column) -> Column:
+    """The page with every tag of a table stamped with that table's depth, as in ``<td:2>``.
+
+    The depth is the number of openings so far less that of closings. Both follow from a segment's
+    place and its rank among its own kind, so no running state is needed.
+    """
+
+    def stamp(text: Column, tag: str, depth: Column) -> Column:
+        stamped = F.concat(F.lit("$0:"), depth)
+        return F.regexp_replace(text, F.lit(rf"(?i){tag}(?=[\s/>])"), stamped)
+
+    def opened(segment: Column, rank: Column) -> Column:
+        depth = 2 * rank + 1 - segment.place
+        return segment.withField("text", stamp(segment.text, _TABLE_TAG, depth))
+
+    def closed(segment: Column, rank: Column) -> Column:
+        depth = segment.place - 2 * rank - 1
+        text = stamp(segment.text, r"\A</table", depth + 1)
+        return segment.withField("text", stamp(text, _TABLE_TAG, depth))
+
+    stamped = F.concat(
+        F.transform(F.filter(segments, lambda segment: segment.opens), opened),
+        F.transform(F.filter(segments, lambda segment: ~segment.opens), closed),
+    )
+    return F.array_join(F.sort_array(stamped).text, "")
+
+
 def short_rows(rows: DataFrame) -> DataFrame:
     """The table rows that have too few cells to describe a food."""
     return rows.where(f"size(cells) < {_MIN_CELLS}")

@@ -1,5 +1,6 @@
 """Passing texts to Python in Arrow batches of bounded size."""
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -11,7 +12,6 @@ from pyspark.sql.types import StructType
 Columns = Mapping[str, object]
 
 BATCH_BYTES = 8 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_partitions(
@@ -21,16 +21,14 @@ def map_partitions(
 ) -> DataFrame:
     """Stream each partition through ``kernel``, which yields the columns of ``schema`` by name.
 
-    Kernels need a multiple of a batch's size in memory, so a session that has not chosen a batch
-    size is given one of ``BATCH_BYTES``. A longer text still arrives whole.
+    Kernels need a multiple of a batch's size in memory, so Spark's batches are cut into slices of
+    at most ``BATCH_BYTES``. A longer text still arrives whole.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     result = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     layout = to_arrow_schema(result)
 
     def run(batches):
-        for columns in kernel(batch for batch in batches if batch.num_rows):
+        for columns in kernel(part for batch in batches for part in _slices(batch)):
             yield pa.RecordBatch.from_pydict(columns, layout)
 
     return rows.mapInArrow(run, result)
@@ -43,6 +41,14 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(kernel, batches), schema)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    while len(batch):
+        lengths = range(2, len(batch) + 1)
+        length = 1 + bisect_right(lengths, BATCH_BYTES, key=lambda n: batch.slice(0, n).nbytes)
+        yield batch.slice(0, length)
+        batch = batch.slice(length)
+
+
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()

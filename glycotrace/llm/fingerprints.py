@@ -78,8 +78,9 @@ def fingerprint_texts(
     ``common_suffix`` that it shares with ``text``, and the ``likeness``: the share of the longer
     text that these two cover, which is 1 for equal texts only.
 
-    A null text is empty, and two empty texts are equal. Each row is handled on its own, so repeated
-    rows and null ids pass through, and columns that are not named are ignored.
+    A null text is empty, and two empty texts are equal. A long text is hashed whole. Each row is
+    handled on its own, so repeated rows and null ids pass through and an empty table gives no rows.
+    Columns that are not named are ignored.
     """
 
     def fingerprint(batch: pa.RecordBatch) -> Columns:

@@ -49,8 +49,9 @@ def write_token_files(
 
     Ids take two bytes if all of the vocabulary's fit, else four. A shard ends with the batch that
     takes it to ``shard_tokens``. A null or empty text is the end id alone. Every row is written:
-    rows with one id follow each other in a fixed order, and null ids come last. Other columns are
-    ignored, and an empty table gives no shards. Returns the manifest.
+    rows with one id follow each other in a fixed order, and null ids come last. A long text stays
+    in one shard. Other columns are ignored, and an empty table gives no shards. Returns the
+    manifest.
     """
     encoder = shared_encoder(documents.sparkSession, vocabulary)
     token_bytes = 2 if max(encoder().largest_id, end_id) < 1 << 16 else 4

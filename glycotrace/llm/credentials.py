@@ -40,8 +40,12 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _BASE64 = "[A-Za-z0-9+/]"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*(?<!\.)(?::[0-9]{2,5})?"
 _LOGIN = r"[^\s:/@]"
-_SECRET_NAMES = "pwd|pass|passphrase|(?:access|secret|account)_?key"
-_USER_NAMES = "user(?:_?name)?|login|uid|(?:user|client|account|key)_?id"
+_SECRET_NAMES = (
+    "pass(?:word|wd|phrase)|secret|token|(?:api|access|secret|account)_?key|(?<![a-z])(?:pwd|pass)"
+)
+_USER_NAMES = "user(?:_?name)?|login|uid|user id|(?:user|client|account|key)_?id"
+# A quoted value runs to its closing quote, and any other to white space or a separator.
+_VALUE = r"""(?!\[)((?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')|[^\s"',;]++)"""
 
 DETECTORS = (
     Detector(
@@ -57,7 +61,7 @@ DETECTORS = (
     Detector(
         "passphrase",
         SECRET,
-        rf"""(?i)(?<![a-z])(?:{_SECRET_NAMES}){_IS}([^\s"',;\[]+)""",
+        f"(?i)(?=[apst])(?:{_SECRET_NAMES}){_IS}{_VALUE}",
         group=1,
         min_length=4,
         weak=True,
@@ -84,7 +88,7 @@ DETECTORS = (
         "random",
         SECRET,
         rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*[0-9])(?={_BASE64}*[a-z])"
-        rf"(?={_BASE64}*[A-Z]){_BASE64}{{32,88}}(?!{_BASE64})={{0,2}}",
+        rf"(?={_BASE64}*[A-Z]){_BASE64}++={{0,2}}",
         weak=True,
     ),
 )
@@ -99,11 +103,13 @@ def scan_documents(
     A span has ``start`` and ``end`` (code points from zero, the end excluded), ``kind``, ``role``,
     and whether it is ``linked`` to a complementary part at most ``reach`` characters away. Spans
     are ordered by start and then as the detectors are, and may overlap. A null or empty text has
-    none. Repeated rows get equal results, whatever their id, and other columns are ignored.
+    none, and a long one is scanned whole. Repeated rows get equal results, whatever their id, other
+    columns are ignored, and an empty table gives no rows.
     """
     found = F.struct("start", "detector", "end", "kind", "role", "linked")
     spans = F.transform(F.sort_array(F.collect_list(found)), lambda s: s.dropFields("detector"))
-    per_document = find_parts(documents, detectors, reach).groupBy("key").agg(spans.alias("spans"))
+    parts = find_parts(documents, detectors, reach).where("linked OR NOT weak")
+    per_document = parts.groupBy("key").agg(spans.alias("spans"))
     keys = documents.select(document_key().alias("key"))
     scanned = keys.join(materialize(per_document), "key", "left")
     return scanned.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
@@ -117,6 +123,7 @@ def mask_credentials(
 ) -> DataFrame:
     """All rows and columns, with each run of overlapping spans in ``text`` replaced by ``mask``.
 
+    Where a secret that counts on its own is only the start of a value, all of the value is masked.
     In a changed text, bytes that are not UTF-8 become U+FFFD, and ``n_chars``, if present, follows.
     Other rows, null texts included, stay as they are. Texts are cut by byte offsets, which costs
     the same wherever in a long text a span lies.
@@ -148,7 +155,7 @@ def mask_credentials(
 
 
 def find_parts(documents: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
-    """One row per reported part of each distinct document.
+    """Per distinct document, the parts that count alone, are linked, or continue one that counts.
 
     Parts meet in an interval join on bins as wide as the reach. The partners of one role in a bin
     are first merged into the interval that spans them. No gap inside that interval can hold a
@@ -175,12 +182,12 @@ def find_parts(documents: DataFrame, detectors: Sequence[Detector], reach: int)
         .join(partners, place, "left")
         .groupBy(*candidates.columns)
         .agg((F.count_if(in_reach) > 0).alias("linked"))
-        .where(F.col("linked") | ~F.col("weak"))
+        .where("linked OR continues OR NOT weak")
     )
 
 
 def _candidates(documents: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Every match with its offsets and scope; a weak one yields to a match that it begins in."""
+    """Every match with its offsets and scope; a weak one yields to a match that covers it."""
     text = F.col("text")
     # Nothing is reported from a text without a secret or a part that stands on its own.
     triggers = [text.rlike(one.pattern) for one in detectors if one.role == SECRET or not one.weak]
@@ -195,18 +202,20 @@ def _candidates(documents: DataFrame, detectors: Sequence[Detector]) -> DataFram
     spans = steps.distinct().repartition("key").withColumns(ends).withColumns(starts)
 
     is_part = F.col("role") != _SCOPE_END.role
+    is_sure_secret = (F.col("role") == SECRET) & ~F.col("weak")
     in_order = Window.partitionBy("key").orderBy("start", "detector")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     context = {
         "scope": F.count_if(~is_part).over(earlier),
         "taken_to": F.coalesce(F.max(F.when(is_part, F.col("end"))).over(earlier), F.lit(0)),
+        "continues": F.max(F.when(is_sure_secret, F.col("end"))).over(earlier) > F.col("start"),
     }
     offsets = ["start", "end", "byte_start", "byte_end"]
     return (
         spans.where("long_enough")
         .withColumns(context)
-        .where(is_part & ~(F.col("weak") & (F.col("start") < F.col("taken_to"))))
-        .select("key", "scope", "detector", "kind", "role", "weak", *offsets)
+        .where(is_part & ~(F.col("weak") & (F.col("end") <= F.col("taken_to"))))
+        .select("key", "scope", "detector", "kind", "role", "weak", "continues", *offsets)
     )
 
 

@@ -19,7 +19,6 @@ from glycotrace.storage.scratch import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 3
-COMMON_WORD_LETTERS = 5
 
 _SYMBOLS = r"#*$%&|<>"
 # The classes of the character histogram; all remaining characters make up a sixth.
@@ -36,6 +35,9 @@ class QualityRules:
     A histogram of few observations is far from its reference by chance alone. Distances are
     therefore not taken below ``min_chars`` characters or ``min_words`` words, and above that the
     squared limit grows by ``noise_margin`` times the divergence that chance gives.
+
+    A language's character reference is pulled towards that of all languages, which weighs as much
+    as ``pooled_documents`` of its own. Junk thus cannot vouch for itself in a rare language.
     """
 
     min_words: int = 50
@@ -45,7 +47,7 @@ class QualityRules:
     noise_margin: float = 2.0
     min_chars: int = 200
     n_common_words: int = 20
-    min_reference_documents: int = 5
+    pooled_documents: float = 10.0
 
 
 def assess_quality(
@@ -55,9 +57,10 @@ def assess_quality(
 
     The references are learned per ``lang`` from all of ``trusted``, by default the documents
     themselves. ``base_failed`` marks texts that are too short or repeat themselves, which includes
-    null and empty ones. A null ``lang`` is a language of its own. A distance is null, and rejects
-    nothing, where a guard applies or the language has too few documents for a reference. Repeated
-    rows get equal results, other columns are ignored, and an empty table gives no rows.
+    null and empty ones; a long text is measured whole. A null ``lang`` counts as the empty one. A
+    distance is null, and rejects nothing, where a length guard applies or no example has a word to
+    compare with. Repeated rows get equal results, other columns are ignored, and an empty table
+    gives no rows.
     """
     verdicts = _judge(documents, F.col("doc_id"), rules, trusted)
     return verdicts.withColumnRenamed("document", "doc_id")
@@ -79,7 +82,7 @@ def _judge(
     vocabulary = materialize(common_words(trusted or documents, rules.n_common_words))
     profiles = materialize(profile_documents(documents, carried, vocabulary, rules))
     examples = profile_documents(trusted, F.lit(0), vocabulary, rules) if trusted else profiles
-    compared = lookup_join(profiles, materialize(language_references(examples, rules)), ["lang"])
+    compared = with_references(profiles, examples, rules)
 
     within_limits = ~F.col("base_failed")
     for kind, least, limit in (
@@ -97,15 +100,15 @@ def _judge(
 
 
 def common_words(documents: DataFrame, size: int) -> DataFrame:
-    """Per ``lang``, the ``size`` short words that most documents contain, joined by commas.
+    """Per ``lang``, the ``size`` words of letters that most documents contain, joined by commas.
 
-    Documents with the same short words count once, so that a flood of copies cannot impose its own.
-    Ties go by spelling.
+    Documents with the same words count once, so that a flood of copies cannot impose its own. Ties
+    go by spelling.
     """
     # Matching the space before a word is much cheaper than looking behind at every character.
-    short_word = rf"\s([\p{{L}}\p{{M}}]{{1,{COMMON_WORD_LETTERS}}}+)(?!\S)"
+    word = r"\s([\p{L}\p{M}]++)(?!\S)"
     spaced = F.concat(F.lit(" "), "text")
-    contained = F.array_distinct(F.regexp_extract_all(spaced, F.lit(short_word), 1))
+    contained = F.array_distinct(F.regexp_extract_all(spaced, F.lit(word), 1))
     listed = F.concat_ws(",", contained).alias("terms")
     lists = documents.select(or_empty("lang").alias("lang"), listed).distinct()
     terms = lists.select("lang", F.explode(F.split("terms", ",")).alias("term")).where("term != ''")
@@ -159,14 +162,14 @@ def profile_documents(
     return profiles.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
 
 
-def language_references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``lang``, the typical shares of the character classes and of the common words.
+def with_references(profiles: DataFrame, examples: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add the typical shares of the character classes and common words in each profile's ``lang``.
 
-    Documents that pass the plain rules weigh the same whatever their length, and copies count once.
+    Examples that pass the plain rules weigh the same whatever their length, and copies count once.
     Character shares are medians, which a minority of junk cannot move; they are rounded first, so
     that the exact median keeps a bounded state. Word shares are too sparse for that and are means.
     """
-    examples = profiles.where(~F.col("base_failed")).select("lang", "char_counts", "word_counts")
+    examples = examples.where(~F.col("base_failed")).select("lang", "char_counts", "word_counts")
     shares = evaluate_once(
         examples.distinct(),
         chars=_shares(F.col("char_counts")),
@@ -174,13 +177,21 @@ def language_references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     )
     medians = (F.median(F.round(F.get("chars", i), 3)) for i in range(_N_CLASSES))
     means = (F.avg(F.get("words", i)) for i in range(rules.n_common_words + 1))
-    typical = shares.groupBy("lang").agg(
-        F.count("*").alias("n_documents"),
-        F.array(*medians).alias("chars"),
-        F.array_compact(F.array(*means)).alias("word_reference"),
+    typical = materialize(
+        shares.rollup("lang").agg(
+            F.count("*").alias("n_documents"),
+            F.array(*medians).alias("chars"),
+            F.array_compact(F.array(*means)).alias("word_reference"),
+        )
     )
-    enough = typical.where(F.col("n_documents") >= rules.min_reference_documents)
-    return enough.select("lang", _shares(F.col("chars")).alias("char_reference"), "word_reference")
+    everyone = typical.where(F.isnull("lang")).first()
+    pooled = F.lit(everyone and everyone.chars).cast("array<double>")
+
+    def blend(own: Column, common: Column) -> Column:
+        return F.col("n_documents") * own + rules.pooled_documents * common
+
+    blended = F.coalesce(F.zip_with("chars", pooled, blend), pooled)
+    return lookup_join(profiles, typical, ["lang"]).withColumn("char_reference", _shares(blended))
 
 
 def jensen_shannon_distance(shares: Column, other: Column) -> Column:

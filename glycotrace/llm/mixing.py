@@ -58,12 +58,14 @@ def plan_mix(
     Sources share ``budget`` times all words by their ``weights``, but no document is taken more
     than ``max_copies`` times. Among documents of similar length, the chance of the sampled copy is
     proportional to ``priority``, a column or a function of the array of words; a null, NaN or
-    non-positive priority ranks last. The draw depends on the rows and ``seed`` alone.
+    non-positive priority ranks last. A chance that would exceed one is one, and the others share
+    the excess. The draw depends on the rows and ``seed`` alone, and ties go to the smaller id.
 
     A null source is a source of its own. Documents without words, null texts included, get no
-    copies. Repeated rows count and are drawn separately. Other columns are ignored, and an empty
-    table gives no rows. Also returns ``size``, ``source_size``, the source's ``target``, all in
-    words, and the ``inclusion`` probability that the sample aimed at.
+    copies, and a long one is counted and taken whole. Repeated rows each count, but share their
+    random number and so rank side by side. Other columns are ignored, and an empty table gives no
+    rows. Also returns ``size``, ``source_size``, the source's ``target``, all in words, and the
+    ``inclusion`` probability that the sample aimed at.
     """
     sized = materialize(_measure(documents, priority))
     classes = materialize(
@@ -71,6 +73,7 @@ def plan_mix(
             F.count("*").alias("n_documents"),
             F.sum("size").alias("n_words"),
             F.sum("priority").alias("priorities"),
+            F.max("priority").alias("top_priority"),
         )
     )
     # A text's length bounds the number of classes in a source to about 120.
@@ -79,10 +82,11 @@ def plan_mix(
         F.sort_array(F.collect_list(F.struct(*classes.columns[1:])), asc=False).alias("classes"),
     )
     strata = materialize(_sample_sizes(source_targets(weights(sources), budget, max_copies)))
-    rows = sized.join(strata, F.struct("source", "size_class") == F.col("stratum"))
+    sized = sized.withColumn("stratum", F.struct("source", "size_class"))
+    rows = sized.join(materialize(_with_levels(strata, sized)), "stratum")
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 12) + 0.5) / 2.0**52
-    inclusion = F.least(F.expr("sample_size * priority / priorities"), F.lit(1.0))
+    inclusion = F.least(F.expr("level * priority"), F.lit(1.0))
     odds_ratio = F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion)
     rows = rows.withColumns({"inclusion": inclusion, "odds_ratio": odds_ratio}).drop("stratum")
     ranked = prefix_sums(rows, ["source", "size_class"], ["odds_ratio", "key"], rank=F.lit(1))
@@ -118,6 +122,24 @@ def source_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFr
     return filled.withColumn("target", target).drop("supplied", "weighed")
 
 
+def _with_levels(strata: DataFrame, sized: DataFrame) -> DataFrame:
+    """Add the ``level``: the chance per priority at which a stratum's chances sum to its sample.
+
+    Documents become certain in order of priority, so it is the most that remains for the others
+    after making certain all those above any priority.
+    """
+    steep = strata.where("sample_size * top_priority > priorities").selectExpr(
+        "stratum", "n_documents - sample_size AS n_left_out"
+    )
+    tallies = sized.join(steep, "stratum").groupBy("stratum", "n_left_out", "priority").count()
+    amounts = {"n_lower": F.col("count"), "lower": F.expr("count * priority")}
+    rising = prefix_sums(materialize(tallies), ["stratum"], ["priority"], **amounts)
+    remaining = "(n_lower + count - n_left_out) / (lower + count * priority)"
+    levels = rising.groupBy("stratum").agg(F.expr(f"max({remaining}) AS level"))
+    level = F.expr("coalesce(level, sample_size / priorities)")
+    return strata.join(levels, "stratum", "left").withColumn("level", level)
+
+
 def _measure(documents: DataFrame, priority: Column | Callable[[Column], Column]) -> DataFrame:
     is_column = isinstance(priority, Column)
     rows = documents.select(
@@ -162,7 +184,9 @@ def _sample_sizes(targets: DataFrame) -> DataFrame:
         F.struct("source", "classes.size_class").alias("stratum"),
         "source_size",
         "target",
+        "classes.n_documents",
         "classes.priorities",
+        "classes.top_priority",
         "sample_size",
         F.when(F.col("classes.n_words") > 0, F.floor(rate)).otherwise(0).alias("certain"),
     )

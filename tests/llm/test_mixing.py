@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,26 @@ def test_the_sample_has_a_fixed_size_and_follows_the_priorities(spark):
     assert drawn_again() == drawn != drawn_again(seed=1)
 
 
+def test_the_draw_equals_plain_pareto_ranks_with_certain_documents(spark):
+    rows = documents(spark, [(doc_id, "a b c") for doc_id in range(1000)])
+    priority = F.expr("if(doc_id < 100, 100, if(doc_id < 200, 9, 1 + doc_id % 3))")
+    plan = mixing.plan_mix(rows, mixing.cyclic_weights([1]), priority, budget=0.5, seed=3)
+    found = tuples(plan, "doc_id", priority, F.xxhash64(F.lit(3), "key"), "inclusion", "copies")
+    _, priorities, hashes, inclusion, copies = map(np.array, zip(*found))
+
+    chances, certain = np.zeros(1000), np.zeros(1000, bool)
+    while chances.sum() == 0 or chances.max() > 1:
+        certain |= chances > 1
+        level = (500 - certain.sum()) / priorities[~certain].sum()
+        chances = np.where(certain, 1, level * priorities)
+    assert inclusion == pytest.approx(chances) and certain.sum() == 200
+    assert inclusion.sum() == pytest.approx(500)
+
+    uniform = ((hashes.view(np.uint64) >> 12) + 0.5) / 2**52
+    ranking = np.argsort(uniform / (1 - uniform) * (1 - chances) / chances)
+    assert set(np.flatnonzero(copies)) == set(ranking[:500])
+
+
 def test_the_mix_repeats_and_drops_whole_rows(spark):
     rows = documents(spark, ODD_ROWS, clashing=True)
     plan = mixing.plan_mix(rows, mixing.named_weights({"web": 1, None: 2}))

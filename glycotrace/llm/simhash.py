@@ -22,7 +22,7 @@ from glycotrace.llm.batches import Columns, bounds_of, map_batches, map_partitio
 from glycotrace.llm.components import connected_components
 from glycotrace.llm.corpus import document_key, or_empty, repeat_documents
 from glycotrace.operators.kernels import spread
-from glycotrace.storage.scratch import materialize
+from glycotrace.storage.scratch import materialize, measures
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -45,7 +45,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and the component's id is the
     smallest ``doc_id`` that links lead to; ``is_first`` marks that document. Null ids count as the
     largest. Texts without words, null ones included, have fingerprint zero and link like any other.
-    Repeated rows get equal results, other columns are ignored, and an empty table gives no rows.
+    A long text votes with all its shingles. Repeated rows get equal results, other columns are
+    ignored, and an empty table gives no rows.
     """
     prints = materialize(fingerprint_documents(documents, shingle_words))
     seniority = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key")
@@ -115,23 +116,28 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> D
         raise ValueError(f"the keys guarantee distances from 0 to {len(_SEGMENTS)} only")
     fingerprints = spread(fingerprints, "fingerprint")
     keyed = map_partitions(fingerprints, _keys, "key bigint, fingerprint bigint")
-    shared = materialize(keyed.groupBy("key").count().where("count > 1"))
-
-    n_blocks = F.ceil(F.col("count") / block_size)
-    own = F.pmod(F.xxhash64("fingerprint"), n_blocks)
-    meetings = (
-        keyed.join(shared, "key")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .groupBy(F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    meetings = block_meetings(keyed, block_size).groupBy("meeting")
     return map_batches(
-        meetings.select("members"),
+        meetings.agg(F.collect_list("fingerprint").alias("members")).select("members"),
         lambda batch: _verified_links(batch["members"], max_distance),
         "fingerprint bigint, other bigint",
     )
 
 
+def block_meetings(keyed: DataFrame, block_size: int) -> DataFrame:
+    """Each ``fingerprint`` of a shared ``key`` once per ``meeting`` of its block with another."""
+    shared = materialize(keyed.groupBy("key").count().where("count > 1"), most=F.max("count"))
+    n_blocks = F.ceil(F.col("count") / block_size)
+    own_block = F.pmod(F.xxhash64("fingerprint"), n_blocks)
+    members = keyed.join(shared, "key").withColumn("own", own_block)
+    if (measures(shared)["most"] or 0) > block_size:
+        # The join leaves a key in one task, which must not make the copies of all its blocks.
+        members = spread(members, "key", "own")
+    meeting = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    copies = members.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    return copies.select(meeting.alias("meeting"), "fingerprint")
+
+
 def fuzzy_keys(fingerprints: np.ndarray, errors: np.ndarray) -> np.ndarray:
     """A row of keys for each fingerprint, about 50 of them; negative entries are padding."""
     segments = [fingerprints >> shift & (1 << width) - 1 for shift, width in _SEGMENTS]

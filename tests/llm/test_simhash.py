@@ -11,7 +11,7 @@ import xxhash
 from glycotrace.llm import golay, jobs, simhash
 from glycotrace.llm.components import connected_components
 from tests.llm.made_up_corpus import ODD_ROWS, documents, multiset, prose
-from tests.support import frame, tuples
+from tests.support import frame, largest_share, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -95,3 +95,9 @@ def test_the_row_that_stays_does_not_depend_on_the_order(spark):
         tagged = documents(spark, ordered).selectExpr("*", "map('from', source) AS `a.map`")
         kept = simhash.drop_near_duplicates(tagged)
         assert kept.dtypes == tagged.dtypes and tuples(kept, "source") == [("books",)]
+
+
+def test_a_crowded_key_is_copied_to_its_meetings_by_many_tasks(spark, no_broadcasts):
+    keyed = spark.range(4000).selectExpr("id % 1 AS key", "id AS fingerprint")
+    copies = simhash.block_meetings(keyed, 20)
+    assert copies.count() == 4000 * 200 and largest_share(copies) < 0.3

@@ -6,7 +6,8 @@ seen, and the power of two of its count.
 
 Weights are learned by expectation-maximisation on held-out counts. Each training document is held
 out in turn, by subtracting its own counts, so every training token is a held-out event. Events are
-tallied on a logarithmic grid of their estimates, and the iterations run on these tallies.
+tallied on a logarithmic grid of their estimates, and the iterations run on these tallies. On
+request they then go on over the unrounded events, at the price of a Spark job per iteration.
 """
 
 from collections.abc import Iterator
@@ -16,24 +17,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glycotrace.llm.batches import Columns
-from glycotrace.llm.ngrams import SHARD_TOKENS, Chunk, NgramCounts, TrainingSizes
-from glycotrace.operators.kernels import Arrays, Pieces, map_groups
+from glycotrace.llm.batches import Columns, each_row, map_partitions
+from glycotrace.llm.ngrams import (
+    SHARD_TOKENS,
+    Chunk,
+    NgramCounts,
+    TrainingSizes,
+    store_large_rows,
+)
+from glycotrace.operators.kernels import Arrays, Pieces, map_groups, unpack
+from glycotrace.storage.scratch import materialize
 
 ORDER = 3
 MAX_ORDER = 4
 STEPS_PER_HALVING = 2
+# A byte holds the grid steps of an estimate as small as 2**-63.
+MAX_STEPS_PER_HALVING = 4
 EM_TOLERANCE = 1e-7
 
 _COUNT_CLASSES = 64
 _TOKENS_AT_ONCE = 1 << 17
 _SCORES = """
     doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
-    base_score double, score double"""
+    base_score double, score double, leave_one_out_score double"""
 
 
 def score_documents(
-    documents: DataFrame, training: Column, order: int = ORDER, shard_tokens: int = SHARD_TOKENS
+    documents: DataFrame,
+    training: Column,
+    order: int = ORDER,
+    shard_tokens: int = SHARD_TOKENS,
+    steps_per_halving: int = STEPS_PER_HALVING,
+    exact_weights: bool = False,
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and score every row.
 
@@ -41,21 +56,31 @@ def score_documents(
     lower-cased, and its end. All unseen words count as one further word. ``base_score`` is the same
     under add-one smoothed word counts, and ``n_known`` counts the tokens seen in training.
 
-    A null or empty text is its end alone, and a null ``training`` holds a row out. Repeated rows
-    count as often as they occur. Without training rows every score is zero. Other columns are
-    ignored, and an empty table gives no rows.
+    A training document scores very well on its own n-grams. ``leave_one_out_score`` leaves those
+    out, so it is ``leave_one_out_perplexity`` that ranks all documents on one scale.
+
+    A null or empty text is its end alone, a long one is scored whole, and a null ``training`` holds
+    a row out. Repeated rows count as often as they occur. Without training rows every score is
+    zero. Other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 1 and {MAX_ORDER}")
+    if not 1 <= steps_per_halving <= MAX_STEPS_PER_HALVING:
+        raise ValueError(f"the grid must have 1 to {MAX_STEPS_PER_HALVING} steps per halving")
     ngrams = NgramCounts(documents, training, order, shard_tokens)
-    weights, sizes = learn_weights(ngrams), ngrams.sizes
+    weights, sizes = learn_weights(ngrams, steps_per_halving), ngrams.sizes
+    if exact_weights:
+        weights = refine_weights(ngrams, weights)
 
-    def score(chunk: Chunk, answers: pa.Table) -> Columns:
-        counts = [chunk.counts(n, answers) for n in range(1, order + 1)]
+    def log_probabilities(chunk: Chunk, counts: list[np.ndarray], without_own: bool) -> np.ndarray:
         mixed = [
-            (weights[buckets] * estimates).sum(axis=1)
-            for _, buckets, estimates in _estimates(chunk, counts, sizes, without_own=False)
+            np.einsum("ij,ij->i", weights.take(buckets, 0), estimates)
+            for _, buckets, estimates in _estimates(chunk, counts, sizes, without_own)
         ]
+        return chunk.per_document(np.log10(np.concatenate(mixed)))
+
+    def score(chunk: Chunk, answers: pa.Table) -> Columns:
+        counts, of_others = zip(*(chunk.counts(n, answers) for n in range(1, order + 1)))
         base = (counts[0] + 1) / (sizes.tokens + sizes.vocabulary + 1)
         return {
             "doc_id": chunk.doc_ids,
@@ -64,14 +89,15 @@ def score_documents(
             "n_known": chunk.per_document(np.sign(counts[0])),
             "train_tokens": np.full(len(chunk.lengths), sizes.tokens),
             "base_score": chunk.per_document(np.log10(base)),
-            "score": chunk.per_document(np.log10(np.concatenate(mixed))),
+            "score": log_probabilities(chunk, counts, without_own=False),
+            "leave_one_out_score": log_probabilities(chunk, of_others, without_own=True),
         }
 
-    scores = ngrams.map(score, _SCORES)
-    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    perplexity = "pow(10, -{0}score / n_tokens) AS {0}perplexity".format
+    return ngrams.map(score, _SCORES).selectExpr("*", perplexity(""), perplexity("leave_one_out_"))
 
 
-def learn_weights(ngrams: NgramCounts) -> np.ndarray:
+def learn_weights(ngrams: NgramCounts, grid: int = STEPS_PER_HALVING) -> np.ndarray:
     """A row of mixture weights per bucket: the uniform distribution's, then those of each order.
 
     The grid bounds the tallies of a bucket whatever the size of the corpus, and only the weights
@@ -80,28 +106,66 @@ def learn_weights(ngrams: NgramCounts) -> np.ndarray:
     order, sizes = ngrams.order, ngrams.sizes
 
     def tally(chunk: Chunk, answers: pa.Table) -> Columns:
-        counts = [chunk.counts(n, answers, without_own=True) for n in range(1, order + 1)]
         events = [
-            _to_cells(buckets, estimates)[chunk.in_training[part]]
-            for part, buckets, estimates in _estimates(chunk, counts, sizes, without_own=True)
+            _to_cells(buckets, estimates, grid)[chunk.in_training[part]]
+            for part, buckets, estimates in _held_out_estimates(chunk, answers, order, sizes)
         ]
         cells, n_events = np.unique(np.concatenate(events), return_counts=True)
-        return {"bucket": _from_cells(cells, order)[0], "cell": cells, "n_events": n_events}
+        return {"bucket": _from_cells(cells, order, grid)[0], "cell": cells, "n_events": n_events}
 
     def fit(tallies: Arrays) -> Pieces:
-        buckets, estimates = _from_cells(tallies["cell"], order)
+        buckets, estimates = _from_cells(tallies["cell"], order, grid)
         usable = _usable(order)[buckets[0]]
         yield {"weights": expectation_maximisation(estimates, tallies["n_events"], usable)}
 
-    tallies = ngrams.map(tally, "bucket bigint, cell bigint, n_events bigint")
+    tallies = ngrams.map(tally, "bucket bigint, cell bigint, n_events bigint", once=True)
     merged = tallies.groupBy("bucket", "cell").agg(F.sum("n_events").alias("n_events"))
     fitted = map_groups(merged, ["bucket"], fit, "weights array<double>", order=["cell"])
     weights = _usable(order) / _usable(order).sum(axis=1, keepdims=True)
-    for bucket, learned in ngrams.collect(fitted):
+    for bucket, learned in materialize(fitted).collect():
         weights[bucket] = learned
     return weights
 
 
+def refine_weights(
+    ngrams: NgramCounts, weights: np.ndarray, tolerance: float = EM_TOLERANCE
+) -> np.ndarray:
+    """Continue from ``weights`` on the unrounded events, until an iteration gains too little.
+
+    The events are stored by chunk and bucket, and each iteration collects a few sums per bucket.
+    """
+    order, sizes, usable = ngrams.order, ngrams.sizes, _usable(ngrams.order)
+
+    def list_events(chunk: Chunk, answers: pa.Table) -> Columns:
+        found = {"bucket": [], "estimates": []}
+        for part, buckets, estimates in _held_out_estimates(chunk, answers, order, sizes):
+            is_event = chunk.in_training[part]
+            for bucket in np.unique(buckets[is_event]):
+                found["bucket"].append(bucket)
+                found["estimates"].append(estimates[is_event & (buckets == bucket)].tobytes())
+        return found
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = np.zeros((len(weights), order + 2))
+        for row in each_row(batches):
+            own, estimates = weights[row["bucket"]], unpack([row["estimates"]], order + 1)
+            mixed = estimates @ own
+            sums[row["bucket"]] += np.append(own * ((1 / mixed) @ estimates), np.log(mixed).sum())
+        yield {"cell": np.flatnonzero(sums), "amount": sums[sums != 0]}
+
+    events = ngrams.map(list_events, "bucket bigint, estimates binary", once=True)
+    events, gain, likelihood = store_large_rows(events)(events.sparkSession), np.inf, -np.inf
+    while gain > tolerance * sizes.tokens:
+        sums = np.zeros((len(weights), order + 2))
+        parts = map_partitions(events, expect, "cell bigint, amount double")
+        for cell, amount in parts.groupBy("cell").sum("amount").collect():
+            sums.flat[cell] = amount
+        improved, credit = sums[:, -1].sum() + np.log(weights[usable]).sum(), sums[:, :-1] + usable
+        weights = credit / credit.sum(axis=1, keepdims=True)
+        gain, likelihood = improved - likelihood, improved
+    return weights
+
+
 def expectation_maximisation(
     estimates: np.ndarray, n_events: np.ndarray, usable: np.ndarray
 ) -> np.ndarray:
@@ -118,13 +182,21 @@ def expectation_maximisation(
     return weights
 
 
+def _held_out_estimates(
+    chunk: Chunk, answers: pa.Table, order: int, sizes: TrainingSizes
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    counts = [chunk.counts(n, answers)[1] for n in range(1, order + 1)]
+    return _estimates(chunk, counts, sizes, without_own=True)
+
+
 def _estimates(
     chunk: Chunk, counts: list[np.ndarray], sizes: TrainingSizes, without_own: bool
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For one stretch of a chunk after another, each token's bucket and its row of estimates."""
     # Every token but an end has a successor, so a context is as frequent as its n-gram.
-    contexts = [sizes.tokens - np.repeat(chunk.lengths * without_own, chunk.lengths)]
-    contexts += [chunk.previous(some, sizes.documents - without_own) for some in counts[:-1]]
+    is_deleted = chunk.is_training * int(without_own)
+    contexts = [sizes.tokens - np.repeat(chunk.lengths * is_deleted, chunk.lengths)]
+    contexts += [chunk.previous(some, sizes.documents - is_deleted) for some in counts[:-1]]
     for start in range(0, len(counts[0]), _TOKENS_AT_ONCE):
         part = slice(start, start + _TOKENS_AT_ONCE)
         buckets = np.zeros(len(counts[0][part]), np.int64)
@@ -142,16 +214,16 @@ def _usable(order: int) -> np.ndarray:
     return np.arange(order + 1) <= longest[:, None]
 
 
-def _to_cells(buckets: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+def _to_cells(buckets: np.ndarray, estimates: np.ndarray, grid: int) -> np.ndarray:
     """One number per event: its bucket, then a byte per estimate, with 0 for an estimate of 0."""
     cells = buckets
     for column in estimates.T:
-        steps = np.rint(-STEPS_PER_HALVING * np.log2(np.where(column > 0, column, 1)))
+        steps = np.rint(-grid * np.log2(np.where(column > 0, column, 1)))
         cells = cells << 8 | np.where(column > 0, steps.astype(np.int64) + 1, 0)
     return cells
 
 
-def _from_cells(cells: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _from_cells(cells: np.ndarray, order: int, grid: int) -> tuple[np.ndarray, np.ndarray]:
     steps = cells[:, None] >> 8 * np.arange(order, -1, -1) & 0xFF
-    estimates = np.where(steps > 0, 0.5 ** ((steps - 1) / STEPS_PER_HALVING), 0)
+    estimates = np.where(steps > 0, 0.5 ** ((steps - 1) / grid), 0)
     return cells >> 8 * (order + 1), estimates

@@ -5,6 +5,11 @@ counts in its training documents, to the shard that owns their range of hashes.
 it receives and answers each chunk with the totals alone, in the order asked. So even the commonest
 n-gram travels once per chunk, and no table of all n-grams is ever broadcast or joined.
 
+Chunks and shards both grow with the corpus, so messages between all of them would grow with its
+square. A sender therefore has a bounded number of receivers. If there are more shards than that,
+relays in between merge the questions of some senders on one range and pass them on by finer
+ranges, and the answers return the same way. The senders of a receiver are bounded likewise.
+
 Words and n-grams are identified by 64-bit hashes.
 """
 
@@ -16,33 +21,43 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from glycotrace.llm.batches import Columns, binary_cells, bounds_of, map_partitions, text_bytes
+from glycotrace.llm.batches import (
+    BATCH_BYTES,
+    Columns,
+    binary_cells,
+    bounds_of,
+    map_partitions,
+    text_bytes,
+)
 from glycotrace.llm.corpus import or_empty
 from glycotrace.operators.selection import union_all
-from glycotrace.storage.scratch import materialize, session_settings
+from glycotrace.storage.scratch import scratch_path
 
 SHARD_TOKENS = 1 << 20
 
-_SETTINGS = {
+_STEP_SETTINGS = {
     # The shuffle of one n-gram length is useless once its answers are stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
+_LARGE_ROWS = {
     # A row holds megabytes, so Parquet must not wait for a hundred before it closes a row group.
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(16 << 20),
-    "spark.sql.parquet.compression.codec": "zstd",
+    "compression": "zstd",
 }
 _CHUNK = """
     chunk bigint, n_tokens bigint, train_tokens bigint, train_documents bigint,
     doc_ids array<bigint>, is_training array<boolean>, lengths array<bigint>,
     word_hashes binary, tokens binary"""
-_QUESTION = "shard int, chunk bigint, hashes binary, counts binary"
-_ANSWER = "chunk bigint, shard int, totals binary, n_distinct bigint"
+_QUESTION = "shard bigint, chunk bigint, hashes binary, counts binary"
+_ANSWER = "chunk bigint, shard bigint, totals binary, n_distinct bigint"
 
 
 class TrainingSizes(NamedTuple):
@@ -91,18 +106,17 @@ class Chunk:
     def per_document(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.starts)
 
-    def counts(self, n: int, answers: pa.Table, without_own: bool = False) -> np.ndarray:
-        """The training count of each token's n-gram, optionally less that in its own document."""
+    def counts(self, n: int, answers: pa.Table) -> np.ndarray:
+        """Two rows: the training count of each token's n-gram, and that less its own document's."""
         answers = answers.select(["shard", "totals"]).filter(pc.equal(answers["n"], n))
         answers = answers.sort_by("shard")
         order, _, is_new = self.ngrams(n)
         totals = np.repeat(_numbers(answers["totals"], np.int64)[0], _run_lengths(is_new))
-        if without_own:
-            owners = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)[order]
-            own = _run_lengths(is_new | _changes(owners))
-            totals -= np.repeat(own, own) * self.is_training[owners]
-        counts = np.empty_like(totals)
-        counts[order] = totals
+        owners = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)[order]
+        own = _run_lengths(is_new | _changes(owners))
+        counts = np.empty((2, len(totals)), np.int64)
+        counts[0][order] = totals
+        counts[1][order] = totals - np.repeat(own, own) * self.is_training[owners]
         return counts
 
 
@@ -122,39 +136,103 @@ class NgramCounts:
             or_empty("text").alias("text"),
             F.coalesce(training, F.lit(False)).alias("is_training"),
         )
-        with session_settings(spark, _SETTINGS):
-            self._chunks = materialize(map_partitions(texts, _to_chunks, _CHUNK))
-            sizes = self._chunks.agg(*map(_total, ("n_tokens", "train_tokens", "train_documents")))
-            n_tokens, *training_sizes = sizes.first()
-            n_shards = math.ceil(n_tokens / shard_tokens)
-            answers = [self._exchange(n, n_shards) for n in range(1, order + 1)]
-        self.sizes = TrainingSizes(*training_sizes, *answers[0].agg(_total("n_distinct")).first())
-        self._answers = union_all(answers)
-
-    def map(self, kernel: Callable[[Chunk, pa.Table], Columns], schema: str) -> DataFrame:
-        """Apply ``kernel`` to each chunk and the answers from which ``Chunk.counts`` reads."""
+        self._spark, self._steps = spark, _step_session(spark)
+        self._chunks = store_large_rows(map_partitions(texts, _to_chunks, _CHUNK))
+        chunks = self._chunks(self._steps)
+        sizes = chunks.agg(*map(_total, ("n_tokens", "train_tokens", "train_documents")))
+        n_tokens, *training_sizes = sizes.first()
+        route = plan_route(math.ceil(n_tokens / shard_tokens), max(math.isqrt(shard_tokens), 2))
+        self._answers = [
+            store_large_rows(_exchange(chunks, n, route).withColumn("n", F.lit(n)))
+            for n in range(1, order + 1)
+        ]
+        vocabulary = self._answers[0](self._steps).agg(_total("n_distinct")).first()
+        self.sizes = TrainingSizes(*training_sizes, *vocabulary)
+
+    def map(
+        self, kernel: Callable[[Chunk, pa.Table], Columns], schema: str, once: bool = False
+    ) -> DataFrame:
+        """Apply ``kernel`` to each chunk and the answers from which ``Chunk.counts`` reads.
+
+        A result that is computed only ``once`` frees the disk of its shuffles right afterwards.
+        """
         layout = to_arrow_schema(StructType.fromDDL(schema))
 
         def run(row, answers):
             return pa.table(kernel(Chunk(row), answers), layout)
 
-        both = self._chunks.groupBy("chunk").cogroup(self._answers.groupBy("chunk"))
+        session = self._steps if once else self._spark
+        answers = union_all(read(session) for read in self._answers)
+        both = self._chunks(session).groupBy("chunk").cogroup(answers.groupBy("chunk"))
         return both.applyInArrow(run, schema)
 
-    def collect(self, rows: DataFrame) -> list:
-        """Fetch a small result of ``map`` and free the disk that its shuffles took."""
-        with session_settings(rows.sparkSession, _SETTINGS):
-            return materialize(rows).collect()
 
-    def _exchange(self, n: int, n_shards: int) -> DataFrame:
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    yield _questions(Chunk(batch.slice(row, 1)), n, n_shards)
+class Hop(NamedTuple):
+    """The receivers of one step: one for each range of hashes and each group of senders."""
+
+    n_ranges: int
+    n_groups: int
+
+
+def plan_route(n_shards: int, fan_out: int) -> list[Hop]:
+    """The fewest hops to at least ``n_shards`` with at most ``fan_out`` receivers per sender."""
+    n_hops = 1
+    while fan_out**n_hops < n_shards:
+        n_hops += 1
+    width = next(width for width in range(1, fan_out + 1) if width**n_hops >= n_shards)
+    return [Hop(width**hop, width ** (n_hops - hop)) for hop in range(1, n_hops + 1)]
+
+
+def store_large_rows(rows: DataFrame) -> Callable[[SparkSession], DataFrame]:
+    """Write rows of megabytes as scratch, and return a function that reads them in any session."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.options(**_LARGE_ROWS).parquet(path)
+    schema = rows.schema
+    return lambda session: session.read.schema(schema).parquet(path)
+
+
+def _step_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, so that the steps' settings reach none of the caller's queries."""
+    copy = spark.newSession()
+    for key, value in (spark.conf.getAll | _STEP_SETTINGS).items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
 
-        questions = map_partitions(self._chunks, ask, _QUESTION)
-        answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWER)
-        return materialize(answers.withColumn("n", F.lit(n)))
+def _exchange(chunks: DataFrame, n: int, route: list[Hop]) -> DataFrame:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for row in range(len(batch)):
+                chunk = Chunk(batch.slice(row, 1))
+                order, hashes, is_new = chunk.ngrams(n)
+                starts = np.flatnonzero(is_new)
+                counts = np.add.reduceat(chunk.in_training[order], starts, dtype=np.uint32)
+                group = xxh64_intdigest(str(chunk.number).encode())
+                yield _questions(chunk.number, group, hashes[starts], counts, route[0])
+
+    return _answers(map_partitions(chunks, ask, _QUESTION), np.uint32, route[1:])
+
+
+def _answers(questions: DataFrame, count_type: type, onward: list[Hop]) -> DataFrame:
+    """An answer to each question, from its receiver alone or through the ``onward`` hops."""
+
+    def answer(received):
+        merged = _Merged(received, count_type)
+        return merged.answers(merged.counts, np.count_nonzero(merged.counts))
+
+    def pass_on(received):
+        merged, relay = _Merged(received, count_type), received["shard"][0].as_py()
+        return pa.table(_questions(relay, relay, merged.hashes, merged.counts, onward[0]))
+
+    def pass_back(received, answered):
+        totals, _ = _numbers(answered.sort_by("shard")["totals"], np.int64)
+        return _Merged(received, count_type).answers(totals, pc.sum(answered["n_distinct"]).as_py())
+
+    receivers = questions.groupBy("shard")
+    if not onward:
+        return receivers.applyInArrow(answer, _ANSWER)
+    answered = _answers(receivers.applyInArrow(pass_on, _QUESTION), np.int64, onward[1:])
+    return receivers.cogroup(answered.groupBy("chunk")).applyInArrow(pass_back, _ANSWER)
 
 
 def _total(name: str) -> Column:
@@ -184,36 +262,36 @@ def _to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         }
 
 
-def _questions(chunk: Chunk, n: int, n_shards: int) -> Columns:
-    order, hashes, is_new = chunk.ngrams(n)
-    hashes = hashes[is_new]
-    counts = np.add.reduceat(chunk.in_training[order], np.flatnonzero(is_new), dtype=np.uint32)
-    owners = (hashes >> 32) * n_shards >> 32
-    bounds = bounds_of(_run_lengths(_changes(owners)))
+def _questions(
+    sender: int, group: int, hashes: np.ndarray, counts: np.ndarray, hop: Hop
+) -> Columns:
+    """Sorted hashes and their counts, cut into one message per range."""
+    ranges = ((hashes >> 32) * hop.n_ranges >> 32).view(np.int64)
+    bounds = bounds_of(_run_lengths(_changes(ranges)))
     return {
-        "shard": owners[bounds[:-1]],
-        "chunk": np.full(len(bounds) - 1, chunk.number),
-        "hashes": binary_cells(hashes, bounds),
-        "counts": binary_cells(counts, bounds),
+        "shard": ranges[bounds[:-1]] * hop.n_groups + group % hop.n_groups,
+        "chunk": np.full(len(bounds) - 1, sender),
+        "hashes": binary_cells(hashes, bounds).cast(pa.binary()),
+        "counts": binary_cells(counts, bounds).cast(pa.binary()),
     }
 
 
-def _answer(questions):
-    hashes, bounds = _numbers(questions["hashes"], np.uint64)
-    distinct, ngrams = np.unique(hashes, return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, ngrams, _numbers(questions["counts"], np.uint32)[0].astype(np.int64))
-    # The shard's number of training n-grams is reported once, on its first answer.
-    n_distinct = np.zeros(len(questions), np.int64)
-    n_distinct[0] = np.count_nonzero(totals)
-    return pa.table(
-        {
-            "chunk": questions["chunk"],
-            "shard": questions["shard"],
-            "totals": binary_cells(totals[ngrams], bounds).cast(pa.binary()),
-            "n_distinct": n_distinct,
-        }
-    )
+class _Merged:
+    """The questions that one receiver got, as distinct ``hashes`` with their summed ``counts``."""
+
+    def __init__(self, questions: pa.Table, count_type: type):
+        self._ends = questions.select(["chunk", "shard"])
+        asked, self._bounds = _numbers(questions["hashes"], np.uint64)
+        self.hashes, self._places = np.unique(asked, return_inverse=True)
+        self.counts = np.zeros(len(self.hashes), np.int64)
+        counts, _ = _numbers(questions["counts"], count_type)
+        np.add.at(self.counts, self._places, counts.astype(np.int64))
+
+    def answers(self, totals: np.ndarray, n_distinct: int) -> pa.Table:
+        """The totals in the order asked. The first answer reports the training n-grams seen."""
+        cells = binary_cells(totals[self._places], self._bounds).cast(pa.binary())
+        reported = n_distinct * (np.arange(len(cells)) == 0)
+        return self._ends.append_column("totals", cells).append_column("n_distinct", [reported])
 
 
 def _numbers(cells: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from glycotrace.llm import jobs, language_model
+from glycotrace.llm import jobs, language_model, ngrams
 from glycotrace.llm.ngrams import NgramCounts
 from tests.llm.made_up_corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same, records, tuples
+from tests.support import assert_same, records, session_setting, tuples
 
 START, END = "start", "end"
 
@@ -57,14 +57,18 @@ def test_word_counts_and_base_scores(spark, corpus):
         }
         for row in corpus.rows
     ]
-    scores = records(jobs.language_model_scores(spark, corpus.dir).drop("perplexity"))
+    report = jobs.language_model_scores(spark, corpus.dir)
+    scores = records(report.drop("perplexity", "leave_one_out_perplexity"))
     assert all(-math.inf < row.pop("score") < 0 for row in scores)
+    assert all(-math.inf < row.pop("leave_one_out_score") < 0 for row in scores)
     assert_same(scores, expected)
 
 
 def test_held_out_texts_are_likelier_than_under_word_counts(spark, sample_corpus):
-    held_out = jobs.language_model_scores(spark, sample_corpus.dir).where("held_out")
-    assert held_out.selectExpr("avg(int(score > base_score))").first()[0] > 0.9
+    scores = jobs.language_model_scores(spark, sample_corpus.dir)
+    assert scores.where("held_out").selectExpr("avg(int(score > base_score))").first()[0] > 0.9
+    medians = dict(tuples(scores.groupBy("held_out").agg(F.median("leave_one_out_perplexity"))))
+    assert medians[False] == pytest.approx(medians[True], rel=0.25)
 
 
 @pytest.mark.parametrize("order", [1, 3])
@@ -75,13 +79,18 @@ def test_scores_and_weights_across_many_chunks_and_shards(spark, order):
     weights = language_model.learn_weights(NgramCounts(rows, training, order))
     counts, nothing = PlainCounts(trained_on, order), PlainCounts([], order)
 
-    def probability(event: list[tuple]) -> float:
-        bucket, estimates = counts.estimates(event, nothing)
+    def probability(event: list[tuple], less: PlainCounts = nothing) -> float:
+        bucket, estimates = counts.estimates(event, less)
         return weights[bucket] @ estimates
 
     scores = language_model.score_documents(rows, training, order, shard_tokens=500)
     expected = [sum(math.log10(probability(e)) for e in events(text, order)) for text in texts]
-    assert [score for _, score in tuples(scores, "doc_id", "score")] == pytest.approx(expected)
+    _, found, left_out = zip(*tuples(scores, "doc_id", "score", "leave_one_out_score"))
+    assert list(found) == pytest.approx(expected)
+    for doc_id, text in enumerate(texts):
+        own = PlainCounts([text] if doc_id % 4 else [], order)
+        chances = [probability(event, own) for event in events(text, order)]
+        assert left_out[doc_id] == pytest.approx(np.log10(chances).sum())
 
     outcomes = [("unseen",), *(ngram for ngram in counts.ngrams if len(ngram) == 1)]
     for event in events(texts[12], order)[:5]:
@@ -100,6 +109,49 @@ def test_scores_and_weights_across_many_chunks_and_shards(spark, order):
         assert loss < 0.01 + 0.2 / len(estimates)
 
 
+def test_exact_iterations_equal_plain_ones_on_unrounded_events(spark):
+    texts = [prose(seed % 25, 60) for seed in range(30)]
+    counted = NgramCounts(documents(spark, enumerate(texts)).repartition(3), F.lit(True), 2)
+    expected = language_model.learn_weights(counted, 1)
+    refined = language_model.refine_weights(counted, expected, tolerance=1)
+
+    counts = PlainCounts(texts, 2)
+    deleted = [counts.estimates(e, PlainCounts([t], 2)) for t in texts for e in events(t, 2)]
+    for _ in range(2):
+        credit = (expected > 0).astype(float)
+        for bucket, estimates in deleted:
+            credit[bucket] += expected[bucket] * estimates / (expected[bucket] @ estimates)
+        expected = credit / credit.sum(axis=1, keepdims=True)
+    assert refined == pytest.approx(expected)
+
+
+def test_relays_deliver_the_same_counts_with_few_messages_per_chunk(spark, monkeypatch):
+    texts, n_messages, answer = [prose(seed, 8) for seed in range(48)], [], ngrams._answers
+
+    def counting(questions, *route):
+        n_messages.append(questions.count())
+        return answer(questions, *route)
+
+    def listing(chunk, answers):
+        return {"doc_id": chunk.doc_ids, "counts": [chunk.counts(1, answers)[0]]}
+
+    monkeypatch.setattr(ngrams, "_answers", counting)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        counted = NgramCounts(documents(spark, enumerate(texts)), F.lit(True), 1, shard_tokens=16)
+    plain = Counter(token for text in texts for token in tokens(text))
+    found = tuples(counted.map(listing, "doc_id bigint, counts array<bigint>"))
+    assert found == [(i, [plain[token] for token in tokens(text)]) for i, text in enumerate(texts)]
+    assert counted.sizes.vocabulary == len(plain)
+    assert len(n_messages) == 3 and max(n_messages) <= 3 * len(texts)
+
+
+@pytest.mark.parametrize("n_shards", [1, 1000, 10**5, 10**7, 10**9])
+def test_messages_per_sender_stay_bounded_at_any_size(n_shards):
+    route = ngrams.plan_route(n_shards, 1024)
+    assert len(route) <= 3 and route[0].n_ranges <= 1024 and route[-1].n_groups == 1
+    assert all(n_shards <= hop.n_ranges * hop.n_groups <= 1.1 * n_shards for hop in route)
+
+
 def test_planted_weights_are_recovered():
     estimates = np.array([[0.25, 0.7, 0.0], [0.25, 0.3, 0.1], [0.25, 0.0, 0.9], [0.25, 0.0, 0.0]])
     planted = np.array([0.2, 0.5, 0.3])

@@ -31,7 +31,14 @@ from glycotrace.llm.shards import (
     read_manifest,
     write_manifest,
 )
-from glycotrace.llm.warc_records import Archive, Record, encode_head, encode_record, split_http
+from glycotrace.llm.warc_records import (
+    Archive,
+    MalformedRecord,
+    Record,
+    encode_head,
+    encode_record,
+    split_http,
+)
 from glycotrace.operators.kernels import spread
 from glycotrace.storage.scratch import materialize
 
@@ -41,6 +48,7 @@ SPLIT_BYTES = 8 << 20
 DAMAGED = "damaged"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_ROW_BYTES = 512
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _RECORDS = """
     path string, offset bigint, record_type string, record_id string, date string, url string,
@@ -62,7 +70,8 @@ def write_archives(
     response and the others, null ids included, are revisits of it. Repeated rows give repeated
     records of the same type. A null ``html`` is empty, a null ``url`` becomes ``about:blank``, and
     characters that a URL may not hold are percent-encoded. Other columns are ignored, and an empty
-    table gives no archives. An archive ends with the record that takes it to ``archive_bytes``.
+    table gives no archives. An archive ends with the record that takes it to ``archive_bytes``, so
+    a page of any length stays one record.
     """
     url, payload = or_empty("url").alias("url"), or_empty("html").cast("binary").alias("payload")
     rows = pages.select("page_id", url, payload).withColumn("key", F.sha2("payload", 256))
@@ -98,7 +107,10 @@ def find_archives(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """One row per record of the listed archives; a ``.gz`` file has a gzip member per record.
+    """One row per record of the listed archives, which are zipped if their name ends in ``.gz``.
+
+    Records that share a gzip member share its ``offset``, and are streamed by one task, since a
+    member cannot be entered half way. Empty lines between records are passed over.
 
     ``payload`` is the body of an HTTP message, or else the whole block. A revisit has none, and its
     ``payload_bytes`` and SHA-1 ``payload_digest`` are those that it states for the full payload.
@@ -190,8 +202,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for split in each_row(batches):
         with _open(split) as archive:
             places = archive.magic_offsets(split["start"], split["end"])
-            tried = ((offset, archive.read(offset, with_block=False)) for offset in places)
-            links = [(offset, found[1]) for offset, found in tried if found]
+            links = [(offset, end) for offset in places if (end := archive.successor(offset))]
         offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
         continues = np.isin(successors, offsets)
         last = np.where(continues, np.searchsorted(offsets, successors), np.arange(len(links)))
@@ -207,17 +218,27 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _read_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    rows, size = [], 0
     for split in each_row(batches):
-        with _open(split) as archive:
-            offset = split["offset"]
-            while offset < split["end"]:
-                rows, size = [], 0
-                while offset < split["end"] and size < BATCH_BYTES:
-                    broken = Record({"warc-type": DAMAGED}, b""), split["size"]
-                    record, successor = archive.read(offset) or broken
-                    rows.append({"path": split["path"], "offset": offset, **_describe(record)})
-                    offset, size = successor, size + len(record.block)
+        for offset, record in _chain(split):
+            rows.append({"path": split["path"], "offset": offset, **_describe(record)})
+            size += len(record.block) + _ROW_BYTES
+            if size >= BATCH_BYTES:
                 yield to_columns(rows)
+                rows, size = [], 0
+    if rows:
+        yield to_columns(rows)
+
+
+def _chain(split: dict) -> Iterator[tuple[int, Record]]:
+    with _open(split) as archive:
+        offset = split["offset"]
+        try:
+            while offset < split["end"]:
+                yield from ((offset, record) for record in archive.read(offset))
+                offset = archive.tell()
+        except MalformedRecord:
+            yield offset, Record({"warc-type": DAMAGED}, b"")
 
 
 def _describe(record: Record) -> dict:

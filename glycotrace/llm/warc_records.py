@@ -1,8 +1,9 @@
-"""Single records of the WARC format (ISO 28500), plain or as one gzip member each."""
+"""Single records of the WARC format (ISO 28500), plain or in gzip members."""
 
 import io
 import zlib
-from collections.abc import Mapping
+from collections import deque
+from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 PLAIN_MAGIC, GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
@@ -12,7 +13,11 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_FRAMING = 31
 _GZIP_LEVEL = 3
 _READ_BYTES = 4096
-_LOOK_BYTES = 1 << 20
+_BLOCK_STEP = 1 << 20
+
+
+class MalformedRecord(Exception):
+    """The bytes at an offset are not a whole record."""
 
 
 class Record(NamedTuple):
@@ -43,7 +48,7 @@ def split_http(block: bytes) -> Record:
 class Archive:
     """Random access to the records of an open file."""
 
-    def __init__(self, file: BinaryIO, size: int, compressed: bool):
+    def __init__(self, file: io.BufferedReader, size: int, compressed: bool):
         self._file, self._size, self._compressed = file, size, compressed
 
     def magic_offsets(self, start: int, end: int) -> list[int]:
@@ -55,50 +60,85 @@ class Archive:
             offsets.append(start + place)
         return offsets
 
-    def read(self, offset: int, with_block: bool = True) -> tuple[Record, int] | None:
-        """The record at ``offset`` and the offset after it, or ``None`` if it is malformed."""
-        self._file.seek(offset)
-        return self._read_member() if self._compressed else self._read_plain(with_block)
+    def read(self, offset: int) -> Iterator[Record]:
+        """The record at ``offset``, or one after another all those of the gzip member there.
 
-    def _read_plain(self, with_block: bool) -> tuple[Record, int] | None:
-        if self._file.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
-            return None
-        fields = _read_fields(self._file) or {}
-        length = fields.get("content-length", "")
-        if not (length.isascii() and length.isdigit() and len(length) < 20):
-            return None
-        block_end = self._file.tell() + int(length)
-        if block_end > self._size:
-            return None
-        block = self._file.read(int(length)) if with_block else b""
-        self._file.seek(block_end)
-        if self._file.read(len(_BLANK_LINE)) != _BLANK_LINE:
+        Afterwards ``tell`` gives the successor. Raises ``MalformedRecord`` at a break.
+        """
+        if not self._compressed and self.successor(offset) is None:
+            raise MalformedRecord
+        self._file.seek(offset)
+        stream = io.BufferedReader(_Member(self._file)) if self._compressed else self._file
+        while True:
+            (fields, left), steps = _read_head(stream), []
+            # A stated length is not trusted with memory before its bytes have arrived.
+            while left and (step := stream.read(min(left, _BLOCK_STEP))):
+                steps.append(step)
+                left -= len(step)
+            _pass_end(stream)
+            yield Record(fields, b"".join(steps))
+            if not (self._compressed and stream.peek(1)):
+                return
+
+    def tell(self) -> int:
+        return self._file.tell()
+
+    def successor(self, offset: int) -> int | None:
+        """Where what begins at ``offset`` ends, or ``None`` if it is malformed."""
+        try:
+            if self._compressed:
+                deque(self.read(offset), maxlen=0)
+            else:
+                self._file.seek(offset)
+                _, length = _read_head(self._file)
+                self._file.seek(min(self.tell() + length, self._size))
+                _pass_end(self._file)
+        except MalformedRecord:
             return None
-        return Record(fields, block), self._file.tell()
+        return self.tell()
+
+
+class _Member(io.RawIOBase):
+    """The inflated bytes of the gzip member at a file's position, which ends up behind it."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._inflater = file, zlib.decompressobj(_GZIP_FRAMING)
 
-    def _read_member(self) -> tuple[Record, int] | None:
-        """Inflate a member, but not far beyond its first record: it may be a whole zipped file."""
-        inflater, content, next_look = zlib.decompressobj(_GZIP_FRAMING), bytearray(), _LOOK_BYTES
-        while not inflater.eof:
-            data = self._file.read(_READ_BYTES)
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflated = b""
+        while not inflated and not self._inflater.eof:
+            data = self._inflater.unconsumed_tail or self._file.read(_READ_BYTES)
             try:
-                content += inflater.decompress(data)
-            except zlib.error:
-                return None
-            if not data or not PLAIN_MAGIC.startswith(content[: len(PLAIN_MAGIC)]):
-                return None
-            if len(content) >= next_look:
-                first, next_look = _first_record(content, with_block=False), 2 * len(content)
-                if first and first[1] < len(content):
-                    return None
-        found = _first_record(content)
-        if found is None or found[1] != len(content):
-            return None
-        return found[0], self._file.tell() - len(inflater.unused_data)
+                inflated = self._inflater.decompress(data, len(buffer))
+            except zlib.error as error:
+                raise MalformedRecord from error
+            if self._inflater.eof:
+                self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
+            elif not data and not inflated:
+                raise MalformedRecord
+        buffer[: len(inflated)] = inflated
+        return len(inflated)
+
+
+def _read_head(stream: BinaryIO) -> tuple[dict[str, str], int]:
+    """A record's fields and the length of its block."""
+    if stream.read(len(_VERSION_LINES[0])) in _VERSION_LINES:
+        fields = _read_fields(stream) or {}
+        length = fields.get("content-length", "")
+        if length.isascii() and length.isdigit() and len(length) < 20:
+            return fields, int(length)
+    raise MalformedRecord
 
 
-def _first_record(content: bytearray, with_block: bool = True) -> tuple[Record, int] | None:
-    return Archive(io.BytesIO(content), len(content), compressed=False).read(0, with_block)
+def _pass_end(stream: io.BufferedReader) -> None:
+    """Read the two line ends after a block, and any more that a careless writer added."""
+    if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+        raise MalformedRecord
+    while (ahead := stream.peek(1)).startswith((b"\r", b"\n")):
+        stream.read(len(ahead) - len(ahead.lstrip(b"\r\n")))
 
 
 def _read_fields(file: BinaryIO) -> dict[str, str] | None:

@@ -86,13 +86,25 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
 def test_an_archive_zipped_as_one_member_is_not_inflated_whole():
     block = random.Random(0).randbytes(3 << 20)
     record = encode_record({"WARC-Type": "resource"}, block, compress=False)
-    alone, together = gzip.compress(record, 0), gzip.compress(record * 8, 0)
-    found, successor = Archive(io.BytesIO(alone), len(alone), compressed=True).read(0)
-    assert (found.block, successor) == (block, len(alone))
-
-    file = io.BytesIO(together)
-    assert Archive(file, len(together), compressed=True).read(0) is None
-    assert file.tell() < 2 * len(record)
+    together = gzip.compress(record * 8, 0)
+    archive = Archive(io.BufferedReader(io.BytesIO(together * 2)), 2 * len(together), True)
+    records = archive.read(0)
+    assert next(records).block == block and archive.tell() < 2 * len(record)
+    assert [found.block for found in records] == [block] * 7 and archive.tell() == len(together)
+
+
+def test_shared_members_and_extra_line_ends_lose_no_record(spark, tmp_path):
+    fields = ({"WARC-Type": "resource", "Page-ID": page_id} for page_id in range(100))
+    plain = [encode_record(one, DECOYS[:400], compress=False) for one in fields]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(plain)))
+    (tmp_path / "b.warc").write_bytes(b"\r\n".join(plain) + b"\n" * 9000)
+    (tmp_path / "c.warc.gz").write_bytes(b"".join(gzip.compress(one + b"\r\n") for one in plain))
+    # A file that is cut short on purpose.
+    (tmp_path / "d.warc.gz").write_bytes(gzip.compress(b"".join(plain), 0)[:-100])
+    stored = warc.read_archives(warc.find_archives(spark, f"{tmp_path}/*.warc*"), split_bytes=4000)
+    expected = Counter([(page_id, "resource") for page_id in range(100)] * 4)
+    expected += {(99, "resource"): -1, (None, "damaged"): 1}
+    assert multiset(stored, "page_id", "record_type") == expected
 
 
 def test_no_pages_give_no_records(spark, tmp_path):

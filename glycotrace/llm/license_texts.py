@@ -4,7 +4,10 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A licence's wording. The words of ``key`` tell it from its relatives and must be matched."""
+    """A licence's wording. The words of ``key`` tell it from its relatives and must be matched.
+
+    Commas separate stretches of the key that do not stand side by side.
+    """
 
     label: str
     key: str
@@ -37,7 +40,12 @@ _NAMES = (
     ("mit", "mit license", "the MIT License"),
     ("mpl-2.0", "mozilla", "the Mozilla Public License, Version 2.0"),
 )
-_VERBS = ("Licensed", "Released", "Distributed", "Available")
+# A name without one of these verbs is a mention and not a notice.
+_VERBS = ("Licensed", "Released", "Distributed", "Available", "Published", "Provided")
+
+# The machine-readable tag of source files, and the labels with which its identifiers begin.
+_TAG = "SPDX-License-Identifier:"
+_TAGGED = sorted({label for label, _, _ in _NAMES} | {"artistic", "gfdl", "unlicense"})
 
 # The notice that the GNU licences ask to be put at the top of each file.
 _GNU_NOTICE = """
@@ -57,10 +65,11 @@ _BSD_CONDITIONS = """
 TEMPLATES = (
     Template("reserved", "all rights reserved", "All rights reserved."),
     *(
-        Template(label, key, f"{verb} under {name}")
+        Template(label, f"{verb} under, {key}", f"{verb} under {name}")
         for label, key, name in _NAMES
         for verb in _VERBS
     ),
+    *(Template(label, f"{_TAG} {label}", f"{_TAG} {label}") for label in _TAGGED),
     Template("agpl", "affero", _GNU_NOTICE.format("Affero General")),
     Template(
         "apache-2.0",
@@ -68,6 +77,13 @@ TEMPLATES = (
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ),
+    Template(
+        "artistic",
+        "artistic control",
+        """The intent of this document is to state the conditions under which a Package may be
+        copied, such that the Copyright Holder maintains some semblance of artistic control over the
+        development of the package""",
+    ),
     Template("bsd-2-clause", "source and binary forms", _BSD_CONDITIONS),
     Template(
         "bsd-3-clause",
@@ -76,6 +92,19 @@ TEMPLATES = (
         contributors may be used to endorse or promote products derived from this software without
         specific prior written permission.""",
     ),
+    Template(
+        "cc0-1.0",
+        "affirmer hereby",
+        """To the greatest extent permitted by, but not in contravention of, applicable law,
+        Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives,
+        abandons, and surrenders all of Affirmer's Copyright and Related Rights""",
+    ),
+    Template(
+        "gfdl",
+        "permission is granted, free documentation",
+        """Permission is granted to copy, distribute and/or modify this document under the terms of
+        the GNU Free Documentation License""",
+    ),
     Template("gpl", "gnu general public", _GNU_NOTICE.format("General")),
     Template(
         "isc",

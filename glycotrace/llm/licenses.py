@@ -9,6 +9,8 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -68,7 +70,10 @@ class LicenseMatcher:
         self._automaton = SuffixAutomaton(sequences)
         self._labels = [*(template.label for template in templates), *phrases.values()]
         self._sizes = list(map(len, sequences))
-        self._keys = [_key_bits(t.key, words) for t, words in zip(templates, sequences)]
+        self._keys = [
+            reduce(or_, (_key_bits(stretch, words) for stretch in template.key.split(",")))
+            for template, words in zip(templates, sequences)
+        ]
         self._min_match, self._max_gap, self._min_coverage = min_match, max_gap, min_coverage
 
     def scan(self, text: bytes) -> dict:
@@ -135,8 +140,9 @@ def scan_licenses(documents: DataFrame, matcher: LicenseMatcher | None = None) -
 
     ``phrases`` lists each place of a phrase by the number of its first word, from zero. ``notices``
     lists the recognised templates with their ``start`` and ``end`` in code points and the share of
-    the template that they cover. A null or empty text has neither. Each row is handled on its own,
-    so repeated rows and null ids pass through; other columns are ignored. Nothing is shuffled.
+    the template that they cover. A null or empty text has neither, and a long one is read whole.
+    Each row is handled on its own, so repeated rows and null ids pass through and an empty table
+    gives no rows; other columns are ignored. Nothing is shuffled.
     """
     matcher = matcher or LicenseMatcher()
 

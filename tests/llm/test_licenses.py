@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import combinations, pairwise, starmap
 
 import pytest
 from hypothesis import given, settings
@@ -93,6 +94,37 @@ def test_fragments_and_strangers_are_not_notices():
     assert labels("Released under the MIT License. " * 2000) == ["mit"] * 2000
 
 
+def test_a_mention_is_no_notice_and_a_tag_is_one():
+    assert not labels("You may also want to read the GNU Affero General Public License first.")
+    assert not labels("a work licensed under version 3 of the GNU Affero General Public License")
+    assert labels("Released under the terms of the GNU Affero General Public License") == ["agpl"]
+    tags = "// SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: CC-BY-SA-4.0"
+    assert labels(tags) == ["mit", "cc-by-sa"]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 17), st.integers(3, 6), st.integers(1, 6)), max_size=7))
+def test_the_best_chain_equals_a_search_of_all_subsets(stretches):
+    wording, words, matches = [f"w{place}" for place in range(20)], [], []
+    for start, length, n_strangers in stretches:
+        quoted = wording[start : start + length]
+        matches.append((len(words), len(words) + len(quoted), start, start + len(quoted)))
+        words += quoted + ["other"] * n_strangers
+
+    def follows(one: tuple, later: tuple) -> bool:
+        return later[0] - one[1] <= 4 and later[2] - one[3] <= 4 and later[3] > one[3]
+
+    chains = (chain for size in range(8) for chain in combinations(matches, size))
+    best = max(
+        len({place for *_, start, end in chain for place in range(start, end)})
+        for chain in chains
+        if all(starmap(follows, pairwise(chain)))
+    )
+    template = Template("own", "", " ".join(wording))
+    found = LicenseMatcher([template], {}, max_gap=4, min_coverage=0).scan(" ".join(words).encode())
+    assert max((coverage for *_, coverage in found["notices"]), default=0) == best / 20
+
+
 def test_own_templates_on_odd_rows(spark):
     matcher = LicenseMatcher([Template("house", "staff", "for use by staff only")], {})
     rows = documents(spark, [*ODD_ROWS, (77, "For use by STAFF only!")], clashing=True)

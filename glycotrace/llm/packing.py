@@ -10,13 +10,14 @@ length. The result is that of packing the whole corpus at once, however it is pa
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from glycotrace.llm.batches import Columns, binary_cells, bounds_of, map_batches
 from glycotrace.llm.corpus import or_empty, unused_name
@@ -39,14 +40,18 @@ class Placement(NamedTuple):
 
 
 def cut_documents(
-    documents: DataFrame, end_id: int, capacity: int = CAPACITY, vocabulary: str | None = None
+    documents: DataFrame,
+    end_id: int,
+    capacity: int = CAPACITY,
+    vocabulary: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Encode every ``text``, append ``end_id``, and cut what exceeds the capacity into pieces.
 
     All pieces of a document but the first are full. ``start`` counts the document's ids before the
     piece, and ``ids`` holds its ``length`` ids as little-endian unsigned 32-bit integers. A null or
-    empty text is the end id alone. Each row is cut on its own, whether its id is repeated or null,
-    and other columns are ignored.
+    empty text is the end id alone. Each row is cut on its own, whatever its length and whether its
+    id is repeated or null. Other columns are ignored unless they are named in ``keep``.
     """
     encoder = shared_encoder(documents.sparkSession, vocabulary)
 
@@ -57,16 +62,43 @@ def cut_documents(
         piece = np.arange(len(owner)) - bounds_of(n_pieces)[owner]
         cuts = np.append(0, bounds[owner + 1] - (n_pieces[owner] - 1 - piece) * capacity)
         return {
-            "doc_id": batch["doc_id"].take(owner),
+            **{name: batch[name].take(owner) for name in ("doc_id", *keep)},
             "piece": piece,
             "start": cuts[:-1] - bounds[owner],
             "length": np.diff(cuts),
             "ids": binary_cells(ids, cuts),
         }
 
-    texts = documents.select("doc_id", or_empty("text").alias("text"))
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_batches(texts, cut, schema)
+    texts = documents.select("doc_id", or_empty("text").alias("text"), *keep)
+    schema = StructType.fromDDL("doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_batches(texts, cut, StructType([*schema, *(texts.schema[name] for name in keep)]))
+
+
+def pack_documents(
+    documents: DataFrame,
+    end_id: int,
+    capacity: int = CAPACITY,
+    vocabulary: str | None = None,
+    with_ids: bool = True,
+) -> DataFrame:
+    """The placed pieces of all rows, each with ``ids_crc32`` and, if wanted, with its ``ids``.
+
+    ``copy`` counts the rows with the same id and text from zero, as a mix repeats them. Texts are
+    encoded once. Their ids wait in a stored table while the places are worked out on short rows.
+    """
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    pieces = cut_documents(hashed, end_id, capacity, vocabulary, keep=["text_hash"])
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    pieces = materialize(pieces if with_ids else pieces.drop("ids"))
+    same = ["doc_id", "piece", "text_hash"]
+    numbered = prefix_sums(pieces.drop("ids"), same, ["piece"], copy=F.lit(1))
+    placed = place_pieces(numbered, capacity)
+    shown = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "copy"]
+    if not with_ids:
+        return placed.select(*shown)
+    key = F.struct(*same).alias("key")
+    ids = pieces.groupBy(key).agg(F.any_value("ids").alias("ids"))
+    return placed.select(*shown, key).join(ids, "key").drop("key")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -100,8 +132,13 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its ``pieces``.
+
+    If the pieces have a ``copy`` number, these are listed as ``copies``.
+    """
+    plurals = {"offset": "offsets", "doc_id": "doc_ids", "piece": "pieces", "copy": "copies"}
+    listed = [name for name in plurals if name in placed.columns]
+    parts = F.sort_array(F.collect_list(F.struct(*listed, "ids")))
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), parts.alias("parts")
     )
@@ -109,8 +146,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         "sequence_id",
         "n_tokens",
         F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        F.col("parts.doc_id").alias("doc_ids"),
-        F.col("parts.offset").alias("offsets"),
+        *(F.col("parts")[name].alias(plurals[name]) for name in listed),
     )
 
 

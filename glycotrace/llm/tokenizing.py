@@ -107,13 +107,17 @@ class Encoder:
         return _id_lists(encoding.ids for some in calls for encoding in encode(some))
 
 
+def vocabulary_path(vocabulary: str | None = None) -> Path:
+    return Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+
+
 def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], Encoder]:
     """A function that gives each Python worker one encoder for all the tasks that it runs.
 
     ``vocabulary`` is a ``tokenizers`` JSON file that only the submitting machine needs; the default
     lies in the folder that ``TOKENIZER_DIR`` names.
     """
-    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    path = vocabulary_path(vocabulary)
     shared = spark.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
 
     def encoder() -> Encoder:

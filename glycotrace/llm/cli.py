@@ -19,8 +19,14 @@ TABLE_JOBS = (
     jobs.source_mix,
     jobs.packed_pieces,
     jobs.training_sequences,
+    jobs.training_triples,
+)
+FILE_JOBS = (
+    jobs.archive_round_trip,
+    jobs.token_file_round_trip,
+    jobs.compressed_vectors,
+    jobs.shuffled_shards,
 )
-FILE_JOBS = (jobs.archive_round_trip, jobs.token_file_round_trip)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,4 +50,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     outputs = Study(spark, options.data_dir, options.output_dir)
     folder = [outputs.new_export_folder(f"{name}_files")] if job in FILE_JOBS else []
     with scratch_scope(spark):
-        outputs.publish(name, job(spark, options.data_dir, *folder)).show()
+        outputs.publish(name, inspect.unwrap(job)(spark, options.data_dir, *folder)).show()

@@ -2,10 +2,15 @@
 
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from glycotrace.llm.tokenizing import vocabulary_path
 from glycotrace.storage.scratch import materialize
-from tests.llm.made_up_corpus import ODD_ROWS, documents, prose
-from tests.support import records
+from glycotrace.storage.table import Table
+from tests.llm.made_up_corpus import ODD_ROWS, documents, multiset, prose
+from tests.support import records, stop_before_write
 
 
 def test_stage_by_stage(spark, plain_ids):
@@ -41,3 +46,40 @@ def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+
+
+def test_a_run_resumes_and_rebuilds_what_a_change_affects(spark, tmp_path):
+    rows = [(n, prose(n, 200), "en", "wiki" if n < 12 else "web") for n in range(10, 30)]
+    documents(spark, [*ODD_ROWS[:5], *rows]).write.parquet(str(tmp_path / "documents.parquet"))
+    output, vocabulary = str(tmp_path / "output"), tmp_path / "vocabulary.json"
+    tokenizer = Tokenizer.from_file(str(vocabulary_path()))
+    tokenizer.save(str(vocabulary))
+
+    def stored(name: str) -> Table:
+        return Table(spark, f"{output}/{name}")
+
+    def run(**options) -> list[int]:
+        packing = {"vocabulary": vocabulary, "capacity": 256, "with_ids": True}
+        corpus_pipeline.run(spark, str(tmp_path), output, best_fit_packing=packing, **options)
+        return [len(stored(name).versions()) for name, _ in corpus_pipeline.STAGES]
+
+    with stop_before_write("source_mixing"):
+        run()
+    assert run() == run() == [1, 1, 1, 1, 1]
+    assert run(source_mixing={"seed": 1}) == [1, 1, 1, 2, 2]
+    tokenizer.add_tokens([" the "])
+    tokenizer.save(str(vocabulary))
+    assert run(source_mixing={"seed": 1}) == [1, 1, 1, 2, 3]
+
+    pieces, found = {}, {}
+    for sequence in records(stored("best_fit_packing").read()):
+        parts = np.split(np.frombuffer(sequence["ids"], "<u4"), sequence["offsets"][1:])
+        pieces |= zip(zip(sequence["doc_ids"], sequence["copies"], sequence["pieces"]), parts)
+    for place in sorted(pieces):
+        found.setdefault(place[:2], []).extend(pieces[place])
+    mixed = multiset(stored("source_mixing").read(), "doc_id", "text")
+    assert (10, 2) in found and found == {
+        (doc_id, copy): [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        for (doc_id, text), copies in mixed.items()
+        for copy in range(copies)
+    }

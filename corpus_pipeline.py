@@ -1,43 +1,103 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to the layout of packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder
 of the corpus. Its result is stored as Parquet in the shared folder and read again by the next, so a
 lost executor never sends the work back to an earlier stage. All stages but the last return the
-columns that they were given, further ones included, and an empty table stays empty.
+columns that they were given, further ones included. All read whole texts of any length, and an
+empty table stays empty.
 """
 
+import hashlib
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glycotrace.llm import credentials, jobs, mixing, quality, simhash
+from glycotrace.llm import credentials, jobs, mixing, packing, quality, simhash
 from glycotrace.llm.corpus import read_documents
+from glycotrace.llm.tokenizing import vocabulary_path
 from glycotrace.plans.study import Stage, Study
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those that are unlike their language."""
-    return quality.keep_good_documents(docs)
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
-    return simhash.drop_near_duplicates(docs)
-
-
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, and mask the credentials in its text."""
-    return credentials.mask_credentials(docs)
+def filter_quality(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    *,
+    rules: quality.QualityRules = quality.QualityRules(),
+) -> DataFrame:
+    """Drop null, short and repetitive texts, and those that are unlike their language.
 
+    Repeated rows share their verdict, and a null in another column rejects nothing.
+    """
+    return quality.keep_good_documents(docs, rules)
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents to reach the sources' weights; a repeat keeps its ``doc_id``."""
-    return mixing.apply_mix(docs, mixing.plan_mix(docs, jobs.SOURCE_WEIGHTS))
 
+def drop_near_duplicates(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    *,
+    shingle_words: int = simhash.SHINGLE_WORDS,
+    max_distance: int = simhash.MAX_DISTANCE,
+) -> DataFrame:
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, a place in a training sequence."""
-    return jobs.packing_layout(docs)
+    Null ids count as the largest, and null and empty texts are copies of each other.
+    """
+    return simhash.drop_near_duplicates(docs, shingle_words, max_distance)
+
+
+def mask_secrets(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    *,
+    mask: str = credentials.MASK,
+    detectors: Sequence[credentials.Detector] = credentials.DETECTORS,
+    reach: int = credentials.REACH,
+) -> DataFrame:
+    """Keep every row, repeats included, and mask the credentials in its text. Nulls stay null."""
+    return credentials.mask_credentials(docs, mask, detectors, reach)
+
+
+def mix_sources(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    *,
+    weights: Mapping[str | None, float] | Sequence[float] = jobs.WEIGHT_CYCLE,
+    budget: float = 1.0,
+    max_copies: int = mixing.MAX_COPIES,
+    seed: int = 0,
+) -> DataFrame:
+    """Drop or repeat documents to reach the sources' weights; a repeat keeps its ``doc_id``.
+
+    ``weights`` go by name, or repeat over the sorted sources. A null source is one of them, and
+    null texts and those without words are dropped.
+    """
+    weigh = mixing.named_weights if isinstance(weights, Mapping) else mixing.cyclic_weights
+    plan = mixing.plan_mix(docs, weigh(weights), budget=budget, max_copies=max_copies, seed=seed)
+    return mixing.apply_mix(docs, plan)
+
+
+def pack_sequences(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    *,
+    vocabulary: str | None = None,
+    end_id: int = jobs.SEQUENCE_END_ID,
+    capacity: int = packing.CAPACITY,
+    with_ids: bool = False,
+) -> DataFrame:
+    """Give every piece of every row a place in a training sequence, and repeats a ``copy`` number.
+
+    A null or empty text is the end id alone, and a long one is cut. ``with_ids`` gives the
+    sequences themselves, one row each with its token ids, in place of their pieces.
+    """
+    pieces = packing.pack_documents(docs, end_id, capacity, vocabulary, with_ids)
+    return packing.assemble_sequences(pieces) if with_ids else pieces
 
 
 STAGES = [
@@ -49,13 +109,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, **options: Mapping[str, object]
+) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder, and return the last one's result.
 
-    Each result is stored under its stage's name, and the stage's scratch is then removed. With the
-    same ``output_dir`` and unchanged documents, a stopped run resumes after its last whole stage.
+    ``options`` go to the stage that they are named after, as in ``source_mixing={"seed": 1}``. Each
+    result is stored under its stage's name, and the stage's scratch is then removed. A run into the
+    same ``output_dir`` reuses the stored stages up to the first that is unfinished or whose
+    documents, options or vocabulary have changed, and rebuilds all from there on.
     """
-    outputs, docs = Study(spark, sf_dir, output_dir), read_documents(spark, sf_dir)
+    if unknown := options.keys() - dict(STAGES).keys():
+        raise ValueError(f"no stage is named {', '.join(sorted(unknown))}")
+    outputs, docs, history = Study(spark, sf_dir, output_dir), read_documents(spark, sf_dir), []
     for name, stage in STAGES:
-        docs = outputs.ensure(Stage(name, ("documents",)), partial(stage, spark, docs, sf_dir))
+        chosen = {**(stage.__kwdefaults__ or {}), **options.get(name, {})}
+        history.append(chosen)
+        if "vocabulary" in chosen:
+            definition = vocabulary_path(chosen["vocabulary"]).read_bytes()
+            history.append(hashlib.sha256(definition).digest())
+        build = partial(stage, spark, docs, sf_dir, **chosen)
+        docs = outputs.ensure(Stage(name, ("documents",)), build, *history)
     return docs

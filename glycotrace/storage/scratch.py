@@ -19,11 +19,12 @@ from pyspark.sql.types import BinaryType, StringType
 from glycotrace.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OBSERVATION_SECONDS = 10.0
 
 Result = TypeVar("Result")
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
-_observations: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+_measures: WeakKeyDictionary[DataFrame, Callable[[], dict]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,10 +61,20 @@ def materialize(rows: DataFrame, **aggregates: Column) -> DataFrame:
     texts = [field.name for field in schema if isinstance(field.dataType, StringType | BinaryType)]
     lengths = "".join(f" + nvl(octet_length(`{name.replace('`', '``')}`), 0)" for name in texts)
     sizes = map(F.expr, ["count(*) AS n_rows", f"coalesce(sum(0L{lengths}), 0) AS text_bytes"])
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    rows.observe(observation, *sizes, *named).write.parquet(path := scratch_path(spark))
-    stored = spark.read.schema(schema).parquet(path)
-    _observations[stored] = observation
+    wanted = [*sizes, *(aggregate.alias(name) for name, aggregate in aggregates.items())]
+    path, reader = scratch_path(spark), spark.read.schema(schema)
+    rows.observe(observation, *wanted).write.parquet(path)
+
+    def measured() -> dict:
+        # An observation arrives as a listener event, which an overloaded driver may drop.
+        found = {}
+        waiting = threading.Thread(target=lambda: found.update(observation.get), daemon=True)
+        waiting.start()
+        waiting.join(OBSERVATION_SECONDS)
+        return found or reader.parquet(path).agg(*wanted).first().asDict()
+
+    stored = reader.parquet(path)
+    _measures[stored] = cache(measured)
     return stored
 
 
@@ -72,12 +83,12 @@ def measures(stored: DataFrame) -> dict:
 
     Any other DataFrame has no measures.
     """
-    return _observations[stored].get if stored in _observations else {}
+    return _measures[stored]() if stored in _measures else {}
 
 
 def count_rows(rows: DataFrame) -> int:
     """``rows.count()``, which a result of ``materialize`` already knows."""
-    return measures(rows)["n_rows"] if rows in _observations else rows.count()
+    return measures(rows)["n_rows"] if rows in _measures else rows.count()
 
 
 @contextmanager

@@ -1,14 +1,24 @@
 """Versioned tables, scratch space and lookups."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from glycotrace.operators.lookups import BROADCAST_SETTING, fits_broadcast, lookup_join
 from glycotrace.storage import table as table_module
-from glycotrace.storage.scratch import concurrently, materialize, scratch_scope, shared_folder
+from glycotrace.storage.scratch import (
+    concurrently,
+    count_rows,
+    materialize,
+    measures,
+    scratch_scope,
+    shared_folder,
+)
 from glycotrace.storage.table import Table
 from tests.support import assert_same, at, frame, session_setting, tuples
 
@@ -131,3 +141,21 @@ def test_a_few_long_texts_are_too_large_to_broadcast(spark, rows):
     with session_setting(spark, BROADCAST_SETTING, "1000"):
         assert fits_broadcast(rows((1, 1, "short"), (2, 1, None)))
         assert not fits_broadcast(rows((1, 1, "long" * 250)), count=1)
+
+
+def test_a_stored_table_is_measured_without_a_job(spark, monkeypatch):
+    rows = spark.range(5).selectExpr("id", "if(id > 0, 'é', NULL) AS `odd.``name`")
+    stored = materialize(rows, highest=F.max("id"))
+    assert measures(stored.where("id > 2")) == {} and count_rows(stored.where("id > 2")) == 2
+    for action in ("count", "collect"):
+        monkeypatch.setattr(type(stored), action, None)
+    assert measures(stored) == {"n_rows": 5, "text_bytes": 8, "highest": 4}
+    assert count_rows(stored) == 5 and fits_broadcast(stored)
+    with session_setting(spark, BROADCAST_SETTING, str(5 * 32 + 7)):
+        assert not fits_broadcast(stored)
+
+
+def test_a_lost_observation_is_made_up_for(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(30) or {}))
+    monkeypatch.setattr("glycotrace.storage.scratch.OBSERVATION_SECONDS", 0.01)
+    assert measures(materialize(spark.range(3))) == {"n_rows": 3, "text_bytes": 0}

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +56,18 @@ Aggregate = str | Callable[[Column], Column] | OnValues
 """The name of a Spark aggregate; a function of a column, such as a pandas aggregate; or Python."""
 
 
-def is_built_in(aggregate: Aggregate) -> bool:
-    """Whether an aggregate is one of Spark's own, by name or as a function."""
-    name = getattr(aggregate, "__name__", "")
-    return isinstance(aggregate, str) or getattr(F, name, None) is aggregate
+def runs_in_jvm(aggregate: Aggregate, rows: DataFrame, value: str) -> bool:
+    """Whether an aggregate needs no Python. Only the planner can see inside a column function."""
+    if not callable(aggregate):
+        return isinstance(aggregate, str)
+    beside_another = rows.agg(F.count("*"), apply_aggregate(aggregate, value))
+    try:
+        beside_another._jdf.queryExecution().sparkPlan()
+    except AnalysisException as error:
+        if error.getCondition() != "INVALID_PANDAS_UDF_PLACEMENT":
+            raise
+        return False
+    return True
 
 
 def apply_aggregate(aggregate: str | Callable[[Column], Column], value: str) -> Column:
@@ -80,20 +89,20 @@ def aggregate_groups(
     sees the values sorted by ``order``, and ties by value.
     """
     keys, order = list(keys), [*order, value]
-    own = {name: how for name, how in aggregates.items() if isinstance(how, OnValues)}
-    columns = {
-        name: apply_aggregate(how, value).alias(name)
-        for name, how in aggregates.items()
-        if name not in own
-    }
-    shared = [F.count("*"), *(columns.pop(n) for n, how in aggregates.items() if is_built_in(how))]
+    own, shared, apart = {}, [F.count("*")], []
+    for name, how in aggregates.items():
+        if isinstance(how, OnValues):
+            own[name] = how
+        else:
+            column = apply_aggregate(how, value).alias(name)
+            (shared if runs_in_jvm(how, rows, value) else apart).append(column)
 
     if own:
         result = _with_python(rows, keys, order, shared, own, group_rows)
     else:
         result = rows.groupBy(*keys).agg(*shared)
-    # A function of a column may hide a pandas aggregate, which Spark runs only on its own.
-    for column in columns.values():
+    # Spark runs a pandas aggregate only on whole groups, and only on its own.
+    for column in apart:
         in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
         result = result.join(in_order.groupBy(*keys).agg(column), keys)
     return result.select(*keys, *aggregates)

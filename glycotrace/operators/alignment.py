@@ -19,7 +19,7 @@ from glycotrace.operators.aggregates import (
     Aggregate,
     aggregate_groups,
     apply_aggregate,
-    is_built_in,
+    runs_in_jvm,
 )
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.percentiles import exact_percentiles
@@ -188,7 +188,7 @@ def bucket_statistics(
     ``extra`` adds columns as ``bucket_aggregates`` computes them.
     """
     key, extra = _BUCKET, extra or {}
-    own = {name: how for name, how in extra.items() if not is_built_in(how)}
+    own = {n: how for n, how in extra.items() if not runs_in_jvm(how, samples, "sample_value")}
     added = [apply_aggregate(extra[n], "sample_value").alias(n) for n in extra if n not in own]
     assigned = _in_buckets(readings, samples, _SAMPLE_ORDER if own else [])
 

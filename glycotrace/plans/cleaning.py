@@ -155,7 +155,8 @@ def temperature_outlier_removal(
     """
     study = Study(spark, data_dir, output_dir)
     fingerprint, earlier = study.fingerprint(SCREENED_SIGNALS), study.stored(SCREENED_SIGNALS)
-    recorded, is_chosen = read_table(spark, data_dir, "wrist_signals"), F.col("metric") == metric
+    recorded = read_table(spark, data_dir, "wrist_signals")
+    is_chosen = F.col("metric").eqNullSafe(metric)
     is_complete = F.isnotnull("ts") & F.isnotnull(finite("sample_value"))
 
     samples, reach = recorded.where(is_chosen), timedelta(minutes=minutes)

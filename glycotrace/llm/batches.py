@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from glycotrace.storage.scratch import materialize, session_settings
+
 Columns = Mapping[str, object]
 
 BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_partitions(
@@ -41,6 +44,16 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(kernel, batches), schema)
 
 
+def materialize_in_small_batches(mapped: DataFrame) -> DataFrame:
+    """Store a kernel's result, and meanwhile have Spark send batches that need no slicing.
+
+    That spares each executor the buffers of larger ones. A session's own batch size is respected.
+    """
+    size = mapped.sparkSession.conf.get(_BATCH_SETTING, None) or str(BATCH_BYTES * 3 // 4)
+    with session_settings(mapped.sparkSession, {_BATCH_SETTING: size}):
+        return materialize(mapped)
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     while len(batch):
         lengths = range(2, len(batch) + 1)

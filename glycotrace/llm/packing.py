@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glycotrace.llm.batches import Columns, binary_cells, bounds_of, map_batches
+from glycotrace.llm.batches import (
+    Columns,
+    binary_cells,
+    bounds_of,
+    map_batches,
+    materialize_in_small_batches,
+)
 from glycotrace.llm.corpus import or_empty, unused_name
 from glycotrace.llm.ordering import prefix_sums
 from glycotrace.llm.tokenizing import shared_encoder
@@ -89,7 +95,7 @@ def pack_documents(
     hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     pieces = cut_documents(hashed, end_id, capacity, vocabulary, keep=["text_hash"])
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    pieces = materialize(pieces if with_ids else pieces.drop("ids"))
+    pieces = materialize_in_small_batches(pieces if with_ids else pieces.drop("ids"))
     same = ["doc_id", "piece", "text_hash"]
     numbered = prefix_sums(pieces.drop("ids"), same, ["piece"], copy=F.lit(1))
     placed = place_pieces(numbered, capacity)

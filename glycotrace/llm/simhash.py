@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from glycotrace.llm import golay
-from glycotrace.llm.batches import Columns, bounds_of, map_batches, map_partitions
+from glycotrace.llm.batches import (
+    Columns,
+    bounds_of,
+    map_batches,
+    map_partitions,
+    materialize_in_small_batches,
+)
 from glycotrace.llm.components import connected_components
 from glycotrace.llm.corpus import document_key, or_empty, repeat_documents
 from glycotrace.operators.kernels import spread
@@ -48,7 +54,7 @@ def near_duplicate_groups(
     A long text votes with all its shingles. Repeated rows get equal results, other columns are
     ignored, and an empty table gives no rows.
     """
-    prints = materialize(fingerprint_documents(documents, shingle_words))
+    prints = materialize_in_small_batches(fingerprint_documents(documents, shingle_words))
     seniority = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
 

@@ -13,7 +13,7 @@ from glycotrace.operators.series import number_by_time
 from glycotrace.operators.temporal_joins import asof_join
 from glycotrace.operators.token_index import TokenIndex
 from glycotrace.plans import catalog, cleaning, meals, profiles, quality
-from tests.support import largest_share, session_setting
+from tests.support import largest_share
 
 
 @pytest.fixture

@@ -134,7 +134,8 @@ def fit_orders(
         long = materialize(pack(chunks.where(f"n > {chunk_rows}"), [*_SERIES, CHUNK]))
         fits = fits.unionByName(_search_across_chunks(long, orders, summarize, chunk_rows))
     coefficients = ("best[0] AS constant", "slice(best, 2, p) AS ar", "slice(best, p + 2, q) AS ma")
-    return fits.selectExpr(*_MODEL, "status", "squares", *coefficients, "end_errors", "history")
+    outcome = ("status", "steps", "squares")
+    return fits.selectExpr(*_MODEL, *outcome, *coefficients, "end_errors", "history")
 
 
 def _search_across_chunks(chunks: DataFrame, orders, summarize, chunk_rows: int) -> DataFrame:
@@ -164,22 +165,35 @@ def _search_across_chunks(chunks: DataFrame, orders, summarize, chunk_rows: int)
     return searches
 
 
+def fit_training_rows(
+    series: DataFrame,
+    order: tuple[int, int, int],
+    target: str = "glucose",
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """``fit_orders`` for one order, on the first ``n_train`` rows of each series."""
+    p, d, q = order
+    if not 0 <= d <= MAX_DIFFERENCES:
+        raise ValueError(f"d must be 0 to {MAX_DIFFERENCES}")
+    training = series.where("pos < n_train").withColumns({"n": F.col("n_train"), "d": F.lit(d)})
+    return fit_orders(training, [(p, q)], target, chunk_rows)
+
+
 def arima_predictions(
     series: DataFrame,
     order: tuple[int, int, int],
     target: str = "glucose",
     chunk_rows: int = CHUNK_ROWS,
+    fits: DataFrame | None = None,
 ) -> DataFrame:
     """Fit on each series' first ``n_train`` rows alone, and give every row a ``predicted`` value.
 
     Training rows get one-step predictions and later rows a recursive forecast. ``ar`` and ``ma``
     hold the coefficients. ``series`` has ``subject_id``, ``pos``, ``n``, ``n_train`` and ``ts``.
     A prediction beyond the range of a double is null; that takes absurd values, or training rows
-    that only an explosive model fits.
+    that only an explosive model fits. ``fits`` are those of ``fit_training_rows``, if at hand.
     """
     p, d, q = order
-    if not 0 <= d <= MAX_DIFFERENCES:
-        raise ValueError(f"d must be 0 to {MAX_DIFFERENCES}")
 
     def predict(rows: Arrays, fits: Arrays) -> Pieces:
         (fit,) = records(fits)
@@ -192,12 +206,11 @@ def arima_predictions(
         owned = rows["pos"] // chunk_rows == rows[CHUNK]
         yield {**{name: values[owned] for name, values in columns.items()}, **vars(model)}
 
-    training = series.where("pos < n_train").withColumns({"n": F.col("n_train"), "d": F.lit(d)})
     places = series.where(f"pos % {chunk_rows} = 0")
     places = places.selectExpr("subject_id", f"pos div {chunk_rows} AS {CHUNK}")
     at_bounds = f"concat(array_repeat(0D, {q}), end_errors)"
     fits = (
-        fit_orders(training, [(p, q)], target, chunk_rows)
+        (fits or fit_training_rows(series, order, target, chunk_rows))
         .join(places, "subject_id")
         .withColumn("first_errors", F.expr(f"slice({at_bounds}, int({CHUNK} * {q} + 1), {q})"))
         .withColumn("last_errors", F.expr(f"slice({at_bounds}, size(end_errors) + 1, {q})"))
@@ -254,7 +267,7 @@ def select_orders(
         fits.where(F.col("status") != OVERFLOW)
         .withColumn("mse", F.col("squares") / count)
         .withColumn("aic", aic)
-        .drop("squares", "end_errors", "history")
+        .drop("steps", "squares", "end_errors", "history")
     )
     chosen = best_per_key(scored, ["subject_id"], -F.col("aic"), -F.col("p"), -F.col("q"))
     outcomes = [

@@ -44,14 +44,19 @@ def arima_forecast(
 ) -> DataFrame:
     """Fit ARIMA to glucose alone: one-step fits for training, then a forecast of the test days.
 
-    Participants with less than a day's worth of training readings are left out.
+    Participants with less than a day's worth of training readings are left out. The output table
+    ``arima_fits`` has each model with its training error, and a ``status`` that is 'step_limit'
+    where the search was stopped while it still gained.
     """
     study = Study(spark, data_dir, output_dir, subjects)
     readings = study.stored_readings()
     sizes = splits.training_sizes(readings, training_days).where(f"n_train >= {READINGS_PER_DAY}")
     numbered = number_by_time(readings)
     series = materialize(lookup_join(numbered, materialize(sizes), how="inner"))
-    return study.report("arima_forecast", arima.arima_predictions(series, order))
+    fits = materialize(arima.fit_training_rows(series, order))
+    outcome = ("n AS n_train", "status", "steps", "try_divide(squares, n - p - d) AS mse")
+    study.report("arima_fits", fits.selectExpr("subject_id", *outcome, "constant", "ar", "ma"))
+    return study.report("arima_forecast", arima.arima_predictions(series, order, fits=fits))
 
 
 def arima_order_search(

@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from glycotrace.models import arima, arma_steps
+from glycotrace.models.least_squares import triangular
 from glycotrace.operators import diagnostics
 from glycotrace.plans import autoregression, profiles
+from glycotrace.storage.table import Table
 from tests.brute_force import column
 from tests.support import assert_same, at, frame, grouped, records, tuples
 
@@ -57,6 +59,29 @@ def test_arima_forecast(spark, study):
         check_arima_412(rows)
 
 
+def test_the_stored_fits_describe_the_forecast(spark, study, tmp_path):
+    forecast = autoregression.arima_forecast(spark, study.dir, tmp_path).where("split = 'train'")
+    training = grouped(records(forecast), "subject_id", "ts")
+    fits = records(Table(spark, f"{tmp_path}/arima_fits").read())
+    assert fits and sorted(fit["subject_id"] for fit in fits) == sorted(training)
+    for fit in fits:
+        rows = training[fit["subject_id"]]
+        errors = (column(rows, "glucose") - column(rows, "predicted"))[5:]
+        assert (fit["n_train"], fit["ar"], fit["ma"]) == (len(rows), rows[0]["ar"], rows[0]["ma"])
+        assert fit["mse"] == pytest.approx(np.mean(errors**2), abs=1e-9)
+        assert fit["status"] == "ok" or fit["steps"] == arma_steps.MAX_STEPS
+
+
+def test_a_search_that_is_stopped_while_it_gains_says_so(monkeypatch):
+    monkeypatch.setattr(arma_steps, "MAX_STEPS", 3)
+    design = np.column_stack([simulate([], [-0.9], 0, 500) - 100, np.zeros(500)])
+    search = arma_steps.Search.start(0, 1)
+    while search.status == arma_steps.SEARCHING:
+        system = arma_steps.system_at_rest(design, search.trial, 0)
+        search.step(triangular(system[1:]), system[-1:, 0])
+    assert (search.status, search.steps) == ("step_limit", 3)
+
+
 def without_baseline(series) -> list[dict]:
     return [{k: v for k, v in row.items() if k != "baseline"} for rows in series for row in rows]
 

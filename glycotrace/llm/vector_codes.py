@@ -27,8 +27,10 @@ N_ENTRIES = 256
 ROUNDS = 4
 SCALE = 1024
 
-# So many points try so many neighbours each in one step, which keeps the arrays in the cache.
-_SEARCHED_AT_ONCE, _STRIDE = 1024, 16
+# So many points are searched together, and so many distances taken, to keep the arrays in the cache.
+_SEARCHED_AT_ONCE, _MEASURED_AT_ONCE = 1024, 4096
+# Better entries mostly come early in a list, so it is walked in strides that grow.
+_FIRST_STRIDE, _STRIDE_GROWTH = 16, 4
 
 
 @dataclass(frozen=True)
@@ -119,21 +121,20 @@ def decode_vectors(coded: DataFrame, codebooks: Codebooks) -> DataFrame:
 
 
 class OrchardSearch:
-    """One codebook, with each entry's neighbours in order of distance."""
+    """One codebook, with each entry's neighbours in order of distance.
+
+    A list is kept as the place of every entry in it, so that a stretch of the list and the marks of
+    the visited entries combine as rows of bytes.
+    """
 
     def __init__(self, entries: np.ndarray):
-        self._entries, size = entries, len(entries)
-        gaps = np.array([_squares(entries - entry) for entry in entries], np.int64)
-        gaps = gaps.reshape(size, size)
+        self._entries, norms = entries, _squares(entries)
+        gaps = norms[:, None] + norms - 2 * entries @ entries.T
+        neighbours = np.argsort(gaps)
+        self._places = np.empty(gaps.shape, np.uint8)
+        np.put_along_axis(self._places, neighbours, np.arange(len(entries)), 1)
         # A neighbour is worth a look only while the squared error is a quarter of its squared gap.
-        least_errors = -(-gaps // 4)
-        # Each list ends with at least one stride of the entry itself, where every search stops.
-        np.fill_diagonal(least_errors, np.iinfo(np.int64).max)
-        self._n_strides = size // _STRIDE + 2
-        itself = np.arange(size)[:, None].repeat(self._n_strides * _STRIDE - size, axis=1)
-        neighbours = np.hstack([np.lexsort([gaps, least_errors]), itself])
-        self._neighbours = neighbours.reshape(-1, _STRIDE)
-        self._least_errors = np.take_along_axis(least_errors, neighbours, 1).reshape(-1, _STRIDE)
+        self._least_errors = (np.take_along_axis(gaps, neighbours, 1) + 3) // 4
         self._by_sum = np.argsort(entries.sum(axis=1))
         self.n_distances = 0
 
@@ -150,30 +151,40 @@ class OrchardSearch:
         return best, errors
 
     def _search(self, points: np.ndarray, best: np.ndarray, errors: np.ndarray) -> None:
-        """Improve ``best`` in place. A mark is a point's number followed by an entry's byte."""
-        entries = self._entries.astype(points.dtype)
+        """Improve ``best`` in place. A pair is a point's number followed by an entry's byte."""
+        entries, going = self._entries.astype(points.dtype), np.arange(len(points))
         errors[:] = _squares(points - entries[best])
-        going, places = np.arange(len(points)), best * self._n_strides
-        visited = np.zeros(len(points) << 8, bool)
-        visited[going << 8 | best] = True
-        while len(going := going[self._least_errors[places[going], 0] <= errors[going]]):
-            marks = going[:, None] << 8 | self._neighbours.take(places[going], 0)
-            in_reach = self._least_errors.take(places[going], 0) <= errors[going, None]
-            marks = marks[in_reach & ~visited.take(marks)]
-            visited[marks] = True
-            places[going] += 1
-            self.n_distances += len(marks)
-
-            asked, tried = marks >> 8, marks & 0xFF
-            differences = points.take(asked, 0)
-            differences -= entries.take(tried, 0)
-            distances = _squares(differences).astype(np.int64)
-            won = np.flatnonzero(distances <= errors.take(asked))
-            won = won[(distances[won] < errors[asked[won]]) | (tried[won] < best[asked[won]])]
-            won = won[np.lexsort([tried[won], distances[won]])]
-            improved, firsts = np.unique(asked[won], return_index=True)
-            best[improved], errors[improved] = tried[won[firsts]], distances[won[firsts]]
-            places[improved] = best[improved] * self._n_strides
+        visited = np.ones((len(points), 256), bool)
+        visited[:, : len(entries)] = np.arange(len(entries)) == best[:, None]
+        walked, last = np.zeros(len(points), np.int64), self._last_in_reach(best, errors)
+        while len(going := going[walked[going] < last[going]]):
+            further = np.maximum(walked[going] * _STRIDE_GROWTH, _FIRST_STRIDE)
+            walked[going] = np.minimum(further, last[going])
+            due = ~visited[going]
+            due[:, : len(entries)] &= self._places[best[going]] <= np.uint8(walked[going, None])
+            visited[going] |= due
+            pairs = np.flatnonzero(due)
+            self.n_distances += len(pairs)
+
+            distances = _pair_distances(points[going], entries, pairs)
+            owners, least = pairs >> 8, errors[going].astype(points.dtype)
+            won = np.flatnonzero(distances <= least.take(owners))
+            np.minimum.at(least, owners[won], distances[won])
+            won = won[distances[won] == least[owners[won]]]
+            won = won[np.diff(owners[won], prepend=-1) > 0]
+            asked, tried, error = going[owners[won]], pairs[won] & 0xFF, distances[won]
+            better = (error < errors[asked]) | (tried < best[asked])
+            moved = asked[better]
+            best[moved], errors[moved], walked[moved] = tried[better], error[better], 0
+            last[moved] = self._last_in_reach(best[moved], errors[moved])
+
+    def _last_in_reach(self, best: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        """The last place in each entry's list that lies within twice its point's distance."""
+        last, size = np.zeros(len(best), np.int64), len(self._entries)
+        for step in 1 << np.arange(7, -1, -1):
+            probe = np.minimum(last + step, size - 1)
+            last = np.where(self._least_errors.take(best * size + probe) <= errors, probe, last)
+        return last
 
 
 def _move_to_means(vectors: DataFrame, entries: np.ndarray) -> np.ndarray:
@@ -203,5 +214,18 @@ def _cut(vectors: pa.Array | pa.ChunkedArray, n_parts: int, width: int) -> np.nd
     return to_matrix(vectors, n_parts * width).reshape(-1, n_parts, width).swapaxes(0, 1)
 
 
+def _pair_distances(points: np.ndarray, entries: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    distances, ones = np.empty(len(pairs), points.dtype), np.ones(points.shape[1], points.dtype)
+    # Two buffers serve all slices, since fresh memory costs more than the arithmetic.
+    buffers = np.empty((2, min(len(pairs), _MEASURED_AT_ONCE), len(ones)), points.dtype)
+    for start in range(0, len(pairs), _MEASURED_AT_ONCE):
+        some = pairs[start : start + _MEASURED_AT_ONCE]
+        differences, tried = buffers[:, : len(some)]
+        points.take(some >> 8, 0, differences, "clip")
+        differences -= entries.take(some & 0xFF, 0, tried, "clip")
+        distances[start : start + len(some)] = np.square(differences, out=differences) @ ones
+    return distances
+
+
 def _squares(differences: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", differences, differences)

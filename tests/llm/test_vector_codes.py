@@ -79,6 +79,12 @@ def test_clustered_points_meet_few_entries_and_none_twice():
     assert search.n_distances == 255
 
 
+def test_a_point_on_repeated_entries_gets_the_first_of_them():
+    entries = np.array([[9, 9], *[[1, 2]] * 255])
+    indexes, errors = OrchardSearch(entries).nearest(entries)
+    assert indexes.tolist() == [0, *[1] * 255] and not errors.any()
+
+
 def test_vectors_beyond_exact_arithmetic_are_refused():
     with pytest.raises(OverflowError):
         OrchardSearch(np.array([[0], [1]])).nearest(np.array([[2**40]]))

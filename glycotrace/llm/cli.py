@@ -26,6 +26,7 @@ FILE_JOBS = (
     jobs.token_file_round_trip,
     jobs.compressed_vectors,
     jobs.shuffled_shards,
+    jobs.shuffled_sequences,
 )
 
 

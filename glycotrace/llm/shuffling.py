@@ -30,23 +30,29 @@ def write_shards(
     n_shards: int = N_SHARDS,
     seed: int = 0,
     bucket_bytes: int = BUCKET_BYTES,
+    payload: str = "text",
 ) -> DataFrame:
     """Write ``shuffle_into_shards`` as Parquet to a new ``folder``, and return the stored rows.
 
     The files in ``shard=<number>``, taken by name, hold that shard's rows in the order of ``slot``.
     """
-    rows = shuffle_into_shards(documents, n_shards, seed, bucket_bytes)
+    rows = shuffle_into_shards(documents, n_shards, seed, bucket_bytes, payload)
     rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return documents.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def shuffle_into_shards(
-    documents: DataFrame, n_shards: int = N_SHARDS, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+    documents: DataFrame,
+    n_shards: int = N_SHARDS,
+    seed: int = 0,
+    bucket_bytes: int = BUCKET_BYTES,
+    payload: str = "text",
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from zero.
 
     The shards' numbers of rows are at most one apart. The order follows from the rows' contents and
-    the arguments alone, not from how the input is sorted or partitioned.
+    the arguments alone, not from how the input is sorted or partitioned. ``payload`` names the
+    large column, of text or of bytes such as a sequence's token ids.
 
     Every row is kept unchanged, whatever is null or empty in it; only columns named like the two
     results are replaced. Equal texts and repeated rows are scattered like any others. Buckets hold
@@ -55,10 +61,11 @@ def shuffle_into_shards(
     if n_shards < 1:
         raise ValueError("there must be a shard")
     row = F.col("row")
-    beside_text = row.withField("text", F.isnull(row.text)).cast("string")
-    size = F.zeroifnull(F.octet_length(row.text)) + F.octet_length(beside_text) + _RECORD_BYTES
+    text = row[payload]
+    beside_text = row.withField(payload, F.isnull(text)).cast("string")
+    size = F.zeroifnull(F.octet_length(text)) + F.octet_length(beside_text) + _RECORD_BYTES
     records = documents.select(F.struct("*").alias("row"))
-    records = records.withColumn("key", F.xxhash64(row.text, beside_text))
+    records = records.withColumn("key", F.xxhash64(text, beside_text))
     keys = materialize(records.select("key", size.alias("size")), n_bytes=F.sum("size"))
     repeated = materialize(keys.groupBy("key").count().where("count > 1").select("key"))
 

@@ -98,6 +98,28 @@ def test_files_hold_the_unchanged_rows_in_slot_order(spark, tmp_path):
         assert len(files) > 1 and slots == list(range(len(slots)))
 
 
+def test_bytes_are_shuffled_like_the_same_text(spark):
+    table = documents(spark, [*ODD_ROWS, *((i, f"text {i % 9}") for i in range(100, 200))])
+    as_bytes = table.withColumn("text", F.col("text").cast("binary"))
+    found = shuffle_into_shards(as_bytes.withColumnRenamed("text", "ids"), 3, payload="ids")
+    expected = shuffle_into_shards(table, 3)
+    assert multiset(found.withColumn("ids", F.col("ids").cast("string"))) == multiset(expected)
+
+
+def test_shuffled_sequences_hold_every_token(spark, corpus, plain_ids, tmp_path):
+    folder = tmp_path / "sequences"
+    report = jobs.shuffled_sequences(spark, corpus.dir, str(folder))
+    files = folder.glob("shard=*/*.parquet")
+    stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    tokens = Counter(token for row in stored for (token,) in struct.iter_unpack("<I", row["ids"]))
+    assert tokens == Counter(
+        token for row in corpus.rows for token in [*plain_ids(row["text"]), jobs.SEQUENCE_END_ID]
+    )
+    assert multiset(report, "sequence_id", "slot", "ids_crc32") == Counter(
+        (row["sequence_id"], row["slot"], zlib.crc32(row["ids"])) for row in stored
+    )
+
+
 def test_a_flood_of_one_row_is_scattered(spark, unmerged_tasks):
     rows = spark.range(0, 6000, 1, 8).selectExpr("if(id % 3 = 0, id, 1) AS doc_id", "'a' AS text")
     shuffled = shuffle_into_shards(rows, 8)

@@ -29,6 +29,8 @@ TILE_COMPONENTS = 1 << 22
 
 _ROWS_PER_ANCHOR = 8
 _SCORES_AT_ONCE = 1 << 21
+# Ranking a score with its row and column costs about as much as sorting this many plain ones.
+_CONTENDER_COST = 16
 _ANY_SCORE = (2**62, -(2**62))
 _FOUND = "anchor bigint, slot bigint, score bigint, vec_id bigint"
 
@@ -67,6 +69,8 @@ def mine_hard_negatives(
     """
     if not 0 <= rules.min_percent <= rules.max_percent:
         raise ValueError("the window needs 0 <= min_percent <= max_percent")
+    if min(rules.n_positives, rules.n_negatives) < 1:
+        raise ValueError("at least one positive and one negative must be asked for")
     marked = embeddings.where(F.isnotnull("label")).select(
         F.col("vec_id").cast("long"), "label", "embedding", is_anchor.alias("is_anchor")
     )
@@ -185,36 +189,53 @@ def _best_in_tile(
             for side in (anchors, rows)
         )
         matrices = (to_matrix(side["embedding"], width) for side in (anchors, rows))
-        for top, left, scores in _scores(*matrices):
-            barred = (wanted[top, None] == offered[left]) != same_label
-            barred |= own[top, None] == other[left]
-            anchor, slot, column = _best_per_slot(scores, barred, edges[top], k)
-            found.append([own[top][anchor], slot, scores[anchor, column], column + left.start])
+        for some, scores, limits in _scores(*matrices, edges):
+            allowed = (wanted[some, None] == offered) == same_label
+            if same_label:
+                allowed &= own[some, None] != other
+            anchor, slot, column = _best_per_slot(scores, allowed, limits, k)
+            found.append([own[some][anchor], slot, scores[anchor, column].astype(np.int64), column])
     anchor, slot, score, place = np.hstack(found)
     ids = rows["vec_id"].take(place)
     return pa.table({"anchor": anchor, "slot": slot, "score": score, "vec_id": ids})
 
 
-def _scores(anchors: np.ndarray, rows: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-    """The inner products in pieces, none so wide that a score times its width overflows."""
-    largest = longest_norm(anchors) * longest_norm(rows)
+def _scores(
+    anchors: np.ndarray, rows: np.ndarray, edges: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The inner products and edges of a few anchors at a time, in a type that keeps them exact."""
+    largest = math.ceil(longest_norm(anchors) * longest_norm(rows))
     anchors, rows = (side.astype(exact_type(largest)) for side in (anchors, rows))
-    width = min(len(rows), int(2**62 / largest))
-    height = max(_SCORES_AT_ONCE // width, 1)
-    for left in (slice(start, start + width) for start in range(0, len(rows), width)):
-        for top in (slice(start, start + height) for start in range(0, len(anchors), height)):
-            yield top, left, (anchors[top] @ rows[left].T).astype(np.int64)
+    edges = edges.clip(-largest - 1, largest).astype(rows.dtype)
+    height = max(_SCORES_AT_ONCE // len(rows), 1)
+    for some in (slice(start, start + height) for start in range(0, len(anchors), height)):
+        yield some, anchors[some] @ rows.T, edges[some]
 
 
 def _best_per_slot(
-    scores: np.ndarray, barred: np.ndarray, edges: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    scores: np.ndarray, allowed: np.ndarray, edges: np.ndarray, k: int
+) -> np.ndarray:
     """Row, slot and column of the ``k`` best scores in each slot; ties go to the first columns."""
-    width = scores.shape[1]
-    keys = np.arange(width) - scores * width
-    keys[barred] = np.iinfo(np.int64).max
-    keys.sort()
-    limits = -edges.clip(scores.min() - 1, scores.max()) * width
-    bounds = np.array(list(map(np.searchsorted, keys, limits)))
-    row, slot, rank = np.nonzero(np.arange(k) < np.diff(bounds)[:, :, None])
-    return row, slot, keys[row, bounds[row, slot] + rank] % width
+    found = []
+    for slot, floor in enumerate(_floors(scores, allowed, edges, k).T):
+        contending = allowed & (floor[:, None] <= scores) & (scores <= edges[:, slot, None])
+        row, column = np.divmod(np.flatnonzero(contending), scores.shape[1])
+        rank = np.arange(len(row)) - np.searchsorted(row, np.arange(len(scores)))[row]
+        best = np.lexsort([-scores[row, column], row])[rank < k]
+        found.append([row[best], np.full(len(best), slot), column[best]])
+    return np.hstack(found)
+
+
+def _floors(scores: np.ndarray, allowed: np.ndarray, edges: np.ndarray, k: int) -> np.ndarray:
+    """Per row and slot, a score below which none can be among the slot's ``k`` best.
+
+    The ``k``-th best of some columns is never above that of all, so sorting every few columns rules
+    out most scores. The stride balances that sort against the sort of those that remain.
+    """
+    stride = max(math.isqrt(scores.shape[1] // (_CONTENDER_COST * k * edges.shape[1])), 1)
+    bottom = edges[:, -1:]
+    probed = np.sort(np.where(allowed[:, ::stride], scores[:, ::stride], bottom))
+    ends = [row.searchsorted(uppers, "right") for row, uppers in zip(probed, edges[:, :-1])]
+    places = np.array(ends) - k
+    kth_best = np.where(places < 0, bottom, np.take_along_axis(probed, places.clip(0), 1))
+    return np.maximum(kth_best, edges[:, 1:] + 1)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,23 @@ def test_both_limits_of_overlapping_windows_count(spark):
     ]
 
 
+@pytest.mark.parametrize("spread", [1, 30, 3000])
+@pytest.mark.parametrize("allowed_share", [0.002, 0.9])
+@pytest.mark.parametrize("arrange", [np.asarray, np.sort])
+def test_the_floors_of_wide_tiles_lose_no_score(spread, allowed_share, arrange):
+    chance = np.random.default_rng(spread)
+    scores = arrange(chance.integers(-spread, spread + 1, (8, 20_000))).astype(np.float32)
+    allowed = chance.random(scores.shape) < allowed_share
+    edges = -np.sort(chance.integers(-spread - 1, spread + 2, (8, 4))).astype(np.float32)
+    expected = []
+    for row, slot in np.ndindex(8, 3):
+        inside = (edges[row, slot + 1] < scores[row]) & (scores[row] <= edges[row, slot])
+        columns = sorted(np.flatnonzero(inside & allowed[row]), key=lambda i: -scores[row, i])
+        expected += [(row, slot, column) for column in columns[:3]]
+    found = hard_negatives._best_per_slot(scores, allowed, edges, 3)
+    assert expected and sorted(map(tuple, found.T)) == sorted(expected)
+
+
 def test_a_flood_of_one_row_is_dealt_over_small_tiles(spark, monkeypatch):
     combine = hard_negatives._best_in_tile
 

@@ -101,12 +101,13 @@ def scan_documents(
     """One row per row of ``documents``: its ``doc_id`` and the ``spans`` found in its ``text``.
 
     A span has ``start`` and ``end`` (code points from zero, the end excluded), ``kind``, ``role``,
-    and whether it is ``linked`` to a complementary part at most ``reach`` characters away. Spans
-    are ordered by start and then as the detectors are, and may overlap. A null or empty text has
-    none, and a long one is scanned whole. Repeated rows get equal results, whatever their id, other
-    columns are ignored, and an empty table gives no rows.
+    and whether it is ``linked`` to a complementary part at most ``reach`` characters away. Its
+    ``match_start`` also takes in what announces the part, such as ``password=``. Spans are ordered
+    by start and then as the detectors are, and may overlap. A null or empty text has none, and a
+    long one is scanned whole. Repeated rows get equal results, whatever their id, other columns are
+    ignored, and an empty table gives no rows.
     """
-    found = F.struct("start", "detector", "end", "kind", "role", "linked")
+    found = F.struct("start", "detector", "end", "kind", "role", "linked", "match_start")
     spans = F.transform(F.sort_array(F.collect_list(found)), lambda s: s.dropFields("detector"))
     parts = find_parts(documents, detectors, reach).where("linked OR NOT weak")
     per_document = parts.groupBy("key").agg(spans.alias("spans"))
@@ -198,7 +199,11 @@ def _candidates(documents: DataFrame, detectors: Sequence[Detector]) -> DataFram
 
     so_far = Window.partitionBy("key", "detector").orderBy("ordinal")
     ends = {"end": F.sum("advance").over(so_far), "byte_end": F.sum("byte_advance").over(so_far)}
-    starts = {"start": F.expr("end - length"), "byte_start": F.expr("byte_end - byte_length")}
+    starts = {
+        "start": F.expr("end - length"),
+        "match_start": F.expr("end - match_length"),
+        "byte_start": F.expr("byte_end - byte_length"),
+    }
     spans = steps.distinct().repartition("key").withColumns(ends).withColumns(starts)
 
     is_part = F.col("role") != _SCOPE_END.role
@@ -210,7 +215,7 @@ def _candidates(documents: DataFrame, detectors: Sequence[Detector]) -> DataFram
         "taken_to": F.coalesce(F.max(F.when(is_part, F.col("end"))).over(earlier), F.lit(0)),
         "continues": F.max(F.when(is_sure_secret, F.col("end"))).over(earlier) > F.col("start"),
     }
-    offsets = ["start", "end", "byte_start", "byte_end"]
+    offsets = ["start", "end", "match_start", "byte_start", "byte_end"]
     return (
         spans.where("long_enough")
         .withColumns(context)
@@ -242,6 +247,7 @@ def _matches(text: Column, number: int, detector: Detector) -> Column:
             F.length(passed).alias("advance"),
             F.octet_length(passed).alias("byte_advance"),
             F.length(piece.span).alias("length"),
+            F.length(piece.whole).alias("match_length"),
             F.octet_length(piece.span).alias("byte_length"),
             (F.length(piece.span) >= detector.min_length).alias("long_enough"),
         )

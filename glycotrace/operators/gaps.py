@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from glycotrace.functions.times import DAY, MICROSECOND, epoch_micros, from_epoch_micros
 from glycotrace.functions.units import READING_INTERVAL
 from glycotrace.functions.values import quotient
+from glycotrace.operators.kernels import spread
 from glycotrace.operators.series import so_far
 from glycotrace.sources.tables import FOOD_MEASURES, SENSORS
+from glycotrace.storage.scratch import count_rows
 
 SIGNALS = ("glucose", *SENSORS)
+TASK_ROWS = 200_000
 
 
-def fill_gaps(aligned: DataFrame, max_gap: timedelta) -> DataFrame:
+def fill_gaps(aligned: DataFrame, max_gap: timedelta, task_rows: int = TASK_ROWS) -> DataFrame:
     """One row per participant and ``ts_rounded``, with rows added to gaps of at most ``max_gap``.
 
     Rows on one mark are merged: signals and non-zero ``gi`` by their mean, other food measures by
@@ -22,34 +25,43 @@ def fill_gaps(aligned: DataFrame, max_gap: timedelta) -> DataFrame:
     if those lie at most ``max_gap`` apart, and is never extrapolated.
 
     The work is done in blocks of days, each with a copy of the marks within reach of its edges. A
-    block has one row per mark at most, however crowded the recording is.
+    block has one row per mark at most, however crowded the recording is. Tasks get ``task_rows``
+    rows on average at most; ``aligned`` is counted for that, so it should be a stored table.
     """
     step, reach = READING_INTERVAL // MICROSECOND, max_gap // READING_INTERVAL
     width = max(7 * DAY // READING_INTERVAL, reach)
-    merged = aligned.groupBy("subject_id", quotient(epoch_micros("ts_rounded"), step).alias("mark"))
-    merged = merged.agg(
+    blocks = f"sequence(floor((mark - {reach}) / {width}), floor((mark + {reach}) / {width}))"
+    marked = aligned.withColumn("mark", quotient(epoch_micros("ts_rounded"), step))
+    blocked = marked.withColumn("block", F.explode(F.expr(blocks)))
+    n_tasks = -(-count_rows(aligned) // task_rows)
+    blocked = spread(blocked, "subject_id", "block", least_tasks=n_tasks)
+    merged = blocked.groupBy("subject_id", "block", "mark").agg(
         *(F.avg(name).alias(name) for name in SIGNALS),
         *(F.sum(name).alias(name) for name in FOOD_MEASURES if name != "gi"),
         F.expr("zeroifnull(avg(nullifzero(gi))) AS gi"),
     )
 
-    blocks = f"sequence(floor((mark - {reach}) / {width}), floor((mark + {reach}) / {width}))"
     block = Window.partitionBy("subject_id", "block")
     up_to_next = f"sequence(mark, if(next_mark - mark <= {reach}, next_mark - 1, mark))"
     is_added = F.col("is_added")
     gridded = (
-        merged.withColumn("block", F.explode(F.expr(blocks)))
-        .withColumn("next_mark", F.lead("mark").over(block.orderBy("mark")))
+        merged.withColumn("next_mark", F.lead("mark").over(block.orderBy("mark")))
         .withColumn("slot", F.explode(F.expr(up_to_next)))
         .withColumn("is_added", F.expr("slot > mark"))
         .withColumns({name: F.when(~is_added, F.col(name)) for name in (*SIGNALS, *FOOD_MEASURES)})
         .fillna(0.0, FOOD_MEASURES)
     )
 
+    # As columns of their own, the neighbours of all signals share one sort in each direction.
+    known = {n: F.when(F.isnotnull(n), F.struct("slot", F.col(n).alias("value"))) for n in SIGNALS}
+    for side, order in (("before", F.asc("slot")), ("after", F.desc("slot"))):
+        passed = so_far(block.orderBy(order))
+        gridded = gridded.withColumns(
+            {f"{n}_{side}": F.last(known[n], ignorenulls=True).over(passed) for n in SIGNALS}
+        )
+
     def filled(name: str) -> Column:
-        known = F.when(F.isnotnull(name), F.struct("slot", F.col(name).alias("value")))
-        before = F.max(known).over(so_far(block.orderBy("slot")))
-        after = F.min(known).over(so_far(block.orderBy(F.desc("slot"))))
+        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
         share = F.try_divide(F.col("slot") - before.slot, after.slot - before.slot)
         on_line = before.value + (after.value - before.value) * share
         return F.coalesce(name, F.when(after.slot - before.slot <= reach, on_line))

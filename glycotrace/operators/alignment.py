@@ -24,12 +24,11 @@ from glycotrace.operators.aggregates import (
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.percentiles import exact_percentiles
 from glycotrace.operators.selection import union_all
+from glycotrace.operators.series import DAY_SLOTS
 from glycotrace.operators.temporal_joins import asof_join
 from glycotrace.sources.tables import AXES, FOOD_MEASURES, SENSORS
 from glycotrace.storage.scratch import count_rows, materialize
 
-DAY_SLOTS = 1 << 20
-
 _BUCKET = ["subject_id", "ts", "metric"]
 _SAMPLE_ORDER = ["sample_ts", "row_no"]
 

@@ -20,12 +20,11 @@ from glycotrace.models.arma_steps import (
     SEARCHING,
     Search,
     hand_over,
+    search_orders,
     summarize_chunk,
-    system_at_rest,
     undo_moving_average,
 )
 from glycotrace.models.lagged import count_chunks, lag_matrix
-from glycotrace.models.least_squares import triangular
 from glycotrace.operators.diagnostics import KPSS_CRITICAL, kpss
 from glycotrace.operators.kernels import (
     Arrays,
@@ -114,11 +113,7 @@ def fit_orders(
 
     def search_in_task(rows: Arrays) -> Pieces:
         design, history = prepare(rows)
-        for p, q in orders:
-            search = Search.start(p, q)
-            while search.status == SEARCHING:
-                system = system_at_rest(design, search.trial, p)
-                search.step(triangular(system[q:]), system[len(design) :, 0])
+        for search in search_orders(design, orders):
             yield {**vars(search), "history": history}
 
     def summarize(rows: Arrays, trials: Arrays) -> Pieces:

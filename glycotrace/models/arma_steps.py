@@ -6,7 +6,10 @@ columns obey linear recursions, so the last ``q`` rows are the whole *state* tha
 needs, and the effect of that state can be added after the chunk was worked through at rest.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from operator import mul
 
 import numpy as np
 
@@ -22,6 +25,15 @@ _LEAST_GAIN = 1e-5
 _LEAST_DAMPING, _MOST_DAMPING = 1e-9, 1e6
 _ROWS_PER_PRODUCT = 64
 
+# Beyond these limits a shortcut would cost digits, so the slower way is taken.
+_LOUDEST_ECHO = 1e5
+_LEAST_PIVOT = 1e-4
+_CLEAR_MARGIN = 1e-4
+
+_SILENCE = 1e-40
+_BLOCK = 32
+_DELAYS = np.maximum(np.arange(_BLOCK) - np.arange(_BLOCK)[:, None], -1)
+
 
 def undo_moving_average(ma: np.ndarray, inputs: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Solve ``y[t] + ma * earlier y = inputs[t]`` down each column; ``before`` stays on top."""
@@ -45,6 +57,80 @@ def system_at_rest(design: np.ndarray, parameters: np.ndarray, p: int) -> np.nda
     return np.hstack([linear, _moving_average_slopes(ma, linear[:, 0])])
 
 
+def summarize_series(
+    design: np.ndarray, parameters: np.ndarray, p: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The factor and the last errors of ``system_at_rest``, for consecutive rows of one series.
+
+    Each lag is the one before it delayed by a row, and so are the slopes along them. Four columns
+    therefore pass through the recursion, whatever the order.
+    """
+    columns, ma = design.T, parameters[p + 1 :]
+    q, count = len(ma), len(design)
+    if not 0 < q <= min(count, _BLOCK):
+        system = system_at_rest(design, parameters, p)
+        return triangular(system[q:]), system[count:, 0]
+    undo, inputs = _undoing(ma, count), np.zeros((3, count))
+    inputs[0] = columns[0] - parameters[: p + 1] @ columns[1 : p + 2]
+    inputs[1], inputs[2, 0] = -columns[0], -1
+    errors, delayed, response = undo(inputs)
+    system = np.zeros((p + q + 2, count))
+    system[0], system[1] = errors, design[0, 1] * response.cumsum()
+    for slopes, first in zip(system[2 : p + 2], design[0, 2:]):
+        np.multiply(first, response, out=slopes)
+        slopes[1:] += delayed[:-1]
+        delayed = slopes
+    (echoed,) = undo(-errors[None])
+    for lag in range(1, q + 1):
+        system[p + 1 + lag, lag:] = echoed[:-lag]
+    return _factor_of_columns(system), errors[-q:].copy()
+
+
+def _undoing(ma: np.ndarray, count: int) -> Callable[[np.ndarray], np.ndarray]:
+    """``undo_moving_average`` at rest, along rows of ``count`` values.
+
+    All blocks of a row are solved at once, and then passed their states in doubling strides.
+    """
+    q, n_blocks = len(ma), -(-count // _BLOCK)
+    weights, response = (-ma[::-1]).tolist(), [0.0] * q + [1.0]
+    for _ in range(_BLOCK - 1):
+        response.append(sum(map(mul, weights, response[-q:])))
+    within = np.array([*response[q:], 0.0])[_DELAYS]
+    echo = np.array([*weights, 0.0])[_DELAYS[:q, :q].T] @ within[:q]
+    strides, stride = [], echo[:, -q:]
+    while 1 << len(strides) < n_blocks and not (loudness := np.vdot(stride, stride)) < _SILENCE:
+        if not loudness < _LOUDEST_ECHO:
+            return lambda rows: undo_moving_average(ma, rows.T, np.zeros((q, len(rows))))[q:].T
+        strides.append(stride)
+        stride = stride @ stride
+
+    def undo(rows: np.ndarray) -> np.ndarray:
+        padded = np.zeros((len(rows), n_blocks * _BLOCK))
+        padded[:, :count] = rows
+        blocks = (padded.reshape(-1, _BLOCK) @ within).reshape(len(rows), n_blocks, _BLOCK)
+        states = blocks[:, :-1, -q:].copy()
+        for level, stride in enumerate(strides):
+            states[:, 1 << level :] += states[:, : -(1 << level)] @ stride
+        blocks[:, 1:] += states @ echo
+        return blocks.reshape(len(rows), -1)[:, :count]
+
+    return undo
+
+
+def _factor_of_columns(columns: np.ndarray) -> np.ndarray:
+    """``triangular`` of the transpose, from inner products if the columns clearly differ."""
+    products = columns @ columns.T
+    sizes = np.sqrt(products.diagonal())
+    scale = np.where(sizes > 0, sizes, 1)
+    cosines = products / scale / scale[:, None]
+    np.fill_diagonal(cosines, 1)
+    with suppress(np.linalg.LinAlgError):
+        lower = np.linalg.cholesky(cosines)
+        if lower.diagonal().min() > _LEAST_PIVOT and np.isfinite(sizes).all():
+            return lower.T * sizes
+    return triangular(columns.T)
+
+
 def summarize_chunk(design: np.ndarray, parameters: np.ndarray, p: int) -> dict[str, np.ndarray]:
     """The factor and the last rows of the system at rest, beside the echo of each unit state."""
     ma = parameters[p + 1 :]
@@ -120,24 +206,55 @@ class Search:
         self.trial = np.pad(tamed if self.stationary else free, (0, self.q))
 
     def _propose(self) -> bool:
-        errors, slopes = np.hsplit(self.factor.reshape(-1, len(self.best) + 1), [1])
-        sizes, target = np.linalg.norm(slopes, axis=0), np.append(errors, 0 * self.best)
+        count = len(self.best)
+        factor = self.factor.reshape(-1, count + 1)
+        damped = np.concatenate([factor, np.zeros((count, count + 1))])
+        sizes, target, slopes = np.linalg.norm(factor[:, 1:], axis=0), damped[:, 0], damped[:, 1:]
         while self.damping < _MOST_DAMPING:
-            damped = np.vstack([slopes, np.diag(np.sqrt(self.damping) * sizes)])
-            self.trial = self.best - np.linalg.lstsq(damped, target, rcond=RANK_TOLERANCE)[0]
-            _, ar, ma = np.split(self.trial, [1, self.p + 1])
-            if max(_growth(ma), _growth(-ar * self.stationary)) < 1 + 1e-9:
+            np.fill_diagonal(slopes[-count:], np.sqrt(self.damping) * sizes)
+            self.trial = self.best - np.linalg.lstsq(slopes, target, rcond=RANK_TOLERANCE)[0]
+            ar, ma = self.trial[1 : self.p + 1], self.trial[self.p + 1 :]
+            if _stays_bounded(ma) and _stays_bounded(-ar * self.stationary):
                 return True
             self.damping *= 4
         return False
 
 
+def search_orders(design: np.ndarray, orders: Sequence[tuple[int, int]]) -> Iterator[Search]:
+    """The finished search of each ``p`` and ``q``, for the design of one whole series."""
+    design = np.asfortranarray(design)
+    # Every search starts from zeros, where the errors are the target and the slopes its lags.
+    opening = triangular(design)
+    opening[:, 1:] *= -1
+    for p, q in orders:
+        search = Search.start(p, q)
+        search.step(opening[: p + 2, : p + 2], np.zeros(q))
+        while search.status == SEARCHING:
+            search.step(*summarize_series(design, search.trial, p))
+        yield search
+
+
 def _moving_average_slopes(ma: np.ndarray, errors: np.ndarray) -> np.ndarray:
     q = len(ma)
     earlier = lag_matrix(errors, q)[q:, 1:] if q else np.zeros((len(errors), 0))
     return undo_moving_average(ma, -earlier, np.zeros((q, q)))
 
 
+def _stays_bounded(coefficients: np.ndarray) -> bool:
+    """Whether a recursion cannot grow. The Schur-Cohn test settles all but the close cases."""
+    values, margin = coefficients.tolist(), 1.0
+    while values:
+        reflection = values.pop()
+        room = 1 - reflection * reflection
+        margin *= room
+        if not abs(margin) > _CLEAR_MARGIN:
+            return _growth(coefficients) < 1 + 1e-9
+        if room < 0:
+            return False
+        values = [(one - reflection * other) / room for one, other in zip(values, values[::-1])]
+    return True
+
+
 def _growth(coefficients: np.ndarray) -> float:
     """By how much a recursion with these lag coefficients can grow per step; at least 1."""
     return np.abs(np.roots(np.append(1, coefficients))).max(initial=1)

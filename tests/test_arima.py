@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glycotrace.models import arima, arma_steps
+from glycotrace.models.lagged import lag_matrix
 from glycotrace.models.least_squares import triangular
 from glycotrace.operators import diagnostics
 from glycotrace.plans import autoregression, profiles
@@ -269,3 +270,21 @@ def test_kpss_statistic(spark):
     expected = np.sum(np.cumsum(deviations) ** 2) / 700 / long_run
     found = diagnostics.kpss(as_series(spark, values), "glucose", chunk_rows=90)
     assert tuples(found) == [(0, pytest.approx(expected))]
+
+
+@pytest.mark.parametrize("count", [2, 31, 700])
+@pytest.mark.parametrize("ma", [[], [-1.0], [0.4, -0.3, 0.2], [-2.7, 2.43, -0.729]])
+def test_a_whole_series_gets_the_factor_of_its_system(count, ma):
+    design = np.insert(lag_matrix(simulate([0.7], [0.4], 0, 800), 3), 1, 1, axis=1)[3 : 3 + count]
+    parameters = np.array([30, 0.5, 0.2, *ma])
+    system = arma_steps.system_at_rest(design, parameters, 2)
+    factor, errors = arma_steps.summarize_series(design, parameters, 2)
+    assert factor.T @ factor == pytest.approx(system.T @ system, rel=1e-9, abs=1e-9)
+    assert errors == pytest.approx(system[count:, 0], rel=1e-9, abs=1e-9)
+
+
+def test_an_ordinary_search_does_not_walk_its_series_block_by_block(monkeypatch):
+    monkeypatch.delattr(arma_steps, "undo_moving_average")
+    design = np.insert(lag_matrix(simulate([0.7], [0.4], 0, 9000), 1), 1, 1, axis=1)[1:]
+    (search,) = arma_steps.search_orders(design, [(1, 1)])
+    assert search.best[1:] == pytest.approx([0.7, 0.4], abs=0.04)

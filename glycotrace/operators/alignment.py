@@ -4,14 +4,19 @@ A reading's bucket runs from the previous reading, excluded, to its own time, in
 bucket reaches back one reading interval.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import timedelta
+from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from glycotrace.functions.times import SECOND, floor_time, round_time
+from glycotrace.functions.times import MINUTE, SECOND, floor_time, round_time
 from glycotrace.functions.units import READING_INTERVAL
 from glycotrace.functions.values import finite
 from glycotrace.operators.aggregates import (
@@ -21,16 +26,20 @@ from glycotrace.operators.aggregates import (
     apply_aggregate,
     runs_in_jvm,
 )
+from glycotrace.operators.bundles import bundle, bundled_lookup, unbundle
+from glycotrace.operators.kernels import spread
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.percentiles import exact_percentiles
 from glycotrace.operators.selection import union_all
-from glycotrace.operators.series import DAY_SLOTS
+from glycotrace.operators.series import CELL, CELL_KEY, DAY_SLOTS, earlier, in_time_cells
 from glycotrace.operators.temporal_joins import asof_join
 from glycotrace.sources.tables import AXES, FOOD_MEASURES, SENSORS
 from glycotrace.storage.scratch import count_rows, materialize
 
 _BUCKET = ["subject_id", "ts", "metric"]
 _SAMPLE_ORDER = ["sample_ts", "row_no"]
+# All of a band's signals at their full rates fill this with just under ``GROUP_ROWS`` samples.
+_BUSY_CELL = 15 * MINUTE
 
 
 class Clock(NamedTuple):
@@ -66,11 +75,14 @@ def _day_slot() -> Column:
     return F.pmod(F.xxhash64("subject_id", F.to_date("ts")), F.lit(DAY_SLOTS))
 
 
-def condense(samples: DataFrame, columns: Sequence[str], clock: Clock, *keys: str) -> DataFrame:
+def condense(
+    samples: DataFrame, columns: Sequence[str], clock: Clock, *keys: str, in_place: bool = False
+) -> DataFrame:
     """Pre-aggregate samples to ``rows``, ``<column>_sum`` and ``<column>_count`` per tick.
 
     Samples exactly on a tick stay apart from those inside it. A condensed row therefore compares
     with any whole tick as its samples do, and joins on such times need only the condensed rows.
+    ``in_place`` spares the shuffle; a tick whose samples lie far apart then gets several rows.
     """
     ticked = samples.withColumn("_tick", floor_time("ts", clock.tick))
     if clock.finer is not None:
@@ -82,12 +94,25 @@ def condense(samples: DataFrame, columns: Sequence[str], clock: Clock, *keys: st
         )
     sums = [f"sum({name}) AS {name}_sum" for name in columns]
     counts = [f"count({name}) AS {name}_count" for name in columns]
-    return (
-        ticked.withColumn("_inside", F.expr("ts > _tick"))
-        .groupBy("subject_id", *keys, "_tick", "_inside")
+    group = ["subject_id", *keys, "_tick", "_inside"]
+    ticked = ticked.withColumn("_inside", F.expr("ts > _tick")).select(*group, "ts", *columns)
+    merged = (
+        ticked.groupBy(*group)
         .agg(*map(F.expr, ["min(ts) AS ts", "count(*) AS rows", *sums, *counts]))
         .drop("_tick", "_inside")
     )
+    if not in_place:
+        return merged
+    wanted = [("ts", "min"), ([], "count_all"), *product(columns, ("sum", "count"))]
+    names, order = merged.columns, [("subject_id", "ascending"), ("ts", "ascending")]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ticks = pa.table(batch).group_by(group, use_threads=False).aggregate(wanted)
+            ticks = ticks.rename_columns({"ts_min": "ts", "count_all": "rows"}).select(names)
+            yield from ticks.sort_by(order).to_batches()
+
+    return ticked.mapInArrow(merge, merged.schema.toNullable())
 
 
 def spread_metrics(signals: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -108,13 +133,93 @@ def condensed_mean(name: str) -> str:
 
 def assign_to_readings(rows: DataFrame, readings: DataFrame) -> DataFrame:
     """Replace ``ts`` by the time of the reading whose bucket holds it; drop rows in no bucket."""
-    anchors = readings.selectExpr("subject_id", "ts AS reading_ts")
-    return (
-        asof_join(rows, anchors, "reading_ts", forward=True, lead_in=READING_INTERVAL)
-        .where("reading_ts IS NOT NULL")
-        .withColumn("ts", F.col("reading_ts"))
-        .drop("reading_ts")
+    together, scattered = _assign(rows, readings)
+    return together.union(scattered) if scattered else together
+
+
+def _assign(
+    rows: DataFrame,
+    readings: DataFrame,
+    cell_rows: int = GROUP_ROWS,
+    added: Sequence[str] = (),
+    compute: Callable[[pa.Table], list[pa.Array]] | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """``assign_to_readings`` in two parts: the ordinary buckets, and those of any crowded cells.
+
+    The ordinary buckets that close in one cell meet whole in one task, where ``compute`` can derive
+    the ``added`` columns of doubles from them. The others are scattered over many tasks.
+    """
+    names = rows.columns
+    schema = StructType([*rows.schema, *(StructField(n, DoubleType()) for n in added)]).toNullable()
+    layout = to_arrow_schema(schema)
+
+    def assign(bundles: pa.Table, cell_readings: pa.Table) -> pa.Table:
+        if not bundles.num_rows:
+            return layout.empty_table()
+        table, ends = unbundle(bundles).select(names), np.sort(cell_readings["ts"].to_numpy())
+        closing = ends[np.searchsorted(ends, table["ts"].to_numpy())]
+        table = table.set_column(names.index("ts"), "ts", pa.array(closing))
+        return pa.table([*table.columns, *(compute(table) if added else ())], [*names, *added])
+
+    routed, marks, crowded = _in_closing_cells(rows, readings, cell_rows)
+    scattered = None
+    if count_rows(crowded):
+        many = lookup_join(routed, crowded, CELL_KEY, "left_semi").select(names)
+        anchors = readings.selectExpr("subject_id", "ts AS reading_ts")
+        scattered = (
+            asof_join(many, anchors, "reading_ts", forward=True, lead_in=READING_INTERVAL)
+            .where("reading_ts IS NOT NULL")
+            .withColumn("ts", F.col("reading_ts"))
+            .drop("reading_ts")
+        )
+        routed, marks = (lookup_join(x, crowded, CELL_KEY, "left_anti") for x in (routed, marks))
+    # Readings lie in no order, so bundling them would only add to their size.
+    bundles, marks = spread(bundle(routed, CELL_KEY), *CELL_KEY), spread(marks, *CELL_KEY)
+    cells = bundles.groupBy(*CELL_KEY).cogroup(marks.groupBy(*CELL_KEY))
+    return cells.applyInArrow(assign, schema), scattered
+
+
+def _in_closing_cells(
+    rows: DataFrame, readings: DataFrame, cell_rows: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that have a bucket, with the ``CELL`` in which it closes; the readings with theirs.
+
+    Also returns the crowded cells, which may get more than twice ``cell_rows`` rows that way.
+    """
+    marks = readings.selectExpr("subject_id", "ts", "true AS _is_reading")
+    mixed = rows.unionByName(marks, allowMissingColumns=True)
+    cells, sizes = in_time_cells(
+        mixed,
+        cell_rows,
+        _BUSY_CELL,
+        F.expr("min(if(_is_reading, ts, NULL)) AS _first"),
+        F.expr("max(if(_is_reading, ts, NULL)) AS _last"),
+        F.expr("count(_is_reading) AS _readings"),
+    )
+    series = Window.partitionBy("subject_id")
+    later = earlier(series.orderBy(F.desc(CELL)))
+    sizes = sizes.withColumns(
+        {
+            "_next": F.expr(f"min(nvl2(_last, {CELL}, NULL))").over(later),
+            "_opens": F.min("_first").over(series) - F.lit(READING_INTERVAL),
+        }
+    )
+    crowded = (
+        sizes.withColumn(CELL, F.expr(f"explode(array(nvl2(_last, {CELL}, NULL), _next))"))
+        .groupBy(*CELL_KEY)
+        .agg(F.expr("sum(_rows) AS _rows"))
+        .where(f"{CELL} IS NOT NULL AND _rows > {2 * cell_rows}")
+        .select(*CELL_KEY)
+    )
+    routes = sizes.where("_rows > _readings").select(*CELL_KEY, "_opens", "_last", "_next")
+    samples = cells.where("_is_reading IS NULL").select(*rows.columns, CELL)
+    routed = (
+        bundled_lookup(samples, materialize(routes), CELL_KEY)
+        .withColumn(CELL, F.expr(f"if(ts <= _last, {CELL}, _next)"))
+        .where(f"ts > _opens AND {CELL} IS NOT NULL")
+        .select(samples.columns)
     )
+    return routed, cells.where("_is_reading").select(*CELL_KEY, "ts"), materialize(crowded)
 
 
 def align_signal(
@@ -139,13 +244,12 @@ def align_series(readings: DataFrame, sensors: DataFrame, food: DataFrame) -> Da
     ``sensors`` and ``food`` are stored results of ``condense`` for the readings' ``event_clock``. A
     bucket without samples has a null mean, and one without food has zeros.
     """
-    # Nested in one column, the food measures barely widen the far more frequent sensor rows.
-    nested = F.struct(*(f"{name}_sum" for name in FOOD_MEASURES), "gi_count").alias("food")
-    condensed = union_all([sensors.drop("rows"), food.select("subject_id", "ts", nested)])
+    eaten = food.select("subject_id", "ts", *(f"{name}_sum" for name in FOOD_MEASURES), "gi_count")
+    condensed = union_all([sensors.drop("rows"), eaten])
     measures = [
         *(f"{condensed_mean(name)} AS {name}" for name in SENSORS),
-        *(f"sum(food.{name}_sum) AS {name}" for name in FOOD_MEASURES if name != "gi"),
-        f"{condensed_mean('food.gi')} AS gi",
+        *(f"sum({name}_sum) AS {name}" for name in FOOD_MEASURES if name != "gi"),
+        f"{condensed_mean('gi')} AS gi",
     ]
     buckets = (
         assign_to_readings(condensed, readings)

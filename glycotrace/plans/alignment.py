@@ -164,7 +164,7 @@ def build_aligned_series(study: Study) -> DataFrame:
     clock = once(lambda: alignment.event_clock(times, "ts", SECOND))
 
     def condensed(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return materialize(alignment.condense(samples, columns, clock()))
+        return materialize(alignment.condense(samples, columns, clock(), in_place=True))
 
     _, *sensors, food, readings = study.together(
         clock,

@@ -6,7 +6,7 @@ across tasks instead, and is gathered only for code that offers no other way.
 """
 
 import pickle
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import TypeVar
@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glycotrace.operators.bundles import value_codes
 from glycotrace.operators.kernels import Arrays, Pieces, map_groups, spread
 from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import BLOCK, sort_into_blocks
@@ -108,6 +109,28 @@ def aggregate_groups(
     return result.select(*keys, *aggregates)
 
 
+def evaluate_whole_groups(
+    table: pa.Table,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    functions: Iterable[Callable[[np.ndarray], float | None]],
+) -> list[pa.Array]:
+    """For groups that a task holds whole: per function, a column with each row's group's result."""
+    codes = np.stack([value_codes(table[key].combine_chunks()) for key in keys])
+    columns = [table[name].to_numpy() for name in (value, *reversed(order))]
+    ranking = np.lexsort([*columns, *codes])
+    values, is_new = columns[0][ranking], np.diff(codes[:, ranking], prepend=-1).any(axis=0)
+    bounds = list(pairwise([*np.flatnonzero(is_new), len(values)]))
+    owners = np.empty_like(ranking)
+    owners[ranking] = is_new.cumsum() - 1
+    results = (
+        np.array([function(values[start:end].astype(float)) for start, end in bounds], float)
+        for function in functions
+    )
+    return [pa.array(numbers[owners], from_pandas=True) for numbers in results]
+
+
 def _with_python(
     rows: DataFrame,
     keys: list[str],

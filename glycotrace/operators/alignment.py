@@ -22,8 +22,10 @@ from glycotrace.functions.values import finite
 from glycotrace.operators.aggregates import (
     GROUP_ROWS,
     Aggregate,
+    OnValues,
     aggregate_groups,
     apply_aggregate,
+    evaluate_whole_groups,
     runs_in_jvm,
 )
 from glycotrace.operators.bundles import bundle, bundled_lookup, unbundle
@@ -33,6 +35,7 @@ from glycotrace.operators.percentiles import exact_percentiles
 from glycotrace.operators.selection import union_all
 from glycotrace.operators.series import CELL, CELL_KEY, DAY_SLOTS, earlier, in_time_cells
 from glycotrace.operators.temporal_joins import asof_join
+from glycotrace.operators.variability import MEDIAN
 from glycotrace.sources.tables import AXES, FOOD_MEASURES, SENSORS
 from glycotrace.storage.scratch import count_rows, materialize
 
@@ -40,6 +43,13 @@ _BUCKET = ["subject_id", "ts", "metric"]
 _SAMPLE_ORDER = ["sample_ts", "row_no"]
 # All of a band's signals at their full rates fill this with just under ``GROUP_ROWS`` samples.
 _BUSY_CELL = 15 * MINUTE
+_STATISTICS = {
+    "n_samples": "count",
+    "min_value": "min",
+    "max_value": "max",
+    "median_value": MEDIAN,
+    "std_value": "stddev_samp",
+}
 
 
 class Clock(NamedTuple):
@@ -274,9 +284,12 @@ def bucket_aggregates(
 
     Python and pandas code sees a bucket's values by time, then by ``row_no`` if samples have one.
     """
-    assigned = _in_buckets(readings, samples, _SAMPLE_ORDER)
-    return aggregate_groups(
-        assigned, _BUCKET, _SAMPLE_ORDER, "sample_value", aggregates, bucket_rows
+    ordinary, scattered = _summarize_ordinary(readings, samples, aggregates, bucket_rows)
+    if not scattered:
+        return ordinary
+    stored = materialize(scattered)
+    return ordinary.unionByName(
+        aggregate_groups(stored, _BUCKET, _SAMPLE_ORDER, "sample_value", aggregates, bucket_rows)
     )
 
 
@@ -290,10 +303,21 @@ def bucket_statistics(
 
     ``extra`` adds columns as ``bucket_aggregates`` computes them.
     """
-    key, extra = _BUCKET, extra or {}
+    extra = dict(extra or {})
+    ordinary, scattered = _summarize_ordinary(readings, samples, _STATISTICS | extra, bucket_rows)
+    if not scattered:
+        return ordinary
+    return ordinary.unionByName(_scattered_statistics(scattered, extra, bucket_rows))
+
+
+def _scattered_statistics(
+    samples: DataFrame, extra: Mapping[str, Aggregate], bucket_rows: int
+) -> DataFrame:
+    """``bucket_statistics`` of assigned samples, whose buckets may be too large for one task."""
+    key = _BUCKET
     own = {n: how for n, how in extra.items() if not runs_in_jvm(how, samples, "sample_value")}
     added = [apply_aggregate(extra[n], "sample_value").alias(n) for n in extra if n not in own]
-    assigned = _in_buckets(readings, samples, _SAMPLE_ORDER if own else [])
+    assigned = materialize(samples if own else samples.drop(*_SAMPLE_ORDER))
 
     def summarize(rows: DataFrame, median: str) -> DataFrame:
         statistics = rows.groupBy(*key).agg(
@@ -322,15 +346,30 @@ def bucket_statistics(
     )
 
 
-def _in_buckets(readings: DataFrame, samples: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """The stored samples that have a finite value and a bucket, whose time becomes their ``ts``."""
+def _summarize_ordinary(
+    readings: DataFrame, samples: DataFrame, aggregates: Mapping[str, Aggregate], bucket_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The aggregates of the ordinary buckets, and the finite samples of any others, assigned.
+
+    Python code runs in the task that forms the buckets, so the samples are shuffled only once.
+    """
     row_no = F.zeroifnull("row_no") if "row_no" in samples.columns else F.lit(0)
     usable = (
         samples.where(F.isnotnull(finite("sample_value")))
         .withColumns({"sample_ts": F.col("ts"), "row_no": row_no})
-        .select(*_BUCKET, *dict.fromkeys([*kept, "row_no"]), "sample_value")
+        .select(*_BUCKET, *_SAMPLE_ORDER, "sample_value")
     )
-    return materialize(assign_to_readings(usable, readings).select(*_BUCKET, *kept, "sample_value"))
+    remaining, own = dict(aggregates), {}
+    for name, how in aggregates.items():
+        if isinstance(how, OnValues):
+            column = f"_own_{len(own)}"
+            own[column], remaining[name] = how.function, lambda _, column=column: F.max(column)
+
+    def compute(table: pa.Table) -> list[pa.Array]:
+        return evaluate_whole_groups(table, _BUCKET, _SAMPLE_ORDER, "sample_value", own.values())
+
+    together, scattered = _assign(usable, readings, bucket_rows, list(own), compute)
+    return aggregate_groups(together, _BUCKET, _SAMPLE_ORDER, "sample_value", remaining), scattered
 
 
 def night_posture(

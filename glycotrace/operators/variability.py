@@ -55,5 +55,8 @@ RMSSD = OnValues.in_pieces(_stretch, _root_mean_square)
 """The root mean square of successive differences, null for one value. Of the intervals between
 beats, this is the usual measure of heart-rate variability."""
 
+MEDIAN = OnValues(_median)
+"""The exact median, for groups that a task holds anyway."""
+
 MEDIAN_DEVIATION = OnValues(_median_deviation, _ranked_median_deviation)
 """The median distance of the values from their median, a spread that faults barely move."""

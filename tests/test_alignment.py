@@ -2,10 +2,12 @@
 
 import random
 
+import pandas as pd
 import pytest
 
 from glycotrace.functions.times import MINUTE, SECOND
 from glycotrace.operators import alignment
+from glycotrace.operators.aggregates import OnValues
 from tests.support import assert_same, at, frame, records
 
 SAMPLES = "subject_id bigint, metric string, row_no bigint, ts timestamp_ntz, sample_value double"
@@ -44,3 +46,20 @@ def test_condensing_in_place_needs_no_shuffle(spark, capsys):
     condensed.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert_same(condensed, alignment.condense(*arguments))
+
+
+@pytest.mark.parametrize("bucket_rows", [1000, 80])
+def test_buckets_stay_whole_across_days_and_beside_crowded_ones(recording, bucket_rows):
+    clock, samples, assigned = recording
+    buckets = pd.DataFrame(assigned).groupby(["subject_id", "ts", "metric"]).sample_value
+    expected = buckets.agg(n_samples="count", median_value="median", opening="first").reset_index()
+    extra = {"opening": OnValues(lambda values: values[0])}
+    found = alignment.bucket_statistics(clock, samples, extra, bucket_rows)
+    assert_same(found.select(*expected.columns), expected.to_dict("records"))
+
+
+@pytest.mark.parametrize("summarize", [alignment.bucket_aggregates, alignment.bucket_statistics])
+def test_ordinary_buckets_are_not_gathered_a_second_time(recording, capsys, summarize):
+    clock, samples, _ = recording
+    summarize(clock, samples, {"size": OnValues(len)}).explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out

@@ -126,6 +126,21 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffles(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """Run ``rows`` and list the shuffles that were written, each with its columns and bytes."""
+
+    def below(node) -> Iterator[tuple[set[str], int]]:
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames()), node.metrics().apply("dataSize").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def assert_same(
     actual: DataFrame | Iterable[dict],
     expected: DataFrame | Iterable[dict],

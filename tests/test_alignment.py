@@ -8,7 +8,9 @@ import pytest
 from glycotrace.functions.times import MINUTE, SECOND
 from glycotrace.operators import alignment
 from glycotrace.operators.aggregates import OnValues
-from tests.support import assert_same, at, frame, records
+from glycotrace.operators.bundles import BUNDLE
+from glycotrace.storage.scratch import materialize
+from tests.support import assert_same, at, frame, records, shuffles
 
 SAMPLES = "subject_id bigint, metric string, row_no bigint, ts timestamp_ntz, sample_value double"
 READINGS = [at("00:00") + n * MINUTE for n in (2, 7, 600, 1435, 1440, 1447, 5000, 5005)]
@@ -63,3 +65,33 @@ def test_ordinary_buckets_are_not_gathered_a_second_time(recording, capsys, summ
     clock, samples, _ = recording
     summarize(clock, samples, {"size": OnValues(len)}).explain()
     assert "ObjectHashAggregate" not in capsys.readouterr().out
+
+
+def noise(spark, count: int, seconds: int):
+    """Stored samples of one participant, so many seconds apart, whose values do not compress."""
+    time = f"TIMESTAMP_NTZ '2021-01-01' + INTERVAL {seconds} SECONDS * id AS ts"
+    return materialize(spark.range(0, count, 1, 2).selectExpr("1L subject_id", time, "rand(1) x"))
+
+
+def test_samples_are_shuffled_once_when_nothing_can_be_broadcast(spark, no_broadcasts):
+    assigned = alignment.assign_to_readings(noise(spark, 30_000, 10), noise(spark, 1001, 300))
+    moved = sum(size for columns, size in shuffles(assigned) if BUNDLE in columns)
+    assert 6 * 30_000 < moved < 9 * 30_000
+
+
+def test_a_stuck_clock_outside_all_buckets_is_not_gathered(spark):
+    clock = frame(spark, [(1, at("00:00", "2020-01-01"))], "subject_id bigint, ts timestamp_ntz")
+    sums = alignment.sum_per_reading(noise(spark, 1000, 0), clock, cell_rows=100)
+    assert sum(size for _, size in shuffles(sums)) < 1000
+    assert [row["x"] for row in records(sums)] == [0]
+
+
+@pytest.mark.parametrize("cell_rows", [1000, 80, 1])
+def test_every_reading_gets_the_sum_of_its_bucket(recording, cell_rows):
+    clock, samples, assigned = recording
+    expected = [
+        reading | {"x": float(sum(r["sample_value"] for r in assigned if r["ts"] == reading["ts"]))}
+        for reading in records(clock)
+    ]
+    values = samples.selectExpr("subject_id", "ts", "sample_value AS x")
+    assert_same(alignment.sum_per_reading(values, clock, cell_rows), expected)

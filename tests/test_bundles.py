@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from glycotrace.operators.bundles import BUNDLE, bundle, bundled_lookup, unbundle
+from glycotrace.operators.filters import HighPass, apply_filters
+from glycotrace.operators.lookups import BROADCAST_SETTING
 from glycotrace.storage.scratch import materialize
 from glycotrace.storage.table import Table
-from tests.support import assert_same, at, frame
+from tests.support import assert_same, at, frame, session_setting, shuffles
 
 
 @pytest.fixture
@@ -43,3 +45,29 @@ def test_regular_times_and_row_numbers_take_under_a_byte_a_sample(spark, tmp_pat
     for stored in (materialize(samples), Table(spark, tmp_path).replace(samples)):
         paths = [Path(urlparse(name).path) for name in stored.inputFiles()]
         assert 0 < sum(path.stat().st_size for path in paths) < 100_000
+
+
+def test_a_sensor_with_few_levels_takes_under_a_byte_a_value(spark):
+    axes = [f"rint(60 * sin(id / 500) + 5 * randn({n})) * 2 * 9.81 / 127 AS x{n}" for n in range(3)]
+    samples = spark.range(0, 20_000, 1, 1).selectExpr("1L AS subject_id", "id", *axes)
+    bundles = bundle(samples, ["subject_id"]).toArrow()
+    assert bundles[BUNDLE].nbytes < 3 * 20_000
+    assert unbundle(bundles).to_pylist() == samples.toArrow().to_pylist()
+
+
+@pytest.mark.parametrize("columns", [["x"], ["number", "ts"], []])
+def test_bundles_keep_extremes_that_repeat(odd_rows, columns):
+    repeated = odd_rows.withColumn("key", F.explode(F.array_repeat(F.lit(1), 4)))
+    repeated = repeated.select("key", "id", *columns)
+    assert_same(repeated, unbundle(bundle(repeated, ["key"]).toArrow()).to_pylist(), 0, 0)
+
+
+@pytest.mark.parametrize("subject", ["1L", "id div 100"])
+def test_filtering_shuffles_once_when_the_cells_are_too_many_to_broadcast(spark, subject):
+    time = "TIMESTAMP_NTZ '2021-01-01' + INTERVAL 1 SECOND * id AS ts"
+    samples = spark.range(6000).selectExpr(f"{subject} subject_id", "id row_no", time, "sin(id) x")
+    filters = {"filtered_": HighPass.single_pole(0.5, 32)}
+    with session_setting(spark, BROADCAST_SETTING, "1000"):
+        filtered = apply_filters(samples, ["x"], filters, chunk_rows=2000)
+    assert sum(BUNDLE in columns for columns, _ in shuffles(filtered)) == 1
+    assert_same(filtered, apply_filters(samples, ["x"], filters))

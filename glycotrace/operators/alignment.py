@@ -41,7 +41,6 @@ from glycotrace.sources.tables import AXES, FOOD_MEASURES, SENSORS
 from glycotrace.storage.scratch import count_rows, materialize, measures
 
 _READING = ["subject_id", "ts"]
-_BUCKET = [*_READING, "metric"]
 _SAMPLE_ORDER = ["sample_ts", "row_no"]
 # All of a band's signals at their full rates fill this with just under ``GROUP_ROWS`` samples.
 _BUSY_CELL = 15 * MINUTE
@@ -339,9 +338,10 @@ def align_signal(
 
     An empty bucket has no samples and null statistics.
     """
-    signal = samples.withColumns({"metric": F.lit(0), "sample_value": F.expr(value)})
+    # Without a metric the buckets are grouped by the join's key, so they are shuffled only once.
+    signal = samples.withColumn("sample_value", F.expr(value)).drop("metric")
     names = {f"{kind}_value": f"{kind}_{value}" for kind in ("min", "max", "median", "std")}
-    buckets = bucket_statistics(readings, signal, extra).drop("metric").withColumnsRenamed(names)
+    buckets = bucket_statistics(readings, signal, extra).withColumnsRenamed(names)
     return readings.join(buckets, ["subject_id", "ts"], "left").fillna(0, "n_samples")
 
 
@@ -377,9 +377,9 @@ def bucket_aggregates(
     ordinary, scattered = _summarize_ordinary(readings, samples, aggregates, bucket_rows)
     if not scattered:
         return ordinary
-    stored = materialize(scattered)
+    stored, key = materialize(scattered), _bucket_key(samples)
     return ordinary.unionByName(
-        aggregate_groups(stored, _BUCKET, _SAMPLE_ORDER, "sample_value", aggregates, bucket_rows)
+        aggregate_groups(stored, key, _SAMPLE_ORDER, "sample_value", aggregates, bucket_rows)
     )
 
 
@@ -400,11 +400,16 @@ def bucket_statistics(
     return ordinary.unionByName(_scattered_statistics(scattered, extra, bucket_rows))
 
 
+def _bucket_key(samples: DataFrame) -> list[str]:
+    """The columns that name a bucket. Samples of a single signal need no ``metric``."""
+    return [*_READING, "metric"] if "metric" in samples.columns else _READING
+
+
 def _scattered_statistics(
     samples: DataFrame, extra: Mapping[str, Aggregate], bucket_rows: int
 ) -> DataFrame:
     """``bucket_statistics`` of assigned samples, whose buckets may be too large for one task."""
-    key = _BUCKET
+    key = _bucket_key(samples)
     own = {n: how for n, how in extra.items() if not runs_in_jvm(how, samples, "sample_value")}
     added = [apply_aggregate(extra[n], "sample_value").alias(n) for n in extra if n not in own]
     assigned = materialize(samples if own else samples.drop(*_SAMPLE_ORDER))
@@ -443,11 +448,12 @@ def _summarize_ordinary(
 
     Python code runs in the task that forms the buckets, so the samples are shuffled only once.
     """
+    key = _bucket_key(samples)
     row_no = F.zeroifnull("row_no") if "row_no" in samples.columns else F.lit(0)
     usable = (
         samples.where(F.isnotnull(finite("sample_value")))
         .withColumns({"sample_ts": F.col("ts"), "row_no": row_no})
-        .select(*_BUCKET, *_SAMPLE_ORDER, "sample_value")
+        .select(*key, *_SAMPLE_ORDER, "sample_value")
     )
     remaining, own = dict(aggregates), {}
     for name, how in aggregates.items():
@@ -456,10 +462,10 @@ def _summarize_ordinary(
             own[column], remaining[name] = how.function, lambda _, column=column: F.max(column)
 
     def compute(table: pa.Table) -> list[pa.Array]:
-        return evaluate_whole_groups(table, _BUCKET, _SAMPLE_ORDER, "sample_value", own.values())
+        return evaluate_whole_groups(table, key, _SAMPLE_ORDER, "sample_value", own.values())
 
     together, scattered = _assign(usable, readings, bucket_rows, list(own), compute)
-    return aggregate_groups(together, _BUCKET, _SAMPLE_ORDER, "sample_value", remaining), scattered
+    return aggregate_groups(together, key, _SAMPLE_ORDER, "sample_value", remaining), scattered
 
 
 def night_posture(

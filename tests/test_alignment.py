@@ -95,3 +95,9 @@ def test_every_reading_gets_the_sum_of_its_bucket(recording, cell_rows):
     ]
     values = samples.selectExpr("subject_id", "ts", "sample_value AS x")
     assert_same(alignment.sum_per_reading(values, clock, cell_rows), expected)
+
+
+def test_finished_statistics_meet_their_readings_without_a_shuffle(spark, no_broadcasts):
+    clock = noise(spark, 11, 300).drop("x")
+    moved = shuffles(alignment.align_signal(clock, noise(spark, 300, 10), "x"))
+    assert moved and not any("median_x" in columns for columns, _ in moved)

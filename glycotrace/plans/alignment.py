@@ -171,6 +171,6 @@ def build_aligned_series(study: Study) -> DataFrame:
         lambda: condensed(study.activity(), ["acc"]),
         lambda: condensed(alignment.spread_metrics(study.repaired_signals(), metrics), metrics),
         lambda: condensed(study.items().withColumnRenamed("time_begin", "ts"), FOOD_MEASURES),
-        study.stored_readings,
+        lambda: study.stored_readings(in_order=True),
     )
     return alignment.align_series(readings, union_all(sensors), food)

@@ -101,3 +101,18 @@ def test_finished_statistics_meet_their_readings_without_a_shuffle(spark, no_bro
     clock = noise(spark, 11, 300).drop("x")
     moved = shuffles(alignment.align_signal(clock, noise(spark, 300, 10), "x"))
     assert moved and not any("median_x" in columns for columns, _ in moved)
+
+
+@pytest.mark.parametrize("cell_rows", [1000, 80])
+def test_bundled_readings_get_the_same_sums(recording, cell_rows):
+    clock, samples, _ = recording
+    values = samples.selectExpr("subject_id", "ts", "sample_value AS x")
+    repeated = clock.union(clock).selectExpr("*", "nullif(double(minute(ts)), 7) AS glucose")
+    bundled = alignment.sum_per_reading(values, repeated, cell_rows, in_order=True)
+    assert_same(bundled, alignment.sum_per_reading(values, repeated))
+
+
+def test_ordered_readings_reach_their_samples_in_a_few_bytes_each(spark):
+    clock = noise(spark, 10_000, 300).drop("x")
+    sums = alignment.sum_per_reading(noise(spark, 10, 10), clock, in_order=True)
+    assert 0 < sum(size for _, size in shuffles(sums)) < 2 * 10_000

@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 
 from glycotrace.operators.filters import FILE_ORDER, TIME_ORDER, HighPass, apply_filters
-from glycotrace.operators.wrist import acceleration_samples
+from glycotrace.operators.wrist import acceleration_samples, activity
 from glycotrace.plans import cleaning
 from glycotrace.sources.tables import AXES, SCHEMAS
 from tests import brute_force
 from tests.brute_force import butterworth, column, filtered_axes, single_pole
-from tests.support import assert_same, at, frame, grouped, records
+from tests.support import assert_same, at, frame, grouped, records, shuffles
 
 
 @pytest.mark.parametrize("hz, gain", [(0, 0), (0.1, 2.544e-6), (0.5, 0.5), (4, 0.99999996)])
@@ -94,3 +94,17 @@ def test_filter_comparison(spark, study):
                 | {"correlation": np.corrcoef(smooth, causal)[0, 1] if np.ptp(raw) else None}
             )
     assert_same(cleaning.highpass_filter_comparison(spark, study.dir), expected)
+
+
+def test_activity_shuffles_counts_and_gives_the_values_of_converted_samples(spark):
+    raw = spark.range(0, 3000, 1, 1).selectExpr(
+        "1L AS subject_id",
+        "id AS row_no",
+        "TIMESTAMP_NTZ '2021-01-01' + INTERVAL 5 MINUTES * id AS ts",
+        *(f"double(hash(id, '{axis}') % 100) AS {axis}" for axis in AXES),
+    )
+    filters = {"acc": HighPass.butterworth(0.5, 32)}
+    converted = apply_filters(acceleration_samples(raw), AXES, filters, as_length=True)
+    assert_same(activity(raw), converted, rel_tol=0, abs_tol=0)
+    small, large = (sum(size for _, size in shuffles(rows)) for rows in (activity(raw), converted))
+    assert small < 0.9 * large

@@ -108,6 +108,6 @@ def complete_series(study: Study) -> DataFrame:
         usable = study.raw("participants").where("forecast_excluded IS NOT TRUE")
         aligned = (study.stored(ALIGNED) or build_aligned_series(study)).drop("ts_rounded")
         complete = materialize(select_cohort(drop_incomplete(aligned, SENSORS), usable))
-        return number_by_time(complete)
+        return number_by_time(complete, bundled=True)
 
     return study.ensure(COMPLETE_SERIES, build)

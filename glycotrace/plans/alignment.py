@@ -164,7 +164,8 @@ def build_aligned_series(study: Study) -> DataFrame:
     clock = once(lambda: alignment.event_clock(times, "ts", SECOND))
 
     def condensed(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return materialize(alignment.condense(samples, columns, clock(), in_place=True))
+        ticks = alignment.condense(samples, columns, clock(), in_place=True)
+        return materialize(ticks.drop("rows"))
 
     _, *sensors, food, readings = study.together(
         clock,

@@ -12,8 +12,9 @@ from glycotrace.operators.lookups import lookup_join
 from glycotrace.operators.series import number_by_time
 from glycotrace.operators.temporal_joins import asof_join
 from glycotrace.operators.token_index import TokenIndex
-from glycotrace.plans import catalog, cleaning, meals, profiles, quality
-from tests.support import largest_share
+from glycotrace.plans import alignment, catalog, cleaning, forecast_data, meals, profiles, quality
+from glycotrace.storage.scratch import materialize
+from tests.support import largest_share, shuffles
 
 
 @pytest.fixture
@@ -87,3 +88,19 @@ def test_chained_large_lookups_scan_their_rows_once(spark, no_broadcasts, plan_o
     for name in "abc":
         rows = lookup_join(rows, spark.range(9).selectExpr("id AS subject_id", f"id AS {name}"))
     assert plan_of(rows).count("Range (0, 40000") == 1
+
+
+def test_folds_need_neither_loose_readings_nor_stored_row_counts(spark, made_up_study, monkeypatch):
+    stored, shuffled = set(), set()
+
+    def watched(rows: DataFrame) -> DataFrame:
+        stored.update(rows.columns)
+        if "glucose" in rows.columns:
+            shuffled.update(*(columns for columns, _ in shuffles(rows)))
+        return materialize(rows)
+
+    for module in (alignment, forecast_data):
+        monkeypatch.setattr(module, "materialize", watched)
+    assert not forecast_data.expanding_folds(spark, made_up_study.dir).isEmpty()
+    assert "acc_sum" in stored and "rows" not in stored
+    assert shuffled and "glucose" not in shuffled
